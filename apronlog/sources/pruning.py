@@ -1,0 +1,38 @@
+"""Filters that let a Parquet scan skip the data far from the keys that a batch needs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+MAX_RANGES = 64
+MAX_ZONES = 10_000
+
+# Values that agree in all but this many low bits share a zone; the finest that is few enough wins.
+_ZONE_BITS = (12, 24, 36)
+
+
+def covering_ranges(probes: DataFrame, name: str) -> Column:
+    """A condition made of at most ``MAX_RANGES`` ranges that every ``name`` in ``probes`` meets.
+
+    Ids are mostly handed out in rising order, so a batch touches a few narrow ranges, and files
+    sorted by id are read only there. One range from least to greatest would be spoilt by a single
+    stray id. Where the values are scattered or no integers, the condition is simply true.
+    """
+    if isinstance(probes.schema[name].dataType, IntegralType):
+        values = probes.select(F.col(name).cast("long").alias("value")).where("value IS NOT NULL")
+        for bits in _ZONE_BITS:
+            spans = values.groupBy(F.shiftright("value", bits)).agg(F.min("value"), F.max("value"))
+            zones = sorted((low, high) for _, low, high in spans.take(MAX_ZONES + 1))
+            if len(zones) <= MAX_ZONES:
+                tests = [f"(`{name}` >= {low}L AND `{name}` <= {high}L)" for low, high in _bridge_gaps(zones)]
+                return F.expr(" OR ".join(tests) or "false")
+    return F.lit(True)
+
+
+def _bridge_gaps(zones: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted zones into ``MAX_RANGES`` ranges, leaving the widest gaps open."""
+    if not zones:
+        return []
+    by_gap = sorted(range(1, len(zones)), key=lambda i: zones[i][0] - zones[i - 1][1], reverse=True)
+    starts = [0, *sorted(by_gap[: MAX_RANGES - 1])]
+    return [(zones[start][0], zones[end - 1][1]) for start, end in zip(starts, [*starts[1:], len(zones)])]

@@ -1,0 +1,87 @@
+"""Services that keep tables of the flight log current. They accept records in any order."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from apronlog.jobs.read_model import open_pair_table
+from apronlog.model import ARRIVAL, DEPARTURE, LOG, UPDATED_LOG
+from apronlog.plans import flights, legs
+from apronlog.session import side_by_side
+from apronlog.sources.folders import Folder
+from apronlog.sources.logs import append_segment, stream_log
+from apronlog.streaming.runtime import (
+    CONTINUOUS,
+    Pace,
+    advance_state,
+    append_to_log,
+    for_each_batch,
+    maintain_table,
+    paced_writer,
+    table_for,
+)
+
+
+def start_current_flights(
+    spark: SparkSession,
+    flight_log: str,
+    flight_table: str,
+    checkpoint: str,
+    name: str | None = None,
+    pace: Pace = CONTINUOUS,
+) -> StreamingQuery:
+    """Keep a table of current flights, which SQL can query as ``name``.
+
+    Tombstones stay in the state, so that a late record cannot revive a deleted flight.
+    """
+    last_records = flights.compacted(stream_log(spark, flight_log, LOG, pace.max_bytes))
+    table = table_for(flights.existing(last_records), flight_table, ["rec_key"])
+    return maintain_table(last_records, table, checkpoint, pace, remove=F.col("deleted"), name=name)
+
+
+def start_rekeying(
+    spark: SparkSession, flight_log: str, name: str, rekeyed_log: str, checkpoint: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
+    """Keep publishing the flight log keyed by aircraft, as the catalog table ``name``."""
+    rekeyed = flights.by_aircraft(stream_log(spark, flight_log, LOG, pace.max_bytes))
+    return paced_writer(rekeyed, checkpoint, pace).format("parquet").option("path", rekeyed_log).toTable(name)
+
+
+def start_following(spark: SparkSession, name: str, log: str, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+    """Keep copying a stream that was published as ``name`` into a log of the reader's own."""
+    return append_to_log(spark.readStream.table(name), log, checkpoint, pace)
+
+
+def start_latest_legs(
+    spark: SparkSession, flight_log: str, output: str, checkpoint: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
+    """Keep the tables ``arrivals`` and ``departures`` below ``output``, and log their ``changes``."""
+    latest = legs.latest_legs(stream_log(spark, flight_log, UPDATED_LOG, pace.max_bytes))
+    arrivals = table_for(latest, f"{output}/arrivals", ["kkn_key"])
+    departures = table_for(latest, f"{output}/departures", ["kkn_key"])
+    change_log = Folder(spark, f"{output}/changes").create()
+
+    def publish(batch: DataFrame, label: str) -> None:
+        if (change_log / label).exists():
+            advance_state(batch)
+        changed = append_segment(batch, change_log.path, label)
+        side_by_side(
+            spark,
+            lambda: arrivals.upsert(changed.where(F.col("lsk_agg") == ARRIVAL), label),
+            lambda: departures.upsert(changed.where(F.col("lsk_agg") == DEPARTURE), label),
+        )
+
+    return for_each_batch(latest, publish, checkpoint, pace)
+
+
+def start_leg_pairs(
+    spark: SparkSession,
+    flight_log: str,
+    pair_table: str,
+    checkpoint: str,
+    name: str | None = None,
+    pace: Pace = CONTINUOUS,
+) -> StreamingQuery:
+    """Keep the pair table current, which SQL can query as ``name``. Single legs wait in the state."""
+    pairs = legs.pairs(stream_log(spark, flight_log, UPDATED_LOG, pace.max_bytes))
+    return maintain_table(pairs, open_pair_table(spark, pair_table), checkpoint, pace, name=name)
