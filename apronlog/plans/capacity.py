@@ -41,34 +41,28 @@ def daily_activity(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
-    """``hot_id`` and ``est_rows`` of every value of a column that fills ``share`` of its non-null rows.
+def hot_keys(flight_log: DataFrame, order_log: DataFrame, share: float) -> DataFrame:
+    """Every flight that gets ``share`` of the orders, and every aircraft with that share of the flights.
 
-    No value below half that share is reported, and counts are off by under a quarter of it.
+    None below half that share is reported, and counts are off by less than a quarter of it.
     """
     most = int(2 / share)
     tracked = 8 * most
-    sketches = (
-        rows.where(F.isnotnull(name))
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(`{name}`, {tracked}) AS sketch"))
-    )
-    merged = sketches.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    flights = order_log.selectExpr("'flight' AS key_kind", "rec_key AS id")
+    aircraft = flight_log.selectExpr("'aircraft' AS key_kind", "kkn AS id")
     return (
-        merged.where("n > 0")
-        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most})) AS (hot_id, est_rows)")
+        flights.unionByName(aircraft)
+        .where("id IS NOT NULL")
+        .groupBy("key_kind", F.spark_partition_id() % MERGE_GROUPS)
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"))
+        .groupBy("key_kind")
+        .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("key_kind", "n", f"inline(approx_top_k_estimate(sketch, {most})) AS (hot_id, est_rows)")
         .where(F.col("est_rows") >= 0.75 * share * F.col("n"))
         .drop("n")
     )
 
 
-def hot_keys(flight_log: DataFrame, order_log: DataFrame, share: float) -> DataFrame:
-    """The flights that get, and the aircraft that fly, at least about ``share`` of all traffic."""
-    busy_flights = frequent_values(order_log, "rec_key", share).selectExpr("'flight' AS key_kind", "*")
-    busy_aircraft = frequent_values(flight_log, "kkn", share).selectExpr("'aircraft' AS key_kind", "*")
-    return busy_flights.unionByName(busy_aircraft)
-
-
 def _quantiles(rows: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group: ``n``, ``max_micros`` and ``p<percent>_micros`` of the column ``micros``."""
     sketched = rows.groupBy(*keys).agg(

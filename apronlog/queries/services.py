@@ -14,7 +14,7 @@ from apronlog.queries.updates import UPDATED_LOG_SQL
 from apronlog.sources.folders import workspace
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import read_log
-from apronlog.streaming import answering, ingest, read_model, retracting, system, updating, validation
+from apronlog.streaming import answering, ingest, retracting, system, tables, updating, validation
 from apronlog.streaming.replay import in_log_time_order, in_seq_order, replay, scrambled
 from apronlog.streaming.runtime import CATCH_UP
 
@@ -88,7 +88,7 @@ def stream_update_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scan, by its name, of the maintained table of current flights."""
     run = _Rehearsal(spark, "current-flights")
-    _maintained_from_flights(spark, data_dir, run, partial(read_model.start_current_flights, name=run.name))
+    _maintained_from_flights(spark, data_dir, run, partial(tables.start_current_flights, name=run.name))
     return spark.table(run.name)
 
 
@@ -101,16 +101,16 @@ def stream_flights_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a second streaming job gets when it reads the re-keyed flight stream by its name."""
     run = _Rehearsal(spark, "flights-by-aircraft")
     published, followed = f"{run.output}/published", f"{run.output}/followed"
-    start = partial(read_model.start_rekeying, spark, run.flights, run.name, published, f"{run.checkpoint}/publisher")
+    start = partial(tables.start_rekeying, spark, run.flights, run.name, published, f"{run.checkpoint}/publisher")
     replay(start, {run.flights: scrambled(table(spark, data_dir, "flight_log"))})
-    read_model.start_following(spark, run.name, followed, f"{run.checkpoint}/follower", CATCH_UP).awaitTermination()
+    tables.start_following(spark, run.name, followed, f"{run.checkpoint}/follower", CATCH_UP).awaitTermination()
     return read_log(spark, followed, spark.table(run.name).schema)
 
 
 def stream_latest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintained tables of latest arrivals and latest departures, together."""
     run = _Rehearsal(spark, "latest-legs")
-    start = partial(read_model.start_latest_legs, spark, run.flights, run.output, run.checkpoint)
+    start = partial(tables.start_latest_legs, spark, run.flights, run.output, run.checkpoint)
     replay(start, {run.flights: scrambled(table(spark, data_dir, "flight_log"))})
     arrivals, departures = (KeyedTable(spark, f"{run.output}/{name}").read() for name in ("arrivals", "departures"))
     return arrivals.unionByName(departures)
@@ -118,7 +118,7 @@ def stream_latest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair table that the read-model service maintains."""
-    return _maintained_from_flights(spark, data_dir, _Rehearsal(spark, "pairs"), read_model.start_leg_pairs)
+    return _maintained_from_flights(spark, data_dir, _Rehearsal(spark, "pairs"), tables.start_leg_pairs)
 
 
 def stream_live_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronlog.model import RAW_LOG
-from apronlog.sources.logs import append_segment, read_log, stream_log
+from apronlog.sources.logs import append_segment, create_logs, read_log, stream_log
 
 SCHEME = "kafka://"
 CLIENT_SETTINGS_PREFIX = "spark.apronlog.kafka."
@@ -80,6 +80,11 @@ def stream_raw_log(spark: SparkSession, location: str, max_bytes: int | None = N
     return stream_log(spark, location, RAW_LOG, max_bytes)
 
 
+def create_raw_logs(spark: SparkSession, *locations: str) -> None:
+    """Make sure that those of the logs that lie in Parquet exist. Topics are left to the brokers."""
+    create_logs(spark, *[location for location in locations if not location.startswith(SCHEME)])
+
+
 def append_raw_log(encoded: DataFrame, location: str, label: str, order: tuple[str, ...]) -> None:
     """Append encoded records: to Parquet exactly once per ``label``, to Kafka at least once.
 

@@ -20,6 +20,12 @@ def stream_log(spark: SparkSession, path: str, schema: StructType, max_bytes: in
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
+def create_logs(spark: SparkSession, *paths: str) -> None:
+    """Make sure that logs exist, so that readers can start before anything is appended."""
+    for path in paths:
+        Folder(spark, path).create()
+
+
 def write_new(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a location that must not exist yet, and return them as stored."""
     rows.write.mode("errorifexists").parquet(path)

@@ -13,8 +13,8 @@ from apronlog.session import side_by_side
 from apronlog.sources.kafka import append_raw_log, stream_raw_log
 from apronlog.sources.logs import append_segment, stream_log
 from apronlog.sources.registry import read_registry
-from apronlog.streaming.read_model import start_leg_pairs
 from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
+from apronlog.streaming.tables import start_leg_pairs
 from apronlog.streaming.updating import UpdateStep, start_updates, update_step
 from apronlog.streaming.validation import append_valid_orders, start_validation
 

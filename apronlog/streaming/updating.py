@@ -13,7 +13,7 @@ from apronlog.operators import history
 from apronlog.plans import updates
 from apronlog.session import side_by_side
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, stream_log
+from apronlog.sources.logs import append_segment, create_logs, stream_log
 from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, maintain_table, table_for
 
 
@@ -67,6 +67,7 @@ def start_updates(
                 spark, lambda: append_segment(updates.as_log(step.results()), result_log, label), step.save_state
             )
 
+    create_logs(spark, result_log)
     arriving = updates.events(stream_log(spark, flight_log, UPDATED_LOG), stream_log(spark, order_log, LOG))
     return for_each_batch(arriving, update, checkpoint, pace)
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apronlog.model import LOG, ORDERS_TOPIC
 from apronlog.plans import orders, raw_log
 from apronlog.session import side_by_side
-from apronlog.sources.kafka import append_raw_log, stream_raw_log
+from apronlog.sources.kafka import append_raw_log, create_raw_logs, stream_raw_log
 from apronlog.sources.logs import append_segment, stream_log
 from apronlog.sources.registry import read_registry
 from apronlog.streaming.runtime import (
@@ -55,6 +55,7 @@ def start_raw_validation(
                 lambda: append_segment(raw_log.dead_letters(decoded), quarantine, label),
             )
 
+    create_raw_logs(spark, valid_log, quarantine)
     raw_orders = raw_log.of_topics(stream_raw_log(spark, raw, pace.max_bytes), ORDERS_TOPIC)
     return for_each_batch(raw_orders, validate, checkpoint, pace)
 
