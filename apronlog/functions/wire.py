@@ -44,24 +44,34 @@ def encode_value(schema_id: int, fields: Sequence[AvroField]) -> Column:
 def _field(field: AvroField) -> str:
     column = f"`{field.name}`"
     if field.kind == STRING:
-        length = _varint(f"shiftleft(CAST(coalesce(octet_length({column}), 0) AS BIGINT), 1)", bits=32)
-        encoded = f"concat({length}, CAST({column} AS BINARY))"
+        encoded = f"concat({_short_varint(f'2L * octet_length({column})')}, CAST({column} AS BINARY))"
     else:
         number = f"coalesce(unix_micros({column}), 0L)" if field.kind == TIME else f"coalesce({column}, 0L)"
-        encoded = _varint(f"(shiftleft({number}, 1) ^ shiftright({number}, 63))", bits=64)
+        encoded = _long_varint(f"shiftleft({number}, 1) ^ shiftright({number}, 63)")
     if field.nullable:
         return f"IF({column} IS NULL, X'00', concat(X'02', {encoded}))"
     return f"IF({column} IS NULL, NULL, {encoded})"
 
 
-def _varint(unsigned: str, bits: int) -> str:
+def _short_varint(unsigned: str) -> str:
     """Seven bits per byte, lowest first, with the top bit set in all bytes but the last.
 
-    All groups that could precede the last are laid out with their top bit set, and cut to length.
+    For lengths, which nearly always fit one byte. The loop for the rest also keeps the projection
+    out of whole-stage code generation, where a whole record becomes one method that is too long
+    for the JVM to compile and runs seven times slower.
     """
-    groups = [f"(shiftrightunsigned({unsigned}, {shift}) & 127L | 128L)" for shift in range(0, bits - 7, 7)]
-    word = " | ".join(f"shiftleft({group}, {56 - 8 * place})" for place, group in enumerate(groups[:8]))
-    leading = ", ".join(f"hex({part})" for part in [word, *groups[8:]])
+    rest = f"shiftrightunsigned({unsigned}, _shift)"
+    next_byte = f"unhex(hex(IF({rest} < 128, {rest}, {rest} & 127 | 128)))"
+    shifts = f"sequence(0, length(bin({unsigned})) - 1, 7)"
+    looped = f"aggregate({shifts}, X'', (_bytes, _shift) -> concat(_bytes, {next_byte}))"
+    return f"IF({unsigned} < 128, unhex(hex({unsigned})), {looped})"
+
+
+def _long_varint(unsigned: str) -> str:
+    """The same for ids and times, without a loop: all nine bytes that could precede the last are
+    laid out with their top bit set, and then cut to length."""
+    groups = [f"(shiftrightunsigned({unsigned}, {shift}) & 127L | 128L)" for shift in range(0, 63, 7)]
+    first_eight = " | ".join(f"shiftleft({group}, {56 - 8 * place})" for place, group in enumerate(groups[:8]))
     n_leading = f"CAST((length(bin({unsigned})) - 1) DIV 7 AS INT)"
-    last = f"unhex(hex(shiftrightunsigned({unsigned}, 7 * {n_leading})))"
-    return f"concat(substring(unhex(concat({leading})), 1, {n_leading}), {last})"
+    leading = f"substring(unhex(concat(hex({first_eight}), hex({groups[8]}))), 1, {n_leading})"
+    return f"concat({leading}, unhex(hex(shiftrightunsigned({unsigned}, 7 * {n_leading}))))"

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+# A task gets through fewer rows than this sooner than they could be divided.
 HOT_ROWS_SETTING = "spark.apronlog.minHotKeyRows"
-DEFAULT_HOT_ROWS = 20_000
+DEFAULT_HOT_ROWS = 50_000
 
 SLICES_PER_HOT_SHARE = 4
 SAMPLES_PER_SLICE = 16
@@ -63,6 +64,7 @@ class HotKeys:
             .where(f"n >= {hot_samples} AND nth % {stride} = 0")
             .orderBy(F.desc("n"), "place")
             .limit(MAX_CUTS)
+            .orderBy("place")
             .select("place.key_hash", F.to_json("place", _EXACT_TIMES))
             .collect()
         )
@@ -88,20 +90,19 @@ class HotKeys:
         by_hash = F.from_json(F.lit(json.dumps(counts)), "map<string, int>")
         return F.when(self.is_hot(), by_hash[_key_hash(self.keys).cast("string")]).otherwise(1)
 
-    def slice_number(self) -> Column:
-        """A number that rises with the position within a hot key, and is 0 for all other keys.
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that rises with the position within a hot key, and is 0 for all other keys.
 
-        It is the count of cuts up to the row, found by binary search.
+        It counts the cuts up to the row by binary search. Each halving is a projection of its own,
+        with just the cuts that it can meet, so that the search runs as generated code.
         """
-        listed = F.lit(f"[{','.join(self.cuts)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(self.cut_type), _EXACT_TIMES))
-        steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-        place = self._place()
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        place, passed, is_hot = self._place(), F.col(name), F.col("_is_hot")
+        rows = rows.withColumns({name: F.lit(0), "_is_hot": self.is_hot()})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            listed = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{listed}]"), ArrayType(self.cut_type), _EXACT_TIMES), passed)
+            rows = rows.withColumn(name, 2 * passed + F.when(is_hot & (cut <= place), 1).otherwise(0))
+        return rows.drop("_is_hot")
 
     def _place(self) -> Column:
         return F.struct(_key_hash(self.keys).alias("key_hash"), *self.order)

@@ -66,7 +66,7 @@ def sum_before(value: Column) -> Running:
 
 def next_value(value: Column) -> Running:
     """The next row's value, which must not be null; null for the last row."""
-    return Running(value, lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce)
+    return Running(value, lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce, ignores_copies=False)
 
 
 class Timeline:
@@ -97,7 +97,7 @@ class Timeline:
         if self._hot.has_hot_copies and not distinct:
             rows = self._without_hot_copies(rows)
         if self._slice not in rows.columns:
-            rows = rows.withColumn(self._slice, self._hot.slice_number())
+            rows = self._hot.with_slice(rows, self._slice)
         groups = [*self._keys, self._slice]
         near = self._scan_groups(rows, groups, running, distinct)
         combined = {name: column.combine(F.col(name), F.col(f"_far_{name}")) for name, column in running.items()}
