@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apronlog.jobs import commands, forecasts, raw_logs, read_model
 from apronlog.queries.catalog import run_query
 from apronlog.session import build_session
-from apronlog.streaming import answering, ingest, retracting, system, tables, updating, validation
+from apronlog.streaming import answering, ingest, raw_services, retracting, system, tables, updating, validation
 from apronlog.streaming.runtime import Pace
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -32,6 +32,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "encode-pairs": raw_logs.encode_pairs,
     "quarantine": raw_logs.quarantine_faults,
     "migrate-schemas": raw_logs.migrate_schemas,
+    "import-raw": raw_logs.import_raw_logs,
     "compact-raw": raw_logs.compact_raw_log,
     "update-raw": raw_logs.update_raw_flights,
     "pair-raw": raw_logs.pair_raw_flights,
@@ -47,7 +48,6 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 SERVICES: dict[str, Callable[..., StreamingQuery | list[StreamingQuery]]] = {
     "stream-validation": validation.start_validation,
-    "stream-raw-validation": validation.start_raw_validation,
     "stream-order-rates": validation.start_order_rates,
     "stream-updates": updating.start_updates,
     "stream-unordered-updates": updating.start_unordered_updates,
@@ -58,10 +58,14 @@ SERVICES: dict[str, Callable[..., StreamingQuery | list[StreamingQuery]]] = {
     "stream-live-pairs": retracting.start_live_pairs,
     "stream-hourly-movements": retracting.start_hourly_movements,
     "stream-answers": answering.start_answering,
-    "stream-ingest": ingest.start_ingest,
     "stream-all": system.start_system,
-    "stream-all-raw": system.start_raw_system,
     "stream-all-separately": system.start_separate_services,
+    "stream-ingest": ingest.start_ingest,
+    "stream-raw-validation": raw_services.start_raw_validation,
+    "stream-raw-updates": raw_services.start_raw_updates,
+    "stream-raw-pairs": raw_services.start_raw_leg_pairs,
+    "stream-raw-all": raw_services.start_raw_system,
+    "stream-pair-export": raw_services.start_pair_export,
 }
 
 COMMANDS = JOBS | REPORTS | SERVICES

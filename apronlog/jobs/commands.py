@@ -1,6 +1,7 @@
 """The command side over stored logs: publishing flights, and issuing, validating and applying orders."""
 
-from collections.abc import Mapping, Sequence
+import random
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,26 +12,36 @@ from apronlog.model import FEED, FLIGHT_STATE, LOG
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import flights, legs, orders, updates
 from apronlog.session import side_by_side
-from apronlog.sources.folders import Folder
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, read_log, save_point, write_new
+from apronlog.sources.logs import append_segment, create_logs, read_log, save_point, write_new
+
+MAX_POSITIONS_PER_RECORD = 1_000
 
 _APPLIED_THROUGH = "through_"
 
 
-def publish_flights(spark: SparkSession, feed: str, flight_log: str, rejects: str, run_id: str | None = None) -> DataFrame:
+def publish_flights(
+    spark: SparkSession, feed: str, flight_log: str, rejects: str, run_id: str | None = None
+) -> DataFrame:
     """Append a delivery's complete flights to the flight log, each keyed by its flight id.
 
     The other lines are appended to ``rejects``. A retry with the same ``run_id`` adds nothing twice.
     """
     label = f"delivery-{run_id or uuid4().hex}"
     lines = read_log(spark, feed, FEED)
-    _, published = side_by_side(
+    first_seq, (first_line, last_line, n_lines), _ = side_by_side(
         spark,
+        lambda: _next_seq(spark, flight_log),
+        lambda: lines.agg(F.min("feed_id"), F.max("feed_id"), F.count("*")).first(),
         lambda: append_segment(flights.unpublishable(lines), rejects, label),
-        lambda: _append_in_order(flights.publishable(lines), "feed_id", flight_log, label),
     )
-    return published
+    records = flights.publishable(lines)
+    # Positions may have gaps, so line numbers serve without a sort unless they would waste too many.
+    if n_lines and last_line - first_line < MAX_POSITIONS_PER_RECORD * n_lines:
+        placed = records.withColumn("seq", F.col("feed_id") - first_line + first_seq)
+    else:
+        placed = number_rows(save_point(records, "delivery"), ["feed_id"], "seq", first_seq)
+    return append_segment(placed.withColumn("rec_ts", F.current_timestamp()), flight_log, label)
 
 
 def issue_orders(
@@ -48,20 +59,22 @@ def issue_orders(
     ``assignments`` gives the fields to set as expressions over the flight. Without a ``seed``
     every run chooses other flights. A retry with the same ``run_id`` adds nothing twice.
     """
-    table = write_new(flights.current(read_log(spark, flight_log, LOG)), flight_table)
-    chosen = flights.sample(table, rate, uuid4().int >> 97 if seed is None else seed)
+    table, first_seq = side_by_side(
+        spark,
+        lambda: write_new(flights.current(read_log(spark, flight_log, LOG)), flight_table),
+        lambda: _next_seq(spark, order_log, flight_log),
+    )
+    chosen = flights.sample(table, rate, random.getrandbits(31) if seed is None else seed)
+    placed = number_rows(orders.derive(chosen, assignments), ["rec_key"], "seq", first_seq)
     label = f"issued-{run_id or uuid4().hex}"
-    return _append_in_order(orders.derive(chosen, assignments), "rec_key", order_log, label, after=[flight_log])
+    return append_segment(placed.withColumn("rec_ts", F.current_timestamp()), order_log, label)
 
 
-def _append_in_order(records: DataFrame, order: str, log: str, label: str, after: Sequence[str] = ()) -> DataFrame:
-    """Append records, sent now, at positions that follow everything in ``log`` and the logs ``after``."""
-    spark = records.sparkSession
-    Folder(spark, log).create()
-    ends = [read_log(spark, path, LOG).agg(F.max("seq")).first()[0] for path in (log, *after)]
-    first = max((end for end in ends if end is not None), default=0) + 1
-    numbered = number_rows(save_point(records, "records"), [order], "seq", first)
-    return append_segment(numbered.withColumn("rec_ts", F.current_timestamp()), log, label)
+def _next_seq(spark: SparkSession, log: str, *related_logs: str) -> int:
+    """The position after everything in ``log``, which may be new, and in the ``related_logs``."""
+    create_logs(spark, log)
+    ends = [read_log(spark, path, LOG).agg(F.max("seq")).first()[0] for path in (log, *related_logs)]
+    return max((end for end in ends if end is not None), default=0) + 1
 
 
 def validate_orders(spark: SparkSession, order_log: str, valid_log: str) -> DataFrame:

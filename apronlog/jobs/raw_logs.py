@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from apronlog.jobs.read_model import write_pairs
 from apronlog.model import COMMITS, FIELDS, FLIGHT, FLIGHTS_TOPIC, LOG, ORDERS_TOPIC, PAIR
 from apronlog.operators import history
+from apronlog.operators.timeline import number_rows
 from apronlog.plans import legs, orders, partitions, raw_log
 from apronlog.session import side_by_side
 from apronlog.sources.folders import Folder
@@ -48,7 +49,8 @@ def compact_raw_log(
     spark: SparkSession, raw: str, compacted_log: str, topic: str = FLIGHTS_TOPIC, retention_hours: float = 24
 ) -> DataFrame:
     """Write a topic without superseded records and without tombstones past their retention."""
-    return write_new(raw_log.compacted(read_raw_log(spark, raw), topic, timedelta(hours=retention_hours)), compacted_log)
+    remaining = raw_log.compacted(read_raw_log(spark, raw), topic, timedelta(hours=retention_hours))
+    return write_new(remaining, compacted_log)
 
 
 def _decode_once(records: DataFrame, schemas: str) -> DataFrame:
@@ -67,6 +69,25 @@ def migrate_schemas(spark: SparkSession, raw: str, schemas: str, migrated_log: s
     return _with_quarantine(decoded, quarantine, lambda: write_new(raw_log.in_standard_schemas(decoded), migrated_log))
 
 
+def import_raw_logs(
+    spark: SparkSession, raw: str, schemas: str, flight_log: str, order_log: str, quarantine: str
+) -> DataFrame:
+    """Write the raw logs as a typed flight log and order log, which every other job can read.
+
+    ``seq`` numbers the distinct readable records of both topics in arrival order.
+    """
+    decoded = _decode_once(raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw))), schemas)
+    numbered = save_point(number_rows(raw_log.readable(decoded), raw_log.ARRIVAL_ORDER, "seq"), "numbered")
+    flights, all_orders, _ = side_by_side(
+        spark,
+        lambda: write_new(raw_log.of_topics(numbered, FLIGHTS_TOPIC).select(*LOG.names), flight_log),
+        lambda: write_new(raw_log.of_topics(numbered, ORDERS_TOPIC).select(*LOG.names), order_log),
+        lambda: write_new(raw_log.dead_letters(decoded), quarantine),
+    )
+    named_flights = flights.select(F.lit(FLIGHTS_TOPIC).alias("topic"), "*")
+    return named_flights.unionByName(all_orders.withColumn("topic", F.lit(ORDERS_TOPIC)))
+
+
 def update_raw_flights(spark: SparkSession, raw: str, schemas: str, result_log: str, quarantine: str) -> DataFrame:
     """Apply the valid raw orders to the raw flights and write each result encoded."""
     decoded = _decode_once(raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw))), schemas)

@@ -1,5 +1,6 @@
 """The query side over stored logs: building the pair table, extending it and answering from it."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,17 +40,24 @@ def open_pair_table(spark: SparkSession, pair_table: str) -> KeyedTable:
     return KeyedTable.ensure(spark, pair_table, ["kkn_l"], PAIR)
 
 
-def absorb_slots(new_slots: DataFrame, slot_table: str, pair_table: str, label: str) -> KeyedTable:
-    """Merge the slots of some writes into the stored ones, and upsert those aircraft's pairs.
+class StoredReadModel:
+    """A pair table that writes are merged into, in any order.
 
-    The slot table remembers single legs, and the position of every value so that older writes lose.
+    A second table of slots remembers single legs, and the position of every value so that older
+    writes lose. Only the aircraft that a batch of writes touches are read and rewritten.
     """
-    spark = new_slots.sparkSession
-    slots = KeyedTable.ensure(spark, slot_table, ["kkn"], new_slots.schema)
-    merged = legs.merge_slots(new_slots.unionByName(slots.lookup(new_slots, before=label)))
-    pairs = open_pair_table(spark, pair_table)
-    pairs.upsert(legs.as_pairs(slots.upsert(merged, label).where(legs.IS_PAIRED)), label)
-    return pairs
+
+    def __init__(self, like: DataFrame, slot_table: str, pair_table: str, order: Sequence[str] | None = None):
+        """``like`` has the columns of the writes to come, which take effect in ``order``."""
+        self._order = order
+        self._slots = KeyedTable.ensure(like.sparkSession, slot_table, ["kkn"], legs.slots(like, order).schema)
+        self.pairs = open_pair_table(like.sparkSession, pair_table)
+
+    def absorb(self, writes: DataFrame, label: str) -> None:
+        """Merge ``writes`` into both tables, once per ``label``."""
+        known = self._slots.lookup(legs.writes(writes), before=label)
+        merged = self._slots.upsert(legs.merge_slots(legs.slots(writes, self._order).unionByName(known)), label)
+        self.pairs.upsert(legs.as_pairs(merged.where(legs.IS_PAIRED)), label)
 
 
 def load_into_read_model(spark: SparkSession, flight_log: str, output: str, where: Column | None = None) -> DataFrame:
@@ -58,8 +66,9 @@ def load_into_read_model(spark: SparkSession, flight_log: str, output: str, wher
     Keeps ``slots`` and ``pairs`` below ``output``. Loads may come in any order and may be repeated.
     """
     load = read_log(spark, flight_log, UPDATED_LOG)
-    new_slots = legs.slots(load if where is None else load.where(where))
-    return absorb_slots(new_slots, f"{output}/slots", f"{output}/pairs", f"load-{uuid4().hex}").read()
+    model = StoredReadModel(load, f"{output}/slots", f"{output}/pairs")
+    model.absorb(load if where is None else load.where(where), f"load-{uuid4().hex}")
+    return model.pairs.read()
 
 
 def split_by_side(spark: SparkSession, flight_log: str, arrival_log: str, departure_log: str) -> DataFrame:

@@ -46,7 +46,8 @@ class HotKeys:
         ``MAX_CUTS`` of its rows are collected. Without ``keys`` all rows form one hot group.
         """
         settings = rows.sparkSession.conf
-        shares = min(2 * int(settings.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
+        partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        shares = min(2 * int(partitions or settings.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
         least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))) if keys else 1
         total = rows.count()
         hot_rows = max(least_rows, total / shares, 1)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlog.functions.latest import last_written, merge_last_written, position, track_last_written
-from apronlog.model import ARRIVAL, DEPARTURE, FIELDS, PAIR, SIDES
+from apronlog.model import ARRIVAL, DEPARTURE, PAIR, SIDES
 from apronlog.operators.timeline import last_before, scan_in_order
 from apronlog.plans import flights
 

@@ -123,6 +123,11 @@ def encode_pairs(pairs: DataFrame) -> DataFrame:
     return _encoded(pairs, "kkn_l", encode_value(PAIR_SCHEMA_ID, PAIR_FIELDS), ["kkn_l"])
 
 
+def encode_pair_changes(changes: DataFrame, *kept: str) -> DataFrame:
+    """Changes of the pair table as records keyed by aircraft, with a tombstone where ``deleted``."""
+    return _encoded(changes, "kkn_l", F.when(~F.col("deleted"), encode_value(PAIR_SCHEMA_ID, PAIR_FIELDS)), kept)
+
+
 def in_standard_schemas(decoded: DataFrame) -> DataFrame:
     """Readable flights and orders encoded anew, whichever schema they came in."""
     value = F.when(F.col("topic") == FLIGHTS_TOPIC, flight_value()).otherwise(order_value())

@@ -43,12 +43,17 @@ def final_states(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
     return history.resolve(digests, FLIGHT, ["seq"]).drop("kind")
 
 
+def updated_flights(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
+    """The flights that exist in the end, with the position of their last write."""
+    return final_states(flight_log, order_log).where("NOT deleted").drop("deleted")
+
+
 def flights_as_of(flight_log: DataFrame, order_log: DataFrame, moment: datetime) -> DataFrame:
     """All flights as the records that were sent before ``moment`` leave them."""
     if moment.tzinfo is None:
         raise ValueError("the moment needs a time zone")
     was_sent = F.col("rec_ts") < F.lit(moment)
-    return final_states(flight_log.where(was_sent), order_log.where(was_sent)).where("NOT deleted").drop("deleted")
+    return updated_flights(flight_log.where(was_sent), order_log.where(was_sent))
 
 
 def preview(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:

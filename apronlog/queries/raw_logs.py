@@ -55,6 +55,13 @@ def migrate_wire_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrated.drop("rec_ts")
 
 
+def import_wire_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw logs written as typed logs with one arrival order, so that every other job can read them."""
+    work = workspace(spark, "import")
+    outputs = f"{work}/flights", f"{work}/orders", f"{work}/quarantine"
+    return raw_logs.import_raw_logs(spark, *raw_log_locations(data_dir), *outputs)
+
+
 def wire_update_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded result of every raw order that met its flight."""
     work = workspace(spark, "raw-update")
@@ -75,7 +82,9 @@ def resume_wire_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPACTED_RAW_FLIGHTS_SQL = """
-WITH flights AS (SELECT *, max(epoch_us(rec_ts)) OVER () - epoch_us(rec_ts) AS age FROM wire_log WHERE topic = 'flights')
+WITH flights AS (
+    SELECT *, max(epoch_us(rec_ts)) OVER () - epoch_us(rec_ts) AS age FROM wire_log WHERE topic = 'flights'
+)
 SELECT partition_id, log_offset, rec_ts, key_bytes, value_bytes FROM flights WHERE key_bytes IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY partition_id, key_bytes ORDER BY log_offset DESC) = 1
     AND (value_bytes IS NOT NULL OR age <= 86400000000)
@@ -90,7 +99,9 @@ def compact_wire_log(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_RECORDS_SQL = """
 SELECT *, count(*) AS n_copies, lag(log_offset) OVER earlier AS previous_offset, max(rec_ts) OVER earlier AS clock
 FROM wire_log GROUP BY topic, partition_id, log_offset, rec_ts, key_bytes, value_bytes
-WINDOW earlier AS (PARTITION BY topic, partition_id ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+WINDOW earlier AS (
+    PARTITION BY topic, partition_id ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
 """
 
 ARRIVAL_ORDER_SQL = f"""
@@ -155,7 +166,9 @@ def copartition_check(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKLOG_SQL = """
 WITH committed AS (
     SELECT * FROM offset_commits
-    QUALIFY row_number() OVER (PARTITION BY service, topic, partition_id ORDER BY committed_at DESC, next_offset DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY service, topic, partition_id ORDER BY committed_at DESC, next_offset DESC
+    ) = 1
 )
 SELECT service, topic, partition_id, coalesce(next_offset, min(log_offset)) AS resume_offset,
        count(DISTINCT log_offset) FILTER (next_offset IS NULL OR log_offset >= next_offset) AS n_unread,

@@ -150,6 +150,19 @@ def lookup_aircraft_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.by_aircraft(table(spark, data_dir, "lookup_requests"), pairs)
 
 
+ANSWERS_ON_ARRIVAL_SQL = f"""
+SELECT request_id, kkn, kkn_l IS NOT NULL AS found, stt_l, stt_s
+FROM (FROM lookup_requests WHERE kkn IS NOT NULL) r ASOF LEFT JOIN ({PAIR_CHANGES_SQL}) p
+     ON p.kkn_l = r.kkn AND p.seq <= r.seq
+"""
+
+
+def lookup_aircraft_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each request by aircraft was due when it arrived, to audit or backfill the lookup service."""
+    sequence = lookups.interleave(table(spark, data_dir, "flight_log"), table(spark, data_dir, "lookup_requests"))
+    return lookups.answer_on_arrival(sequence).drop("seq")
+
+
 ANSWERS_BY_FLIGHT_SQL = f"""
 SELECT request_id, knr, kkn_l AS kkn,
        CASE WHEN knr_l = knr_s THEN 'both' WHEN knr = knr_l THEN 'L' ELSE 'S' END AS matched, stt_l, stt_s

@@ -4,17 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apronlog.model import ANSWERS, LOG, ORDERS_TOPIC, RAW_LOG
+from apronlog.model import ANSWERS, ENCODED_CHANGES, FLIGHTS_TOPIC, LOG, ORDERS_TOPIC, RAW_LOG
+from apronlog.operators.tables import latest_rows
 from apronlog.plans import raw_log
 from apronlog.queries.dataset import location, table, typed_logs
 from apronlog.queries.flights import CURRENT_FLIGHTS_SQL
 from apronlog.queries.orders import IS_VALID_SQL
-from apronlog.queries.read_model import PAIR_CHANGES_SQL
 from apronlog.queries.updates import UPDATED_LOG_SQL
 from apronlog.sources.folders import workspace
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import read_log
-from apronlog.streaming import answering, ingest, retracting, system, tables, updating, validation
+from apronlog.streaming import answering, ingest, raw_services, retracting, system, tables, updating, validation
 from apronlog.streaming.replay import in_log_time_order, in_seq_order, replay, scrambled
 from apronlog.streaming.runtime import CATCH_UP
 
@@ -30,6 +30,7 @@ class _Rehearsal:
         self.requests = f"{root}/request_log"
         self.raw = f"{root}/raw_log"
         self.output = f"{root}/output"
+        self.quarantine = f"{root}/quarantine"
         self.checkpoint = f"{root}/checkpoint"
 
 
@@ -138,13 +139,6 @@ def stream_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _maintained_from_flights(spark, data_dir, _Rehearsal(spark, "movements"), retracting.start_hourly_movements)
 
 
-ANSWERS_ON_ARRIVAL_SQL = f"""
-SELECT request_id, kkn, kkn_l IS NOT NULL AS found, stt_l, stt_s
-FROM (FROM lookup_requests WHERE kkn IS NOT NULL) r ASOF LEFT JOIN ({PAIR_CHANGES_SQL}) p
-     ON p.kkn_l = r.kkn AND p.seq <= r.seq
-"""
-
-
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup service's answers, each with the pair as it stood when the request arrived."""
     run = _Rehearsal(spark, "answers")
@@ -168,14 +162,12 @@ def stream_services_with_feedback(spark: SparkSession, data_dir: str) -> DataFra
     return KeyedTable(spark, f"{run.output}/pairs").read()
 
 
-def stream_wire_validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log of valid orders that the validation service writes from raw orders."""
-    run = _Rehearsal(spark, "raw-validation")
-    schemas, valid_log, quarantine = location(data_dir, "wire_schemas"), f"{run.output}/valid", f"{run.output}/faults"
-    start = partial(validation.start_raw_validation, spark, run.raw, schemas, valid_log, quarantine, run.checkpoint)
-    raw_orders = raw_log.of_topics(table(spark, data_dir, "wire_log"), ORDERS_TOPIC)
-    replay(start, {run.raw: scrambled(raw_orders, "log_offset")})
-    return read_log(spark, valid_log, RAW_LOG).drop("topic")
+def stream_pair_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a consumer of the pair table's encoded changelog ends up with: the last record per aircraft."""
+    run = _Rehearsal(spark, "pair-changelog")
+    _maintained_from_flights(spark, data_dir, run, tables.start_leg_pairs)
+    raw_services.start_pair_export(spark, run.output, run.raw, f"{run.checkpoint}-export", CATCH_UP).awaitTermination()
+    return latest_rows(read_log(spark, run.raw, ENCODED_CHANGES), ["key_bytes"], ["commit"]).drop("commit")
 
 
 def stream_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,11 +178,37 @@ def stream_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.landed_records(spark, run.output)
 
 
+def _replay_raw(records: DataFrame, data_dir: str, run: _Rehearsal, start) -> None:
+    locations = run.raw, location(data_dir, "wire_schemas"), run.output, run.quarantine, run.checkpoint
+    replay(partial(start, records.sparkSession, *locations), {run.raw: records})
+
+
+def stream_wire_validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log of valid orders that the validation service writes from raw orders."""
+    run = _Rehearsal(spark, "raw-validation")
+    raw_orders = raw_log.of_topics(table(spark, data_dir, "wire_log"), ORDERS_TOPIC)
+    _replay_raw(scrambled(raw_orders, "log_offset"), data_dir, run, raw_services.start_raw_validation)
+    return read_log(spark, run.output, RAW_LOG).drop("topic")
+
+
+def stream_wire_update_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded flights that the update service appends when it runs on the raw logs."""
+    run = _Rehearsal(spark, "raw-updates")
+    _replay_raw(in_log_time_order(table(spark, data_dir, "wire_log")), data_dir, run, raw_services.start_raw_updates)
+    return read_log(spark, run.output, RAW_LOG).select("partition_id", "log_offset", "key_bytes", "value_bytes")
+
+
+def stream_wire_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair table that the read-model service maintains from the raw flight log."""
+    run = _Rehearsal(spark, "raw-pairs")
+    raw_flights = raw_log.of_topics(table(spark, data_dir, "wire_log"), FLIGHTS_TOPIC)
+    _replay_raw(in_log_time_order(raw_flights), data_dir, run, raw_services.start_raw_leg_pairs)
+    return KeyedTable(spark, run.output).read()
+
+
 def stream_wire_command_to_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aircraft's two flights and times, as the whole system maintains them from raw logs."""
     run = _Rehearsal(spark, "raw-system")
-    schemas = location(data_dir, "wire_schemas")
-    start = partial(system.start_raw_system, spark, run.raw, schemas, run.output, run.checkpoint)
-    replay(start, {run.raw: in_log_time_order(table(spark, data_dir, "wire_log"))})
+    _replay_raw(in_log_time_order(table(spark, data_dir, "wire_log")), data_dir, run, raw_services.start_raw_system)
     pairs = KeyedTable(spark, f"{run.output}/pairs").read()
     return pairs.selectExpr("kkn_l AS kkn", "knr_l", "stt_l", "knr_s", "stt_s")

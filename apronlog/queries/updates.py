@@ -51,6 +51,11 @@ QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY seq DESC, origin DESC)
 UPDATED_FLIGHTS_SQL = _FINAL_FLIGHTS_OF_SQL.format(UPDATED_LOG_SQL)
 
 
+def updated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight with all its orders applied, found without working out the steps between."""
+    return updates.updated_flights(*typed_logs(spark, data_dir))
+
+
 def incremental_update_flights(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The stored table of updated flights after the logs were merged into it stretch by stretch."""
     flight_log, order_log = typed_logs(spark, data_dir)

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from apronlog.operators.tables import latest_rows
 from apronlog.sources.folders import Folder
-from apronlog.sources.logs import append_segment, no_rows, read_log
+from apronlog.sources.logs import append_segment, no_rows, read_log, stream_log
 from apronlog.sources.pruning import covering_ranges
 
 DEFINITION_FILE = "_table.json"
@@ -37,12 +37,13 @@ class _Part(NamedTuple):
 
     @classmethod
     def from_name(cls, name: str) -> "_Part":
-        first, last, label = name.split("-", 2)
+        _, first, last, label = name.split("-", 3)
         return cls(int(first), int(last), label)
 
     @property
     def name(self) -> str:
-        return f"{self.first:010d}-{self.last:010d}-{self.label}"
+        kind = "commit" if self.first == self.last else "combined"
+        return f"{kind}-{self.first:010d}-{self.last:010d}-{self.label}"
 
 
 class KeyedTable:
@@ -72,6 +73,7 @@ class KeyedTable:
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds such a table."""
         return (Folder(spark, path) / DEFINITION_FILE).exists()
 
     def read(self) -> DataFrame:
@@ -100,6 +102,11 @@ class KeyedTable:
         of the oldest and largest part."""
         return self._merge(self._parts(), keep)
 
+    def stream_changes(self) -> DataFrame:
+        """The rows of every commit as a stream, with the ``commit`` number and a ``deleted`` flag."""
+        changes = stream_log(self._spark, f"{self._folder.path}/commit-*", self._stored_schema)
+        return changes.withColumnsRenamed({"_commit": "commit", "_removed": "deleted"})
+
     def upsert(self, rows: DataFrame, label: str, remove: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, and delete the keys of those that meet ``remove``.
 
@@ -118,6 +125,7 @@ class KeyedTable:
         return append_segment(changes, self._folder.path, part.name).where("NOT _removed").drop(*marks)
 
     def has_commit(self, label: str) -> bool:
+        """Whether a commit with this label has been made."""
         return self._commit(label) is not None
 
     def last_label(self) -> str | None:

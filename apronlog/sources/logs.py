@@ -54,4 +54,5 @@ def append_segment(rows: DataFrame, log: str, label: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame, which the optimizer removes from any plan."""
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)

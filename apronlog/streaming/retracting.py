@@ -39,6 +39,8 @@ def start_hourly_movements(
     records = table_for(movements, f"{checkpoint}/last_records", ["rec_key"])
     columns = StructType.fromDDL("hour_start TIMESTAMP, n_arrivals BIGINT, n_departures BIGINT")
     counts = KeyedTable.ensure(spark, count_table, ["hour_start"], columns)
+    if counts.last_label() and not records.last_label():
+        raise ValueError(f"{count_table} was counted under another checkpoint; its flights would count twice")
 
     def weighted(rows: DataFrame, weight: int) -> DataFrame:
         return rows.where("hour_start IS NOT NULL").selectExpr(

@@ -1,22 +1,18 @@
 """Validation, update and read model together, from arriving commands to a queryable pair table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.jobs.read_model import absorb_slots, open_pair_table
+from apronlog.jobs.read_model import StoredReadModel
 from apronlog.model import LOG
 from apronlog.operators.history import IS_WHOLE
-from apronlog.plans import legs, orders, raw_log, updates
-from apronlog.plans.raw_log import ARRIVAL_ORDER, PARTITION
+from apronlog.plans import orders, updates
 from apronlog.session import side_by_side
-from apronlog.sources.kafka import append_raw_log, stream_raw_log
-from apronlog.sources.logs import append_segment, stream_log
-from apronlog.sources.registry import read_registry
-from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
+from apronlog.sources.logs import append_segment, create_logs, stream_log
+from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch
 from apronlog.streaming.tables import start_leg_pairs
-from apronlog.streaming.updating import UpdateStep, start_updates, update_step
-from apronlog.streaming.validation import append_valid_orders, start_validation
+from apronlog.streaming.updating import FlightStates, start_updates
+from apronlog.streaming.validation import start_validation
 
 
 def start_system(
@@ -27,76 +23,30 @@ def start_system(
     Records must arrive in ``seq`` order across both logs. The stages share their batches, so no
     flight overtakes an order that is still being validated, and the result equals the batch job's.
     """
-    open_pair_table(spark, f"{output}/pairs")
-
-    def update_and_pair(step: UpdateStep, new_flights: DataFrame) -> None:
-        results = append_segment(updates.as_log(step.results()), f"{output}/updated_flights", step.label)
-        written = results.unionByName(new_flights, allowMissingColumns=True)
-        absorb_slots(legs.slots(written), f"{checkpoint}/slots", f"{output}/pairs", step.label)
+    valid_log, result_log = f"{output}/valid_orders", f"{output}/updated_flights"
+    create_logs(spark, valid_log, result_log)
+    flights, valid_orders = stream_log(spark, flight_log, LOG), orders.valid(stream_log(spark, order_log, LOG))
+    all_events = updates.events(flights, valid_orders)
+    states = FlightStates(all_events, ["seq"], checkpoint)
+    read_model = StoredReadModel(updates.as_log(all_events), f"{checkpoint}/slots", f"{output}/pairs")
 
     def run_stages(batch: DataFrame, label: str) -> None:
-        with cached(batch) as records:
-            new_flights = records.where("NOT is_order").drop("is_order")
-            valid_orders = records.where("is_order").drop("is_order")
-            with update_step(updates.events(new_flights, valid_orders), ["seq"], checkpoint, label) as step:
-                side_by_side(
-                    spark,
-                    lambda: append_segment(valid_orders, f"{output}/valid_orders", label),
-                    lambda: update_and_pair(step, new_flights),
-                    step.save_state,
-                )
-
-    arriving_flights = stream_log(spark, flight_log, LOG).withColumn("is_order", F.lit(False))
-    arriving_orders = orders.valid(stream_log(spark, order_log, LOG)).withColumn("is_order", F.lit(True))
-    return for_each_batch(arriving_flights.unionByName(arriving_orders), run_stages, checkpoint, pace)
-
-
-def start_raw_system(
-    spark: SparkSession,
-    raw: str,
-    schemas: str,
-    output: str,
-    checkpoint: str,
-    valid_log: str | None = None,
-    result_log: str | None = None,
-    pace: Pace = CONTINUOUS,
-) -> StreamingQuery:
-    """Run all stages on encoded flights and orders, keeping ``quarantine`` and ``pairs`` below ``output``.
+        new_flights, new_orders = (batch.where(test).drop("is_order") for test in ("NOT is_order", "is_order"))
+        events = updates.events(new_flights, new_orders)
 
-    Valid orders and updated flights are appended encoded, by default to ``valid_orders`` and
-    ``updated_flights`` there. Records must arrive in the order of their partitions' clocks.
-    """
-    records = raw_log.of_topics(stream_raw_log(spark, raw))
-    clocks = table_for(raw_log.clocks(records), f"{checkpoint}/clocks", PARTITION)
-    open_pair_table(spark, f"{output}/pairs")
+        def publish(results: DataFrame) -> None:
+            appended = append_segment(updates.as_log(results), result_log, label)
+            read_model.absorb(appended.unionByName(updates.as_log(events.where(IS_WHOLE))), label)
 
-    def update_and_pair(step: UpdateStep, new_flights: DataFrame) -> None:
-        with cached(step.results()) as results:
-            encoded = raw_log.as_flight_records(results)
-            new_slots = legs.slots(results.unionByName(new_flights), ARRIVAL_ORDER)
-            target, order = result_log or f"{output}/updated_flights", ("rec_ts", *raw_log.ADDRESS)
+        with cached(batch):
             side_by_side(
                 spark,
-                lambda: append_raw_log(encoded, target, step.label, order),
-                lambda: absorb_slots(new_slots, f"{checkpoint}/slots", f"{output}/pairs", step.label),
+                lambda: append_segment(new_orders, valid_log, label),
+                lambda: states.advance(events, label, publish),
             )
 
-    def run_stages(batch: DataFrame, label: str) -> None:
-        reached = clocks.lookup(batch, before=label)
-        timed = raw_log.decode(raw_log.continue_log_time(batch, reached), read_registry(spark, schemas))
-        with cached(raw_log.without_read_bytes(timed)) as decoded:
-            events = raw_log.events(decoded)
-            with update_step(events, ARRIVAL_ORDER, checkpoint, label) as step:
-                side_by_side(
-                    spark,
-                    lambda: append_segment(raw_log.dead_letters(decoded), f"{output}/quarantine", label),
-                    lambda: append_valid_orders(decoded, valid_log or f"{output}/valid_orders", label),
-                    lambda: update_and_pair(step, events.where(IS_WHOLE)),
-                    lambda: clocks.upsert(raw_log.clocks(batch.select(*reached.columns).unionByName(reached)), label),
-                    step.save_state,
-                )
-
-    return for_each_batch(records, run_stages, checkpoint, pace)
+    arriving = flights.selectExpr("*", "false AS is_order").union(valid_orders.selectExpr("*", "true AS is_order"))
+    return for_each_batch(arriving, run_stages, checkpoint, pace)
 
 
 def start_separate_services(

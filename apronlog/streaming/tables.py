@@ -47,7 +47,9 @@ def start_rekeying(
     return paced_writer(rekeyed, checkpoint, pace).format("parquet").option("path", rekeyed_log).toTable(name)
 
 
-def start_following(spark: SparkSession, name: str, log: str, checkpoint: str, pace: Pace = CONTINUOUS) -> StreamingQuery:
+def start_following(
+    spark: SparkSession, name: str, log: str, checkpoint: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
     """Keep copying a stream that was published as ``name`` into a log of the reader's own."""
     return append_to_log(spark.readStream.table(name), log, checkpoint, pace)
 

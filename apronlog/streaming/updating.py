@@ -1,8 +1,6 @@
 """Services that apply orders to flights."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,38 +15,35 @@ from apronlog.sources.logs import append_segment, create_logs, stream_log
 from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, maintain_table, table_for
 
 
-@dataclass(frozen=True)
-class UpdateStep:
-    """One batch of events meeting the stored state of its flights.
+class FlightStates:
+    """The state of every flight, kept below a service's checkpoint.
 
-    The state is a table rather than a stateful Python operator, which would pass all of a busy
-    flight's orders through one task. Both actions read it as it was before the batch, so they may
-    run in any order and be repeated.
+    It is a table rather than a stateful Python operator, which would pass all of a busy flight's
+    orders through one task. A batch reads and rewrites only the rows of its own flights.
     """
 
-    events: DataFrame
-    order: Sequence[str]
-    state: KeyedTable
-    earlier: DataFrame
-    label: str
+    def __init__(self, like: DataFrame, order: Sequence[str], checkpoint: str):
+        """``like`` has the columns of the events to come, which take effect in ``order``."""
+        self._order = order
+        self._digests = table_for(history.digest(like, FLIGHT, order), f"{checkpoint}/flight_state", ["rec_key"])
 
-    def results(self) -> DataFrame:
-        """The new state or tombstone that each new order of the batch produces."""
-        return history.continue_history(self.earlier, self.events, FLIGHT, self.order)
+    def advance(self, events: DataFrame, label: str, publish: Callable[[DataFrame], object]) -> None:
+        """Take in a batch, and ``publish`` the new state or tombstone that each of its new orders gives.
 
-    def save_state(self) -> None:
-        """Store the state of the batch's flights after it."""
-        digests = history.digest(self.events, FLIGHT, self.order).unionByName(self.earlier)
-        self.state.upsert(history.merge_digests(digests, FLIGHT), self.label)
+        Both start from the state as it was before the batch, so a retry publishes the same.
+        """
+        keyed = events.where("rec_key IS NOT NULL")
 
+        def save(earlier: DataFrame) -> None:
+            parts = history.digest(keyed, FLIGHT, self._order).unionByName(earlier)
+            self._digests.upsert(history.merge_digests(parts, FLIGHT), label)
 
-@contextmanager
-def update_step(events: DataFrame, order: Sequence[str], checkpoint: str, label: str) -> Iterator[UpdateStep]:
-    """The step for one batch of a service that keeps its state below ``checkpoint``."""
-    keyed = events.where("rec_key IS NOT NULL")
-    state = table_for(history.digest(keyed, FLIGHT, order), f"{checkpoint}/flight_state", ["rec_key"])
-    with cached(state.lookup(keyed, before=label)) as earlier:
-        yield UpdateStep(keyed, order, state, earlier, label)
+        with cached(self._digests.lookup(keyed, before=label)) as earlier:
+            side_by_side(
+                events.sparkSession,
+                lambda: publish(history.continue_history(earlier, keyed, FLIGHT, self._order)),
+                lambda: save(earlier),
+            )
 
 
 def start_updates(
@@ -60,15 +55,14 @@ def start_updates(
     past it still enters the state, but no result is appended for it. ``result_log`` may be the
     flight log itself: results that are read back are recognized and never produced again.
     """
+    create_logs(spark, result_log)
+    arriving = updates.events(stream_log(spark, flight_log, UPDATED_LOG), stream_log(spark, order_log, LOG))
+    states = FlightStates(arriving, ["seq"], checkpoint)
 
     def update(batch: DataFrame, label: str) -> None:
-        with cached(batch) as events, update_step(events, ["seq"], checkpoint, label) as step:
-            side_by_side(
-                spark, lambda: append_segment(updates.as_log(step.results()), result_log, label), step.save_state
-            )
+        with cached(batch) as events:
+            states.advance(events, label, lambda results: append_segment(updates.as_log(results), result_log, label))
 
-    create_logs(spark, result_log)
-    arriving = updates.events(stream_log(spark, flight_log, UPDATED_LOG), stream_log(spark, order_log, LOG))
     return for_each_batch(arriving, update, checkpoint, pace)
 
 

@@ -1,23 +1,12 @@
 """The validation service and its monitor. They accept orders in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.model import LOG, ORDERS_TOPIC
-from apronlog.plans import orders, raw_log
-from apronlog.session import side_by_side
-from apronlog.sources.kafka import append_raw_log, create_raw_logs, stream_raw_log
-from apronlog.sources.logs import append_segment, stream_log
-from apronlog.sources.registry import read_registry
-from apronlog.streaming.runtime import (
-    CONTINUOUS,
-    Pace,
-    append_to_log,
-    cached,
-    for_each_batch,
-    maintain_table,
-    table_for,
-)
+from apronlog.model import LOG
+from apronlog.plans import orders
+from apronlog.sources.logs import stream_log
+from apronlog.streaming.runtime import CONTINUOUS, Pace, append_to_log, maintain_table, table_for
 
 
 def start_validation(
@@ -27,39 +16,6 @@ def start_validation(
     return append_to_log(orders.valid(stream_log(spark, order_log, LOG, pace.max_bytes)), valid_log, checkpoint, pace)
 
 
-def append_valid_orders(decoded: DataFrame, valid_log: str, label: str) -> None:
-    """Append the valid ones among decoded orders to a raw log, in the standard schema."""
-    passed = orders.valid(raw_log.readable(raw_log.of_topics(decoded, ORDERS_TOPIC)))
-    append_raw_log(raw_log.encode_orders(passed, *raw_log.ADDRESS, "rec_ts"), valid_log, label, raw_log.ADDRESS)
-
-
-def start_raw_validation(
-    spark: SparkSession,
-    raw: str,
-    schemas: str,
-    valid_log: str,
-    quarantine: str,
-    checkpoint: str,
-    pace: Pace = CONTINUOUS,
-) -> StreamingQuery:
-    """Keep decoding raw orders and passing the valid ones on encoded.
-
-    Schemas are read anew for every batch, so a newly registered one needs no restart.
-    """
-
-    def validate(batch: DataFrame, label: str) -> None:
-        with cached(raw_log.without_read_bytes(raw_log.decode(batch, read_registry(spark, schemas)))) as decoded:
-            side_by_side(
-                spark,
-                lambda: append_valid_orders(decoded, valid_log, label),
-                lambda: append_segment(raw_log.dead_letters(decoded), quarantine, label),
-            )
-
-    create_raw_logs(spark, valid_log, quarantine)
-    raw_orders = raw_log.of_topics(stream_raw_log(spark, raw, pace.max_bytes), ORDERS_TOPIC)
-    return for_each_batch(raw_orders, validate, checkpoint, pace)
-
-
 def start_order_rates(
     spark: SparkSession, order_log: str, rate_table: str, checkpoint: str, pace: Pace = CONTINUOUS
 ) -> StreamingQuery:

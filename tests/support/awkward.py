@@ -25,8 +25,15 @@ TEXTS = ["pax", "sch", "del", "del", "DEL", "", "貨物🛬", "é", "é", "x" *
 TIMES = [None, None, 0, -1, by_hand.POSSIBLE_TIMES[0], by_hand.POSSIBLE_TIMES[-1], MARCH_FIRST + 5 * HOUR - 1]
 TIMES += [MARCH_FIRST + hours * HOUR + fraction for hours in (0, 5, 194, 197, 1200) for fraction in (0, 0, 120_000)]
 
-_TIME = {"type": "long", "logicalType": "timestamp-micros"}
-_TYPES = {"FLA": "string", "GAT": "string", "KKN": "long", "KNR": "long", "LSK": "string", "SAA": "string", "STT": _TIME}
+_TYPES = {
+    "FLA": "string",
+    "GAT": "string",
+    "KKN": "long",
+    "KNR": "long",
+    "LSK": "string",
+    "SAA": "string",
+    "STT": {"type": "long", "logicalType": "timestamp-micros"},
+}
 
 # Schema id, topic and fields; a question mark makes a field nullable.
 LAYOUTS = [

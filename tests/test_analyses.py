@@ -136,8 +136,8 @@ def test_what_happens_to_later_flights_does_not_change_their_scores(spark, small
     later = {row["rec_key"] for row in delays_in(small_data) if row["stt"] >= CUTOFF}
     orders = [row for row in stored_rows(small_data, "order_log") if row["rec_key"] not in later]
     blinded = awkward.write_tables(tmp_path, {"flight_log": stored_rows(small_data, "flight_log"), "order_log": orders})
-    scores = [{r.rec_key: r.p_late for r in analyses.predict_flight_delay(spark, d).collect()} for d in (small_data, blinded)]
-    assert scores[0] == pytest.approx(scores[1])
+    scored = [analyses.predict_flight_delay(spark, folder).drop("is_late") for folder in (small_data, blinded)]
+    assert dict(scored[0].collect()) == pytest.approx(dict(scored[1].collect()))
 
 
 def test_every_later_turnaround_gets_a_ground_time(spark, tables):

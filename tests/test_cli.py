@@ -29,7 +29,8 @@ def test_every_command_explains_itself(capsys, command):
 
 def test_from_a_delivery_to_a_lookup(run, small_data, tmp_path):
     logs = {"flight_log": tmp_path / "flights", "order_log": tmp_path / "orders"}
-    run("publish-flights", feed=location(small_data, "flight_feed"), flight_log=logs["flight_log"], rejects=tmp_path / "no")
+    feed = location(small_data, "flight_feed")
+    run("publish-flights", feed=feed, flight_log=logs["flight_log"], rejects=tmp_path / "rejects")
     retime = ["--assignments", "stt=TIMESTAMP '2025-06-01 12:00:00Z'", "saa=IF(lsk = 'L', 'arr', 'dep')"]
     run("issue-orders", *retime, **logs, flight_table=tmp_path / "table", rate=1)
     run("stream-all", "--catch-up", **logs, output=tmp_path / "out", checkpoint=tmp_path / "checkpoint")

@@ -39,15 +39,16 @@ def test_publishing_appends_complete_lines_in_order_and_reports_the_rest(spark,
         {**line, "stt": line["stt_micros"] if (line["stt_micros"] or 0) in by_hand.POSSIBLE_TIMES else None}
         for line in sorted(distinct(stored_rows(data_dir, "flight_feed")), key=lambda line: line["feed_id"])
     ]
-    complete = filter(by_hand.is_complete, lines)
-    first = max(row["seq"] for row in earlier) + 1
-    expected = [{**line, "seq": seq, "rec_key": line["knr"], "deleted": False} for seq, line in enumerate(complete, first)]
+    expected = [{**line, "rec_key": line["knr"], "deleted": False} for line in lines if by_hand.is_complete(line)]
 
     for _ in range(2):
-        published = commands.publish_flights(spark, location(data_dir, "flight_feed"), log, rejects, run_id="monday")
-        columns = ["feed_id", "seq", "rec_key", "deleted", *FIELDS]
-        assert_same_rows(published.select(*columns), pick(expected, *columns))
-        assert_same_rows(read_log(spark, log, LOG), earlier + pick(rows_of(published), *LOG.names))
+        appended = commands.publish_flights(spark, location(data_dir, "flight_feed"), log, rejects, run_id="monday")
+        published = sorted(rows_of(appended), key=lambda row: row["feed_id"])
+        columns = ["feed_id", "rec_key", "deleted", *FIELDS]
+        assert pick(published, *columns) == pick(expected, *columns)
+        positions = [max(row["seq"] for row in earlier), *[row["seq"] for row in published]]
+        assert positions == sorted(set(positions))
+        assert_same_rows(read_log(spark, log, LOG), earlier + pick(published, *LOG.names))
     reported = spark.read.parquet(rejects, recursiveFileLookup=True).select("feed_id", "missing")
     missing = {line["feed_id"]: ",".join(n for n in FIELDS if n != "kkn" and line[n] is None) for line in lines}
     assert sorted(reported.collect()) == [(feed_id, names) for feed_id, names in missing.items() if names]
@@ -82,7 +83,7 @@ def test_issued_orders_follow_both_logs_and_take_effect(spark, small_data, tmp_p
     flight_log = location(small_data, "flight_log")
     order_log = deliver(tmp_path / "orders", [{"seq": 10**15, "rec_ts": 0, "deleted": True}], LOG)
     issued = commands.issue_orders(spark, flight_log, str(tmp_path / "table"), order_log, {"saa": F.lit("x")}, rate=1)
-    assert sorted(row.seq for row in issued.collect()) == [10**15 + 1 + n for n in range(len(eligible_flights(small_data)))]
+    assert sorted(row.seq - 10**15 - 1 for row in issued.collect()) == list(range(len(eligible_flights(small_data))))
     updated = commands.update_flights(spark, flight_log, order_log, str(tmp_path / "updated"))
     assert updated.where("origin = 'order' AND (deleted OR saa = 'x')").count() == issued.count()
 
@@ -125,8 +126,9 @@ def test_each_stretch_is_applied_once(spark, awkward_data, tmp_path, as_if_large
 
 
 def test_loads_may_overlap_and_come_in_any_order(spark, awkward_data, tmp_path):
-    for load in ["seq > 100", "seq % 2 = 0", "seq > 100", "seq <= 100"]:
-        pairs = read_model.load_into_read_model(spark, location(awkward_data, "flight_log"), str(tmp_path), F.expr(load))
+    flight_log = location(awkward_data, "flight_log")
+    for load in ["seq > 100", "hash(seq) > 0", "seq > 100", "seq <= 100"]:
+        pairs = read_model.load_into_read_model(spark, flight_log, str(tmp_path), F.expr(load))
     assert_same_rows(pairs, by_hand.pairs(by_hand.in_seq_order(stored_rows(awkward_data, "flight_log"), [])))
 
 
@@ -147,13 +149,15 @@ def test_migration_loses_nothing_and_changes_nothing_the_second_time(spark, awkw
     once = raw_logs.migrate_schemas(spark, raw, schemas, f"{tmp_path}/once", f"{tmp_path}/faults")
     twice = raw_logs.migrate_schemas(spark, f"{tmp_path}/once", schemas, f"{tmp_path}/twice", f"{tmp_path}/no_faults")
     n_faults = read_log(spark, f"{tmp_path}/faults", DEAD_LETTERS).count()
-    assert once.count() + n_faults == sum(r["topic"] in ("flights", "orders") for r in stored_rows(awkward_data, "wire_log"))
+    n_records = sum(record["topic"] in ("flights", "orders") for record in stored_rows(awkward_data, "wire_log"))
+    assert once.count() + n_faults == n_records
     assert_same_rows(twice.select(*RAW_LOG.names), rows_of(once.select(*RAW_LOG.names)))
 
 
 def raw_orders(offsets):
     order = by_hand.order_bytes({**by_hand.NO_FIELDS, "deleted": False})
-    return [{"topic": "orders", "partition_id": 0, "log_offset": at, "rec_ts": 0, "value_bytes": order} for at in offsets]
+    record = {"topic": "orders", "partition_id": 0, "rec_ts": 0, "value_bytes": order}
+    return [{**record, "log_offset": offset} for offset in offsets]
 
 
 def test_taking_over_validates_every_order_once(spark, awkward_data, tmp_path, monkeypatch):
@@ -163,7 +167,8 @@ def test_taking_over_validates_every_order_once(spark, awkward_data, tmp_path, m
     raw = deliver(tmp_path / "raw", raw_orders(range(5)), RAW_LOG)
 
     def take_over():
-        added = raw_logs.resume_validation(spark, raw, location(awkward_data, "wire_schemas"), commits, f"{tmp_path}/out")
+        schemas = location(awkward_data, "wire_schemas")
+        added = raw_logs.resume_validation(spark, raw, schemas, commits, f"{tmp_path}/out")
         return sorted(row.log_offset for row in added.collect())
 
     def fail_to_commit(rows, log, label):

@@ -29,7 +29,7 @@ def test_client_settings_come_from_the_session(spark):
 
 def test_records_there_and_back(spark):
     record = {"key": b"k", "value": None, "topic": "commands.v1", "partition": 2, "offset": 9, "timestamp": 5}
-    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     raw = kafka.from_kafka(frame(spark, [record], columns), kafka.Topics.parse(LOCATION))
     assert raw.schema.simpleString() == RAW_LOG.simpleString()
     assert rows_of(raw) == [dict(zip(RAW_LOG.names, ["orders", 2, 9, 5, b"k", None]))]

@@ -25,7 +25,11 @@ STAND_LOG = "stand STRING, at INT, deleted BOOLEAN, pier STRING, `max span` DOUB
 
 @pytest.fixture
 def stands(spark):
-    rows = [("A1", 0, False, "A", 36.0, "open"), ("A2", 0, False, "A", None, "open"), ("X", 0, False, "none", 1.0, None)]
+    rows = [
+        ("A1", 0, False, "A", 36.0, "open"),
+        ("A2", 0, False, "A", None, "open"),
+        ("X", 0, False, "none", 1.0, None),
+    ]
     return spark.createDataFrame(rows, STAND_LOG)
 
 

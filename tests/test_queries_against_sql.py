@@ -19,6 +19,7 @@ CASES = [
     (orders.bulk_retime_orders, orders.NIGHT_CLOSURE_ORDERS_SQL),
     (orders.orders_from_feed, orders.FEED_DIFFERENCES_SQL),
     (updates.update_flights, updates.UPDATED_LOG_SQL),
+    (updates.updated_flights, updates.UPDATED_FLIGHTS_SQL),
     (updates.incremental_update_flights, updates.UPDATED_FLIGHTS_SQL),
     (updates.flights_as_of, updates.FLIGHTS_BEFORE_APRIL_SQL),
     (updates.join_orders_asof, updates.ORDERS_WITH_THEIR_FLIGHTS_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (read_model.live_leg_pairs, read_model.LIVE_PAIRS_SQL),
     (read_model.lookup_aircraft_times, read_model.AIRCRAFT_ONE_TIMES_SQL),
     (read_model.lookup_aircraft_bulk, read_model.ANSWERS_BY_AIRCRAFT_SQL),
+    (read_model.lookup_aircraft_as_of, read_model.ANSWERS_ON_ARRIVAL_SQL),
     (read_model.lookup_by_flight, read_model.ANSWERS_BY_FLIGHT_SQL),
     (read_model.conform_to_pair_schema, read_model.PAIR_TIME_RECORDS_SQL),
     (read_model.pair_health, read_model.PAIR_HEALTH_SQL),
@@ -61,7 +63,7 @@ CASES = [
     (services.stream_leg_pairs, read_model.PAIRS_SQL),
     (services.stream_live_leg_pairs, read_model.LIVE_PAIRS_SQL),
     (services.stream_hourly_movements, services.HOURLY_MOVEMENTS_SQL),
-    (services.stream_lookup_answers, services.ANSWERS_ON_ARRIVAL_SQL),
+    (services.stream_lookup_answers, read_model.ANSWERS_ON_ARRIVAL_SQL),
     (services.stream_command_to_query, read_model.UPDATED_PAIRS_SQL),
     (services.stream_services_with_feedback, read_model.UPDATED_PAIRS_SQL),
 ]

@@ -1,8 +1,11 @@
 """Queries on encoded records give what decoding and applying them one by one gives."""
 
+import math
+from collections import defaultdict
+
 import pytest
 
-from apronlog.model import DEAD_LETTERS, DECODED_LOG, PAIR
+from apronlog.model import DEAD_LETTERS, DECODED_LOG, LOG, PAIR
 from apronlog.queries import raw_logs, services
 from tests.support import by_hand
 from tests.support.by_hand import FIELDS
@@ -72,22 +75,30 @@ def test_migration(spark, data_dir, decoded):
     assert_same_rows(raw_logs.migrate_wire_schemas(spark, data_dir), expected)
 
 
-def test_updating(spark, data_dir, decoded):
+def test_import(spark, data_dir, decoded):
+    numbered = [{**row, "seq": seq} for seq, row in enumerate(by_hand.raw_arrivals(decoded), start=1)]
+    assert_same_rows(raw_logs.import_wire_logs(spark, data_dir), pick(numbered, "topic", *LOG.names))
+
+
+@pytest.mark.parametrize("query", [raw_logs.wire_update_flights, services.stream_wire_update_flights])
+def test_updating(spark, data_dir, decoded, query):
     written = by_hand.apply_orders(by_hand.raw_arrivals(decoded))
     results = [{**row, "value_bytes": by_hand.flight_bytes(row)} for row in written if row["origin"] == "order"]
     expected = pick(results, "partition_id", "log_offset", "key_bytes", "value_bytes")
-    assert_same_rows(raw_logs.wire_update_flights(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
-def test_pairing(spark, data_dir, decoded):
+@pytest.mark.parametrize("query", [raw_logs.wire_leg_pairs, services.stream_wire_leg_pairs])
+def test_pairing(spark, data_dir, decoded, query):
     expected = by_hand.pairs([row for row in by_hand.raw_arrivals(decoded) if row["origin"] == "flight"])
-    assert_same_rows(raw_logs.wire_leg_pairs(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), expected)
 
 
 def test_taking_over_validation(spark, data_dir, decoded):
     commits = sorted(stored_rows(data_dir, "offset_commits"), key=lambda c: (c["committed_at"], c["next_offset"]))
-    starts = {c["partition_id"]: c["next_offset"] for c in commits if (c["service"], c["topic"]) == ("validator", "orders")}
-    left = [row for row in readable(decoded, "orders") if row["log_offset"] >= starts.get(row["partition_id"], -(2**63))]
+    own = [commit for commit in commits if (commit["service"], commit["topic"]) == ("validator", "orders")]
+    starts = defaultdict(lambda: -math.inf, {commit["partition_id"]: commit["next_offset"] for commit in own})
+    left = [row for row in readable(decoded, "orders") if row["log_offset"] >= starts[row["partition_id"]]]
     expected = pick(filter(by_hand.is_valid, left), "partition_id", "log_offset", "rec_ts", "rec_key", *FIELDS)
     assert_same_rows(raw_logs.resume_wire_validation(spark, data_dir), expected)
 

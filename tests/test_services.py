@@ -6,18 +6,31 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
-
-from apronlog.model import ANSWERS, DEAD_LETTERS, FLIGHT_STATE, LOG, RAW_LOG, REGISTERED_SCHEMAS, REQUESTS, UPDATED_LOG
+from pyspark.sql import functions as F
+
+from apronlog.jobs.read_model import open_pair_table
+from apronlog.model import (
+    ANSWERS,
+    DEAD_LETTERS,
+    ENCODED_CHANGES,
+    FLIGHT_STATE,
+    LOG,
+    PAIR,
+    RAW_LOG,
+    REGISTERED_SCHEMAS,
+    REQUESTS,
+    UPDATED_LOG,
+)
 from apronlog.queries.flights import CURRENT_FLIGHTS_SQL
-from apronlog.queries.read_model import LATEST_ARRIVALS_SQL, LIVE_PAIRS_SQL, PAIRS_SQL
-from apronlog.queries.services import ANSWERS_ON_ARRIVAL_SQL, HOURLY_MOVEMENTS_SQL, HOURLY_ORDER_RATES_SQL
+from apronlog.queries.read_model import ANSWERS_ON_ARRIVAL_SQL, LATEST_ARRIVALS_SQL, LIVE_PAIRS_SQL, PAIRS_SQL
+from apronlog.queries.services import HOURLY_MOVEMENTS_SQL, HOURLY_ORDER_RATES_SQL
 from apronlog.sources.folders import Folder
-from apronlog.sources.keyed_table import KeyedTable
+from apronlog.sources.keyed_table import MAX_PARTS, KeyedTable
 from apronlog.sources.logs import read_log
-from apronlog.streaming import answering, ingest, retracting, system, tables, updating, validation
+from apronlog.streaming import answering, ingest, raw_services, retracting, system, tables, updating, validation
 from apronlog.streaming.runtime import CATCH_UP, Pace
 from tests.support import awkward, by_hand
-from tests.support.rows import assert_same_rows, deliver, distinct, pick, rows_of, run_sql
+from tests.support.rows import assert_same_rows, deliver, distinct, frame, pick, rows_of, run_sql
 
 TABLES = awkward.tables(seed=2)
 ARRIVALS = by_hand.in_seq_order(TABLES["flight_log"], TABLES["order_log"])
@@ -85,7 +98,7 @@ def on_both_logs(start, spark, tmp_path, checkpoint="checkpoint", output="out"):
     ],
     ids=["current flights", "latest legs", "pairs", "live pairs", "hourly movements", "order rates"],
 )
-def test_a_maintained_table_is_right_after_every_delivery(spark, tmp_path, crash, as_if_large, service, log, table, sql):
+def test_a_table_is_right_after_every_delivery(spark, tmp_path, crash, as_if_large, service, log, table, sql):
     start = partial(service, spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     rows, delivered = TABLES[log], []
     for delivery, published in [(rows[:3], None), (rows[3:200], False), (rows[200:215], True), (rows[215:], None)]:
@@ -98,6 +111,26 @@ def test_a_maintained_table_is_right_after_every_delivery(spark, tmp_path, crash
         assert_same_rows(KeyedTable(spark, f"{tmp_path}/{table}").read(), rows_of(expected))
 
 
+def test_counts_are_not_continued_under_a_new_checkpoint(spark, tmp_path):
+    start = partial(retracting.start_hourly_movements, spark, deliver(tmp_path / "in", WRITTEN, LOG), f"{tmp_path}/out")
+    catch_up(partial(start, f"{tmp_path}/first"))
+    with pytest.raises(ValueError, match="count twice"):
+        start(f"{tmp_path}/second")
+
+
+def test_the_pair_export_follows_every_change_once(spark, tmp_path):
+    pairs = open_pair_table(spark, f"{tmp_path}/pairs")
+    export = partial(raw_services.start_pair_export, spark, f"{tmp_path}/pairs", f"{tmp_path}/out", f"{tmp_path}/cp")
+    catch_up(export)
+    for commit in range(MAX_PARTS + 2):
+        pairs.upsert(frame(spark, [{"kkn_l": 1, "knr_l": commit}], PAIR), f"change-{commit}", F.expr("knr_l = 3"))
+        if commit in (1, MAX_PARTS + 1):
+            catch_up(export)
+    values = {n: by_hand.header(100056) + b"\0" + by_hand.field_bytes(n, True) + bytes(9) for n in range(MAX_PARTS + 2)}
+    exported = read_log(spark, f"{tmp_path}/out", ENCODED_CHANGES).collect()
+    assert sorted(exported) == [(n, by_hand.key_bytes(1), None if n == 3 else value) for n, value in values.items()]
+
+
 def test_updates_are_appended_once(spark, tmp_path, crash, as_if_large):
     start = on_both_logs(updating.start_updates, spark, tmp_path)
     for delivery, unwritten in zip(with_redeliveries(thirds(ARRIVALS)), ["flight_state", "out", "flight_state"]):
@@ -187,13 +220,13 @@ def test_each_request_is_answered_once(spark, tmp_path, crash, as_if_large):
     assert_same_rows(read_log(spark, f"{tmp_path}/out", ANSWERS).drop("seq"), rows_of(expected))
 
 
-def on_raw_log(start, spark, tmp_path):
+def on_raw_log(start, spark, tmp_path, *outputs):
     schemas = deliver(tmp_path / "schemas", TABLES["wire_schemas"], REGISTERED_SCHEMAS)
-    return partial(start, spark, f"{tmp_path}/raw", schemas, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    return partial(start, spark, f"{tmp_path}/raw", schemas, *[f"{tmp_path}/{name}" for name in (*outputs, "cp")])
 
 
 def test_each_raw_record_lands_once(spark, tmp_path, crash, as_if_large):
-    start = on_raw_log(ingest.start_ingest, spark, tmp_path)
+    start = on_raw_log(ingest.start_ingest, spark, tmp_path, "out")
     records = [record for record in TABLES["wire_log"] if record["topic"] != "pairs"]
     for delivery, unwritten in zip(with_redeliveries(thirds(records)), ["orders", "landed_offsets", "quarantine"]):
         deliver(tmp_path / "raw", delivery, RAW_LOG)
@@ -204,7 +237,7 @@ def test_each_raw_record_lands_once(spark, tmp_path, crash, as_if_large):
 
 
 def test_every_stage_of_the_raw_system_resumes(spark, tmp_path, crash):
-    start = on_raw_log(system.start_raw_system, spark, tmp_path)
+    start = on_raw_log(raw_services.start_raw_system, spark, tmp_path, "out", "quarantine")
     decoded = by_hand.in_log_time_order([by_hand.decode(r, TABLES["wire_schemas"]) for r in TABLES["wire_log"]])
     for delivery, unwritten in zip(with_redeliveries(thirds(decoded)), ["clocks", "updated_flights", "slots"]):
         deliver(tmp_path / "raw", delivery, RAW_LOG)
@@ -220,5 +253,5 @@ def test_every_stage_of_the_raw_system_resumes(spark, tmp_path, crash):
     assert_encoded("valid_orders", filter(by_hand.is_valid, arrivals), by_hand.order_bytes)
     assert_encoded("updated_flights", by_hand.apply_orders(arrivals), by_hand.flight_bytes)
     faulty = [row for row in decoded if row["fault"] and row["topic"] != "pairs"]
-    assert_same_rows(read_log(spark, f"{tmp_path}/out/quarantine", DEAD_LETTERS), pick(faulty, *DEAD_LETTERS.names))
+    assert_same_rows(read_log(spark, f"{tmp_path}/quarantine", DEAD_LETTERS), pick(faulty, *DEAD_LETTERS.names))
     assert_same_rows(KeyedTable(spark, f"{tmp_path}/out/pairs").read(), by_hand.pairs(by_hand.apply_orders(arrivals)))

@@ -109,7 +109,7 @@ def test_numbering_is_dense_and_spread(spark, unmerged_tasks):
 def test_spread_join_is_a_join(spark, as_if_large, how):
     keys = [7] * 30 + [None] * 20 + [8] * 10 + [1, 2, 3]
     rows = frame(spark, [{"key": key, "id": place} for place, key in enumerate(keys)], "key BIGINT, id BIGINT")
-    table = frame(spark, [{"key": key, "tag": tag} for tag, key in enumerate([7, 7, None, 1, 4])], "key BIGINT, tag INT")
+    table = spark.createDataFrame(enumerate([7, 7, None, 1, 4]), "tag INT, key BIGINT")
     assert_same_rows(spread_join(rows, table, ["key"], ["id"], how), rows_of(rows.join(table, "key", how)))
 
 

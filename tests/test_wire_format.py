@@ -44,7 +44,8 @@ def test_keys(spark):
 
 
 def test_headers(spark):
-    known = {"00000186d8": 100056, "00fffffffe01": -2, "0080000000": -(2**31), "01000186d8": None, "000001": None, "": None}
+    known = {"00000186d8": 100056, "00fffffffe01": -2, "0080000000": -(2**31)}
+    known |= dict.fromkeys(["01000186d8", "000001", ""])
     values = frame(spark, [{"text": text} for text in known], "text STRING")
     assert dict(values.select("text", header_schema_id(F.unhex("text"))).collect()) == known
 
@@ -107,7 +108,8 @@ BODIES = {
 
 
 def test_bad_bodies_are_flagged_without_harming_their_neighbours(spark, registry):
-    rows = [{"topic": "orders", "name": name, "value_bytes": by_hand.header(100052) + BODIES[name][0]} for name in BODIES]
+    header = by_hand.header(100052)
+    rows = [{"topic": "orders", "name": name, "value_bytes": header + body} for name, (body, _) in BODIES.items()]
     decoded = raw_log.decode(frame(spark, rows, f"name STRING, {RAW_LOG.toDDL()}"), registry)
     expected = {name: None if is_readable else "bad_body" for name, (_, is_readable) in BODIES.items()}
     assert dict(decoded.select("name", "fault").collect()) == expected

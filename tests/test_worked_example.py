@@ -120,8 +120,9 @@ def test_pairs(updated):
 
 
 def test_pair_changes(updated, at_any_size):
-    changes = sorted(map(tuple, legs.pair_changes(updated).select("seq", "kkn_l", "knr_l", "knr_s").collect()))
-    assert changes == [(2, 1, 1, 2), (6, 1, 1, 2), (7, 1, 1, 2), (11, 1, 1, 9), (12, 0, 3, 3), (15, 2, 0, 4), (16, 1, 1, 2)]
+    changes = {row.seq: (row.knr_l, row.knr_s) for row in legs.pair_changes(updated).collect()}
+    assert changes == {2: (1, 2), 6: (1, 2), 7: (1, 2), 11: (1, 9), 12: (3, 3), 15: (0, 4), 16: (1, 2)}
+    assert [row.kkn_l for row in legs.pair_changes(updated).orderBy("seq").collect()] == [1, 1, 1, 1, 0, 2, 1]
 
 
 def test_no_pair_is_left_among_the_flights_that_still_exist(updated):
