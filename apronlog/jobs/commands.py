@@ -13,7 +13,7 @@ from apronlog.operators.timeline import number_rows
 from apronlog.plans import flights, legs, orders, updates
 from apronlog.session import side_by_side
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, create_logs, read_log, save_point, write_new
+from apronlog.sources.logs import append_segment, create_logs, no_rows, read_log, save_point, write_new
 
 MAX_POSITIONS_PER_RECORD = 1_000
 
@@ -114,12 +114,13 @@ def apply_new_records(
         logs = [log.where(F.col("seq") > applied) for log in logs]
     if through_seq is None:
         through_seq = logs[0].unionByName(logs[1]).agg(F.max("seq")).first()[0]
-    if through_seq is not None and (applied is None or through_seq > applied):
-        new_flights, new_orders = (log.where(F.col("seq") <= through_seq).drop("rec_ts") for log in logs)
-        stored = table.lookup(new_flights.unionByName(new_orders)).withColumn("deleted", F.lit(False))
-        states = updates.final_states(new_flights.unionByName(stored), new_orders)
-        table.upsert(states, f"{_APPLIED_THROUGH}{through_seq}", remove=F.col("deleted"))
-    return table.read()
+    if through_seq is None or (applied is not None and through_seq <= applied):
+        return no_rows(spark, FLIGHT_STATE)
+
+    new_flights, new_orders = (log.where(F.col("seq") <= through_seq).drop("rec_ts") for log in logs)
+    stored = table.lookup(new_flights.unionByName(new_orders)).withColumn("deleted", F.lit(False))
+    states = updates.final_states(new_flights.unionByName(stored), new_orders)
+    return table.upsert(states, f"{_APPLIED_THROUGH}{through_seq}", remove=F.col("deleted"))
 
 
 def compact_flights(spark: SparkSession, flight_log: str, compacted_log: str) -> DataFrame:

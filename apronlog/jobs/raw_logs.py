@@ -1,5 +1,7 @@
 """Jobs that read or write encoded records. Unreadable records go to a quarantine and stop nothing."""
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from apronlog.session import side_by_side
 from apronlog.sources.folders import Folder
 from apronlog.sources.kafka import read_raw_log
 from apronlog.sources.keyed_table import read_table
-from apronlog.sources.logs import append_segment, read_log, save_point, write_new
+from apronlog.sources.logs import append_segment, create_logs, read_log, stored_meanwhile, write_new
 from apronlog.sources.registry import read_registry
 
 
@@ -53,58 +55,69 @@ def compact_raw_log(
     return write_new(remaining, compacted_log)
 
 
-def _decode_once(records: DataFrame, schemas: str) -> DataFrame:
+def decoded_once(records: DataFrame, schemas: str) -> AbstractContextManager[DataFrame]:
+    """The decoded ``records``, stored so that all the outputs written within the block share them."""
     decoded = raw_log.decode(records, read_registry(records.sparkSession, schemas))
-    return save_point(raw_log.without_read_bytes(decoded), "decoded")
+    return stored_meanwhile(raw_log.without_read_bytes(decoded), "decoded")
 
 
-def _with_quarantine(decoded: DataFrame, quarantine: str, write_result) -> DataFrame:
-    set_aside = raw_log.dead_letters(decoded)
-    return side_by_side(decoded.sparkSession, write_result, lambda: write_new(set_aside, quarantine))[0]
+def _write_beside_quarantine(
+    records: DataFrame, schemas: str, quarantine: str, write: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Decode ``records`` for ``write``, and set the unreadable ones aside meanwhile."""
+    with decoded_once(records, schemas) as decoded:
+        written, _ = side_by_side(
+            records.sparkSession, lambda: write(decoded), lambda: write_new(raw_log.dead_letters(decoded), quarantine)
+        )
+    return written
 
 
 def migrate_schemas(spark: SparkSession, raw: str, schemas: str, migrated_log: str, quarantine: str) -> DataFrame:
     """Rewrite raw flights and orders in the standard schemas, so that the others can be retired."""
-    decoded = _decode_once(raw_log.of_topics(read_raw_log(spark, raw)), schemas)
-    return _with_quarantine(decoded, quarantine, lambda: write_new(raw_log.in_standard_schemas(decoded), migrated_log))
 
+    def write(decoded: DataFrame) -> DataFrame:
+        return write_new(raw_log.in_standard_schemas(decoded), migrated_log)
+
+    return _write_beside_quarantine(raw_log.of_topics(read_raw_log(spark, raw)), schemas, quarantine, write)
 
-def import_raw_logs(
-    spark: SparkSession, raw: str, schemas: str, flight_log: str, order_log: str, quarantine: str
-) -> DataFrame:
-    """Write the raw logs as a typed flight log and order log, which every other job can read.
 
-    ``seq`` numbers the distinct readable records of both topics in arrival order.
+def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, quarantine: str) -> DataFrame:
+    """Write the raw logs as typed logs, which every other job can read.
+
+    They lie in ``topic=flights`` and ``topic=orders`` below ``output``. ``seq`` numbers the distinct
+    readable records of both in arrival order.
     """
-    decoded = _decode_once(raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw))), schemas)
-    numbered = save_point(number_rows(raw_log.readable(decoded), raw_log.ARRIVAL_ORDER, "seq"), "numbered")
-    flights, all_orders, _ = side_by_side(
-        spark,
-        lambda: write_new(raw_log.of_topics(numbered, FLIGHTS_TOPIC).select(*LOG.names), flight_log),
-        lambda: write_new(raw_log.of_topics(numbered, ORDERS_TOPIC).select(*LOG.names), order_log),
-        lambda: write_new(raw_log.dead_letters(decoded), quarantine),
-    )
-    named_flights = flights.select(F.lit(FLIGHTS_TOPIC).alias("topic"), "*")
-    return named_flights.unionByName(all_orders.withColumn("topic", F.lit(ORDERS_TOPIC)))
+
+    def write(decoded: DataFrame) -> DataFrame:
+        numbered = number_rows(raw_log.readable(decoded), raw_log.ARRIVAL_ORDER, "seq").select(*LOG.names, "topic")
+        numbered.write.partitionBy("topic").parquet(output)
+        create_logs(spark, *[f"{output}/topic={topic}" for topic in (FLIGHTS_TOPIC, ORDERS_TOPIC)])
+        return spark.read.schema(numbered.schema).parquet(output).select("topic", *LOG.names)
+
+    records = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
+    return _write_beside_quarantine(records, schemas, quarantine, write)
 
 
 def update_raw_flights(spark: SparkSession, raw: str, schemas: str, result_log: str, quarantine: str) -> DataFrame:
     """Apply the valid raw orders to the raw flights and write each result encoded."""
-    decoded = _decode_once(raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw))), schemas)
 
-    def write_results() -> DataFrame:
+    def write(decoded: DataFrame) -> DataFrame:
         traced = history.trace(raw_log.events(decoded).where("rec_key IS NOT NULL"), FLIGHT, raw_log.ARRIVAL_ORDER)
         results = history.writes(traced.where(history.IS_PATCH), FLIGHT)
         return write_new(raw_log.as_flight_records(results), result_log)
 
-    return _with_quarantine(decoded, quarantine, write_results)
+    records = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
+    return _write_beside_quarantine(records, schemas, quarantine, write)
 
 
 def pair_raw_flights(spark: SparkSession, raw: str, schemas: str, pair_table: str, quarantine: str) -> DataFrame:
     """Build the pair table straight from the raw flight log."""
-    decoded = _decode_once(raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC)), schemas)
-    pairs = legs.pairs(raw_log.readable(decoded), raw_log.ARRIVAL_ORDER)
-    return _with_quarantine(decoded, quarantine, lambda: write_pairs(pairs, pair_table))
+
+    def write(decoded: DataFrame) -> DataFrame:
+        return write_pairs(legs.pairs(raw_log.readable(decoded), raw_log.ARRIVAL_ORDER), pair_table)
+
+    records = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC))
+    return _write_beside_quarantine(records, schemas, quarantine, write)
 
 
 def resume_validation(
@@ -122,13 +135,14 @@ def resume_validation(
     all_commits = read_log(spark, commits, COMMITS).unionByName(read_log(spark, own_commits.path, COMMITS))
     claim = append_segment(partitions.unread_extents(records, all_commits, service), f"{output}/claims", label)
 
-    decoded = _decode_once(partitions.within(records, claim), schemas)
-    passed = orders.valid(raw_log.readable(decoded)).select("partition_id", "log_offset", "rec_ts", "rec_key", *FIELDS)
-    appended, _ = side_by_side(
-        spark,
-        lambda: append_segment(passed, f"{output}/valid_orders", label),
-        lambda: append_segment(raw_log.dead_letters(decoded), f"{output}/quarantine", label),
-    )
+    columns = ["partition_id", "log_offset", "rec_ts", "rec_key", *FIELDS]
+    with decoded_once(partitions.within(records, claim), schemas) as decoded:
+        passed = orders.valid(raw_log.readable(decoded)).select(*columns)
+        appended, _ = side_by_side(
+            spark,
+            lambda: append_segment(passed, f"{output}/valid_orders", label),
+            lambda: append_segment(raw_log.dead_letters(decoded), f"{output}/quarantine", label),
+        )
     # A new commit must be the latest even if the stopped service's clock ran ahead of ours.
     new_commits = claim.withColumn("service", F.lit(service)).selectExpr(
         "service",

@@ -51,13 +51,13 @@ class StoredReadModel:
         """``like`` has the columns of the writes to come, which take effect in ``order``."""
         self._order = order
         self._slots = KeyedTable.ensure(like.sparkSession, slot_table, ["kkn"], legs.slots(like, order).schema)
-        self.pairs = open_pair_table(like.sparkSession, pair_table)
+        self._pairs = open_pair_table(like.sparkSession, pair_table)
 
-    def absorb(self, writes: DataFrame, label: str) -> None:
-        """Merge ``writes`` into both tables, once per ``label``."""
+    def absorb(self, writes: DataFrame, label: str) -> DataFrame:
+        """Merge ``writes`` into both tables, once per ``label``, and return the pairs that were written."""
         known = self._slots.lookup(legs.writes(writes), before=label)
         merged = self._slots.upsert(legs.merge_slots(legs.slots(writes, self._order).unionByName(known)), label)
-        self.pairs.upsert(legs.as_pairs(merged.where(legs.IS_PAIRED)), label)
+        return self._pairs.upsert(legs.as_pairs(merged.where(legs.IS_PAIRED)), label)
 
 
 def load_into_read_model(spark: SparkSession, flight_log: str, output: str, where: Column | None = None) -> DataFrame:
@@ -67,8 +67,7 @@ def load_into_read_model(spark: SparkSession, flight_log: str, output: str, wher
     """
     load = read_log(spark, flight_log, UPDATED_LOG)
     model = StoredReadModel(load, f"{output}/slots", f"{output}/pairs")
-    model.absorb(load if where is None else load.where(where), f"load-{uuid4().hex}")
-    return model.pairs.read()
+    return model.absorb(load if where is None else load.where(where), f"load-{uuid4().hex}")
 
 
 def split_by_side(spark: SparkSession, flight_log: str, arrival_log: str, departure_log: str) -> DataFrame:

@@ -5,7 +5,7 @@ A sample decides only how work is divided. Results never depend on it.
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +21,13 @@ SAMPLES_PER_SLICE = 16
 MAX_HOT_KEYS = 8_192
 MAX_CUTS = 2 * SLICES_PER_HOT_SHARE * MAX_HOT_KEYS
 
+# For tables of a few numbers per row, this is in the order of 100 MB per executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+Joiner = Callable[[DataFrame], DataFrame]
+
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
@@ -133,3 +138,14 @@ def spread_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_with(narrow: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner") -> Joiner:
+    """A function that joins rows with ``narrow``, a table of a few numbers per row that is often small.
+
+    The table is counted now. If it is small it is broadcast, so that the rows are never shuffled;
+    Spark would find that out only after it had begun to shuffle them. Otherwise it is a ``spread_join``.
+    """
+    if narrow.count() <= MAX_BROADCAST_ROWS:
+        return lambda rows: rows.join(F.broadcast(narrow), list(keys), how)
+    return lambda rows: spread_join(rows, narrow, keys, spread_by, how)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from apronlog.functions.wire import KEY_BYTES, decode_key, header_schema_id
 from apronlog.model import FLIGHTS_TOPIC, ORDERS_TOPIC
-from apronlog.operators.skew import spread_join
+from apronlog.operators.skew import join_with
 from apronlog.operators.timeline import Timeline, last_before, max_before, scan_in_order
 from apronlog.plans.raw_log import ADDRESS, PARTITION, of_topics
 
+MAX_FILTERED_EXTENTS = 64
+
 
 def offset_word() -> Column:
     """Sets of offsets are kept as 64-bit words. This is the word of a record's offset."""
@@ -112,9 +114,20 @@ def unread_extents(raw: DataFrame, commits: DataFrame, service: str) -> DataFram
 
 
 def within(raw: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The records inside the ``wanted`` extents."""
-    bounded = spread_join(raw, wanted.select(*PARTITION, "first_offset", "last_offset"), PARTITION, ["log_offset"])
-    return bounded.where("log_offset BETWEEN first_offset AND last_offset").select(*raw.columns)
+    """The records inside the ``wanted`` extents.
+
+    A few extents become a filter, with which the scan skips whatever has been read before.
+    """
+    bounds = wanted.select(*PARTITION, "first_offset", "last_offset")
+    few = bounds.take(MAX_FILTERED_EXTENTS + 1)
+    if len(few) > MAX_FILTERED_EXTENTS:
+        bounded = join_with(bounds, PARTITION, ["log_offset"])(raw)
+        return bounded.where("log_offset BETWEEN first_offset AND last_offset").select(*raw.columns)
+    is_wanted = F.lit(False)
+    for topic, partition_id, first, last in few:
+        is_in_extent = F.expr(f"partition_id = {partition_id}L AND log_offset >= {first}L AND log_offset <= {last}L")
+        is_wanted |= (F.col("topic") == topic) & is_in_extent
+    return raw.where(is_wanted)
 
 
 def backlog(raw: DataFrame, commits: DataFrame) -> DataFrame:

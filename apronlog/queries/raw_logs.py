@@ -58,8 +58,7 @@ def migrate_wire_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_wire_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw logs written as typed logs with one arrival order, so that every other job can read them."""
     work = workspace(spark, "import")
-    outputs = f"{work}/flights", f"{work}/orders", f"{work}/quarantine"
-    return raw_logs.import_raw_logs(spark, *raw_log_locations(data_dir), *outputs)
+    return raw_logs.import_raw_logs(spark, *raw_log_locations(data_dir), f"{work}/logs", f"{work}/quarantine")
 
 
 def wire_update_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from apronlog.queries.dataset import location, table, typed_log_locations
 from apronlog.queries.flights import COMPACTED_LOG_SQL, ISO_TEXT_SQL
 from apronlog.queries.updates import UPDATED_LOG_SQL
 from apronlog.sources.folders import workspace
+from apronlog.sources.keyed_table import KeyedTable
 
 IS_WRITE_SQL = "(NOT deleted AND kkn IS NOT NULL AND lsk IN ('L', 'S'))"
 
@@ -56,8 +57,8 @@ def incremental_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     late = F.expr("rec_ts >= TIMESTAMP '2025-04-10 00:00:00Z'")
     output = workspace(spark, "read-model")
     for load in (early, late, ~early & ~late):
-        pairs = read_model.load_into_read_model(spark, location(data_dir, "flight_log"), output, where=load)
-    return pairs
+        read_model.load_into_read_model(spark, location(data_dir, "flight_log"), output, where=load)
+    return KeyedTable(spark, f"{output}/pairs").read()
 
 
 UPDATED_PAIRS_SQL = _PAIRS_OF_SQL.format(

@@ -10,6 +10,7 @@ from apronlog.queries.dataset import typed_log_locations, typed_logs
 from apronlog.queries.flights import CURRENT_FLIGHTS_SQL
 from apronlog.queries.orders import IS_VALID_SQL, VALID_ORDERS_SQL
 from apronlog.sources.folders import workspace
+from apronlog.sources.keyed_table import KeyedTable
 from apronlog.streaming.replay import even_cuts
 
 # Every flight record opens an era of its key, within which orders fill in values.
@@ -60,9 +61,9 @@ def incremental_update_flights(spark: SparkSession, data_dir: str, runs: int = 3
     """The stored table of updated flights after the logs were merged into it stretch by stretch."""
     flight_log, order_log = typed_logs(spark, data_dir)
     flight_table = workspace(spark, "flights")
-    for through_seq in even_cuts(flight_log.union(order_log).select("seq"), runs):
+    for through_seq in [*even_cuts(flight_log.union(order_log).select("seq"), runs), None]:
         commands.apply_new_records(spark, *typed_log_locations(data_dir), flight_table, through_seq)
-    return commands.apply_new_records(spark, *typed_log_locations(data_dir), flight_table)
+    return KeyedTable(spark, flight_table).read()
 
 
 FLIGHTS_BEFORE_APRIL_SQL = _FINAL_FLIGHTS_OF_SQL.format(

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, and shared space for intermediate results."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -82,3 +84,13 @@ def workspace(spark: SparkSession, purpose: str) -> str:
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="apronlog-"))
         shared = spark.sparkContext.getCheckpointDir()
     return f"{shared.rstrip('/')}/apronlog/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``workspace`` that is made for the block and removed after it."""
+    made = Folder(spark, workspace(spark, purpose)).create()
+    try:
+        yield made.path
+    finally:
+        made._files.delete(made._location, True)

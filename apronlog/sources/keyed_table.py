@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from apronlog.operators.skew import join_with
 from apronlog.operators.tables import latest_rows
 from apronlog.sources.folders import Folder
 from apronlog.sources.logs import append_segment, no_rows, read_log, stream_log
@@ -23,9 +24,9 @@ DEFINITION_FILE = "_table.json"
 # Readers never merge more parts than this.
 MAX_PARTS = 8
 
-# From this size on, it pays to work out which key ranges a lookup needs.
-PRUNE_BYTES_SETTING = "spark.apronlog.minPrunedTableBytes"
-DEFAULT_PRUNE_BYTES = 64 * 2**20
+# From this size on, it pays to examine the keys of a lookup first, so as to read and shuffle less.
+LARGE_BYTES_SETTING = "spark.apronlog.minPrunedTableBytes"
+DEFAULT_LARGE_BYTES = 64 * 2**20
 
 
 class _Part(NamedTuple):
@@ -88,14 +89,14 @@ class KeyedTable:
         """
         parts = self._parts(before)
         wanted = probes.select(*self.keys).distinct()
-        least_bytes = int(self._spark.conf.get(PRUNE_BYTES_SETTING, str(DEFAULT_PRUNE_BYTES)))
-        is_large = bool(parts) and self._size(parts[0]) >= least_bytes
-        nearby = covering_ranges(probes, self.keys[0]) if is_large else F.lit(True)
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return rows.where(nearby).join(wanted, self.keys, "left_semi")
-
-        return self._newest(parts, matching).where("NOT _removed").select(*self.schema.names)
+        large = int(self._spark.conf.get(LARGE_BYTES_SETTING, str(DEFAULT_LARGE_BYTES)))
+        stored = self._scan(parts)
+        if parts and sum(map(self._size, parts)) >= large:
+            nearby = stored.where(covering_ranges(probes, self.keys[0]))
+            matching = join_with(wanted, self.keys, self.keys, "left_semi")(nearby)
+        else:
+            matching = stored.join(wanted, self.keys, "left_semi")
+        return self._newest(matching, parts).where("NOT _removed").select(*self.schema.names)
 
     def search(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``keep(self.read())`` for a function that filters rows, which is applied before any shuffle
@@ -174,13 +175,13 @@ class KeyedTable:
             return no_rows(self._spark, self._stored_schema)
         return self._spark.read.schema(self._stored_schema).parquet(*[f"{self._folder.path}/{p.name}" for p in parts])
 
-    def _newest(self, parts: Sequence[_Part], keep_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        rows = self._scan(parts) if keep_keys is None else keep_keys(self._scan(parts))
+    def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
+        """The last commit's row for each key among ``rows`` out of ``parts``."""
         return latest_rows(rows, self.keys, ["_commit"]) if len(parts) > 1 else rows
 
     def _merge(self, parts: Sequence[_Part], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        unchanged = keep(self._scan(parts[:1])).join(self._scan(parts[1:]), self.keys, "left_anti")
-        rows = unchanged.unionByName(keep(self._newest(parts[1:])))
+        oldest, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        rows = keep(oldest).join(changes, self.keys, "left_anti").unionByName(keep(self._newest(changes, parts[1:])))
         return rows.where("NOT _removed").select(*self.schema.names)
 
     def _combine_newest(self, parts: Sequence[_Part]) -> None:
@@ -188,7 +189,7 @@ class KeyedTable:
         have half its size, so a row is rewritten a logarithmic number of times."""
         sizes = [self._size(part) for part in parts]
         start = next((i for i in range(len(parts) - 2) if sizes[i] <= 2 * sum(sizes[i + 1 :])), len(parts) - 2)
-        rows = self._newest(parts[start:], lambda stored: stored.repartitionByRange(*self.keys))
+        rows = self._newest(self._scan(parts[start:]).repartitionByRange(*self.keys), parts[start:])
         if start == 0:
             rows = rows.where("NOT _removed")
         combined = _Part(parts[start].first, parts[-1].last, parts[-1].label)

@@ -1,9 +1,13 @@
 """Logs stored as Parquet: a single file, a folder of files, or a folder of appended segments."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from apronlog.sources.folders import Folder, workspace
+from apronlog.sources.folders import Folder, scratch, workspace
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,12 +41,21 @@ def save_point(rows: DataFrame, purpose: str) -> DataFrame:
     return write_new(rows, workspace(rows.sparkSession, purpose))
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A ``save_point`` for the writes within the block, which is removed after them."""
+    with scratch(rows.sparkSession, purpose) as folder:
+        yield write_new(rows, f"{folder}/rows")
+
+
 def append_segment(rows: DataFrame, log: str, label: str) -> DataFrame:
     """Append ``rows`` to a log exactly once per ``label``, and return the segment as stored.
 
     The segment is written out of sight and then renamed, so readers see all of it or nothing.
     A retry that finds it there writes nothing.
     """
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label):
+        raise ValueError(f"{label!r} cannot name a segment; use letters, digits, dots, dashes and underscores")
     folder = Folder(rows.sparkSession, log)
     segment = folder / label
     if not segment.exists():

@@ -8,9 +8,11 @@ from apronlog.model import ANSWERS, LOG, REQUESTS
 from apronlog.plans import lookups
 from apronlog.session import side_by_side
 from apronlog.sources.folders import Folder
-from apronlog.sources.logs import append_segment, read_log, stream_log
+from apronlog.sources.logs import append_segment, stream_log
 from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
 
+_THROUGH = "-through_"
+
 
 def start_answering(
     spark: SparkSession, flight_log: str, request_log: str, answer_log: str, checkpoint: str, pace: Pace = CONTINUOUS
@@ -24,12 +26,16 @@ def start_answering(
     answers = Folder(spark, answer_log).create()
 
     def append_answers(events: DataFrame, earlier: DataFrame, label: str) -> None:
-        first_asked = events.where("is_request").agg(F.min("seq")).first()[0]
-        if first_asked is not None:
-            # Only a request that is delivered again finds anything here; Parquet skips the rest.
-            given = read_log(spark, answers.path, ANSWERS).where(F.col("seq") >= first_asked)
-            fresh = lookups.answer_on_arrival(events, earlier).join(given, "request_id", "left_anti")
-            append_segment(fresh, answers.path, label)
+        first_asked, last_asked = events.where("is_request").agg(F.min("seq"), F.max("seq")).first()
+        if first_asked is None:
+            return
+        # A segment's name ends in its last position, so old ones are read only if requests come again.
+        overlapping = [name for name in answers.names() if int(name.rpartition(_THROUGH)[2]) >= first_asked]
+        fresh = lookups.answer_on_arrival(events, earlier)
+        if overlapping:
+            given = spark.read.schema(ANSWERS).parquet(*[f"{answers.path}/{name}" for name in overlapping])
+            fresh = fresh.join(given, "request_id", "left_anti")
+        append_segment(fresh, answers.path, f"{label}{_THROUGH}{last_asked}")
 
     def answer(batch: DataFrame, label: str) -> None:
         with cached(batch) as events, cached(times.lookup(events, before=label)) as earlier:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apronlog.jobs.raw_logs import decoded_once
 from apronlog.model import DEAD_LETTERS, DECODED_LOG, FIELDS, FLIGHTS_TOPIC, ORDERS_TOPIC
 from apronlog.plans import raw_log
 from apronlog.plans.partitions import offset_bit, offset_word
@@ -11,8 +12,7 @@ from apronlog.session import side_by_side
 from apronlog.sources.folders import Folder
 from apronlog.sources.kafka import stream_raw_log
 from apronlog.sources.logs import append_segment, read_log
-from apronlog.sources.registry import read_registry
-from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
+from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, table_for
 
 _WORD = ["word", *raw_log.PARTITION]
 
@@ -41,7 +41,7 @@ def start_ingest(
             .where("known_bits IS NULL OR known_bits & bits = 0")
         )
         seen = batch.select(*known.columns).unionByName(known).groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
-        with cached(raw_log.without_read_bytes(raw_log.decode(fresh, read_registry(spark, schemas)))) as decoded:
+        with decoded_once(fresh, schemas) as decoded:
             side_by_side(
                 spark,
                 lambda: append_segment(raw_log.typed(decoded, FLIGHTS_TOPIC), flight_log, label),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apronlog.jobs.raw_logs import decoded_once
 from apronlog.jobs.read_model import StoredReadModel
 from apronlog.model import FLIGHTS_TOPIC, ORDERS_TOPIC
 from apronlog.operators.history import IS_WHOLE
@@ -19,8 +20,7 @@ from apronlog.plans.raw_log import ADDRESS, ARRIVAL_ORDER, PARTITION
 from apronlog.session import side_by_side
 from apronlog.sources.kafka import append_raw_log, create_raw_logs, stream_raw_log
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment
-from apronlog.sources.registry import read_registry
+from apronlog.sources.logs import append_segment, stored_meanwhile
 from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
 from apronlog.streaming.updating import FlightStates
 
@@ -30,10 +30,9 @@ Stage = Callable[[DataFrame, str], object]
 
 def _run_stages(records: DataFrame, label: str, schemas: str, quarantine: str, stages: list[Stage]) -> None:
     """Decode a batch once for all ``stages``."""
-    spark = records.sparkSession
-    with cached(raw_log.without_read_bytes(raw_log.decode(records, read_registry(spark, schemas)))) as decoded:
+    with decoded_once(records, schemas) as decoded:
         set_aside = partial(append_segment, raw_log.dead_letters(decoded), quarantine, label)
-        side_by_side(spark, set_aside, *[partial(stage, decoded, label) for stage in stages])
+        side_by_side(records.sparkSession, set_aside, *[partial(stage, decoded, label) for stage in stages])
 
 
 def _start_in_arrival_order(
@@ -154,8 +153,8 @@ def start_raw_system(
     def update_and_pair(decoded: DataFrame, label: str) -> None:
         events = raw_log.events(decoded)
 
-        def publish(results: DataFrame) -> None:
-            with cached(results):
+        def publish(computed: DataFrame) -> None:
+            with stored_meanwhile(computed, "results") as results:
                 side_by_side(
                     spark,
                     lambda: _append_results(result_log, results, label),

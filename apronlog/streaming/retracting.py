@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from apronlog.functions.times import HOUR, start_of
 from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import ARRIVAL, DEPARTURE, LOG
+from apronlog.operators.skew import join_with
 from apronlog.plans import flights, legs
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import stream_log
@@ -71,18 +72,18 @@ def start_live_pairs(
     pairs = open_pair_table(spark, pair_table)
 
     def pair_anew(batch: DataFrame, label: str) -> None:
-        with _replace_records(records, batch, label) as (before, after):
-            touched = _touched_aircraft(before, after)
-            may_be_leg = F.expr("kkn = aircraft AND (since IS NULL OR seq >= since)")
-            contenders = records.search(lambda rows: legs.writes(rows).join(touched, may_be_leg, "left_semi"))
-            slots = touched.selectExpr("aircraft AS kkn").join(legs.live_slots(contenders), "kkn", "left")
+        with _replace_records(records, batch, label) as change, cached(_touched_aircraft(*change)) as touched:
+            of_touched = join_with(touched, ["kkn"], ["rec_key"])
+            may_be_leg = "since IS NULL OR seq >= since"
+            contenders = records.search(lambda rows: of_touched(legs.writes(rows)).where(may_be_leg))
+            slots = touched.join(legs.live_slots(contenders), "kkn", "left")
             pairs.upsert(legs.as_pairs(slots, "has_l", "has_s"), label, remove=F.expr("has_l IS NULL OR has_s IS NULL"))
 
     return for_each_batch(log, pair_anew, checkpoint, pace)
 
 
 def _touched_aircraft(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each ``aircraft`` that gained or lost a flight.
+    """Each aircraft that gained or lost a flight.
 
     If ``after`` has current flights on both its sides, no flight older than ``since`` can be a leg.
     So the busiest aircraft, which every batch touches, are not searched back to their beginning.
@@ -94,5 +95,5 @@ def _touched_aircraft(before: DataFrame, after: DataFrame) -> DataFrame:
         gained.unionByName(lost, allowMissingColumns=True)
         .groupBy("kkn")
         .agg(*newest)
-        .selectExpr("kkn AS aircraft", "IF(seq_l IS NULL OR seq_s IS NULL, NULL, least(seq_l, seq_s)) AS since")
+        .selectExpr("kkn", "IF(seq_l IS NULL OR seq_s IS NULL, NULL, least(seq_l, seq_s)) AS since")
     )

@@ -1,11 +1,12 @@
 """Validation, update and read model together, from arriving commands to a queryable pair table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.jobs.read_model import StoredReadModel
-from apronlog.model import LOG
-from apronlog.operators.history import IS_WHOLE
+from apronlog.model import FLIGHT, LOG
+from apronlog.operators import history
 from apronlog.plans import orders, updates
 from apronlog.session import side_by_side
 from apronlog.sources.logs import append_segment, create_logs, stream_log
@@ -31,17 +32,16 @@ def start_system(
     read_model = StoredReadModel(updates.as_log(all_events), f"{checkpoint}/slots", f"{output}/pairs")
 
     def run_stages(batch: DataFrame, label: str) -> None:
-        new_flights, new_orders = (batch.where(test).drop("is_order") for test in ("NOT is_order", "is_order"))
-        events = updates.events(new_flights, new_orders)
+        events = history.classify(batch, F.col("is_order"), FLIGHT).drop("is_order")
 
         def publish(results: DataFrame) -> None:
             appended = append_segment(updates.as_log(results), result_log, label)
-            read_model.absorb(appended.unionByName(updates.as_log(events.where(IS_WHOLE))), label)
+            read_model.absorb(appended.unionByName(updates.as_log(events.where(history.IS_WHOLE))), label)
 
         with cached(batch):
             side_by_side(
                 spark,
-                lambda: append_segment(new_orders, valid_log, label),
+                lambda: append_segment(batch.where("is_order").drop("is_order"), valid_log, label),
                 lambda: states.advance(events, label, publish),
             )
 

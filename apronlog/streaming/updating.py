@@ -52,8 +52,9 @@ def start_updates(
     """Keep applying valid orders and appending the updated flights, tombstones included.
 
     Records must arrive in ``seq`` order across both logs. One that comes after its flight has moved
-    past it still enters the state, but no result is appended for it. ``result_log`` may be the
-    flight log itself: results that are read back are recognized and never produced again.
+    past it still enters the state for later batches, but no result is appended for it.
+    ``result_log`` may be the flight log itself: results that are read back are recognized and never
+    produced again.
     """
     create_logs(spark, result_log)
     arriving = updates.events(stream_log(spark, flight_log, UPDATED_LOG), stream_log(spark, order_log, LOG))

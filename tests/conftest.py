@@ -4,11 +4,11 @@ import pytest
 
 from apronlog.operators.skew import HOT_ROWS_SETTING
 from apronlog.session import build_session, default_settings
-from apronlog.sources.keyed_table import PRUNE_BYTES_SETTING
+from apronlog.sources.keyed_table import LARGE_BYTES_SETTING
 from tests.support import awkward
 
 # With these, a few rows take the paths that are meant for hot keys and large tables.
-AS_IF_LARGE = {HOT_ROWS_SETTING: "2", PRUNE_BYTES_SETTING: "0"}
+AS_IF_LARGE = {HOT_ROWS_SETTING: "2", LARGE_BYTES_SETTING: "0"}
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,15 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def as_if_huge(as_if_large, monkeypatch):
+    """Nothing is small enough to be broadcast or turned into a filter."""
+    monkeypatch.setattr("apronlog.operators.skew.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("apronlog.operators.effects.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("apronlog.plans.partitions.MAX_FILTERED_EXTENTS", 0)
+    monkeypatch.setattr("apronlog.sources.pruning.MAX_ZONES", 0)
+
+
 @pytest.fixture(params=["as it is", "as if large"])
 def at_any_size(request, spark):
     with default_settings(spark, AS_IF_LARGE if request.param == "as if large" else {}):

@@ -13,6 +13,7 @@ from apronlog.queries import flights as flight_queries
 from apronlog.queries import orders as order_queries
 from apronlog.queries.dataset import location, raw_log_locations, typed_log_locations
 from apronlog.queries.read_model import LATEST_ARRIVALS_SQL, LATEST_DEPARTURES_SQL
+from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import append_segment, read_log
 from tests.support import awkward, by_hand
 from tests.support.by_hand import FIELDS
@@ -119,16 +120,17 @@ def test_the_read_model_includes_both_tables_of_legs(spark, awkward_data, tmp_pa
 def test_each_stretch_is_applied_once(spark, awkward_data, tmp_path, as_if_large):
     arrivals, reached = arrivals_in(awkward_data), awkward.LEAST
     for through_seq in [-200, -199, 0, 0, -100, 150, None, None]:
-        table = commands.apply_new_records(spark, *typed_log_locations(awkward_data), str(tmp_path), through_seq)
+        commands.apply_new_records(spark, *typed_log_locations(awkward_data), str(tmp_path), through_seq)
         reached = max(reached, awkward.GREATEST if through_seq is None else through_seq)
         expected = by_hand.current(by_hand.apply_orders([row for row in arrivals if row["seq"] <= reached]))
-        assert_same_rows(table, pick(expected, *FLIGHT_STATE.names))
+        assert_same_rows(KeyedTable(spark, str(tmp_path)).read(), pick(expected, *FLIGHT_STATE.names))
 
 
 def test_loads_may_overlap_and_come_in_any_order(spark, awkward_data, tmp_path):
     flight_log = location(awkward_data, "flight_log")
     for load in ["seq > 100", "hash(seq) > 0", "seq > 100", "seq <= 100"]:
-        pairs = read_model.load_into_read_model(spark, flight_log, str(tmp_path), F.expr(load))
+        read_model.load_into_read_model(spark, flight_log, str(tmp_path), F.expr(load))
+    pairs = KeyedTable(spark, f"{tmp_path}/pairs").read()
     assert_same_rows(pairs, by_hand.pairs(by_hand.in_seq_order(stored_rows(awkward_data, "flight_log"), [])))
 
 

@@ -78,6 +78,16 @@ def test_query_agrees_with_its_sql(spark, data_dir, query, sql):
     assert_same_rows(result, rows_of(expected))
 
 
+@pytest.mark.parametrize(
+    "query", [services.stream_live_leg_pairs, raw_logs.resume_wire_validation, analyses.predict_flight_delay]
+)
+def test_results_are_the_same_beyond_every_size_bound(spark, awkward_data, request, query):
+    expected = rows_of(query(spark, awkward_data))
+    request.getfixturevalue("as_if_huge")
+    assert expected
+    assert_same_rows(query(spark, awkward_data), expected)
+
+
 @pytest.mark.parametrize("name", all_queries())
 def test_empty_tables_give_no_rows(spark, empty_data, name):
     assert all_queries()[name](spark, empty_data).collect() == []

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from apronlog.sources import folders, pruning
 from apronlog.sources.keyed_table import MAX_PARTS, KeyedTable, read_table
-from apronlog.sources.logs import append_segment, read_log, write_new
+from apronlog.sources.logs import append_segment, read_log, stored_meanwhile, write_new
 from tests.support.rows import frame
 
 SCHEMA = StructType().add("key", "long").add("value", "string")
@@ -115,3 +115,17 @@ def test_workspaces_are_new_and_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(folders.SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert first != second
     assert first.startswith(shared)
+
+
+def test_rows_that_are_stored_meanwhile_are_removed_afterwards(spark):
+    with stored_meanwhile(entries(spark, {1: "a"}), "test") as stored:
+        assert stored.collect() == [(1, "a")]
+        files = [folders.Folder(spark, file) for file in stored.inputFiles()]
+    assert files
+    assert not any(file.exists() for file in files)
+
+
+@pytest.mark.parametrize("label", ["", "_hidden", "../outside", "a*"])
+def test_a_label_must_be_a_plain_name(spark, tmp_path, label):
+    with pytest.raises(ValueError, match="cannot name a segment"):
+        append_segment(entries(spark, {1: "a"}), str(tmp_path), label)
