@@ -4,7 +4,7 @@ They ignore row order and repeated rows, and Spark combines them before the shuf
 sends one row per task. The same expressions serve batch and streaming aggregations.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,10 +29,10 @@ def track_last_written(values: Mapping[str, Column], at: Column) -> list[Column]
     return aggregates
 
 
-def merge_last_written(names: Iterable[str]) -> list[Column]:
-    """Combine results of ``track_last_written`` that cover different parts of a log."""
+def merge_last_written(columns: Sequence[str]) -> list[Column]:
+    """Combine results of ``track_last_written``, with these ``columns``, that cover parts of a log."""
     aggregates = []
-    for name in names:
+    for name in (name for name in columns if f"{name}_at" in columns):
         written_at = F.col(f"{name}_at")
         aggregates += [F.max_by(name, written_at).alias(name), F.max(written_at).alias(f"{name}_at")]
     return aggregates

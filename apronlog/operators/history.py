@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronlog.functions.latest import merge_last_written, position, track_last_written
+from apronlog.functions.latest import position, track_last_written
 from apronlog.operators.patches import Entity, is_valid
 from apronlog.operators.timeline import Running, last_before, max_overall, scan_in_order
 
@@ -87,6 +87,7 @@ def digest(events: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame
     """One row per key with all that its final state depends on. Works on streams.
 
     That is the last whole record, the last value patched into each field, and their positions.
+    ``merge_last_written`` combines the digests of any parts of the history, which may overlap.
     """
     is_patch = F.expr(IS_PATCH)
     values = {
@@ -98,11 +99,6 @@ def digest(events: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame
     return keyed.groupBy(entity.key).agg(*track_last_written(values, position(order)))
 
 
-def merge_digests(digests: DataFrame, entity: Entity) -> DataFrame:
-    """One digest per key out of digests of any parts of the history, which may overlap."""
-    return digests.groupBy(entity.key).agg(*merge_last_written(["record", "patched", *entity.mutable]))
-
-
 def resolve(digests: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame:
     """Each digest as one whole event at the key's last position; ``deleted`` if it has no state."""
     patched_last = "patched_at IS NOT NULL AND (record_at IS NULL OR patched_at >= record_at)"
@@ -126,7 +122,8 @@ def continue_history(digests: DataFrame, events: DataFrame, entity: Entity, orde
     its position. So events that are delivered again write nothing.
     """
     known = resolve(digests, entity, order).withColumn("_settled", F.lit(True))
-    together = events.withColumn("_settled", F.col("kind") == RESULT).unionByName(known, allowMissingColumns=True)
+    arrived = events.where(F.isnotnull(entity.key)).withColumn("_settled", F.col("kind") == RESULT)
+    together = arrived.unionByName(known, allowMissingColumns=True)
     at = position([*order, "kind"])
     traced = trace(together, entity, order, _settled_at=max_overall(F.when(F.col("_settled"), at)))
     is_new = F.expr(IS_PATCH) & F.coalesce(at > F.col("_settled_at"), F.lit(True))

@@ -85,8 +85,7 @@ def slots(log: DataFrame, order: Sequence[str] | None = None, fields: Sequence[s
 
 def merge_slots(parts: DataFrame) -> DataFrame:
     """The ``slots`` of a whole log out of those of its parts, which may overlap or be out of order."""
-    names = [name.removesuffix("_at") for name in parts.columns if name.endswith("_at")]
-    return parts.groupBy("kkn").agg(*merge_last_written(names))
+    return parts.groupBy("kkn").agg(*merge_last_written(parts.columns))
 
 
 def as_pairs(aircraft: DataFrame, *kept: str) -> DataFrame:

@@ -58,10 +58,9 @@ def _as_steps(writes: DataFrame) -> DataFrame:
     return writes.selectExpr("kkn", "seq", "false AS is_request", "0L AS request_id", "lsk", "stt")
 
 
-def times_so_far(sequence: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The slots, with times only, that the writes of an ``interleave`` and ``earlier`` slots leave."""
-    slots = legs.slots(sequence.withColumn("deleted", F.lit(False)), fields=["stt"])
-    return slots if earlier is None else legs.merge_slots(slots.unionByName(earlier))
+def times_so_far(sequence: DataFrame) -> DataFrame:
+    """The slots, with times only, that the writes of an ``interleave`` leave."""
+    return legs.slots(sequence.withColumn("deleted", F.lit(False)), fields=["stt"])
 
 
 def answer_on_arrival(sequence: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

@@ -149,7 +149,7 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_command_to_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pair table that the whole system maintains when it runs as one service."""
+    """The pair table that the whole system maintains from arriving flights and orders."""
     run = _Rehearsal(spark, "system")
     _replay_in_order(spark, data_dir, run, system.start_system)
     return KeyedTable(spark, f"{run.output}/pairs").read()

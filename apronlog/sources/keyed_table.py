@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from apronlog.operators.skew import join_with
 from apronlog.operators.tables import latest_rows
 from apronlog.sources.folders import Folder
-from apronlog.sources.logs import append_segment, no_rows, read_log, stream_log
+from apronlog.sources.logs import append_segment, read_log, read_segments, stream_log
 from apronlog.sources.pruning import covering_ranges
 
 DEFINITION_FILE = "_table.json"
@@ -77,16 +77,16 @@ class KeyedTable:
         """Whether ``path`` holds such a table."""
         return (Folder(spark, path) / DEFINITION_FILE).exists()
 
-    def read(self) -> DataFrame:
-        """All rows as of the last commit."""
-        return self._merge(self._parts(), lambda rows: rows)
-
-    def lookup(self, probes: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows whose keys occur in ``probes``.
+    def read(self, before: str | None = None) -> DataFrame:
+        """All rows as of the last commit.
 
         With ``before``, the table is read as it was before the commit of that label, whether or
         not that has happened. A retried batch thus sees what its first attempt saw.
         """
+        return self._merge(self._parts(before), lambda rows: rows)
+
+    def lookup(self, probes: DataFrame, before: str | None = None) -> DataFrame:
+        """Those rows of ``read`` whose keys occur in ``probes``."""
         parts = self._parts(before)
         wanted = probes.select(*self.keys).distinct()
         large = int(self._spark.conf.get(LARGE_BYTES_SETTING, str(DEFAULT_LARGE_BYTES)))
@@ -171,9 +171,7 @@ class KeyedTable:
         return (self._folder / part.name).size()
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        if not parts:
-            return no_rows(self._spark, self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*[f"{self._folder.path}/{p.name}" for p in parts])
+        return read_segments(self._folder, [part.name for part in parts], self._stored_schema)
 
     def _newest(self, rows: DataFrame, parts: Sequence[_Part]) -> DataFrame:
         """The last commit's row for each key among ``rows`` out of ``parts``."""

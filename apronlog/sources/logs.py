@@ -1,7 +1,7 @@
 """Logs stored as Parquet: a single file, a folder of files, or a folder of appended segments."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,13 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+def read_segments(log: Folder, names: Sequence[str], schema: StructType) -> DataFrame:
+    """The records of some segments of a log."""
+    if not names:
+        return no_rows(log.spark, schema)
+    return log.spark.read.schema(schema).parquet(*[f"{log.path}/{name}" for name in names])
+
+
 def stream_log(spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = None) -> DataFrame:
     """A log folder as a stream from its earliest record, in batches of about ``max_bytes`` at most."""
     # By default Spark would pass over a backfill whose files are a week older than the newest.

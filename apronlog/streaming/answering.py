@@ -1,15 +1,16 @@
 """The lookup service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apronlog.functions.latest import merge_last_written
 from apronlog.model import ANSWERS, LOG, REQUESTS
 from apronlog.plans import lookups
-from apronlog.session import side_by_side
 from apronlog.sources.folders import Folder
-from apronlog.sources.logs import append_segment, stream_log
-from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
+from apronlog.sources.logs import append_segment, read_segments, stream_log
+from apronlog.streaming.memory import Batch, Memory
+from apronlog.streaming.runtime import CONTINUOUS, Pace
 
 _THROUGH = "-through_"
 
@@ -22,27 +23,22 @@ def start_answering(
     Flights and requests must arrive in ``seq`` order.
     """
     sequence = lookups.interleave(stream_log(spark, flight_log, LOG), stream_log(spark, request_log, REQUESTS))
-    times = table_for(lookups.times_so_far(sequence), f"{checkpoint}/times", ["kkn"])
+    times = lookups.times_so_far(sequence)
+    memory = Memory(times, ["kkn"], merge_last_written(times.columns), checkpoint)
     answers = Folder(spark, answer_log).create()
 
-    def append_answers(events: DataFrame, earlier: DataFrame, label: str) -> None:
-        first_asked, last_asked = events.where("is_request").agg(F.min("seq"), F.max("seq")).first()
-        if first_asked is None:
-            return
-        # A segment's name ends in its last position, so old ones are read only if requests come again.
-        overlapping = [name for name in answers.names() if int(name.rpartition(_THROUGH)[2]) >= first_asked]
-        fresh = lookups.answer_on_arrival(events, earlier)
-        if overlapping:
-            given = spark.read.schema(ANSWERS).parquet(*[f"{answers.path}/{name}" for name in overlapping])
-            fresh = fresh.join(given, "request_id", "left_anti")
-        append_segment(fresh, answers.path, f"{label}{_THROUGH}{last_asked}")
-
-    def answer(batch: DataFrame, label: str) -> None:
-        with cached(batch) as events, cached(times.lookup(events, before=label)) as earlier:
-            side_by_side(
-                spark,
-                lambda: append_answers(events, earlier, label),
-                lambda: times.upsert(lookups.times_so_far(events, earlier), label),
-            )
-
-    return for_each_batch(sequence, answer, checkpoint, pace)
+    def answer(batch: Batch) -> None:
+        batch.remember(lookups.times_so_far(batch.records), lambda: _append_answers(batch, answers))
+
+    return memory.for_each_batch(sequence, answer, pace)
+
+
+def _append_answers(batch: Batch, answers: Folder) -> None:
+    first_asked, last_asked = batch.records.where("is_request").agg(F.min("seq"), F.max("seq")).first()
+    if first_asked is None:
+        return
+    fresh = lookups.answer_on_arrival(batch.records, batch.earlier)
+    # A segment's name ends in its last position, so old ones are read only if requests come again.
+    if overlapping := [name for name in answers.names() if int(name.rpartition(_THROUGH)[2]) >= first_asked]:
+        fresh = fresh.join(read_segments(answers, overlapping, ANSWERS), "request_id", "left_anti")
+    append_segment(fresh, answers.path, f"{batch.label}{_THROUGH}{last_asked}")

@@ -11,61 +11,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apronlog.functions.wire import decode_key
 from apronlog.jobs.raw_logs import decoded_once
-from apronlog.jobs.read_model import StoredReadModel
-from apronlog.model import FLIGHTS_TOPIC, ORDERS_TOPIC
-from apronlog.operators.history import IS_WHOLE
-from apronlog.plans import orders, raw_log
+from apronlog.jobs.read_model import open_pair_table
+from apronlog.model import FLIGHT, FLIGHTS_TOPIC, ORDERS_TOPIC
+from apronlog.operators import history
+from apronlog.plans import legs, orders, raw_log
 from apronlog.plans.raw_log import ADDRESS, ARRIVAL_ORDER, PARTITION
 from apronlog.session import side_by_side
 from apronlog.sources.kafka import append_raw_log, create_raw_logs, stream_raw_log
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, stored_meanwhile
-from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
-from apronlog.streaming.updating import FlightStates
+from apronlog.sources.logs import append_segment, stream_log
+from apronlog.streaming.memory import Batch
+from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, maintain_table, start_in_turn, table_for
+from apronlog.streaming.updating import flight_memory
 
-# Takes a batch of decoded records and its label.
-Stage = Callable[[DataFrame, str], object]
+# Takes the decoded records of a batch.
+Stage = Callable[[DataFrame], object]
 
 
-def _run_stages(records: DataFrame, label: str, schemas: str, quarantine: str, stages: list[Stage]) -> None:
-    """Decode a batch once for all ``stages``."""
+def _decode_for(records: DataFrame, schemas: str, quarantine: str, label: str, *stages: Stage) -> None:
+    """Decode a batch once for all ``stages``, and set its unreadable records aside meanwhile."""
     with decoded_once(records, schemas) as decoded:
         set_aside = partial(append_segment, raw_log.dead_letters(decoded), quarantine, label)
-        side_by_side(records.sparkSession, set_aside, *[partial(stage, decoded, label) for stage in stages])
+        side_by_side(records.sparkSession, *[partial(stage, decoded) for stage in stages], set_aside)
 
 
-def _start_in_arrival_order(
-    records: DataFrame, schemas: str, quarantine: str, stages: list[Stage], checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    """Run ``stages`` on each record once, with its ``log_time``. Partition clocks carry over between batches."""
-    clocks = table_for(raw_log.clocks(records), f"{checkpoint}/clocks", PARTITION)
+class _Intake:
+    """Gives stages every record once, with its ``log_time``. Partition clocks carry over between batches."""
+
+    def __init__(self, records: DataFrame, schemas: str, quarantine: str, checkpoint: str):
+        create_raw_logs(records.sparkSession, quarantine)
+        self._schemas, self._quarantine = schemas, quarantine
+        self._clocks = table_for(raw_log.clocks(records), f"{checkpoint}/clocks", PARTITION)
+        self.like_events = raw_log.events(raw_log.decode(records.withColumn("log_time", F.col("rec_ts")), registry=[]))
+
+    def take_in(self, records: DataFrame, label: str, *stages: Stage) -> None:
+        reached = self._clocks.read(before=label)
+        moved_on = raw_log.clocks(records.select(*reached.columns).unionByName(reached))
 
-    def run(batch: DataFrame, label: str) -> None:
-        with cached(clocks.lookup(batch, before=label)) as reached:
-            side_by_side(
-                batch.sparkSession,
-                lambda: _run_stages(raw_log.continue_log_time(batch, reached), label, schemas, quarantine, stages),
-                lambda: clocks.upsert(raw_log.clocks(batch.select(*reached.columns).unionByName(reached)), label),
-            )
+        def run_stages() -> None:
+            _decode_for(raw_log.continue_log_time(records, reached), self._schemas, self._quarantine, label, *stages)
 
-    return for_each_batch(records, run, checkpoint, pace)
+        side_by_side(records.sparkSession, run_stages, lambda: self._clocks.upsert(moved_on, label))
 
 
-def _like_events(records: DataFrame) -> DataFrame:
-    """The columns that the events of a batch will have."""
-    return raw_log.events(raw_log.decode(records.withColumn("log_time", F.col("rec_ts")), registry=[]))
+def _keyed(records: DataFrame) -> DataFrame:
+    return records.withColumn("rec_key", decode_key("key_bytes"))
 
 
-def _append_valid_orders(valid_log: str, decoded: DataFrame, label: str) -> None:
+def _append_valid_orders(valid_log: str, label: str, decoded: DataFrame) -> None:
     passed = orders.valid(raw_log.readable(raw_log.of_topics(decoded, ORDERS_TOPIC)))
     append_raw_log(raw_log.encode_orders(passed, *ADDRESS, "rec_ts"), valid_log, label, ADDRESS)
 
 
-def _append_results(result_log: str, results: DataFrame, label: str) -> None:
+def _append_results(result_log: str, label: str, results: DataFrame) -> None:
     append_raw_log(raw_log.as_flight_records(results), result_log, label, ("rec_ts", *ADDRESS))
 
 
+def _update(batch: Batch, publish: Callable[[DataFrame, DataFrame], object], decoded: DataFrame) -> None:
+    """Remember a batch's flights, and ``publish`` them together with the results of its new orders."""
+    events = raw_log.events(decoded)
+
+    def apply_orders() -> None:
+        publish(events.where(history.IS_WHOLE), history.continue_history(batch.earlier, events, FLIGHT, ARRIVAL_ORDER))
+
+    batch.remember(history.digest(events, FLIGHT, ARRIVAL_ORDER), apply_orders)
+
+
+def _start_pairing(like: DataFrame, write_log: str, pair_table: str, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Keep the pair table current from a log of decoded writes that an earlier stage appends to."""
+    pairs = legs.pairs(stream_log(like.sparkSession, write_log, like.schema), ARRIVAL_ORDER)
+    return maintain_table(pairs, open_pair_table(like.sparkSession, pair_table), checkpoint, pace)
+
+
 def start_raw_validation(
     spark: SparkSession,
     raw: str,
@@ -78,8 +97,10 @@ def start_raw_validation(
     """Keep decoding raw orders and passing the valid ones on in the standard schema."""
     create_raw_logs(spark, valid_log, quarantine)
     raw_orders = raw_log.of_topics(stream_raw_log(spark, raw, pace.max_bytes), ORDERS_TOPIC)
-    stages = [partial(_append_valid_orders, valid_log)]
-    validate = partial(_run_stages, schemas=schemas, quarantine=quarantine, stages=stages)
+
+    def validate(records: DataFrame, label: str) -> None:
+        _decode_for(records, schemas, quarantine, label, partial(_append_valid_orders, valid_log, label))
+
     return for_each_batch(raw_orders, validate, checkpoint, pace)
 
 
@@ -97,14 +118,15 @@ def start_raw_updates(
     Records must arrive in the order of their partitions' clocks. An encoded result looks like any
     other flight, so ``result_log`` must not be among the logs that the service reads.
     """
-    create_raw_logs(spark, result_log, quarantine)
+    create_raw_logs(spark, result_log)
     records = raw_log.of_topics(stream_raw_log(spark, raw))
-    states = FlightStates(_like_events(records), ARRIVAL_ORDER, checkpoint)
+    intake = _Intake(records, schemas, quarantine, checkpoint)
 
-    def update(decoded: DataFrame, label: str) -> None:
-        states.advance(raw_log.events(decoded), label, lambda results: _append_results(result_log, results, label))
+    def update(batch: Batch) -> None:
+        stage = partial(_update, batch, lambda _, results: _append_results(result_log, batch.label, results))
+        intake.take_in(batch.records, batch.label, stage)
 
-    return _start_in_arrival_order(records, schemas, quarantine, [update], checkpoint, pace)
+    return flight_memory(intake.like_events, ARRIVAL_ORDER, checkpoint).for_each_batch(_keyed(records), update, pace)
 
 
 def start_raw_leg_pairs(
@@ -115,16 +137,21 @@ def start_raw_leg_pairs(
     quarantine: str,
     checkpoint: str,
     pace: Pace = CONTINUOUS,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep the pair table current from raw flights. Each partition must arrive in offset order."""
-    create_raw_logs(spark, quarantine)
+    write_log = f"{checkpoint}/writes"
+    create_raw_logs(spark, write_log)
     records = raw_log.of_topics(stream_raw_log(spark, raw), FLIGHTS_TOPIC)
-    read_model = StoredReadModel(_like_events(records), f"{checkpoint}/slots", pair_table, ARRIVAL_ORDER)
+    intake = _Intake(records, schemas, quarantine, checkpoint)
 
-    def pair(decoded: DataFrame, label: str) -> None:
-        read_model.absorb(raw_log.events(decoded), label)
+    def decode(batch: DataFrame, label: str) -> None:
+        intake.take_in(batch, label, lambda decoded: append_segment(raw_log.events(decoded), write_log, label))
 
-    return _start_in_arrival_order(records, schemas, quarantine, [pair], checkpoint, pace)
+    return start_in_turn(
+        pace,
+        lambda: for_each_batch(records, decode, f"{checkpoint}/decoding", pace),
+        lambda: _start_pairing(intake.like_events, write_log, pair_table, f"{checkpoint}/read_model", pace),
+    )
 
 
 def start_raw_system(
@@ -137,34 +164,32 @@ def start_raw_system(
     valid_log: str | None = None,
     result_log: str | None = None,
     pace: Pace = CONTINUOUS,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Run all stages on raw flights and orders, and keep the table ``pairs`` below ``output``.
 
     Valid orders and updated flights are appended encoded, by default to ``valid_orders`` and
     ``updated_flights`` there. Records must arrive in the order of their partitions' clocks.
     """
     valid_log, result_log = valid_log or f"{output}/valid_orders", result_log or f"{output}/updated_flights"
-    create_raw_logs(spark, valid_log, result_log, quarantine)
+    write_log = f"{checkpoint}/writes"
+    create_raw_logs(spark, valid_log, result_log, write_log)
     records = raw_log.of_topics(stream_raw_log(spark, raw))
-    like = _like_events(records)
-    states = FlightStates(like, ARRIVAL_ORDER, checkpoint)
-    read_model = StoredReadModel(like, f"{checkpoint}/slots", f"{output}/pairs", ARRIVAL_ORDER)
-
-    def update_and_pair(decoded: DataFrame, label: str) -> None:
-        events = raw_log.events(decoded)
-
-        def publish(computed: DataFrame) -> None:
-            with stored_meanwhile(computed, "results") as results:
-                side_by_side(
-                    spark,
-                    lambda: _append_results(result_log, results, label),
-                    lambda: read_model.absorb(results.unionByName(events.where(IS_WHOLE)), label),
-                )
-
-        states.advance(events, label, publish)
-
-    stages = [partial(_append_valid_orders, valid_log), update_and_pair]
-    return _start_in_arrival_order(records, schemas, quarantine, stages, checkpoint, pace)
+    intake = _Intake(records, schemas, quarantine, checkpoint)
+    memory = flight_memory(intake.like_events, ARRIVAL_ORDER, f"{checkpoint}/commands")
+
+    def handle_commands(batch: Batch) -> None:
+        def publish(flights: DataFrame, results: DataFrame) -> None:
+            written = append_segment(flights.unionByName(results), write_log, batch.label)
+            _append_results(result_log, batch.label, written.where(history.IS_PATCH))
+
+        validate = partial(_append_valid_orders, valid_log, batch.label)
+        intake.take_in(batch.records, batch.label, partial(_update, batch, publish), validate)
+
+    return start_in_turn(
+        pace,
+        lambda: memory.for_each_batch(_keyed(records), handle_commands, pace),
+        lambda: _start_pairing(intake.like_events, write_log, f"{output}/pairs", f"{checkpoint}/read_model", pace),
+    )
 
 
 def start_pair_export(

@@ -1,83 +1,89 @@
 """Read models over current flights, from which a deleted or changed flight is taken out again.
 
-Spark's streaming aggregations only ever add. These services keep each flight's last record in a
-table below their checkpoint, and derive changes from its rows before and after a batch. They accept
-records in any order.
+Spark's streaming aggregations only ever add. These services keep each flight's last record, and
+derive changes from what it was before a batch and is after it. They accept records in any order.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from apronlog.functions.latest import merge_last_written, track_last_written
 from apronlog.functions.times import HOUR, start_of
 from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import ARRIVAL, DEPARTURE, LOG
 from apronlog.operators.skew import join_with
 from apronlog.plans import flights, legs
-from apronlog.sources.keyed_table import KeyedTable
+from apronlog.sources.folders import Folder
 from apronlog.sources.logs import stream_log
+from apronlog.streaming.memory import Batch, Memory
 from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
 
 
-@contextmanager
-def _replace_records(records: KeyedTable, batch: DataFrame, label: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Store the batch's newer records, and give its flights' last records before and after."""
-    with cached(records.lookup(batch, before=label)) as before:
-        yield before, records.upsert(flights.compacted(batch.unionByName(before)), label)
+def _last_movements(log: DataFrame) -> DataFrame:
+    """Per flight, the side and hour in which its last record counts; the hour is null if in none."""
+    hour_start = F.when(~F.col("deleted") & legs.has_side(), start_of("stt", HOUR))
+    movement = {"movement": F.struct("lsk", hour_start.alias("hour_start"))}
+    return log.where("rec_key IS NOT NULL").groupBy("rec_key").agg(*track_last_written(movement, F.col("seq")))
+
+
+def _as_counts(last_movements: DataFrame, weight: int) -> DataFrame:
+    return last_movements.where("movement.hour_start IS NOT NULL").selectExpr(
+        "movement.hour_start",
+        f"IF(movement.lsk = '{ARRIVAL}', {weight}L, 0L) AS n_arrivals",
+        f"IF(movement.lsk = '{DEPARTURE}', {weight}L, 0L) AS n_departures",
+    )
 
 
 def start_hourly_movements(
     spark: SparkSession, flight_log: str, count_table: str, checkpoint: str, pace: Pace = CONTINUOUS
 ) -> StreamingQuery:
     """Keep a table of arrivals and departures per gate hour, as flights are retimed or deleted."""
-    log = stream_log(spark, flight_log, LOG, pace.max_bytes)
-    counted_in = F.when(~F.col("deleted") & legs.has_side(), start_of("stt", HOUR))
-    movements = log.select("rec_key", "seq", "lsk", counted_in.alias("hour_start"))
-    records = table_for(movements, f"{checkpoint}/last_records", ["rec_key"])
-    columns = StructType.fromDDL("hour_start TIMESTAMP, n_arrivals BIGINT, n_departures BIGINT")
-    counts = KeyedTable.ensure(spark, count_table, ["hour_start"], columns)
-    if counts.last_label() and not records.last_label():
+    log = stream_log(spark, flight_log, LOG, pace.max_bytes).select("rec_key", "seq", "deleted", "lsk", "stt")
+    movements = _last_movements(log)
+    merge = merge_last_written(movements.columns)
+    counts = table_for(_as_counts(movements, 1), count_table, ["hour_start"])
+    if counts.last_label() and not Folder(spark, checkpoint).names():
         raise ValueError(f"{count_table} was counted under another checkpoint; its flights would count twice")
 
-    def weighted(rows: DataFrame, weight: int) -> DataFrame:
-        return rows.where("hour_start IS NOT NULL").selectExpr(
-            "hour_start",
-            f"IF(lsk = '{ARRIVAL}', {weight}L, 0L) AS n_arrivals",
-            f"IF(lsk = '{DEPARTURE}', {weight}L, 0L) AS n_departures",
+    def recount(batch: Batch) -> None:
+        arrived = _last_movements(batch.records)
+        after = arrived.unionByName(batch.earlier).groupBy("rec_key").agg(*merge)
+        differences = _as_counts(after, 1).unionByName(_as_counts(batch.earlier, -1))
+        totals = (
+            differences.withColumn("touched", F.lit(True))
+            .unionByName(counts.read(before=batch.label), allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(*[F.sum(name).alias(name) for name in ("n_arrivals", "n_departures")], F.expr("any(touched) touched"))
+            .where("touched")
         )
+        is_empty = F.expr("n_arrivals + n_departures = 0")
+        batch.remember(arrived, lambda: counts.upsert(totals, batch.label, remove=is_empty))
 
-    def recount(batch: DataFrame, label: str) -> None:
-        with _replace_records(records, batch, label) as (before, after):
-            differences = weighted(after, 1).unionByName(weighted(before, -1))
-            totals = (
-                differences.unionByName(counts.lookup(differences, before=label))
-                .groupBy("hour_start")
-                .agg(F.sum("n_arrivals").alias("n_arrivals"), F.sum("n_departures").alias("n_departures"))
-            )
-            counts.upsert(totals, label, remove=F.expr("n_arrivals + n_departures = 0"))
-
-    return for_each_batch(movements, recount, checkpoint, pace)
+    return Memory(movements, ["rec_key"], merge, checkpoint).for_each_batch(log, recount, pace)
 
 
 def start_live_pairs(
     spark: SparkSession, flight_log: str, pair_table: str, checkpoint: str, pace: Pace = CONTINUOUS
 ) -> StreamingQuery:
-    """Keep a pair table in which earlier flights move up when a leg is deleted or reassigned."""
+    """Keep a pair table in which earlier flights move up when a leg is deleted or reassigned.
+
+    The flight that moves up must be found by aircraft, which a state store cannot do. So the last
+    records are kept in a table, and every batch searches it.
+    """
     log = stream_log(spark, flight_log, LOG, pace.max_bytes).drop("rec_ts")
     records = table_for(log, f"{checkpoint}/last_records", ["rec_key"])
     pairs = open_pair_table(spark, pair_table)
 
     def pair_anew(batch: DataFrame, label: str) -> None:
-        with _replace_records(records, batch, label) as change, cached(_touched_aircraft(*change)) as touched:
-            of_touched = join_with(touched, ["kkn"], ["rec_key"])
-            may_be_leg = "since IS NULL OR seq >= since"
-            contenders = records.search(lambda rows: of_touched(legs.writes(rows)).where(may_be_leg))
-            slots = touched.join(legs.live_slots(contenders), "kkn", "left")
-            pairs.upsert(legs.as_pairs(slots, "has_l", "has_s"), label, remove=F.expr("has_l IS NULL OR has_s IS NULL"))
+        with cached(records.lookup(batch, before=label)) as before:
+            after = records.upsert(flights.compacted(batch.unionByName(before)), label)
+            with cached(_touched_aircraft(before, after)) as touched:
+                of_touched = join_with(touched, ["kkn"], ["rec_key"])
+                may_be_leg = "since IS NULL OR seq >= since"
+                contenders = records.search(lambda rows: of_touched(legs.writes(rows)).where(may_be_leg))
+                changes = legs.as_pairs(touched.join(legs.live_slots(contenders), "kkn", "left"), "has_l", "has_s")
+                pairs.upsert(changes, label, remove=F.expr("has_l IS NULL OR has_s IS NULL"))
 
     return for_each_batch(log, pair_anew, checkpoint, pace)
 

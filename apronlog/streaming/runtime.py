@@ -23,6 +23,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, the default manager starts several processes for every checkpoint file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,15 +49,23 @@ CONTINUOUS = Pace()
 CATCH_UP = Pace(catch_up=True)
 
 
-def paced_writer(stream: DataFrame, checkpoint: str, pace: Pace) -> DataStreamWriter:
-    """A writer for ``stream`` that still needs its sink."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(availableNow=True) if pace.catch_up else writer.trigger(processingTime=pace.interval)
+@contextmanager
+def _writer(stream: DataFrame, checkpoint: str, pace: Pace) -> Iterator[DataStreamWriter]:
+    """A writer that still needs its sink, and the session settings with which to start it."""
+    spark = stream.sparkSession
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        settings |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    trigger = {"availableNow": True} if pace.catch_up else {"processingTime": pace.interval}
+    with default_settings(spark, settings):
+        yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def append_to_log(stream: DataFrame, log: str, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Append every row of a stream to a log, exactly once."""
-    return paced_writer(stream, checkpoint, pace).format("parquet").start(log)
+def append_to_log(stream: DataFrame, log: str, checkpoint: str, pace: Pace, name: str | None = None) -> StreamingQuery:
+    """Append every row of a stream to a log, exactly once. With a ``name``, the log is a catalog table."""
+    with _writer(stream, checkpoint, pace) as writer:
+        to_log = writer.format("parquet").option("path", log)
+        return to_log.toTable(name) if name else to_log.start()
 
 
 def for_each_batch(
@@ -62,16 +77,27 @@ def for_each_batch(
     label, not even of another service, so it makes writes idempotent.
     """
 
-    def labelled(batch: DataFrame, batch_id: int) -> None:
+    def labelled(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"batch-{batch_id:010d}-{query_id}")
+        handle(batch, f"batch-{number:010d}-{query_id}")
 
-    spark = stream.sparkSession
-    settings = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, settings):
-        return paced_writer(stream, checkpoint, pace).outputMode("update").foreachBatch(labelled).start()
+    with _writer(stream, checkpoint, pace) as writer:
+        return writer.outputMode("update").foreachBatch(labelled).start()
+
+
+def batch_number(label: str) -> int:
+    """The number of the batch with this label, counting from 0."""
+    return int(label.split("-")[1])
+
+
+def start_in_turn(pace: Pace, *starts: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start stages that feed each other. When catching up, each finishes before the next starts."""
+    stages = []
+    for start in starts:
+        stages.append(start())
+        if pace.catch_up:
+            stages[-1].awaitTermination()
+    return stages
 
 
 def advance_state(changes: DataFrame) -> None:

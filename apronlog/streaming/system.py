@@ -1,52 +1,52 @@
 """Validation, update and read model together, from arriving commands to a queryable pair table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.jobs.read_model import StoredReadModel
-from apronlog.model import FLIGHT, LOG
+from apronlog.jobs.read_model import open_pair_table
+from apronlog.model import FLIGHT, LOG, UPDATED_LOG
 from apronlog.operators import history
-from apronlog.plans import orders, updates
+from apronlog.plans import legs, orders, updates
 from apronlog.session import side_by_side
 from apronlog.sources.logs import append_segment, create_logs, stream_log
-from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch
+from apronlog.streaming.memory import Batch
+from apronlog.streaming.runtime import CONTINUOUS, Pace, maintain_table, start_in_turn
 from apronlog.streaming.tables import start_leg_pairs
-from apronlog.streaming.updating import FlightStates, start_updates
+from apronlog.streaming.updating import append_results, flight_memory, start_updates
 from apronlog.streaming.validation import start_validation
 
 
 def start_system(
     spark: SparkSession, flight_log: str, order_log: str, output: str, checkpoint: str, pace: Pace = CONTINUOUS
-) -> StreamingQuery:
-    """Run all stages as one service, keeping ``valid_orders``, ``updated_flights`` and ``pairs`` below ``output``.
+) -> list[StreamingQuery]:
+    """Run all stages, keeping ``valid_orders``, ``updated_flights`` and ``pairs`` below ``output``.
 
-    Records must arrive in ``seq`` order across both logs. The stages share their batches, so no
-    flight overtakes an order that is still being validated, and the result equals the batch job's.
+    Records must arrive in ``seq`` order across both logs. Validation and update share their batches,
+    so no flight overtakes an order that is still being validated, and the result equals the batch
+    job's. The read model, to which order does not matter, follows at its own speed.
     """
     valid_log, result_log = f"{output}/valid_orders", f"{output}/updated_flights"
     create_logs(spark, valid_log, result_log)
     flights, valid_orders = stream_log(spark, flight_log, LOG), orders.valid(stream_log(spark, order_log, LOG))
-    all_events = updates.events(flights, valid_orders)
-    states = FlightStates(all_events, ["seq"], checkpoint)
-    read_model = StoredReadModel(updates.as_log(all_events), f"{checkpoint}/slots", f"{output}/pairs")
-
-    def run_stages(batch: DataFrame, label: str) -> None:
-        events = history.classify(batch, F.col("is_order"), FLIGHT).drop("is_order")
-
-        def publish(results: DataFrame) -> None:
-            appended = append_segment(updates.as_log(results), result_log, label)
-            read_model.absorb(appended.unionByName(updates.as_log(events.where(history.IS_WHOLE))), label)
+    arriving = flights.selectExpr("*", "false AS is_order").union(valid_orders.selectExpr("*", "true AS is_order"))
+    memory = flight_memory(updates.events(flights, valid_orders), ["seq"], f"{checkpoint}/commands")
 
-        with cached(batch):
-            side_by_side(
-                spark,
-                lambda: append_segment(batch.where("is_order").drop("is_order"), valid_log, label),
-                lambda: states.advance(events, label, publish),
-            )
+    def handle_commands(batch: Batch) -> None:
+        events = history.classify(batch.records, F.col("is_order"), FLIGHT).drop("is_order")
+        side_by_side(
+            spark,
+            lambda: append_results(batch, events, result_log),
+            lambda: append_segment(batch.records.where("is_order").drop("is_order"), valid_log, batch.label),
+        )
 
-    arriving = flights.selectExpr("*", "false AS is_order").union(valid_orders.selectExpr("*", "true AS is_order"))
-    return for_each_batch(arriving, run_stages, checkpoint, pace)
+    written = stream_log(spark, flight_log, UPDATED_LOG).union(stream_log(spark, result_log, UPDATED_LOG))
+    pairs = open_pair_table(spark, f"{output}/pairs")
+    return start_in_turn(
+        pace,
+        lambda: memory.for_each_batch(arriving, handle_commands, pace),
+        lambda: maintain_table(legs.pairs(written), pairs, f"{checkpoint}/read_model", pace),
+    )
 
 
 def start_separate_services(
@@ -58,18 +58,11 @@ def start_separate_services(
     the read model. ``valid_orders`` and ``pairs`` lie below ``output``. Orders always build on each
     other, however long a result takes to come back. But an order that is still being validated
     when its flight is published anew gives no result, as the newer record has replaced it.
-
-    When catching up, each service finishes before the next starts.
     """
     valid_log = f"{output}/valid_orders"
-    starts = (
+    return start_in_turn(
+        pace,
         lambda: start_validation(spark, order_log, valid_log, f"{checkpoint}/validation", pace),
         lambda: start_updates(spark, flight_log, valid_log, flight_log, f"{checkpoint}/updates", pace),
         lambda: start_leg_pairs(spark, flight_log, f"{output}/pairs", f"{checkpoint}/read_model", pace=pace),
     )
-    services = []
-    for start in starts:
-        services.append(start())
-        if pace.catch_up:
-            services[-1].awaitTermination()
-    return services

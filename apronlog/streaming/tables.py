@@ -17,7 +17,6 @@ from apronlog.streaming.runtime import (
     append_to_log,
     for_each_batch,
     maintain_table,
-    paced_writer,
     table_for,
 )
 
@@ -44,7 +43,7 @@ def start_rekeying(
 ) -> StreamingQuery:
     """Keep publishing the flight log keyed by aircraft, as the catalog table ``name``."""
     rekeyed = flights.by_aircraft(stream_log(spark, flight_log, LOG, pace.max_bytes))
-    return paced_writer(rekeyed, checkpoint, pace).format("parquet").option("path", rekeyed_log).toTable(name)
+    return append_to_log(rekeyed, rekeyed_log, checkpoint, pace, name)
 
 
 def start_following(

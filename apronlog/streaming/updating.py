@@ -1,49 +1,35 @@
 """Services that apply orders to flights."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apronlog.functions.latest import merge_last_written
 from apronlog.model import FLIGHT, FLIGHT_STATE, LOG, UPDATED_LOG
 from apronlog.operators import history
 from apronlog.plans import updates
-from apronlog.session import side_by_side
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import append_segment, create_logs, stream_log
-from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, maintain_table, table_for
+from apronlog.streaming.memory import Batch, Memory
+from apronlog.streaming.runtime import CONTINUOUS, Pace, maintain_table
 
 
-class FlightStates:
-    """The state of every flight, kept below a service's checkpoint.
+def flight_memory(events: DataFrame, order: Sequence[str], checkpoint: str) -> Memory:
+    """A memory of every flight's digest, for events like these that take effect in ``order``."""
+    digests = history.digest(events, FLIGHT, order)
+    return Memory(digests, ["rec_key"], merge_last_written(digests.columns), checkpoint)
 
-    It is a table rather than a stateful Python operator, which would pass all of a busy flight's
-    orders through one task. A batch reads and rewrites only the rows of its own flights.
-    """
-
-    def __init__(self, like: DataFrame, order: Sequence[str], checkpoint: str):
-        """``like`` has the columns of the events to come, which take effect in ``order``."""
-        self._order = order
-        self._digests = table_for(history.digest(like, FLIGHT, order), f"{checkpoint}/flight_state", ["rec_key"])
-
-    def advance(self, events: DataFrame, label: str, publish: Callable[[DataFrame], object]) -> None:
-        """Take in a batch, and ``publish`` the new state or tombstone that each of its new orders gives.
 
-        Both start from the state as it was before the batch, so a retry publishes the same.
-        """
-        keyed = events.where("rec_key IS NOT NULL")
+def append_results(batch: Batch, events: DataFrame, result_log: str) -> None:
+    """Append the new state or tombstone that each new order of a batch gives, and remember its flights."""
 
-        def save(earlier: DataFrame) -> None:
-            parts = history.digest(keyed, FLIGHT, self._order).unionByName(earlier)
-            self._digests.upsert(history.merge_digests(parts, FLIGHT), label)
+    def append() -> None:
+        results = history.continue_history(batch.earlier, events, FLIGHT, ["seq"])
+        append_segment(updates.as_log(results), result_log, batch.label)
 
-        with cached(self._digests.lookup(keyed, before=label)) as earlier:
-            side_by_side(
-                events.sparkSession,
-                lambda: publish(history.continue_history(earlier, keyed, FLIGHT, self._order)),
-                lambda: save(earlier),
-            )
+    batch.remember(history.digest(events, FLIGHT, ["seq"]), append)
 
 
 def start_updates(
@@ -58,13 +44,8 @@ def start_updates(
     """
     create_logs(spark, result_log)
     arriving = updates.events(stream_log(spark, flight_log, UPDATED_LOG), stream_log(spark, order_log, LOG))
-    states = FlightStates(arriving, ["seq"], checkpoint)
-
-    def update(batch: DataFrame, label: str) -> None:
-        with cached(batch) as events:
-            states.advance(events, label, lambda results: append_segment(updates.as_log(results), result_log, label))
-
-    return for_each_batch(arriving, update, checkpoint, pace)
+    memory = flight_memory(arriving, ["seq"], checkpoint)
+    return memory.for_each_batch(arriving, lambda batch: append_results(batch, batch.records, result_log), pace)
 
 
 def start_unordered_updates(

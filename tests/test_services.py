@@ -133,7 +133,7 @@ def test_the_pair_export_follows_every_change_once(spark, tmp_path):
 
 def test_updates_are_appended_once(spark, tmp_path, crash, as_if_large):
     start = on_both_logs(updating.start_updates, spark, tmp_path)
-    for delivery, unwritten in zip(with_redeliveries(thirds(ARRIVALS)), ["flight_state", "out", "flight_state"]):
+    for delivery, unwritten in zip(with_redeliveries(thirds(ARRIVALS)), ["journal", "out", "journal"]):
         deliver_arrivals(tmp_path, delivery)
         crash(start, unwritten, published=False)
         catch_up(start)
@@ -239,7 +239,7 @@ def test_each_raw_record_lands_once(spark, tmp_path, crash, as_if_large):
 def test_every_stage_of_the_raw_system_resumes(spark, tmp_path, crash):
     start = on_raw_log(raw_services.start_raw_system, spark, tmp_path, "out", "quarantine")
     decoded = by_hand.in_log_time_order([by_hand.decode(r, TABLES["wire_schemas"]) for r in TABLES["wire_log"]])
-    for delivery, unwritten in zip(with_redeliveries(thirds(decoded)), ["clocks", "updated_flights", "slots"]):
+    for delivery, unwritten in zip(with_redeliveries(thirds(decoded)), ["clocks", "updated_flights", "writes"]):
         deliver(tmp_path / "raw", delivery, RAW_LOG)
         crash(start, unwritten, published=False)
         catch_up(start)
