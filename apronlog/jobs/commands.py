@@ -11,9 +11,9 @@ from apronlog.jobs.read_model import write_pairs
 from apronlog.model import FEED, FLIGHT_STATE, LOG
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import flights, legs, orders, updates
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, create_logs, no_rows, read_log, save_point, write_new
+from apronlog.sources.logs import append_segment, create_logs, no_rows, read_log, stored_meanwhile, write_new
 
 MAX_POSITIONS_PER_RECORD = 1_000
 
@@ -29,19 +29,15 @@ def publish_flights(
     """
     label = f"delivery-{run_id or uuid4().hex}"
     lines = read_log(spark, feed, FEED)
-    first_seq, (first_line, last_line, n_lines), _ = side_by_side(
-        spark,
-        lambda: _next_seq(spark, flight_log),
-        lambda: lines.agg(F.min("feed_id"), F.max("feed_id"), F.count("*")).first(),
-        lambda: append_segment(flights.unpublishable(lines), rejects, label),
-    )
-    records = flights.publishable(lines)
-    # Positions may have gaps, so line numbers serve without a sort unless they would waste too many.
-    if n_lines and last_line - first_line < MAX_POSITIONS_PER_RECORD * n_lines:
-        placed = records.withColumn("seq", F.col("feed_id") - first_line + first_seq)
-    else:
-        placed = number_rows(save_point(records, "delivery"), ["feed_id"], "seq", first_seq)
-    return append_segment(placed.withColumn("rec_ts", F.current_timestamp()), flight_log, label)
+    with meanwhile(spark, lambda: append_segment(flights.unpublishable(lines), rejects, label)):
+        first_seq = _next_seq(spark, flight_log)
+        first_line, last_line, n_lines = lines.agg(F.min("feed_id"), F.max("feed_id"), F.count("*")).first()
+        records = flights.publishable(lines)
+        # Positions may have gaps, so line numbers serve without a sort unless they would waste too many.
+        if n_lines and last_line - first_line < MAX_POSITIONS_PER_RECORD * n_lines:
+            return _send(records.withColumn("seq", F.col("feed_id") - first_line + first_seq), flight_log, label)
+        with stored_meanwhile(records, "delivery") as stored:
+            return _send(number_rows(stored, ["feed_id"], "seq", first_seq), flight_log, label)
 
 
 def issue_orders(
@@ -59,15 +55,15 @@ def issue_orders(
     ``assignments`` gives the fields to set as expressions over the flight. Without a ``seed``
     every run chooses other flights. A retry with the same ``run_id`` adds nothing twice.
     """
-    table, first_seq = side_by_side(
-        spark,
-        lambda: write_new(flights.current(read_log(spark, flight_log, LOG)), flight_table),
-        lambda: _next_seq(spark, order_log, flight_log),
-    )
+    table = write_new(flights.current(read_log(spark, flight_log, LOG)), flight_table)
     chosen = flights.sample(table, rate, random.getrandbits(31) if seed is None else seed)
+    first_seq = _next_seq(spark, order_log, flight_log)
     placed = number_rows(orders.derive(chosen, assignments), ["rec_key"], "seq", first_seq)
-    label = f"issued-{run_id or uuid4().hex}"
-    return append_segment(placed.withColumn("rec_ts", F.current_timestamp()), order_log, label)
+    return _send(placed, order_log, f"issued-{run_id or uuid4().hex}")
+
+
+def _send(records: DataFrame, log: str, label: str) -> DataFrame:
+    return append_segment(records.withColumn("rec_ts", F.current_timestamp()), log, label)
 
 
 def _next_seq(spark: SparkSession, log: str, *related_logs: str) -> int:

@@ -1,8 +1,9 @@
 """Jobs that read or write encoded records. Unreadable records go to a quarantine and stop nothing."""
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from apronlog.model import COMMITS, FIELDS, FLIGHT, FLIGHTS_TOPIC, LOG, ORDERS_T
 from apronlog.operators import history
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import legs, orders, partitions, raw_log
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.sources.kafka import read_raw_log
 from apronlog.sources.keyed_table import read_table
@@ -23,12 +24,8 @@ from apronlog.sources.registry import read_registry
 def encode_flights(spark: SparkSession, flight_log: str, encoded_log: str, rejects: str) -> DataFrame:
     """Encode flights as raw records. Those that lack a required field are written to ``rejects``."""
     log = read_log(spark, flight_log, LOG)
-    encoded, _ = side_by_side(
-        spark,
-        lambda: write_new(raw_log.encode_flights(log, "seq"), encoded_log),
-        lambda: write_new(raw_log.unencodable_flights(log), rejects),
-    )
-    return encoded
+    with meanwhile(spark, lambda: write_new(raw_log.unencodable_flights(log), rejects)):
+        return write_new(raw_log.encode_flights(log, "seq"), encoded_log)
 
 
 def encode_orders(spark: SparkSession, order_log: str, encoded_log: str) -> DataFrame:
@@ -55,30 +52,26 @@ def compact_raw_log(
     return write_new(remaining, compacted_log)
 
 
-def decoded_once(records: DataFrame, schemas: str) -> AbstractContextManager[DataFrame]:
-    """The decoded ``records``, stored so that all the outputs written within the block share them."""
-    decoded = raw_log.decode(records, read_registry(records.sparkSession, schemas))
-    return stored_meanwhile(raw_log.without_read_bytes(decoded), "decoded")
-
+@contextmanager
+def readable_records(
+    records: DataFrame, schemas: str, quarantine: str, label: str | None = None
+) -> Iterator[DataFrame]:
+    """Decode ``records`` once for all the writes of the block, and give it the readable ones.
 
-def _write_beside_quarantine(
-    records: DataFrame, schemas: str, quarantine: str, write: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Decode ``records`` for ``write``, and set the unreadable ones aside meanwhile."""
-    with decoded_once(records, schemas) as decoded:
-        written, _ = side_by_side(
-            records.sparkSession, lambda: write(decoded), lambda: write_new(raw_log.dead_letters(decoded), quarantine)
-        )
-    return written
+    Meanwhile the others are appended to ``quarantine``, once per ``label`` if there is one.
+    """
+    spark = records.sparkSession
+    decoded = raw_log.without_read_bytes(raw_log.decode(records, read_registry(spark, schemas)))
+    with stored_meanwhile(decoded, "decoded") as stored:
+        faulty = raw_log.dead_letters(stored)
+        with meanwhile(spark, lambda: append_segment(faulty, quarantine, label or f"run-{uuid4().hex}")):
+            yield raw_log.readable(stored)
 
 
 def migrate_schemas(spark: SparkSession, raw: str, schemas: str, migrated_log: str, quarantine: str) -> DataFrame:
     """Rewrite raw flights and orders in the standard schemas, so that the others can be retired."""
-
-    def write(decoded: DataFrame) -> DataFrame:
-        return write_new(raw_log.in_standard_schemas(decoded), migrated_log)
-
-    return _write_beside_quarantine(raw_log.of_topics(read_raw_log(spark, raw)), schemas, quarantine, write)
+    with readable_records(raw_log.of_topics(read_raw_log(spark, raw)), schemas, quarantine) as records:
+        return write_new(raw_log.in_standard_schemas(records), migrated_log)
 
 
 def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, quarantine: str) -> DataFrame:
@@ -87,37 +80,28 @@ def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, qu
     They lie in ``topic=flights`` and ``topic=orders`` below ``output``. ``seq`` numbers the distinct
     readable records of both in arrival order.
     """
-
-    def write(decoded: DataFrame) -> DataFrame:
-        numbered = number_rows(raw_log.readable(decoded), raw_log.ARRIVAL_ORDER, "seq").select(*LOG.names, "topic")
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
+    with readable_records(timed, schemas, quarantine) as records:
+        numbered = number_rows(records, raw_log.ARRIVAL_ORDER, "seq").select(*LOG.names, "topic")
         numbered.write.partitionBy("topic").parquet(output)
-        create_logs(spark, *[f"{output}/topic={topic}" for topic in (FLIGHTS_TOPIC, ORDERS_TOPIC)])
-        return spark.read.schema(numbered.schema).parquet(output).select("topic", *LOG.names)
-
-    records = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
-    return _write_beside_quarantine(records, schemas, quarantine, write)
+    create_logs(spark, *[f"{output}/topic={topic}" for topic in (FLIGHTS_TOPIC, ORDERS_TOPIC)])
+    return spark.read.schema(numbered.schema).parquet(output).select("topic", *LOG.names)
 
 
 def update_raw_flights(spark: SparkSession, raw: str, schemas: str, result_log: str, quarantine: str) -> DataFrame:
     """Apply the valid raw orders to the raw flights and write each result encoded."""
-
-    def write(decoded: DataFrame) -> DataFrame:
-        traced = history.trace(raw_log.events(decoded).where("rec_key IS NOT NULL"), FLIGHT, raw_log.ARRIVAL_ORDER)
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
+    with readable_records(timed, schemas, quarantine) as records:
+        traced = history.trace(raw_log.events(records).where("rec_key IS NOT NULL"), FLIGHT, raw_log.ARRIVAL_ORDER)
         results = history.writes(traced.where(history.IS_PATCH), FLIGHT)
         return write_new(raw_log.as_flight_records(results), result_log)
 
-    records = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
-    return _write_beside_quarantine(records, schemas, quarantine, write)
-
 
 def pair_raw_flights(spark: SparkSession, raw: str, schemas: str, pair_table: str, quarantine: str) -> DataFrame:
     """Build the pair table straight from the raw flight log."""
-
-    def write(decoded: DataFrame) -> DataFrame:
-        return write_pairs(legs.pairs(raw_log.readable(decoded), raw_log.ARRIVAL_ORDER), pair_table)
-
-    records = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC))
-    return _write_beside_quarantine(records, schemas, quarantine, write)
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC))
+    with readable_records(timed, schemas, quarantine) as flights:
+        return write_pairs(legs.pairs(flights, raw_log.ARRIVAL_ORDER), pair_table)
 
 
 def resume_validation(
@@ -135,14 +119,10 @@ def resume_validation(
     all_commits = read_log(spark, commits, COMMITS).unionByName(read_log(spark, own_commits.path, COMMITS))
     claim = append_segment(partitions.unread_extents(records, all_commits, service), f"{output}/claims", label)
 
-    columns = ["partition_id", "log_offset", "rec_ts", "rec_key", *FIELDS]
-    with decoded_once(partitions.within(records, claim), schemas) as decoded:
-        passed = orders.valid(raw_log.readable(decoded)).select(*columns)
-        appended, _ = side_by_side(
-            spark,
-            lambda: append_segment(passed, f"{output}/valid_orders", label),
-            lambda: append_segment(raw_log.dead_letters(decoded), f"{output}/quarantine", label),
-        )
+    with readable_records(partitions.within(records, claim), schemas, f"{output}/quarantine", label) as unread:
+        passed = orders.valid(unread).select("partition_id", "log_offset", "rec_ts", "rec_key", *FIELDS)
+        appended = append_segment(passed, f"{output}/valid_orders", label)
+
     # A new commit must be the latest even if the stopped service's clock ran ahead of ours.
     new_commits = claim.withColumn("service", F.lit(service)).selectExpr(
         "service",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from apronlog.model import ARRIVAL, DEPARTURE, LOG, PAIR, PAIR_SCHEMA_ID, REGISTERED_SCHEMAS, UPDATED_LOG
 from apronlog.plans import legs, lookups
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.sources.keyed_table import KeyedTable, read_table
 from apronlog.sources.logs import read_log, write_new
@@ -73,11 +73,9 @@ def load_into_read_model(spark: SparkSession, flight_log: str, output: str, wher
 def split_by_side(spark: SparkSession, flight_log: str, arrival_log: str, departure_log: str) -> DataFrame:
     """Route the flight log into a log of arrivals and a log of departures."""
     log = read_log(spark, flight_log, LOG)
-    arrivals, departures = side_by_side(
-        spark,
-        lambda: write_new(legs.on_side(log, ARRIVAL), arrival_log),
-        lambda: write_new(legs.on_side(log, DEPARTURE), departure_log),
-    )
+    with meanwhile(spark, lambda: write_new(legs.on_side(log, DEPARTURE), departure_log)):
+        arrivals = write_new(legs.on_side(log, ARRIVAL), arrival_log)
+    departures = read_log(spark, departure_log, LOG)
     return arrivals.selectExpr("'arrival' AS side", "*").unionByName(departures.selectExpr("'departure' AS side", "*"))
 
 

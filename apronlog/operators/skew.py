@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DataType
 HOT_ROWS_SETTING = "spark.apronlog.minHotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
+# A key that is just hot makes this many slices, and a busier one more of the same size.
 SLICES_PER_HOT_SHARE = 4
 SAMPLES_PER_SLICE = 16
 MAX_HOT_KEYS = 8_192
@@ -53,9 +54,9 @@ class HotKeys:
         settings = rows.sparkSession.conf
         partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         shares = min(2 * int(partitions or settings.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
-        least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))) if keys else 1
+        least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         total = rows.count()
-        hot_rows = max(least_rows, total / shares, 1)
+        hot_rows = max(least_rows if keys else min(least_rows, total / 4), total / shares, 1)
         if total <= hot_rows:
             return cls(keys, order)
 
@@ -74,7 +75,8 @@ class HotKeys:
             .select("place.key_hash", F.to_json("place", _EXACT_TIMES))
             .collect()
         )
-        return cls(keys, order, [cut[0] for cut in cuts], [cut[1] for cut in cuts], sample.schema[0].dataType)
+        cut_type = sample.schema.toNullable()["place"].dataType
+        return cls(keys, order, [key_hash for key_hash, _ in cuts], [cut for _, cut in cuts], cut_type)
 
     def __bool__(self) -> bool:
         return bool(self.cuts)
@@ -102,13 +104,13 @@ class HotKeys:
         It counts the cuts up to the row by binary search. Each halving is a projection of its own,
         with just the cuts that it can meet, so that the search runs as generated code.
         """
-        place, passed, is_hot = self._place(), F.col(name), F.col("_is_hot")
-        rows = rows.withColumns({name: F.lit(0), "_is_hot": self.is_hot()})
+        place, passed = F.col("_place"), F.col(name)
+        rows = rows.withColumns({name: F.lit(0), "_place": F.when(self.is_hot(), self._place().cast(self.cut_type))})
         for power in reversed(range(len(self.cuts).bit_length())):
             listed = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
             cut = F.get(F.from_json(F.lit(f"[{listed}]"), ArrayType(self.cut_type), _EXACT_TIMES), passed)
-            rows = rows.withColumn(name, 2 * passed + F.when(is_hot & (cut <= place), 1).otherwise(0))
-        return rows.drop("_is_hot")
+            rows = rows.withColumn(name, 2 * passed + F.when(cut <= place, 1).otherwise(0))
+        return rows.drop("_place")
 
     def _place(self) -> Column:
         return F.struct(_key_hash(self.keys).alias("key_hash"), *self.order)

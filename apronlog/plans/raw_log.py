@@ -67,9 +67,9 @@ def readable(decoded: DataFrame) -> DataFrame:
     return decoded.where("fault IS NULL")
 
 
-def typed(decoded: DataFrame, topic: str) -> DataFrame:
-    """A topic's readable records as a typed log."""
-    return readable(of_topics(decoded, topic)).select(*DECODED_LOG.names)
+def typed(records: DataFrame, topic: str) -> DataFrame:
+    """One topic of readable records as a typed log."""
+    return of_topics(records, topic).select(*DECODED_LOG.names)
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where("fault IS NOT NULL").select(*RAW_LOG.names, "fault")
 
 
-def events(decoded: DataFrame) -> DataFrame:
-    """The readable flights and valid orders among decoded records that have a ``log_time``."""
-    typed = readable(decoded).select(*ARRIVAL_ORDER, "rec_key", "deleted", *FIELDS)
-    return history.classify(typed, F.col("topic") == ORDERS_TOPIC, FLIGHT)
+def events(records: DataFrame) -> DataFrame:
+    """The flights and valid orders among readable records that have a ``log_time``."""
+    placed = records.select(*ARRIVAL_ORDER, "rec_key", "deleted", *FIELDS)
+    return history.classify(placed, F.col("topic") == ORDERS_TOPIC, FLIGHT)
 
 
 def flight_value() -> Column:
@@ -128,10 +128,10 @@ def encode_pair_changes(changes: DataFrame, *kept: str) -> DataFrame:
     return _encoded(changes, "kkn_l", F.when(~F.col("deleted"), encode_value(PAIR_SCHEMA_ID, PAIR_FIELDS)), kept)
 
 
-def in_standard_schemas(decoded: DataFrame) -> DataFrame:
+def in_standard_schemas(records: DataFrame) -> DataFrame:
     """Readable flights and orders encoded anew, whichever schema they came in."""
     value = F.when(F.col("topic") == FLIGHTS_TOPIC, flight_value()).otherwise(order_value())
-    return readable(decoded).select(
+    return records.select(
         *ADDRESS, "rec_ts", F.col("schema_id").alias("old_schema_id"), "key_bytes", value.alias("value_bytes")
     )
 

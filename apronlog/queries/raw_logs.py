@@ -13,7 +13,8 @@ from apronlog.sources.registry import parse_registry
 
 def _decode_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     records = raw_log.of_topics(table(spark, data_dir, "wire_log"), topic)
-    return raw_log.typed(raw_log.decode(records, parse_registry(table(spark, data_dir, "wire_schemas"))), topic)
+    decoded = raw_log.decode(records, parse_registry(table(spark, data_dir, "wire_schemas")))
+    return raw_log.typed(raw_log.readable(decoded), topic)
 
 
 def decode_flight_log(spark: SparkSession, data_dir: str) -> DataFrame:

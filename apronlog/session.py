@@ -40,8 +40,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run independent Spark actions alongside the block, which ends only when they have succeeded."""
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        yield
+        for action in running:
+            action.result()

@@ -28,7 +28,8 @@ def start_answering(
     answers = Folder(spark, answer_log).create()
 
     def answer(batch: Batch) -> None:
-        batch.remember(lookups.times_so_far(batch.records), lambda: _append_answers(batch, answers))
+        with batch.remembering(lookups.times_so_far(batch.records)):
+            _append_answers(batch, answers)
 
     return memory.for_each_batch(sequence, answer, pace)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.jobs.raw_logs import decoded_once
+from apronlog.jobs.raw_logs import readable_records
 from apronlog.model import DEAD_LETTERS, DECODED_LOG, FIELDS, FLIGHTS_TOPIC, ORDERS_TOPIC
 from apronlog.plans import raw_log
 from apronlog.plans.partitions import offset_bit, offset_word
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.sources.kafka import stream_raw_log
 from apronlog.sources.logs import append_segment, read_log
@@ -41,14 +41,12 @@ def start_ingest(
             .where("known_bits IS NULL OR known_bits & bits = 0")
         )
         seen = batch.select(*known.columns).unionByName(known).groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
-        with decoded_once(fresh, schemas) as decoded:
-            side_by_side(
-                spark,
-                lambda: append_segment(raw_log.typed(decoded, FLIGHTS_TOPIC), flight_log, label),
-                lambda: append_segment(raw_log.typed(decoded, ORDERS_TOPIC), order_log, label),
-                lambda: append_segment(raw_log.dead_letters(decoded), quarantine, label),
-                lambda: landed.upsert(seen, label),
-            )
+        with (
+            meanwhile(spark, lambda: landed.upsert(seen, label)),
+            readable_records(fresh, schemas, quarantine, label) as readable,
+            meanwhile(spark, lambda: append_segment(raw_log.typed(readable, FLIGHTS_TOPIC), flight_log, label)),
+        ):
+            append_segment(raw_log.typed(readable, ORDERS_TOPIC), order_log, label)
 
     return for_each_batch(addressed, land, checkpoint, pace)
 

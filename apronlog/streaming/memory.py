@@ -11,6 +11,7 @@ there are. The batch itself is then handled with ordinary DataFrame operators.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder, scratch
 from apronlog.sources.logs import append_segment, read_log, read_segments, stream_log
 from apronlog.streaming.runtime import Pace, batch_number, for_each_batch
@@ -40,11 +41,11 @@ class Batch:
     _journal: str
     _absorbed: int
 
-    def remember(self, summaries: DataFrame, *meanwhile: Callable[[], object]) -> None:
-        """Store the batch's ``summaries`` for later batches, side by side with its other writes."""
+    def remembering(self, summaries: DataFrame) -> AbstractContextManager[None]:
+        """Store the batch's ``summaries`` for later batches, alongside the writes of the block."""
         entries = summaries.withColumn("_batch", F.lit(batch_number(self.label)).cast("long"))
         name = f"{self.label}{_ABSORBED}{self._absorbed}"
-        side_by_side(entries.sparkSession, *meanwhile, lambda: append_segment(entries, self._journal, name))
+        return meanwhile(entries.sparkSession, lambda: append_segment(entries, self._journal, name))
 
 
 class Memory:

@@ -4,81 +4,62 @@ Unreadable records are appended to a quarantine and stop nothing. Schemas are re
 batch, so a newly registered one needs no restart.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.functions.wire import decode_key
-from apronlog.jobs.raw_logs import decoded_once
+from apronlog.jobs.raw_logs import readable_records
 from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import FLIGHT, FLIGHTS_TOPIC, ORDERS_TOPIC
 from apronlog.operators import history
 from apronlog.plans import legs, orders, raw_log
 from apronlog.plans.raw_log import ADDRESS, ARRIVAL_ORDER, PARTITION
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.kafka import append_raw_log, create_raw_logs, stream_raw_log
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, stream_log
+from apronlog.sources.logs import append_segment, create_logs, stream_log
 from apronlog.streaming.memory import Batch
 from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, maintain_table, start_in_turn, table_for
 from apronlog.streaming.updating import flight_memory
 
-# Takes the decoded records of a batch.
-Stage = Callable[[DataFrame], object]
-
-
-def _decode_for(records: DataFrame, schemas: str, quarantine: str, label: str, *stages: Stage) -> None:
-    """Decode a batch once for all ``stages``, and set its unreadable records aside meanwhile."""
-    with decoded_once(records, schemas) as decoded:
-        set_aside = partial(append_segment, raw_log.dead_letters(decoded), quarantine, label)
-        side_by_side(records.sparkSession, *[partial(stage, decoded) for stage in stages], set_aside)
-
 
 class _Intake:
-    """Gives stages every record once, with its ``log_time``. Partition clocks carry over between batches."""
+    """Takes in every record once, with its ``log_time``. Partition clocks carry over between batches."""
 
     def __init__(self, records: DataFrame, schemas: str, quarantine: str, checkpoint: str):
-        create_raw_logs(records.sparkSession, quarantine)
+        create_logs(records.sparkSession, quarantine)
         self._schemas, self._quarantine = schemas, quarantine
         self._clocks = table_for(raw_log.clocks(records), f"{checkpoint}/clocks", PARTITION)
         self.like_events = raw_log.events(raw_log.decode(records.withColumn("log_time", F.col("rec_ts")), registry=[]))
 
-    def take_in(self, records: DataFrame, label: str, *stages: Stage) -> None:
+    @contextmanager
+    def new_records(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
+        """The batch's readable records that lie beyond what their partitions had reached."""
         reached = self._clocks.read(before=label)
-        moved_on = raw_log.clocks(records.select(*reached.columns).unionByName(reached))
-
-        def run_stages() -> None:
-            _decode_for(raw_log.continue_log_time(records, reached), self._schemas, self._quarantine, label, *stages)
-
-        side_by_side(records.sparkSession, run_stages, lambda: self._clocks.upsert(moved_on, label))
+        moved_on = raw_log.clocks(batch.select(*reached.columns).unionByName(reached))
+        with meanwhile(batch.sparkSession, lambda: self._clocks.upsert(moved_on, label)):
+            timed = raw_log.continue_log_time(batch, reached)
+            with readable_records(timed, self._schemas, self._quarantine, label) as readable:
+                yield readable
 
 
 def _keyed(records: DataFrame) -> DataFrame:
     return records.withColumn("rec_key", decode_key("key_bytes"))
 
 
-def _append_valid_orders(valid_log: str, label: str, decoded: DataFrame) -> None:
-    passed = orders.valid(raw_log.readable(raw_log.of_topics(decoded, ORDERS_TOPIC)))
+def _append_valid_orders(readable: DataFrame, valid_log: str, label: str) -> None:
+    passed = orders.valid(raw_log.of_topics(readable, ORDERS_TOPIC))
     append_raw_log(raw_log.encode_orders(passed, *ADDRESS, "rec_ts"), valid_log, label, ADDRESS)
 
 
-def _append_results(result_log: str, label: str, results: DataFrame) -> None:
+def _append_results(results: DataFrame, result_log: str, label: str) -> None:
     append_raw_log(raw_log.as_flight_records(results), result_log, label, ("rec_ts", *ADDRESS))
 
 
-def _update(batch: Batch, publish: Callable[[DataFrame, DataFrame], object], decoded: DataFrame) -> None:
-    """Remember a batch's flights, and ``publish`` them together with the results of its new orders."""
-    events = raw_log.events(decoded)
-
-    def apply_orders() -> None:
-        publish(events.where(history.IS_WHOLE), history.continue_history(batch.earlier, events, FLIGHT, ARRIVAL_ORDER))
-
-    batch.remember(history.digest(events, FLIGHT, ARRIVAL_ORDER), apply_orders)
-
-
 def _start_pairing(like: DataFrame, write_log: str, pair_table: str, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Keep the pair table current from a log of decoded writes that an earlier stage appends to."""
     pairs = legs.pairs(stream_log(like.sparkSession, write_log, like.schema), ARRIVAL_ORDER)
@@ -99,7 +80,8 @@ def start_raw_validation(
     raw_orders = raw_log.of_topics(stream_raw_log(spark, raw, pace.max_bytes), ORDERS_TOPIC)
 
     def validate(records: DataFrame, label: str) -> None:
-        _decode_for(records, schemas, quarantine, label, partial(_append_valid_orders, valid_log, label))
+        with readable_records(records, schemas, quarantine, label) as readable:
+            _append_valid_orders(readable, valid_log, label)
 
     return for_each_batch(raw_orders, validate, checkpoint, pace)
 
@@ -123,8 +105,11 @@ def start_raw_updates(
     intake = _Intake(records, schemas, quarantine, checkpoint)
 
     def update(batch: Batch) -> None:
-        stage = partial(_update, batch, lambda _, results: _append_results(result_log, batch.label, results))
-        intake.take_in(batch.records, batch.label, stage)
+        with intake.new_records(batch.records, batch.label) as readable:
+            events = raw_log.events(readable)
+            with batch.remembering(history.digest(events, FLIGHT, ARRIVAL_ORDER)):
+                results = history.continue_history(batch.earlier, events, FLIGHT, ARRIVAL_ORDER)
+                _append_results(results, result_log, batch.label)
 
     return flight_memory(intake.like_events, ARRIVAL_ORDER, checkpoint).for_each_batch(_keyed(records), update, pace)
 
@@ -140,12 +125,13 @@ def start_raw_leg_pairs(
 ) -> list[StreamingQuery]:
     """Keep the pair table current from raw flights. Each partition must arrive in offset order."""
     write_log = f"{checkpoint}/writes"
-    create_raw_logs(spark, write_log)
+    create_logs(spark, write_log)
     records = raw_log.of_topics(stream_raw_log(spark, raw), FLIGHTS_TOPIC)
     intake = _Intake(records, schemas, quarantine, checkpoint)
 
     def decode(batch: DataFrame, label: str) -> None:
-        intake.take_in(batch, label, lambda decoded: append_segment(raw_log.events(decoded), write_log, label))
+        with intake.new_records(batch, label) as readable:
+            append_segment(raw_log.events(readable), write_log, label)
 
     return start_in_turn(
         pace,
@@ -178,12 +164,15 @@ def start_raw_system(
     memory = flight_memory(intake.like_events, ARRIVAL_ORDER, f"{checkpoint}/commands")
 
     def handle_commands(batch: Batch) -> None:
-        def publish(flights: DataFrame, results: DataFrame) -> None:
-            written = append_segment(flights.unionByName(results), write_log, batch.label)
-            _append_results(result_log, batch.label, written.where(history.IS_PATCH))
-
-        validate = partial(_append_valid_orders, valid_log, batch.label)
-        intake.take_in(batch.records, batch.label, partial(_update, batch, publish), validate)
+        with intake.new_records(batch.records, batch.label) as readable:
+            events = raw_log.events(readable)
+            with (
+                meanwhile(spark, lambda: _append_valid_orders(readable, valid_log, batch.label)),
+                batch.remembering(history.digest(events, FLIGHT, ARRIVAL_ORDER)),
+            ):
+                results = history.continue_history(batch.earlier, events, FLIGHT, ARRIVAL_ORDER)
+                written = append_segment(events.where(history.IS_WHOLE).unionByName(results), write_log, batch.label)
+                _append_results(written.where(history.IS_PATCH), result_log, batch.label)
 
     return start_in_turn(
         pace,

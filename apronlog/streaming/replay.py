@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.operators.skew import spread_join
 from apronlog.plans.raw_log import PARTITION
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.streaming.runtime import CATCH_UP
 
@@ -58,8 +58,12 @@ def replay(start: Callable[..., StreamingQuery | list[StreamingQuery]], feeds: M
     spark = next(iter(feeds.values())).sparkSession
     inboxes = [Folder(spark, path) for path in feeds]
     depots = [inbox.draft() for inbox in inboxes]
-    writers = [records.write.partitionBy("delivery") for records in feeds.values()]
-    side_by_side(spark, *[partial(writer.parquet, depot.path) for writer, depot in zip(writers, depots)])
+    first, *others = (
+        partial(records.write.partitionBy("delivery").parquet, depot.path)
+        for records, depot in zip(feeds.values(), depots)
+    )
+    with meanwhile(spark, *others):
+        first()
 
     for number in sorted({int(name.removeprefix("delivery=")) for depot in depots for name in depot.names()}) or [0]:
         for inbox, depot in zip(inboxes, depots):

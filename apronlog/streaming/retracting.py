@@ -57,8 +57,8 @@ def start_hourly_movements(
             .agg(*[F.sum(name).alias(name) for name in ("n_arrivals", "n_departures")], F.expr("any(touched) touched"))
             .where("touched")
         )
-        is_empty = F.expr("n_arrivals + n_departures = 0")
-        batch.remember(arrived, lambda: counts.upsert(totals, batch.label, remove=is_empty))
+        with batch.remembering(arrived):
+            counts.upsert(totals, batch.label, remove=F.expr("n_arrivals + n_departures = 0"))
 
     return Memory(movements, ["rec_key"], merge, checkpoint).for_each_batch(log, recount, pace)
 

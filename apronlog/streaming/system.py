@@ -8,7 +8,7 @@ from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import FLIGHT, LOG, UPDATED_LOG
 from apronlog.operators import history
 from apronlog.plans import legs, orders, updates
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.logs import append_segment, create_logs, stream_log
 from apronlog.streaming.memory import Batch
 from apronlog.streaming.runtime import CONTINUOUS, Pace, maintain_table, start_in_turn
@@ -18,13 +18,20 @@ from apronlog.streaming.validation import start_validation
 
 
 def start_system(
-    spark: SparkSession, flight_log: str, order_log: str, output: str, checkpoint: str, pace: Pace = CONTINUOUS
+    spark: SparkSession,
+    flight_log: str,
+    order_log: str,
+    output: str,
+    checkpoint: str,
+    name: str | None = None,
+    pace: Pace = CONTINUOUS,
 ) -> list[StreamingQuery]:
     """Run all stages, keeping ``valid_orders``, ``updated_flights`` and ``pairs`` below ``output``.
 
     Records must arrive in ``seq`` order across both logs. Validation and update share their batches,
     so no flight overtakes an order that is still being validated, and the result equals the batch
-    job's. The read model, to which order does not matter, follows at its own speed.
+    job's. The read model, to which order does not matter, follows at its own speed. SQL can query
+    its pairs as ``name``.
     """
     valid_log, result_log = f"{output}/valid_orders", f"{output}/updated_flights"
     create_logs(spark, valid_log, result_log)
@@ -34,18 +41,16 @@ def start_system(
 
     def handle_commands(batch: Batch) -> None:
         events = history.classify(batch.records, F.col("is_order"), FLIGHT).drop("is_order")
-        side_by_side(
-            spark,
-            lambda: append_results(batch, events, result_log),
-            lambda: append_segment(batch.records.where("is_order").drop("is_order"), valid_log, batch.label),
-        )
+        passed = batch.records.where("is_order").drop("is_order")
+        with meanwhile(spark, lambda: append_segment(passed, valid_log, batch.label)):
+            append_results(batch, events, result_log)
 
     written = stream_log(spark, flight_log, UPDATED_LOG).union(stream_log(spark, result_log, UPDATED_LOG))
     pairs = open_pair_table(spark, f"{output}/pairs")
     return start_in_turn(
         pace,
         lambda: memory.for_each_batch(arriving, handle_commands, pace),
-        lambda: maintain_table(legs.pairs(written), pairs, f"{checkpoint}/read_model", pace),
+        lambda: maintain_table(legs.pairs(written), pairs, f"{checkpoint}/read_model", pace, name=name),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import ARRIVAL, DEPARTURE, LOG, UPDATED_LOG
 from apronlog.plans import flights, legs
-from apronlog.session import side_by_side
+from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.sources.logs import append_segment, stream_log
 from apronlog.streaming.runtime import (
@@ -66,11 +66,8 @@ def start_latest_legs(
         if (change_log / label).exists():
             advance_state(batch)
         changed = append_segment(batch, change_log.path, label)
-        side_by_side(
-            spark,
-            lambda: arrivals.upsert(changed.where(F.col("lsk_agg") == ARRIVAL), label),
-            lambda: departures.upsert(changed.where(F.col("lsk_agg") == DEPARTURE), label),
-        )
+        with meanwhile(spark, lambda: arrivals.upsert(changed.where(F.col("lsk_agg") == ARRIVAL), label)):
+            departures.upsert(changed.where(F.col("lsk_agg") == DEPARTURE), label)
 
     return for_each_batch(latest, publish, checkpoint, pace)
 

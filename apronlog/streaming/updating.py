@@ -24,13 +24,10 @@ def flight_memory(events: DataFrame, order: Sequence[str], checkpoint: str) -> M
 
 def append_results(batch: Batch, events: DataFrame, result_log: str) -> None:
     """Append the new state or tombstone that each new order of a batch gives, and remember its flights."""
-
-    def append() -> None:
+    with batch.remembering(history.digest(events, FLIGHT, ["seq"])):
         results = history.continue_history(batch.earlier, events, FLIGHT, ["seq"])
         append_segment(updates.as_log(results), result_log, batch.label)
 
-    batch.remember(history.digest(events, FLIGHT, ["seq"]), append)
-
 
 def start_updates(
     spark: SparkSession, flight_log: str, order_log: str, result_log: str, checkpoint: str, pace: Pace = CONTINUOUS

@@ -33,8 +33,8 @@ class Recorder:
         merge = [F.bit_or("bits").alias("bits")]
 
         def record(batch):
-            self.seen.append(dict(batch.earlier.collect()))
-            batch.remember(batch.records.groupBy("key").agg(*merge))
+            with batch.remembering(batch.records.groupBy("key").agg(*merge)):
+                self.seen.append(dict(batch.earlier.collect()))
 
         arriving = stream_log(self._spark, str(self._folder / "in"), SCHEMA, pace.max_bytes)
         return Memory(arriving, ["key"], merge, str(self._folder / "checkpoint")).for_each_batch(arriving, record, pace)
