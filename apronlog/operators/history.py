@@ -9,14 +9,14 @@ finds the state before every event with running values. ``digest`` finds only th
 is a plain aggregation whose parts merge in any order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlog.functions.latest import position, track_last_written
 from apronlog.operators.patches import Entity, is_valid
-from apronlog.operators.timeline import Running, last_before, max_overall, scan_in_order
+from apronlog.operators.timeline import Running, Timeline, last_before, max_overall
 
 # Kinds of event, in the order in which they take effect at one position. A result is a whole
 # record that already contains the patch at its position.
@@ -42,18 +42,19 @@ def of_last_record(value: Column) -> Running:
     return last_before(F.when(F.expr(IS_WHOLE), value))
 
 
-def scan_events(
-    events: DataFrame, entity: Entity, order: Sequence[str], running: Mapping[str, Running]
-) -> DataFrame:
-    """Every distinct event with the ``running`` columns over its key's history."""
-    return scan_in_order(events, [entity.key], [*order, "kind"], running)
+def timeline(events: DataFrame, entity: Entity, order: Sequence[str]) -> Timeline:
+    """The order in which each key's events take effect."""
+    return Timeline(events, [entity.key], [*order, "kind"])
 
 
-def trace(events: DataFrame, entity: Entity, order: Sequence[str], **extra: Running) -> DataFrame:
+def trace(
+    events: DataFrame, entity: Entity, order: Sequence[str], like: DataFrame | None = None, **extra: Running
+) -> DataFrame:
     """Every distinct event with the state that it met, and any ``extra`` running columns.
 
     ``existed`` tells whether there was a state, ``old_<field>`` holds its values, and ``clears``
-    tells whether the event is a patch that met a sentinel.
+    tells whether the event is a patch that met a sentinel. Hot keys are looked for in ``like``, by
+    default the events themselves.
     """
     running = {
         "_was_live": of_last_record(~F.col("deleted")),
@@ -70,7 +71,8 @@ def trace(events: DataFrame, entity: Entity, order: Sequence[str], **extra: Runn
         running[f"_was_set_{name}"] = last_before(is_set)
         running[f"_last_{name}"] = last_before(F.col(name))
         state[f"old_{name}"] = F.expr(f"IF(`_was_set_{name}`, `_last_{name}`, NULL)")
-    return scan_events(events, entity, order, running | extra).withColumns(state).drop(*running)
+    scanned = timeline(events if like is None else like, entity, order).scan(events, running | extra)
+    return scanned.withColumns(state).drop(*running)
 
 
 def writes(traced: DataFrame, entity: Entity) -> DataFrame:
@@ -125,6 +127,6 @@ def continue_history(digests: DataFrame, events: DataFrame, entity: Entity, orde
     arrived = events.where(F.isnotnull(entity.key)).withColumn("_settled", F.col("kind") == RESULT)
     together = arrived.unionByName(known, allowMissingColumns=True)
     at = position([*order, "kind"])
-    traced = trace(together, entity, order, _settled_at=max_overall(F.when(F.col("_settled"), at)))
+    traced = trace(together, entity, order, like=arrived, _settled_at=max_overall(F.when(F.col("_settled"), at)))
     is_new = F.expr(IS_PATCH) & F.coalesce(at > F.col("_settled_at"), F.lit(True))
     return writes(traced.where(is_new), entity).select(*events.columns)

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 # A task gets through fewer rows than this sooner than they could be divided.
 HOT_ROWS_SETTING = "spark.apronlog.minHotKeyRows"
-DEFAULT_HOT_ROWS = 50_000
+DEFAULT_HOT_ROWS = 100_000
 
 # A key that is just hot makes this many slices, and a busier one more of the same size.
 SLICES_PER_HOT_SHARE = 4
@@ -56,10 +56,11 @@ class HotKeys:
         shares = min(2 * int(partitions or settings.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
         least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
         total = rows.count()
-        hot_rows = max(least_rows if keys else min(least_rows, total / 4), total / shares, 1)
-        if total <= hot_rows:
+        # Even in a single task, so few rows cost no more than finding and cutting hot keys would.
+        if keys and total <= 3 * least_rows:
             return cls(keys, order)
 
+        hot_rows = max(least_rows if keys else min(least_rows, total / 4), total / shares, 1)
         fraction = min(1.0, SLICES_PER_HOT_SHARE * SAMPLES_PER_SLICE / hot_rows)
         hot_samples = hot_rows * fraction
         stride = max(1, int(hot_samples / SLICES_PER_HOT_SHARE + 0.5))

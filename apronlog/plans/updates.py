@@ -66,15 +66,19 @@ def _keyed_events(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
     return events(flight_log, order_log).where("rec_key IS NOT NULL")
 
 
+def _scan(flight_log: DataFrame, order_log: DataFrame, **running: Running) -> DataFrame:
+    keyed = _keyed_events(flight_log, order_log)
+    return history.timeline(keyed, FLIGHT, ["seq"]).scan(keyed, running)
+
+
 def _trace(flight_log: DataFrame, order_log: DataFrame, **extra: Running) -> DataFrame:
     return history.trace(_keyed_events(flight_log, order_log), FLIGHT, ["seq"], **extra)
 
 
 def match_as_of(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
     """Each valid order beside the record that was its flight's last in the log when it arrived."""
-    flight = of_last_record(F.struct("seq", "deleted", *FIELDS))
     return (
-        history.scan_events(_keyed_events(flight_log, order_log), FLIGHT, ["seq"], {"flight": flight})
+        _scan(flight_log, order_log, flight=of_last_record(F.struct("seq", "deleted", *FIELDS)))
         .where(f"{IS_PATCH} AND NOT flight.deleted")
         .selectExpr(
             "seq AS order_seq",
@@ -88,10 +92,9 @@ def match_as_of(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
 
 def sentinel_deletions(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
     """Flight records with the id 0 that an order deleted, and how many further orders were lost."""
-    running = {"flight_seq": of_last_record(F.col("seq"))}
-    running["met_sentinel"] = of_last_record(~F.col("deleted") & FLIGHT.holds_sentinel())
+    is_sentinel = ~F.col("deleted") & FLIGHT.holds_sentinel()
     return (
-        history.scan_events(_keyed_events(flight_log, order_log), FLIGHT, ["seq"], running)
+        _scan(flight_log, order_log, flight_seq=of_last_record(F.col("seq")), met_sentinel=of_last_record(is_sentinel))
         .where(f"{IS_PATCH} AND met_sentinel")
         .groupBy("flight_seq", "rec_key")
         .agg(F.expr("min(seq) AS tombstone_seq"), F.expr("count(*) - 1 AS n_dropped"))

@@ -8,12 +8,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from apronlog.session import default_settings, is_local
+from apronlog.session import is_local, session_settings
 from apronlog.sources.keyed_table import KeyedTable
 
+# A checkpoint keeps this number for good. On a cluster it defaults to that of shuffle partitions.
+STATE_PARTITIONS_SETTING = "spark.apronlog.statePartitions"
+
 # State never expires, so it is kept on disk, and only each batch's changes are uploaded.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,15 +52,22 @@ CONTINUOUS = Pace()
 CATCH_UP = Pace(catch_up=True)
 
 
+def _state_partitions(spark: SparkSession) -> str | None:
+    """Each partition has a store that every batch commits, so one machine gets one per core."""
+    default = str(spark.sparkContext.defaultParallelism) if is_local(spark) else None
+    return spark.conf.get(STATE_PARTITIONS_SETTING, default)
+
+
 @contextmanager
 def _writer(stream: DataFrame, checkpoint: str, pace: Pace) -> Iterator[DataStreamWriter]:
     """A writer that still needs its sink, and the session settings with which to start it."""
     spark = stream.sparkSession
-    settings = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        settings |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if partitions := _state_partitions(spark):
+        settings["spark.sql.shuffle.partitions"] = partitions
     trigger = {"availableNow": True} if pace.catch_up else {"processingTime": pace.interval}
-    with default_settings(spark, settings):
+    with session_settings(spark, settings):
         yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from apronlog.operators.skew import HOT_ROWS_SETTING
-from apronlog.session import build_session, default_settings
+from apronlog.session import build_session, session_settings
 from apronlog.sources.keyed_table import LARGE_BYTES_SETTING
 from tests.support import awkward
 
@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with default_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -46,7 +46,7 @@ def as_if_huge(as_if_large, monkeypatch):
 
 @pytest.fixture(params=["as it is", "as if large"])
 def at_any_size(request, spark):
-    with default_settings(spark, AS_IF_LARGE if request.param == "as if large" else {}):
+    with session_settings(spark, AS_IF_LARGE if request.param == "as if large" else {}):
         yield
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from apronlog.model import RAW_LOG
-from apronlog.session import default_settings
+from apronlog.session import session_settings
 from apronlog.sources import kafka
 from tests.support.rows import frame, rows_of
 
@@ -22,7 +22,7 @@ def test_incomplete_locations(location):
 
 
 def test_client_settings_come_from_the_session(spark):
-    with default_settings(spark, {"spark.apronlog.kafka.security.protocol": "SSL"}):
+    with session_settings(spark, {"spark.apronlog.kafka.security.protocol": "SSL"}):
         options = kafka.client_options(spark, kafka.Topics.parse("kafka://one.example:9092/flights"))
     assert options == {"kafka.security.protocol": "SSL", "kafka.bootstrap.servers": "one.example:9092"}
 

@@ -17,7 +17,7 @@ from apronlog.operators.timeline import (
     scan_in_order,
     sum_before,
 )
-from apronlog.session import default_settings
+from apronlog.session import session_settings
 from tests.support.rows import assert_same_rows, distinct, frame, rows_of
 
 SCHEMA = "name STRING, major BIGINT, minor BOOLEAN, value BIGINT"
@@ -74,7 +74,7 @@ def unmerged_tasks(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with default_settings(spark, chosen):
+    with session_settings(spark, chosen):
         yield
 
 
