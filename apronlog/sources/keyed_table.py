@@ -136,12 +136,11 @@ class KeyedTable:
 
     def publish_as(self, name: str) -> None:
         """Point the catalog view ``name`` at the table as it is now."""
-        parts = ",".join(part.name for part in self._parts())
-        if parts:
+        if parts := self._parts():
             columns = ", ".join(f"newest.`{column}` AS `{column}`" for column in self.schema.names)
             keys = ", ".join(f"`{key}`" for key in self.keys)
-            stored = f"parquet.`{self._folder.path}/{{{parts}}}`"
-            newest = f"SELECT max_by(struct(*), _commit) AS newest FROM {stored} GROUP BY {keys}"
+            stored = " UNION ALL ".join(f"SELECT * FROM parquet.`{self._folder.path}/{part.name}`" for part in parts)
+            newest = f"SELECT max_by(struct(*), _commit) AS newest FROM ({stored}) GROUP BY {keys}"
             query = f"SELECT {columns} FROM ({newest}) WHERE NOT newest._removed"
         else:
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
