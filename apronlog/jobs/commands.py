@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronlog.jobs.read_model import write_pairs
-from apronlog.model import FEED, FLIGHT_STATE, LOG
+from apronlog.model import FEED, FLIGHT_STATE, GREATEST_SEQ, LOG
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import flights, legs, orders, updates
 from apronlog.session import meanwhile
@@ -70,7 +70,10 @@ def _next_seq(spark: SparkSession, log: str, *related_logs: str) -> int:
     """The position after everything in ``log``, which may be new, and in the ``related_logs``."""
     create_logs(spark, log)
     ends = [read_log(spark, path, LOG).agg(F.max("seq")).first()[0] for path in (log, *related_logs)]
-    return max((end for end in ends if end is not None), default=0) + 1
+    last = max((end for end in ends if end is not None), default=0)
+    if last == GREATEST_SEQ:
+        raise ValueError(f"no position is left for appending to {log}")
+    return last + 1
 
 
 def validate_orders(spark: SparkSession, order_log: str, valid_log: str) -> DataFrame:

@@ -24,6 +24,8 @@ SIDES = (ARRIVAL, DEPARTURE)
 FIELDS = ("fla", "kkn", "knr", "lsk", "saa", "stt")
 REQUIRED_FIELDS = ("fla", "knr", "lsk", "saa", "stt")
 
+GREATEST_SEQ = 2**63 - 1
+
 # No orders are issued for this record key.
 RESERVED_KEY = 0
 

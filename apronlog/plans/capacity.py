@@ -25,11 +25,13 @@ def daily_activity(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
     columns = {"flights": "rec_key", "aircraft": "kkn"}
     days = (
         flight_log.unionByName(order_log)
-        .groupBy(utc_date("rec_ts").alias("log_day"))
+        .groupBy(utc_date("rec_ts").alias("log_day"), F.spark_partition_id() % MERGE_GROUPS)
         .agg(
             F.count("*").alias("n_rows"),
             *[F.hll_sketch_agg(column, HLL_REGISTER_BITS).alias(name) for name, column in columns.items()],
         )
+        .groupBy("log_day")
+        .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in columns])
     )
     # This window sees one row per calendar day, however large the logs are.
     to_date = Window.orderBy("log_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

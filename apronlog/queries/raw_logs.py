@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apronlog.jobs import raw_logs
+from apronlog.jobs import raw_logs, read_model
 from apronlog.model import FLIGHTS_TOPIC, ORDERS_TOPIC
 from apronlog.plans import legs, partitions, raw_log
 from apronlog.queries.dataset import location, raw_log_locations, table
 from apronlog.sources.folders import workspace
-from apronlog.sources.logs import write_new
 from apronlog.sources.registry import parse_registry
 
 
@@ -44,9 +43,10 @@ def encode_order_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs written as raw records keyed by aircraft."""
-    encoded = raw_log.encode_pairs(legs.pairs(table(spark, data_dir, "flight_log")))
-    return write_new(encoded, workspace(spark, "encoded-pairs"))
+    """The pair table exported as raw records keyed by aircraft."""
+    work = workspace(spark, "encoded-pairs")
+    read_model.write_pairs(legs.pairs(table(spark, data_dir, "flight_log")), f"{work}/pairs")
+    return raw_logs.encode_pairs(spark, f"{work}/pairs", f"{work}/log")
 
 
 def migrate_wire_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

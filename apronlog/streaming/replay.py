@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apronlog.model import GREATEST_SEQ
 from apronlog.operators.skew import spread_join
 from apronlog.plans.raw_log import PARTITION
 from apronlog.session import meanwhile
@@ -23,7 +24,7 @@ DELIVERIES = 2
 def even_cuts(values: DataFrame, parts: int) -> list[int]:
     """Values that divide a single long column into ``parts`` of about equal size; none if it is empty."""
     cuts = values.approxQuantile(values.columns[0], [part / parts for part in range(1, parts)], 0.05)
-    return [min(int(cut), 2**63 - 1) for cut in cuts]
+    return [min(int(cut), GREATEST_SEQ) for cut in cuts]
 
 
 def _part_of(value: Column, cuts: Sequence[int]) -> Column:

@@ -96,7 +96,7 @@ def _touched_aircraft(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     gained = legs.writes(after).select("kkn", "lsk", "seq")
     lost = legs.writes(before).select("kkn")
-    newest = [F.expr(f"max(IF(lsk = '{side}', seq, NULL)) AS seq_{side}") for side in (ARRIVAL, DEPARTURE)]
+    newest = [F.expr(f"max(IF(lsk = '{side}', seq, NULL)) AS seq_{side.lower()}") for side in (ARRIVAL, DEPARTURE)]
     return (
         gained.unionByName(lost, allowMissingColumns=True)
         .groupBy("kkn")

@@ -7,6 +7,7 @@ its input from the earliest record; with a used one it continues where it stoppe
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,6 +34,9 @@ _LOCAL_SETTINGS = {
     ),
 }
 
+# Services start one at a time, or one could take another's settings for the session's own.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -63,12 +67,13 @@ def _writer(stream: DataFrame, checkpoint: str, pace: Pace) -> Iterator[DataStre
     """A writer that still needs its sink, and the session settings with which to start it."""
     spark = stream.sparkSession
     defaults = _STATE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {})
-    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    if partitions := _state_partitions(spark):
-        settings["spark.sql.shuffle.partitions"] = partitions
     trigger = {"availableNow": True} if pace.catch_up else {"processingTime": pace.interval}
-    with session_settings(spark, settings):
-        yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    with _starting:
+        settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+        if partitions := _state_partitions(spark):
+            settings["spark.sql.shuffle.partitions"] = partitions
+        with session_settings(spark, settings):
+            yield stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def append_to_log(stream: DataFrame, log: str, checkpoint: str, pace: Pace, name: str | None = None) -> StreamingQuery:

@@ -107,6 +107,11 @@ def order_bytes(row: dict) -> bytes | None:
     return None if row["deleted"] else header(100052) + b"".join(field_bytes(row[n], True) for n in FIELDS)
 
 
+def pair_bytes(pair: dict) -> bytes:
+    names = [f"{name}_{side}" for side in "ls" for name in ("kkn", "fla", "knr", "lsk", "saa", "stt")]
+    return header(100056) + b"".join(field_bytes(pair.get(name), True) for name in names[1:])
+
+
 def _read(body: io.BytesIO, avro_type) -> str | int | None:
     """One value; raises ValueError or IndexError if there is none."""
     if isinstance(avro_type, list):

@@ -29,12 +29,16 @@ def eligible_flights(data_dir):
     return {row["rec_key"]: row for row in current if row["rec_key"] != 0}
 
 
+def with_room_to_append(data_dir):
+    return [row for row in stored_rows(data_dir, "flight_log") if row["seq"] < awkward.GREATEST]
+
+
 def assert_about_three_percent(n_chosen, n):
     assert abs(n_chosen - 0.03 * n) <= 5 * math.sqrt(0.03 * n) + 1
 
 
 def test_publishing_appends_complete_lines_in_order_and_reports_the_rest(spark, data_dir, tmp_path):
-    earlier = [row for row in stored_rows(data_dir, "flight_log") if row["seq"] < awkward.GREATEST]
+    earlier = with_room_to_append(data_dir)
     log, rejects = deliver(tmp_path / "log", earlier, LOG), str(tmp_path / "rejects")
     lines = [
         {**line, "stt": line["stt_micros"] if (line["stt_micros"] or 0) in by_hand.POSSIBLE_TIMES else None}
@@ -67,17 +71,34 @@ def test_a_sample_is_fair_and_depends_on_its_seed_alone(spark, medium_data):
     assert len({row.rec_key for row in flights.sample(rearranged, 0.03, seed=43).collect()} & keys) < len(keys) / 5
 
 
+def test_a_full_sample_is_every_current_flight_but_the_reserved_one(spark, awkward_data):
+    everything = pick(eligible_flights(awkward_data).values(), "rec_key", "seq", *FIELDS)
+    assert_same_rows(flight_queries.sample_flights(spark, awkward_data, rate=1), everything)
+    assert flight_queries.sample_flights(spark, awkward_data, rate=0).isEmpty()
+
+
+def delaying(flight):
+    later = None if flight["stt"] is None else flight["stt"] + 900_000_000
+    changes = {"lsk": flight["lsk"], "saa": "del", "stt": later}
+    return {**by_hand.NO_FIELDS, **changes, "rec_key": flight["rec_key"], "deleted": False}
+
+
+def test_orders_are_issued_for_odd_flights_too(spark, awkward_data, tmp_path):
+    data_dir = awkward.write_tables(tmp_path, {"flight_log": with_room_to_append(awkward_data)})
+    expected = [delaying(flight) for flight in eligible_flights(data_dir).values()]
+    assert_same_rows(order_queries.issue_update_orders(spark, data_dir, rate=1), expected)
+
+
+def test_nothing_can_follow_the_greatest_position(spark, awkward_data):
+    with pytest.raises(ValueError, match="no position is left"):
+        order_queries.issue_update_orders(spark, awkward_data)
+
+
 def test_issued_orders_delay_about_three_percent_of_the_flights(spark, medium_data):
     eligible = eligible_flights(medium_data)
     issued = rows_of(order_queries.issue_update_orders(spark, medium_data))
     assert_about_three_percent(len(issued), len(eligible))
-    targets = [eligible[key] for key in {row["rec_key"] for row in issued}]
-    unset = {**by_hand.NO_FIELDS, "deleted": False, "saa": "del"}
-    expected = [
-        {**unset, "rec_key": f["rec_key"], "lsk": f["lsk"], "stt": None if f["stt"] is None else f["stt"] + 900_000_000}
-        for f in targets
-    ]
-    assert_same_rows(issued, expected)
+    assert_same_rows(issued, [delaying(eligible[key]) for key in {row["rec_key"] for row in issued}])
 
 
 def test_issued_orders_follow_both_logs_and_take_effect(spark, small_data, tmp_path):
@@ -156,6 +177,14 @@ def test_migration_loses_nothing_and_changes_nothing_the_second_time(spark, awkw
     assert_same_rows(twice.select(*RAW_LOG.names), rows_of(once.select(*RAW_LOG.names)))
 
 
+def test_imported_logs_give_the_typed_jobs_the_same_history(spark, awkward_data, tmp_path):
+    raw_logs.import_raw_logs(spark, *raw_log_locations(awkward_data), f"{tmp_path}/logs", f"{tmp_path}/faults")
+    logs = f"{tmp_path}/logs/topic=flights", f"{tmp_path}/logs/topic=orders"
+    decoded = [by_hand.decode(record, awkward.schemas()) for record in stored_rows(awkward_data, "wire_log")]
+    expected = by_hand.pairs(by_hand.apply_orders(by_hand.raw_arrivals(decoded)))
+    assert_same_rows(commands.run_all_stages(spark, *logs, f"{tmp_path}/out"), expected)
+
+
 def raw_orders(offsets):
     order = by_hand.order_bytes({**by_hand.NO_FIELDS, "deleted": False})
     record = {"topic": "orders", "partition_id": 0, "rec_ts": 0, "value_bytes": order}

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from apronlog.model import DEAD_LETTERS, DECODED_LOG, LOG, PAIR
+from apronlog.model import DEAD_LETTERS, DECODED_LOG, LOG
 from apronlog.queries import raw_logs, services
 from tests.support import by_hand
 from tests.support.by_hand import FIELDS
@@ -52,17 +52,20 @@ def test_encoding_orders(spark, data_dir):
     assert_same_rows(raw_logs.encode_order_log(spark, data_dir), expected)
 
 
-def test_encoding_pairs(spark, data_dir):
-    expected = [
-        {
-            "kkn_l": pair["kkn_l"],
-            "key_bytes": by_hand.key_bytes(pair["kkn_l"]),
-            "value_bytes": by_hand.header(100056)
-            + b"".join(by_hand.field_bytes(pair[name], nullable=True) for name in PAIR.names[1:]),
-        }
+@pytest.fixture
+def encoded_pairs(data_dir):
+    return [
+        {"kkn_l": pair["kkn_l"], "key_bytes": by_hand.key_bytes(pair["kkn_l"]), "value_bytes": by_hand.pair_bytes(pair)}
         for pair in by_hand.pairs(by_hand.in_seq_order(stored_rows(data_dir, "flight_log"), []))
     ]
-    assert_same_rows(raw_logs.encode_leg_pairs(spark, data_dir), expected)
+
+
+def test_encoding_pairs(spark, data_dir, encoded_pairs):
+    assert_same_rows(raw_logs.encode_leg_pairs(spark, data_dir), encoded_pairs)
+
+
+def test_the_pair_changelog_ends_in_the_pairs(spark, data_dir, encoded_pairs):
+    assert_same_rows(services.stream_pair_changelog(spark, data_dir), pick(encoded_pairs, "key_bytes", "value_bytes"))
 
 
 def test_migration(spark, data_dir, decoded):

@@ -111,6 +111,16 @@ def test_a_table_is_right_after_every_delivery(spark, tmp_path, crash, as_if_lar
         assert_same_rows(KeyedTable(spark, f"{tmp_path}/{table}").read(), rows_of(expected))
 
 
+def test_sql_clients_find_the_pair_table_by_name(spark, tmp_path):
+    locations = deliver(tmp_path / "in", [], LOG), f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    lookup = "SELECT STT_L, STT_S FROM served_pairs WHERE KKN_L = 1"
+    for written in ([], WRITTEN):
+        deliver(tmp_path / "in", written, UPDATED_LOG)
+        catch_up(partial(tables.start_leg_pairs, spark, *locations, name="served_pairs"))
+        expected = [{"STT_L": p["stt_l"], "STT_S": p["stt_s"]} for p in by_hand.pairs(written) if p["kkn_l"] == 1]
+        assert_same_rows(spark.sql(lookup), expected)
+
+
 def test_counts_are_not_continued_under_a_new_checkpoint(spark, tmp_path):
     start = partial(retracting.start_hourly_movements, spark, deliver(tmp_path / "in", WRITTEN, LOG), f"{tmp_path}/out")
     catch_up(partial(start, f"{tmp_path}/first"))
@@ -126,7 +136,7 @@ def test_the_pair_export_follows_every_change_once(spark, tmp_path):
         pairs.upsert(frame(spark, [{"kkn_l": 1, "knr_l": commit}], PAIR), f"change-{commit}", F.expr("knr_l = 3"))
         if commit in (1, MAX_PARTS + 1):
             catch_up(export)
-    values = {n: by_hand.header(100056) + b"\0" + by_hand.field_bytes(n, True) + bytes(9) for n in range(MAX_PARTS + 2)}
+    values = {n: by_hand.pair_bytes({"knr_l": n}) for n in range(MAX_PARTS + 2)}
     exported = read_log(spark, f"{tmp_path}/out", ENCODED_CHANGES).collect()
     assert sorted(exported) == [(n, by_hand.key_bytes(1), None if n == 3 else value) for n, value in values.items()]
 
