@@ -20,19 +20,13 @@ def last_written(value: Column, at: Column) -> Column:
     return F.max_by(value, F.when(F.isnotnull(value), at))
 
 
-def track_last_written(values: Mapping[str, Column], at: Column) -> list[Column]:
-    """``last_written`` of every value as ``<name>``, with its position as ``<name>_at``."""
-    aggregates = []
-    for name, value in values.items():
-        written_at = F.when(F.isnotnull(value), at)
-        aggregates += [F.max_by(value, written_at).alias(name), F.max(written_at).alias(f"{name}_at")]
-    return aggregates
-
-
-def merge_last_written(columns: Sequence[str]) -> list[Column]:
-    """Combine results of ``track_last_written``, with these ``columns``, that cover parts of a log."""
-    aggregates = []
-    for name in (name for name in columns if f"{name}_at" in columns):
-        written_at = F.col(f"{name}_at")
-        aggregates += [F.max_by(name, written_at).alias(name), F.max(written_at).alias(f"{name}_at")]
-    return aggregates
+def stamped(values: Mapping[str, Column], at: Column) -> list[Column]:
+    """Every non-null value as a struct of its position ``at`` and the ``value`` itself.
+
+    The greatest of such structs holds the last-written value. It is again a stamped value, so a
+    stored result merges with further rows, or with other results, by nothing more than ``max``.
+    """
+    return [
+        F.when(F.isnotnull(value), F.struct(at.alias("at"), value.alias("value"))).alias(name)
+        for name, value in values.items()
+    ]

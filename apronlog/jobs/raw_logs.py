@@ -17,7 +17,7 @@ from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.sources.kafka import read_raw_log
 from apronlog.sources.keyed_table import read_table
-from apronlog.sources.logs import append_segment, create_logs, read_log, stored_meanwhile, write_new
+from apronlog.sources.logs import append_segment, create_logs, read_log, stored_meanwhile, write_new, write_parquet
 from apronlog.sources.registry import read_registry
 
 
@@ -83,7 +83,7 @@ def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, qu
     timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
     with readable_records(timed, schemas, quarantine) as records:
         numbered = number_rows(records, raw_log.ARRIVAL_ORDER, "seq").select(*LOG.names, "topic")
-        numbered.write.partitionBy("topic").parquet(output)
+        write_parquet(numbered, output, partition_by="topic")
     create_logs(spark, *[f"{output}/topic={topic}" for topic in (FLIGHTS_TOPIC, ORDERS_TOPIC)])
     return spark.read.schema(numbered.schema).parquet(output).select("topic", *LOG.names)
 
@@ -92,7 +92,7 @@ def update_raw_flights(spark: SparkSession, raw: str, schemas: str, result_log:
     """Apply the valid raw orders to the raw flights and write each result encoded."""
     timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
     with readable_records(timed, schemas, quarantine) as records:
-        traced = history.trace(raw_log.events(records).where("rec_key IS NOT NULL"), FLIGHT, raw_log.ARRIVAL_ORDER)
+        traced = history.trace(raw_log.events(records).where("rec_key IS NOT NULL"), FLIGHT, raw_log.EVENT_ORDER)
         results = history.writes(traced.where(history.IS_PATCH), FLIGHT)
         return write_new(raw_log.as_flight_records(results), result_log)
 
@@ -101,7 +101,7 @@ def pair_raw_flights(spark: SparkSession, raw: str, schemas: str, pair_table: st
     """Build the pair table straight from the raw flight log."""
     timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC))
     with readable_records(timed, schemas, quarantine) as flights:
-        return write_pairs(legs.pairs(flights, raw_log.ARRIVAL_ORDER), pair_table)
+        return write_pairs(legs.pairs(raw_log.events(flights), raw_log.EVENT_ORDER), pair_table)
 
 
 def resume_validation(

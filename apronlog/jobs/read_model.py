@@ -1,6 +1,5 @@
 """The query side over stored logs: building the pair table, extending it and answering from it."""
 
-from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from apronlog.plans import legs, lookups
 from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.sources.keyed_table import KeyedTable, read_table
-from apronlog.sources.logs import read_log, write_new
+from apronlog.sources.logs import read_log, write_new, write_parquet
 
 
 def write_pairs(pairs: DataFrame, pair_table: str) -> DataFrame:
@@ -27,7 +26,7 @@ def build_read_model(spark: SparkSession, flight_log: str, output: str) -> DataF
     """
     latest = legs.latest_legs(read_log(spark, flight_log, UPDATED_LOG))
     by_side = latest.withColumn("side", F.col("lsk_agg")).sortWithinPartitions("side", "kkn_key")
-    by_side.write.partitionBy("side").parquet(f"{output}/legs")
+    write_parquet(by_side, f"{output}/legs", partition_by="side")
     arrivals, departures = (
         read_log(spark, Folder(spark, f"{output}/legs/side={side}").create().path, latest.schema)
         for side in (ARRIVAL, DEPARTURE)
@@ -40,34 +39,19 @@ def open_pair_table(spark: SparkSession, pair_table: str) -> KeyedTable:
     return KeyedTable.ensure(spark, pair_table, ["kkn_l"], PAIR)
 
 
-class StoredReadModel:
-    """A pair table that writes are merged into, in any order.
-
-    A second table of slots remembers single legs, and the position of every value so that older
-    writes lose. Only the aircraft that a batch of writes touches are read and rewritten.
-    """
-
-    def __init__(self, like: DataFrame, slot_table: str, pair_table: str, order: Sequence[str] | None = None):
-        """``like`` has the columns of the writes to come, which take effect in ``order``."""
-        self._order = order
-        self._slots = KeyedTable.ensure(like.sparkSession, slot_table, ["kkn"], legs.slots(like, order).schema)
-        self._pairs = open_pair_table(like.sparkSession, pair_table)
-
-    def absorb(self, writes: DataFrame, label: str) -> DataFrame:
-        """Merge ``writes`` into both tables, once per ``label``, and return the pairs that were written."""
-        known = self._slots.lookup(legs.writes(writes), before=label)
-        merged = self._slots.upsert(legs.merge_slots(legs.slots(writes, self._order).unionByName(known)), label)
-        return self._pairs.upsert(legs.as_pairs(merged.where(legs.IS_PAIRED)), label)
-
-
 def load_into_read_model(spark: SparkSession, flight_log: str, output: str, where: Column | None = None) -> DataFrame:
     """Upsert a load of flights, or those of them that meet ``where``, into a stored read model.
 
-    Keeps ``slots`` and ``pairs`` below ``output``. Loads may come in any order and may be repeated.
+    Keeps the table ``pairs`` below ``output``. Beside it, ``slots`` remembers single legs and the
+    position of every value, so loads may come in any order and may be repeated. Only the aircraft
+    that a load touches are read and rewritten.
     """
-    load = read_log(spark, flight_log, UPDATED_LOG)
-    model = StoredReadModel(load, f"{output}/slots", f"{output}/pairs")
-    return model.absorb(load if where is None else load.where(where), f"load-{uuid4().hex}")
+    log = read_log(spark, flight_log, UPDATED_LOG)
+    load, label = log if where is None else log.where(where), f"load-{uuid4().hex}"
+    slots = KeyedTable.ensure(spark, f"{output}/slots", ["kkn"], legs.stamped_slots(load).schema)
+    pairs = open_pair_table(spark, f"{output}/pairs")
+    merged = slots.upsert(legs.stamped_slots(load, known=slots.lookup(legs.writes(load))), label)
+    return pairs.upsert(legs.as_pairs(legs.without_stamps(merged).where(legs.IS_PAIRED)), label)
 
 
 def split_by_side(spark: SparkSession, flight_log: str, arrival_log: str, departure_log: str) -> DataFrame:

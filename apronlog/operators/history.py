@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronlog.functions.latest import position, track_last_written
+from apronlog.functions.latest import position, stamped
 from apronlog.operators.patches import Entity, is_valid
+from apronlog.operators.tables import merge_stamped
 from apronlog.operators.timeline import Running, Timeline, last_before, max_overall
 
 # Kinds of event, in the order in which they take effect at one position. A result is a whole
@@ -89,30 +90,30 @@ def digest(events: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame
     """One row per key with all that its final state depends on. Works on streams.
 
     That is the last whole record, the last value patched into each field, and their positions.
-    ``merge_last_written`` combines the digests of any parts of the history, which may overlap.
+    ``merge_stamped`` combines the digests of any parts of the history, which may overlap.
     """
-    is_patch = F.expr(IS_PATCH)
+    at, is_patch = position(order), F.expr(IS_PATCH)
     values = {
         "record": F.when(~is_patch, F.struct("deleted", entity.holds_sentinel().alias("sentinel"), *entity.fields)),
-        "patched": F.when(F.col("kind") != RECORD, True),
         **{name: F.when(is_patch, F.col(name)) for name in entity.mutable},
     }
+    patched_at = F.when(F.col("kind") != RECORD, at).alias("patched_at")
     keyed = events.where(F.isnotnull(entity.key))
-    return keyed.groupBy(entity.key).agg(*track_last_written(values, position(order)))
+    return merge_stamped(keyed.select(entity.key, patched_at, *stamped(values, at)), [entity.key])
 
 
 def resolve(digests: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame:
     """Each digest as one whole event at the key's last position; ``deleted`` if it has no state."""
-    patched_last = "patched_at IS NOT NULL AND (record_at IS NULL OR patched_at >= record_at)"
-    last_at = "greatest(record_at, patched_at)"
+    patched_last = "patched_at IS NOT NULL AND (record IS NULL OR patched_at >= record.at)"
+    last_at = "greatest(record.at, patched_at)"
     places = [f"{last_at} AS `{order[0]}`"] if len(order) == 1 else [f"{last_at}.`{n}` AS `{n}`" for n in order]
-    values = {name: f"record.`{name}`" for name in entity.fields}
-    values |= {name: f"IF(`{name}_at` >= record_at, `{name}`, record.`{name}`)" for name in entity.mutable}
+    values = {name: f"record.value.`{name}`" for name in entity.fields}
+    values |= {name: f"IF(`{name}`.at >= record.at, `{name}`.value, {values[name]})" for name in entity.mutable}
     return digests.selectExpr(
         f"`{entity.key}`",
         *places,
         f"IF({patched_last}, {RESULT}, {RECORD}) AS kind",
-        f"record IS NULL OR record.deleted OR (record.sentinel AND {patched_last}) AS deleted",
+        f"record IS NULL OR record.value.deleted OR (record.value.sentinel AND {patched_last}) AS deleted",
         *[f"{value} AS `{name}`" for name, value in values.items()],
     )
 

@@ -18,6 +18,14 @@ def latest_rows(log: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return latest.selectExpr(*[f"`{name}`" if name in keys else f"_latest.`{name}`" for name in log.columns])
 
 
+def merge_stamped(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the last of the ``stamped`` values in each other column. Works on streams.
+
+    The result has the shape of the input, and may be merged again with rows that overlap it.
+    """
+    return rows.groupBy(*keys).agg(*[F.max(name).alias(name) for name in rows.columns if name not in keys])
+
+
 def compact(log: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Drop superseded and keyless records. Tombstones stay, so that readers still see deletions."""
     return latest_rows(log.where(F.isnotnull(key)), [key], order)

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apronlog.functions.latest import last_written, merge_last_written, position, track_last_written
+from apronlog.functions.latest import last_written, position, stamped
 from apronlog.model import ARRIVAL, DEPARTURE, PAIR, SIDES
+from apronlog.operators.tables import merge_stamped
 from apronlog.operators.timeline import last_before, scan_in_order
 from apronlog.plans import flights
 
@@ -75,17 +76,31 @@ def side_values(fields: Sequence[str] = LEG_FIELDS) -> dict[str, Column]:
 
 
 def slots(log: DataFrame, order: Sequence[str] | None = None, fields: Sequence[str] = LEG_FIELDS) -> DataFrame:
-    """One row per aircraft with whichever legs it has, and the position of every value.
+    """One row per aircraft with whichever legs it has.
 
     Both sides are gathered in one aggregation, which needs a single shuffle and, unlike a join of
     two aggregations, works on streams.
     """
-    return writes(log).groupBy("kkn").agg(*track_last_written(side_values(fields), _written_at(log, order)))
+    at = _written_at(log, order)
+    latest = [
+        (F.max(value) if name.startswith("has_") else last_written(value, at)).alias(name)
+        for name, value in side_values(fields).items()
+    ]
+    return writes(log).groupBy("kkn").agg(*latest)
 
 
-def merge_slots(parts: DataFrame) -> DataFrame:
-    """The ``slots`` of a whole log out of those of its parts, which may overlap or be out of order."""
-    return parts.groupBy("kkn").agg(*merge_last_written(parts.columns))
+def stamped_slots(log: DataFrame, known: DataFrame | None = None, fields: Sequence[str] = LEG_FIELDS) -> DataFrame:
+    """``slots`` with the position of every value, so that they can be stored and extended.
+
+    ``known`` holds such slots of other parts of the log, which may be newer or overlap this one.
+    """
+    written = writes(log).select("kkn", *stamped(side_values(fields), _written_at(log)))
+    return merge_stamped(written if known is None else written.unionByName(known), ["kkn"])
+
+
+def without_stamps(aircraft: DataFrame) -> DataFrame:
+    """``stamped_slots`` as plain ``slots``."""
+    return aircraft.selectExpr(*[name if name == "kkn" else f"{name}.value AS {name}" for name in aircraft.columns])
 
 
 def as_pairs(aircraft: DataFrame, *kept: str) -> DataFrame:

@@ -59,8 +59,8 @@ def _as_steps(writes: DataFrame) -> DataFrame:
 
 
 def times_so_far(sequence: DataFrame) -> DataFrame:
-    """The slots, with times only, that the writes of an ``interleave`` leave."""
-    return legs.slots(sequence.withColumn("deleted", F.lit(False)), fields=["stt"])
+    """The stamped slots, with times only, that the writes of an ``interleave`` leave."""
+    return legs.stamped_slots(sequence.withColumn("deleted", F.lit(False)), fields=["stt"])
 
 
 def answer_on_arrival(sequence: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -70,8 +70,8 @@ def answer_on_arrival(sequence: DataFrame, earlier: DataFrame | None = None) ->
     """
     timeline = Timeline(sequence, ["kkn"], ["seq", "is_request", "request_id"])
     if earlier is not None:
-        as_writes = f"""stack(2, '{ARRIVAL}', coalesce(stt_l_at, has_l_at), stt_l,
-                                 '{DEPARTURE}', coalesce(stt_s_at, has_s_at), stt_s) AS (lsk, seq, stt)"""
+        as_writes = f"""stack(2, '{ARRIVAL}', coalesce(stt_l.at, has_l.at), stt_l.value,
+                                 '{DEPARTURE}', coalesce(stt_s.at, has_s.at), stt_s.value) AS (lsk, seq, stt)"""
         sequence = sequence.unionByName(_as_steps(earlier.selectExpr("kkn", as_writes).where("seq IS NOT NULL")))
     seen = {name: last_before(value) for name, value in legs.side_values(["stt"]).items()}
     return (

@@ -35,6 +35,9 @@ ADDRESS = (*PARTITION, "log_offset")
 # One order across all partitions that respects the offsets of each; see ``with_log_time``.
 ARRIVAL_ORDER = ("log_time", *ADDRESS)
 
+# The same order for ``events``. Their positions are copied and stored a lot, so these hold no text.
+EVENT_ORDER = ("log_time", "is_order", "partition_id", "log_offset")
+
 # The fields of the standard schemas, in the order in which they are encoded.
 _KINDS = {"fla": STRING, "kkn": LONG, "knr": LONG, "lsk": STRING, "saa": STRING, "stt": TIME}
 FLIGHT_FIELDS = tuple(AvroField(name, kind, name not in REQUIRED_FIELDS) for name, kind in _KINDS.items())
@@ -79,8 +82,8 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 def events(records: DataFrame) -> DataFrame:
     """The flights and valid orders among readable records that have a ``log_time``."""
-    placed = records.select(*ARRIVAL_ORDER, "rec_key", "deleted", *FIELDS)
-    return history.classify(placed, F.col("topic") == ORDERS_TOPIC, FLIGHT)
+    placed = records.withColumn("is_order", F.col("topic") == ORDERS_TOPIC)
+    return history.classify(placed.select(*EVENT_ORDER, "rec_key", "deleted", *FIELDS), F.col("is_order"), FLIGHT)
 
 
 def flight_value() -> Column:

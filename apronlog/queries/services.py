@@ -178,9 +178,9 @@ def stream_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.landed_records(spark, run.output)
 
 
-def _replay_raw(records: DataFrame, data_dir: str, run: _Rehearsal, start) -> None:
+def _replay_raw(deliveries: list[DataFrame], data_dir: str, run: _Rehearsal, start) -> None:
     locations = run.raw, location(data_dir, "wire_schemas"), run.output, run.quarantine, run.checkpoint
-    replay(partial(start, records.sparkSession, *locations), {run.raw: records})
+    replay(partial(start, deliveries[0].sparkSession, *locations), {run.raw: deliveries})
 
 
 def stream_wire_validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,9 @@ def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[N
         yield
         for action in running:
             action.result()
+
+
+def run_together(spark: SparkSession, first: Callable[[], object], *others: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, until all have succeeded."""
+    with meanwhile(spark, *others):
+        first()

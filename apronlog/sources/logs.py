@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from apronlog.sources.folders import Folder, scratch, workspace
 
@@ -37,9 +37,24 @@ def create_logs(spark: SparkSession, *paths: str) -> None:
         Folder(spark, path).create()
 
 
+def parquet_options(schema: StructType) -> dict[str, str]:
+    """Writer options that build dictionaries for text only.
+
+    Ids, times and record bytes rarely repeat. Looking them up would take a third of a write's time
+    and save no space.
+    """
+    texts = {f"parquet.enable.dictionary#{field.name}": "true" for field in schema if field.dataType == StringType()}
+    return {"parquet.enable.dictionary": "false", **texts}
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` to a location that must not exist yet."""
+    rows.write.options(**parquet_options(rows.schema)).parquet(path, mode="errorifexists", partitionBy=partition_by)
+
+
 def write_new(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a location that must not exist yet, and return them as stored."""
-    rows.write.mode("errorifexists").parquet(path)
+    """``write_parquet``, returning the rows as stored."""
+    write_parquet(rows, path)
     return read_log(rows.sparkSession, path, rows.schema)
 
 
@@ -67,7 +82,7 @@ def append_segment(rows: DataFrame, log: str, label: str) -> DataFrame:
     segment = folder / label
     if not segment.exists():
         draft = folder.draft()
-        rows.write.parquet(draft.path)
+        write_parquet(rows, draft.path)
         draft.move_to(segment)
     return read_log(rows.sparkSession, segment.path, rows.schema)
 

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.functions.latest import merge_last_written
 from apronlog.model import ANSWERS, LOG, REQUESTS
 from apronlog.plans import lookups
 from apronlog.sources.folders import Folder
@@ -23,8 +22,7 @@ def start_answering(
     Flights and requests must arrive in ``seq`` order.
     """
     sequence = lookups.interleave(stream_log(spark, flight_log, LOG), stream_log(spark, request_log, REQUESTS))
-    times = lookups.times_so_far(sequence)
-    memory = Memory(times, ["kkn"], merge_last_written(times.columns), checkpoint)
+    memory = Memory(lookups.times_so_far(sequence), ["kkn"], checkpoint)
     answers = Folder(spark, answer_log).create()
 
     def answer(batch: Batch) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder, scratch
-from apronlog.sources.logs import append_segment, read_log, read_segments, stream_log
+from apronlog.sources.logs import append_segment, read_log, read_segments, stream_log, write_parquet
 from apronlog.streaming.runtime import Pace, batch_number, for_each_batch
 
 # A journal segment's name ends in the last batch that the state was known to contain at the time.
@@ -51,11 +51,12 @@ class Batch:
 class Memory:
     """One summary per key, of everything that a service has seen."""
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], merge: Sequence[Column], checkpoint: str):
-        """``like`` has the columns of a summary. The aggregates in ``merge`` combine summaries column
-        by column, and must ignore nulls, order and repeats."""
+    def __init__(self, like: DataFrame, keys: Sequence[str], checkpoint: str, merge: Callable[[str], Column] = F.max):
+        """``like`` has the columns of a summary. The aggregate ``merge`` combines summaries column by
+        column, and must ignore nulls, order and repeats. The default suits stamped values."""
         self._spark = like.sparkSession
-        self._keys, self._merge, self._checkpoint = keys, merge, checkpoint
+        self._keys, self._checkpoint = keys, checkpoint
+        self._merge = [merge(name).alias(name) for name in like.columns if name not in keys]
         self._schema = StructType([*like.schema, StructField("_batch", LongType())])
         self._journal = Folder(self._spark, f"{checkpoint}/journal").create()
 
@@ -68,7 +69,7 @@ class Memory:
         def store_and_handle(rows: DataFrame, label: str) -> None:
             # Reading the rows moves the state on, so they are read exactly once.
             with scratch(self._spark, "batch") as folder:
-                rows.write.parquet(f"{folder}/rows")
+                write_parquet(rows, f"{folder}/rows")
                 stored = read_log(self._spark, f"{folder}/rows", rows.schema)
                 n_records, newest_fetched = stored.selectExpr("count_if(_batch IS NULL)", "max(_batch)").first()
                 if n_records:

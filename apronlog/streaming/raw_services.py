@@ -17,7 +17,7 @@ from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import FLIGHT, FLIGHTS_TOPIC, ORDERS_TOPIC
 from apronlog.operators import history
 from apronlog.plans import legs, orders, raw_log
-from apronlog.plans.raw_log import ADDRESS, ARRIVAL_ORDER, PARTITION
+from apronlog.plans.raw_log import ADDRESS, EVENT_ORDER, PARTITION
 from apronlog.session import meanwhile
 from apronlog.sources.kafka import append_raw_log, create_raw_logs, stream_raw_log
 from apronlog.sources.keyed_table import KeyedTable
@@ -62,7 +62,7 @@ def _append_results(results: DataFrame, result_log: str, label: str) -> None:
 
 def _start_pairing(like: DataFrame, write_log: str, pair_table: str, checkpoint: str, pace: Pace) -> StreamingQuery:
     """Keep the pair table current from a log of decoded writes that an earlier stage appends to."""
-    pairs = legs.pairs(stream_log(like.sparkSession, write_log, like.schema), ARRIVAL_ORDER)
+    pairs = legs.pairs(stream_log(like.sparkSession, write_log, like.schema), EVENT_ORDER)
     return maintain_table(pairs, open_pair_table(like.sparkSession, pair_table), checkpoint, pace)
 
 
@@ -107,11 +107,11 @@ def start_raw_updates(
     def update(batch: Batch) -> None:
         with intake.new_records(batch.records, batch.label) as readable:
             events = raw_log.events(readable)
-            with batch.remembering(history.digest(events, FLIGHT, ARRIVAL_ORDER)):
-                results = history.continue_history(batch.earlier, events, FLIGHT, ARRIVAL_ORDER)
+            with batch.remembering(history.digest(events, FLIGHT, EVENT_ORDER)):
+                results = history.continue_history(batch.earlier, events, FLIGHT, EVENT_ORDER)
                 _append_results(results, result_log, batch.label)
 
-    return flight_memory(intake.like_events, ARRIVAL_ORDER, checkpoint).for_each_batch(_keyed(records), update, pace)
+    return flight_memory(intake.like_events, EVENT_ORDER, checkpoint).for_each_batch(_keyed(records), update, pace)
 
 
 def start_raw_leg_pairs(
@@ -161,16 +161,16 @@ def start_raw_system(
     create_raw_logs(spark, valid_log, result_log, write_log)
     records = raw_log.of_topics(stream_raw_log(spark, raw))
     intake = _Intake(records, schemas, quarantine, checkpoint)
-    memory = flight_memory(intake.like_events, ARRIVAL_ORDER, f"{checkpoint}/commands")
+    memory = flight_memory(intake.like_events, EVENT_ORDER, f"{checkpoint}/commands")
 
     def handle_commands(batch: Batch) -> None:
         with intake.new_records(batch.records, batch.label) as readable:
             events = raw_log.events(readable)
             with (
                 meanwhile(spark, lambda: _append_valid_orders(readable, valid_log, batch.label)),
-                batch.remembering(history.digest(events, FLIGHT, ARRIVAL_ORDER)),
+                batch.remembering(history.digest(events, FLIGHT, EVENT_ORDER)),
             ):
-                results = history.continue_history(batch.earlier, events, FLIGHT, ARRIVAL_ORDER)
+                results = history.continue_history(batch.earlier, events, FLIGHT, EVENT_ORDER)
                 written = append_segment(events.where(history.IS_WHOLE).unionByName(results), write_log, batch.label)
                 _append_results(written.where(history.IS_PATCH), result_log, batch.label)
 

@@ -6,16 +6,18 @@ up and stops, so a rehearsal also shows that it resumes from its checkpoint.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.model import GREATEST_SEQ
-from apronlog.operators.skew import spread_join
+from apronlog.operators.skew import join_with
 from apronlog.plans.raw_log import PARTITION
-from apronlog.session import meanwhile
+from apronlog.session import run_together
 from apronlog.sources.folders import Folder
+from apronlog.sources.logs import write_parquet
 from apronlog.streaming.runtime import CATCH_UP
 
 DELIVERIES = 2
@@ -27,50 +29,49 @@ def even_cuts(values: DataFrame, parts: int) -> list[int]:
     return [min(int(cut), GREATEST_SEQ) for cut in cuts]
 
 
-def _part_of(value: Column, cuts: Sequence[int]) -> Column:
-    return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
+def scrambled(log: DataFrame, position: str = "seq", deliveries: int = DELIVERIES) -> list[DataFrame]:
+    """Divide a log into deliveries that have nothing to do with its order."""
+    return [log.where(F.pmod(F.hash(position), F.lit(deliveries)) == number) for number in range(deliveries)]
 
 
-def scrambled(log: DataFrame, position: str = "seq", deliveries: int = DELIVERIES) -> DataFrame:
-    """Give each record a ``delivery`` that has nothing to do with its order."""
-    return log.withColumn("delivery", F.pmod(F.hash(position), F.lit(deliveries)))
-
-
-def in_seq_order(*logs: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """Give each record a ``delivery``, cutting all logs at the same positions."""
+def in_seq_order(*logs: DataFrame, deliveries: int = DELIVERIES) -> list[list[DataFrame]]:
+    """Divide each log into deliveries, cutting all at the same positions."""
     cuts = even_cuts(reduce(lambda one, other: one.union(other), [log.select("seq") for log in logs]), deliveries)
-    return [log.withColumn("delivery", _part_of(F.col("seq"), cuts)) for log in logs]
+    return [_cut(log, [F.col("seq") > cut for cut in cuts]) for log in logs]
 
 
-def in_log_time_order(raw: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Give each raw record a ``delivery``, cutting every partition where its clock passes the same times."""
+def in_log_time_order(raw: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
+    """Divide a raw log into deliveries, cutting every partition where its clock passes the same times."""
     sent = F.unix_micros("rec_ts")
-    cuts = even_cuts(raw.select(sent.alias("sent")), deliveries)
-    passed_at = F.array(*[F.min(F.when(sent > cut, F.col("log_offset"))) for cut in cuts]).cast("array<bigint>")
-    located = spread_join(raw, raw.groupBy(*PARTITION).agg(passed_at.alias("cuts")), PARTITION, ["log_offset"])
-    return located.selectExpr(*raw.columns, "size(filter(cuts, cut -> cut <= log_offset)) AS delivery")
+    cuts = {f"cut_{number}": cut for number, cut in enumerate(even_cuts(raw.select(sent.alias("sent")), deliveries))}
+    if not cuts:
+        return [raw]
+    passed_at = [F.min(F.when(sent > cut, F.col("log_offset"))).alias(name) for name, cut in cuts.items()]
+    located = join_with(raw.groupBy(*PARTITION).agg(*passed_at), PARTITION, ["log_offset"])(raw)
+    is_past = [F.expr(f"{name} IS NOT NULL AND log_offset >= {name}") for name in cuts]
+    return [delivery.select(*raw.columns) for delivery in _cut(located, is_past)]
+
+
+def _cut(log: DataFrame, is_past: Sequence[Column]) -> list[DataFrame]:
+    """The stretches between successive cuts, given whether a record ``is_past`` each."""
+    return [log.where(begun & ~ended) for begun, ended in pairwise([F.lit(True), *is_past, F.lit(False)])]
 
 
-def replay(start: Callable[..., StreamingQuery | list[StreamingQuery]], feeds: Mapping[str, DataFrame]) -> None:
+def replay(start: Callable[..., StreamingQuery | list[StreamingQuery]], feeds: Mapping[str, list[DataFrame]]) -> None:
     """Deliver logs to a service, which ``start`` starts when given a ``pace``.
 
-    ``feeds`` maps each folder that the service reads to the records for it, with their ``delivery``.
+    ``feeds`` maps each folder that the service reads to its deliveries, equally many for all.
     """
-    spark = next(iter(feeds.values())).sparkSession
+    spark = next(iter(feeds.values()))[0].sparkSession
     inboxes = [Folder(spark, path) for path in feeds]
-    depots = [inbox.draft() for inbox in inboxes]
-    first, *others = (
-        partial(records.write.partitionBy("delivery").parquet, depot.path)
-        for records, depot in zip(feeds.values(), depots)
-    )
-    with meanwhile(spark, *others):
-        first()
-
-    for number in sorted({int(name.removeprefix("delivery=")) for depot in depots for name in depot.names()}) or [0]:
-        for inbox, depot in zip(inboxes, depots):
-            delivery = depot / f"delivery={number}"
-            if delivery.exists():
-                delivery.move_to(inbox / f"delivery-{number}")
+    deliveries = list(zip(*feeds.values(), strict=True))
+    drafts = [[inbox.draft() for inbox in inboxes] for _ in deliveries]
+    staged = zip(chain(*deliveries), chain(*drafts))
+    run_together(spark, *[partial(write_parquet, records, draft.path) for records, draft in staged])
+
+    for number, delivery in enumerate(drafts):
+        for inbox, draft in zip(inboxes, delivery):
+            draft.move_to(inbox / f"delivery-{number}")
         started = start(pace=CATCH_UP)
         for service in started if isinstance(started, list) else [started]:
             service.awaitTermination()

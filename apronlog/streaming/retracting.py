@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.functions.latest import merge_last_written, track_last_written
+from apronlog.functions.latest import stamped
 from apronlog.functions.times import HOUR, start_of
 from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import ARRIVAL, DEPARTURE, LOG
 from apronlog.operators.skew import join_with
+from apronlog.operators.tables import merge_stamped
 from apronlog.plans import flights, legs
 from apronlog.sources.folders import Folder
 from apronlog.sources.logs import stream_log
@@ -20,18 +21,19 @@ from apronlog.streaming.memory import Batch, Memory
 from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
 
 
-def _last_movements(log: DataFrame) -> DataFrame:
-    """Per flight, the side and hour in which its last record counts; the hour is null if in none."""
+def _movements(log: DataFrame) -> DataFrame:
+    """The side and hour in which each record counts, as a stamped value; the hour is null if in none."""
     hour_start = F.when(~F.col("deleted") & legs.has_side(), start_of("stt", HOUR))
     movement = {"movement": F.struct("lsk", hour_start.alias("hour_start"))}
-    return log.where("rec_key IS NOT NULL").groupBy("rec_key").agg(*track_last_written(movement, F.col("seq")))
+    return log.where("rec_key IS NOT NULL").select("rec_key", *stamped(movement, F.col("seq")))
 
 
 def _as_counts(last_movements: DataFrame, weight: int) -> DataFrame:
-    return last_movements.where("movement.hour_start IS NOT NULL").selectExpr(
-        "movement.hour_start",
-        f"IF(movement.lsk = '{ARRIVAL}', {weight}L, 0L) AS n_arrivals",
-        f"IF(movement.lsk = '{DEPARTURE}', {weight}L, 0L) AS n_departures",
+    counted = last_movements.select("movement.value.*").where("hour_start IS NOT NULL")
+    return counted.selectExpr(
+        "hour_start",
+        f"IF(lsk = '{ARRIVAL}', {weight}L, 0L) AS n_arrivals",
+        f"IF(lsk = '{DEPARTURE}', {weight}L, 0L) AS n_departures",
     )
 
 
@@ -40,15 +42,14 @@ def start_hourly_movements(
 ) -> StreamingQuery:
     """Keep a table of arrivals and departures per gate hour, as flights are retimed or deleted."""
     log = stream_log(spark, flight_log, LOG, pace.max_bytes).select("rec_key", "seq", "deleted", "lsk", "stt")
-    movements = _last_movements(log)
-    merge = merge_last_written(movements.columns)
+    movements = _movements(log)
     counts = table_for(_as_counts(movements, 1), count_table, ["hour_start"])
     if counts.last_label() and not Folder(spark, checkpoint).names():
         raise ValueError(f"{count_table} was counted under another checkpoint; its flights would count twice")
 
     def recount(batch: Batch) -> None:
-        arrived = _last_movements(batch.records)
-        after = arrived.unionByName(batch.earlier).groupBy("rec_key").agg(*merge)
+        arrived = _movements(batch.records)
+        after = merge_stamped(arrived.unionByName(batch.earlier), ["rec_key"])
         differences = _as_counts(after, 1).unionByName(_as_counts(batch.earlier, -1))
         totals = (
             differences.withColumn("touched", F.lit(True))
@@ -57,10 +58,10 @@ def start_hourly_movements(
             .agg(*[F.sum(name).alias(name) for name in ("n_arrivals", "n_departures")], F.expr("any(touched) touched"))
             .where("touched")
         )
-        with batch.remembering(arrived):
+        with batch.remembering(merge_stamped(arrived, ["rec_key"])):
             counts.upsert(totals, batch.label, remove=F.expr("n_arrivals + n_departures = 0"))
 
-    return Memory(movements, ["rec_key"], merge, checkpoint).for_each_batch(log, recount, pace)
+    return Memory(movements, ["rec_key"], checkpoint).for_each_batch(log, recount, pace)
 
 
 def start_live_pairs(

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from apronlog.session import is_local, session_settings
 from apronlog.sources.keyed_table import KeyedTable
+from apronlog.sources.logs import parquet_options
 
 # A checkpoint keeps this number for good. On a cluster it defaults to that of shuffle partitions.
 STATE_PARTITIONS_SETTING = "spark.apronlog.statePartitions"
@@ -79,7 +80,7 @@ def _writer(stream: DataFrame, checkpoint: str, pace: Pace) -> Iterator[DataStre
 def append_to_log(stream: DataFrame, log: str, checkpoint: str, pace: Pace, name: str | None = None) -> StreamingQuery:
     """Append every row of a stream to a log, exactly once. With a ``name``, the log is a catalog table."""
     with _writer(stream, checkpoint, pace) as writer:
-        to_log = writer.format("parquet").option("path", log)
+        to_log = writer.format("parquet").options(path=log, **parquet_options(stream.schema))
         return to_log.toTable(name) if name else to_log.start()
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.functions.latest import merge_last_written
 from apronlog.model import FLIGHT, FLIGHT_STATE, LOG, UPDATED_LOG
 from apronlog.operators import history
 from apronlog.plans import updates
@@ -18,8 +17,7 @@ from apronlog.streaming.runtime import CONTINUOUS, Pace, maintain_table
 
 def flight_memory(events: DataFrame, order: Sequence[str], checkpoint: str) -> Memory:
     """A memory of every flight's digest, for events like these that take effect in ``order``."""
-    digests = history.digest(events, FLIGHT, order)
-    return Memory(digests, ["rec_key"], merge_last_written(digests.columns), checkpoint)
+    return Memory(history.digest(events, FLIGHT, order), ["rec_key"], checkpoint)
 
 
 def append_results(batch: Batch, events: DataFrame, result_log: str) -> None:

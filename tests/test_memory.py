@@ -30,14 +30,13 @@ class Recorder:
             os.utime(file, (self._delivered, self._delivered))
 
     def start(self, pace):
-        merge = [F.bit_or("bits").alias("bits")]
-
         def record(batch):
-            with batch.remembering(batch.records.groupBy("key").agg(*merge)):
+            with batch.remembering(batch.records.groupBy("key").agg(F.bit_or("bits").alias("bits"))):
                 self.seen.append(dict(batch.earlier.collect()))
 
         arriving = stream_log(self._spark, str(self._folder / "in"), SCHEMA, pace.max_bytes)
-        return Memory(arriving, ["key"], merge, str(self._folder / "checkpoint")).for_each_batch(arriving, record, pace)
+        memory = Memory(arriving, ["key"], str(self._folder / "checkpoint"), merge=F.bit_or)
+        return memory.for_each_batch(arriving, record, pace)
 
 
 @pytest.fixture

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apronlog.functions.latest import merge_last_written
 from apronlog.model import FLIGHT, FLIGHT_STATE, LOG
 from apronlog.operators import history, patches, tables
 from apronlog.operators.patches import Entity
@@ -85,7 +84,7 @@ def test_digests_of_any_overlapping_parts_merge_to_the_final_state(spark, seed):
     events = updates.events(*[frame(spark, log, LOG) for log in logs])
     one, other = (events.where(F.pmod(F.hash("seq", "kind"), F.lit(3)) != left_out) for left_out in (0, 1))
     digests = history.digest(one, FLIGHT, ["seq"]).unionByName(history.digest(other, FLIGHT, ["seq"]))
-    states = history.resolve(digests.groupBy("rec_key").agg(*merge_last_written(digests.columns)), FLIGHT, ["seq"])
+    states = history.resolve(tables.merge_stamped(digests, ["rec_key"]), FLIGHT, ["seq"])
     expected = by_hand.current(by_hand.apply_orders(by_hand.in_seq_order(*logs)))
     assert_same_rows(states.where("NOT deleted").select(*FLIGHT_STATE.names), pick(expected, *FLIGHT_STATE.names))
 
