@@ -14,11 +14,12 @@ from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import ARRIVAL, DEPARTURE, LOG
 from apronlog.operators.skew import join_with
 from apronlog.operators.tables import merge_stamped
-from apronlog.plans import flights, legs
+from apronlog.plans import flights, legs, shortlists
 from apronlog.sources.folders import Folder
-from apronlog.sources.logs import stream_log
+from apronlog.sources.keyed_table import KeyedTable
+from apronlog.sources.logs import no_rows, stored_meanwhile, stream_log
 from apronlog.streaming.memory import Batch, Memory
-from apronlog.streaming.runtime import CONTINUOUS, Pace, cached, for_each_batch, table_for
+from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, table_for
 
 
 def _movements(log: DataFrame) -> DataFrame:
@@ -69,38 +70,30 @@ def start_live_pairs(
 ) -> StreamingQuery:
     """Keep a pair table in which earlier flights move up when a leg is deleted or reassigned.
 
-    The flight that moves up must be found by aircraft, which a state store cannot do. So the last
-    records are kept in a table, and every batch searches it.
+    The flight that moves up comes from its aircraft's shortlist. All stored flights are searched only
+    in the rare batch in which an aircraft loses every flight on a list that was cut short.
     """
     log = stream_log(spark, flight_log, LOG, pace.max_bytes).drop("rec_ts")
+    nothing = no_rows(spark, log.schema)
     records = table_for(log, f"{checkpoint}/last_records", ["rec_key"])
+    lists = table_for(shortlists.draw_up(nothing, nothing), f"{checkpoint}/shortlists", ["kkn"])
     pairs = open_pair_table(spark, pair_table)
 
     def pair_anew(batch: DataFrame, label: str) -> None:
-        with cached(records.lookup(batch, before=label)) as before:
+        with stored_meanwhile(records.lookup(batch, before=label), "replaced") as before:
             after = records.upsert(flights.compacted(batch.unionByName(before)), label)
-            with cached(_touched_aircraft(before, after)) as touched:
-                of_touched = join_with(touched, ["kkn"], ["rec_key"])
-                may_be_leg = "since IS NULL OR seq >= since"
-                contenders = records.search(lambda rows: of_touched(legs.writes(rows)).where(may_be_leg))
-                changes = legs.as_pairs(touched.join(legs.live_slots(contenders), "kkn", "left"), "has_l", "has_s")
-                pairs.upsert(changes, label, remove=F.expr("has_l IS NULL OR has_s IS NULL"))
+            known = lists.lookup(legs.writes(before.unionByName(after)), before=label)
+            with stored_meanwhile(shortlists.revise(known, after), "shortlists") as revised:
+                slots = shortlists.as_slots(lists.upsert(_refilled(revised, records), label))
+        pairs.upsert(legs.as_pairs(slots, "has_l", "has_s"), label, remove=~F.expr(legs.IS_PAIRED))
 
     return for_each_batch(log, pair_anew, checkpoint, pace)
 
 
-def _touched_aircraft(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each aircraft that gained or lost a flight.
-
-    If ``after`` has current flights on both its sides, no flight older than ``since`` can be a leg.
-    So the busiest aircraft, which every batch touches, are not searched back to their beginning.
-    """
-    gained = legs.writes(after).select("kkn", "lsk", "seq")
-    lost = legs.writes(before).select("kkn")
-    newest = [F.expr(f"max(IF(lsk = '{side}', seq, NULL)) AS seq_{side.lower()}") for side in (ARRIVAL, DEPARTURE)]
-    return (
-        gained.unionByName(lost, allowMissingColumns=True)
-        .groupBy("kkn")
-        .agg(*newest)
-        .selectExpr("kkn", "IF(seq_l IS NULL OR seq_s IS NULL, NULL, least(seq_l, seq_s)) AS since")
-    )
+def _refilled(lists: DataFrame, records: KeyedTable) -> DataFrame:
+    """The shortlists, with those that are used up drawn up anew from the flights' last ``records``."""
+    used_up = lists.where(shortlists.is_used_up()).select("kkn")
+    if used_up.isEmpty():
+        return lists
+    their_flights = records.search(join_with(used_up, ["kkn"], ["rec_key"], "left_semi"))
+    return lists.where(~shortlists.is_used_up()).unionByName(shortlists.draw_up(used_up, their_flights))

@@ -151,12 +151,3 @@ def maintain_table(
 def table_for(changes: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
     """The table at ``path`` with the columns of ``changes``, created empty if need be."""
     return KeyedTable.ensure(changes.sparkSession, path, keys, changes.schema)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes of one batch share. A lost executor's part is recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

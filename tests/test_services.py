@@ -2,6 +2,7 @@
 
 import time
 from functools import partial
+from itertools import count
 from random import Random
 
 import pytest
@@ -21,9 +22,10 @@ from apronlog.model import (
     REQUESTS,
     UPDATED_LOG,
 )
+from apronlog.plans import shortlists
 from apronlog.queries.flights import CURRENT_FLIGHTS_SQL
 from apronlog.queries.read_model import ANSWERS_ON_ARRIVAL_SQL, LATEST_ARRIVALS_SQL, LIVE_PAIRS_SQL, PAIRS_SQL
-from apronlog.queries.services import HOURLY_MOVEMENTS_SQL, HOURLY_ORDER_RATES_SQL
+from apronlog.queries.services import HOURLY_MOVEMENTS_SQL, HOURLY_ORDER_RATES_SQL, stream_live_leg_pairs
 from apronlog.sources.folders import Folder
 from apronlog.sources.keyed_table import MAX_PARTS, KeyedTable
 from apronlog.sources.logs import read_log
@@ -111,6 +113,30 @@ def test_a_table_is_right_after_every_delivery(spark, tmp_path, crash, as_if_lar
         assert_same_rows(KeyedTable(spark, f"{tmp_path}/{table}").read(), rows_of(expected))
 
 
+def test_stored_flights_are_searched_only_when_a_shortlist_is_used_up(spark, tmp_path, monkeypatch):
+    searches, search = [], KeyedTable.search
+    monkeypatch.setattr(KeyedTable, "search", lambda table, keep: searches.append(keep) or search(table, keep))
+    start = partial(retracting.start_live_pairs, spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    positions, listed = count(), list(range(3, 3 + shortlists.LENGTH))
+
+    def arrivals_after(keys, **changes):
+        flight = {"rec_ts": 0, "deleted": False, "kkn": 1, **changes}
+        log = [{**flight, "seq": next(positions), "rec_key": n, "knr": n, "lsk": "L" if n else "S"} for n in keys]
+        deliver(tmp_path / "in", log, LOG)
+        catch_up(start)
+        return [pair.knr_l for pair in KeyedTable(spark, f"{tmp_path}/out").read().collect()], len(searches)
+
+    assert arrivals_after([0, 1, 2, *listed]) == (listed[-1:], 0)
+    assert arrivals_after([2, *listed[1:]], deleted=True) == (listed[:1], 0)
+    assert arrivals_after(listed[:1], kkn=2) == ([1], 1)
+    assert arrivals_after([1], kkn=None) == ([], 1)
+
+
+def test_live_pairs_do_not_depend_on_the_length_of_shortlists(spark, awkward_data, as_if_huge, monkeypatch):
+    monkeypatch.setattr(shortlists, "LENGTH", 1)
+    assert_same_rows(stream_live_leg_pairs(spark, awkward_data), rows_of(run_sql(awkward_data, LIVE_PAIRS_SQL)))
+
+
 def test_sql_clients_find_the_pair_table_by_name(spark, tmp_path):
     locations = deliver(tmp_path / "in", [], LOG), f"{tmp_path}/out", f"{tmp_path}/checkpoint"
     lookup = "SELECT STT_L, STT_S FROM served_pairs WHERE KKN_L = 1"
