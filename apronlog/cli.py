@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.jobs import commands, forecasts, raw_logs, read_model
+from apronlog.jobs import commands, forecasts, raw_logs, read_model, retention
 from apronlog.queries.catalog import run_query
 from apronlog.session import build_session
 from apronlog.streaming import answering, ingest, raw_services, retracting, system, tables, updating, validation
@@ -30,6 +30,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "encode-flights": raw_logs.encode_flights,
     "encode-orders": raw_logs.encode_orders,
     "encode-pairs": raw_logs.encode_pairs,
+    "send": raw_logs.send_encoded,
     "quarantine": raw_logs.quarantine_faults,
     "migrate-schemas": raw_logs.migrate_schemas,
     "import-raw": raw_logs.import_raw_logs,
@@ -43,6 +44,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "lookup": read_model.look_up_aircraft,
     "predict-delays": forecasts.predict_delays,
     "predict-ground-times": forecasts.predict_ground_times,
+    "superseded": retention.superseded_folders,
     "query": run_query,
 }
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronlog.jobs.read_model import write_pairs
-from apronlog.model import COMMITS, FIELDS, FLIGHT, FLIGHTS_TOPIC, LOG, ORDERS_TOPIC, PAIR
+from apronlog.model import COMMITS, ENCODED_LOG, FIELDS, FLIGHT, FLIGHTS_TOPIC, LOG, ORDERS_TOPIC, PAIR
 from apronlog.operators import history
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import legs, orders, partitions, raw_log
 from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
-from apronlog.sources.kafka import read_raw_log
+from apronlog.sources.kafka import read_raw_log, send
 from apronlog.sources.keyed_table import read_table
 from apronlog.sources.logs import append_segment, create_logs, read_log, stored_meanwhile, write_new, write_parquet
 from apronlog.sources.registry import read_registry
@@ -38,6 +38,13 @@ def encode_pairs(spark: SparkSession, pair_table: str, encoded_log: str) -> Data
     return write_new(raw_log.encode_pairs(read_table(spark, pair_table, PAIR)), encoded_log)
 
 
+def send_encoded(spark: SparkSession, encoded_log: str, topic: str) -> DataFrame:
+    """Send encoded flights, orders or pairs to a Kafka topic, each key's records in log order."""
+    records = read_log(spark, encoded_log, ENCODED_LOG)
+    send(records, topic, ["seq"])
+    return records
+
+
 def quarantine_faults(spark: SparkSession, raw: str, schemas: str, quarantine: str) -> DataFrame:
     """Write every distinct record that would stop a consumer, with its fault."""
     decoded = raw_log.decode(read_raw_log(spark, raw), read_registry(spark, schemas))
@@ -78,9 +85,10 @@ def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, qu
     """Write the raw logs as typed logs, which every other job can read.
 
     They lie in ``topic=flights`` and ``topic=orders`` below ``output``. ``seq`` numbers the distinct
-    readable records of both in arrival order.
+    readable records of both in arrival order. Results that the update service sent back to a Kafka
+    topic are left out, since applying the imported orders gives them again.
     """
-    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw, results=False)))
     with readable_records(timed, schemas, quarantine) as records:
         numbered = number_rows(records, raw_log.ARRIVAL_ORDER, "seq").select(*LOG.names, "topic")
         write_parquet(numbered, output, partition_by="topic")
@@ -90,7 +98,7 @@ def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, qu
 
 def update_raw_flights(spark: SparkSession, raw: str, schemas: str, result_log: str, quarantine: str) -> DataFrame:
     """Apply the valid raw orders to the raw flights and write each result encoded."""
-    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw, results=False)))
     with readable_records(timed, schemas, quarantine) as records:
         traced = history.trace(raw_log.events(records).where("rec_key IS NOT NULL"), FLIGHT, raw_log.EVENT_ORDER)
         results = history.writes(traced.where(history.IS_PATCH), FLIGHT)

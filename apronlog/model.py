@@ -69,6 +69,7 @@ PAIR_RECORD = _pair_schema(_LONG)
 RAW_LOG = _schema(
     topic=_TEXT, partition_id=_LONG, log_offset=_LONG, rec_ts=_TIME, key_bytes=_BYTES, value_bytes=_BYTES
 )
+ENCODED_LOG = _schema(seq=_LONG, key_bytes=_BYTES, value_bytes=_BYTES)
 ENCODED_CHANGES = _schema(commit=_LONG, key_bytes=_BYTES, value_bytes=_BYTES)
 DEAD_LETTERS = StructType([*RAW_LOG, StructField("fault", _TEXT)])
 DECODED_LOG = _schema(

@@ -2,17 +2,24 @@
 
 These need Spark's Kafka connector on the class path. Session settings that start with
 ``spark.apronlog.kafka.`` are passed to the client, for example for authentication.
+
+The result of an order has the bytes of any other flight. It is sent with a header, by which the
+update service knows it if it writes to the topic that it reads flights from.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from apronlog.model import RAW_LOG
 from apronlog.sources.logs import append_segment, create_logs, read_log, stream_log
 
+CONNECTOR = "kafka"
 SCHEME = "kafka://"
+RESULT_HEADER = "apronlog.result"
 CLIENT_SETTINGS_PREFIX = "spark.apronlog.kafka."
 
 
@@ -27,7 +34,7 @@ class Topics(NamedTuple):
         """Topics are separated by commas, and ``orders=some-topic`` reads ``some-topic`` as ``orders``."""
         servers, _, listed = location.removeprefix(SCHEME).partition("/")
         entries = [entry.rpartition("=") for entry in listed.split(",")]
-        if not servers or not all(topic for _, _, topic in entries):
+        if not (location.startswith(SCHEME) and servers and all(topic for _, _, topic in entries)):
             raise ValueError(f"expected {SCHEME}servers/topics, not {location}")
         return cls(servers, {topic: role or topic for role, _, topic in entries})
 
@@ -55,28 +62,32 @@ def from_kafka(records: DataFrame, topics: Topics) -> DataFrame:
     )
 
 
-def to_kafka(encoded: DataFrame) -> DataFrame:
+def to_kafka(encoded: DataFrame, as_results: bool = False) -> DataFrame:
     """Encoded records as the connector's rows."""
-    return encoded.selectExpr("key_bytes AS key", "value_bytes AS value")
+    headers = [f"array(struct('{RESULT_HEADER}' AS key, X'' AS value)) AS headers"] if as_results else []
+    return encoded.selectExpr("key_bytes AS key", "value_bytes AS value", *headers)
 
 
-def _load(reader, spark: SparkSession, location: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, spark: SparkSession, location: str, results: bool) -> DataFrame:
     topics = Topics.parse(location)
-    options = {**client_options(spark, topics), "subscribe": ",".join(topics.roles), "startingOffsets": "earliest"}
-    return from_kafka(reader.format("kafka").options(**options).load(), topics)
+    options = {"subscribe": ",".join(topics.roles), "startingOffsets": "earliest", "includeHeaders": not results}
+    records = reader.format(CONNECTOR).options(**client_options(spark, topics), **options).load()
+    if not results:
+        records = records.where(f"headers IS NULL OR NOT array_contains(headers.key, '{RESULT_HEADER}')")
+    return from_kafka(records, topics)
 
 
-def read_raw_log(spark: SparkSession, location: str) -> DataFrame:
-    """All records of a raw log in Kafka or Parquet."""
+def read_raw_log(spark: SparkSession, location: str, results: bool = True) -> DataFrame:
+    """All records of a raw log in Kafka or Parquet, with or without those that were sent as ``results``."""
     if location.startswith(SCHEME):
-        return _load(spark.read, spark, location)
+        return _load(spark.read, spark, location, results)
     return read_log(spark, location, RAW_LOG)
 
 
-def stream_raw_log(spark: SparkSession, location: str, max_bytes: int | None = None) -> DataFrame:
-    """A raw log in Kafka or Parquet as a stream from its earliest record."""
+def stream_raw_log(spark: SparkSession, location: str, max_bytes: int | None = None, results: bool = True) -> DataFrame:
+    """``read_raw_log`` as a stream from the earliest record."""
     if location.startswith(SCHEME):
-        return _load(spark.readStream, spark, location)
+        return _load(spark.readStream, spark, location, results)
     return stream_log(spark, location, RAW_LOG, max_bytes)
 
 
@@ -85,15 +96,24 @@ def create_raw_logs(spark: SparkSession, *locations: str) -> None:
     create_logs(spark, *[location for location in locations if not location.startswith(SCHEME)])
 
 
-def append_raw_log(encoded: DataFrame, location: str, label: str, order: tuple[str, ...]) -> None:
-    """Append encoded records: to Parquet exactly once per ``label``, to Kafka at least once.
+def send(encoded: DataFrame, location: str, order: Sequence[str], as_results: bool = False) -> None:
+    """Send encoded records to one topic, at least once.
 
     Kafka keeps no position of ours, so each key's records are sent by one task in ``order``.
     """
-    if not location.startswith(SCHEME):
-        append_segment(encoded, location, label)
-        return
     topics = Topics.parse(location)
-    (topic,) = topics.roles
-    in_order = to_kafka(encoded.repartition("key_bytes").sortWithinPartitions(*order))
-    in_order.write.format("kafka").options(**client_options(encoded.sparkSession, topics), topic=topic).save()
+    if len(topics.roles) != 1:
+        raise ValueError(f"records can be sent to one topic only, not to {location}")
+    in_order = to_kafka(encoded.repartition("key_bytes").sortWithinPartitions(*order), as_results)
+    options = {**client_options(encoded.sparkSession, topics), "topic": next(iter(topics.roles))}
+    in_order.write.format(CONNECTOR).options(**options).mode("append").save()
+
+
+def append_raw_log(
+    encoded: DataFrame, location: str, label: str, order: Sequence[str], as_results: bool = False
+) -> None:
+    """Append encoded records: to Parquet exactly once per ``label``, to Kafka as ``send`` does."""
+    if location.startswith(SCHEME):
+        send(encoded, location, order, as_results)
+    else:
+        append_segment(encoded, location, label)

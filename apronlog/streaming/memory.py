@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -58,7 +58,7 @@ class Memory:
         self._keys, self._checkpoint = keys, checkpoint
         self._merge = [merge(name).alias(name) for name in like.columns if name not in keys]
         self._schema = StructType([*like.schema, StructField("_batch", LongType())])
-        self._journal = Folder(self._spark, f"{checkpoint}/journal").create()
+        self._journal = _journal_of(self._spark, checkpoint).create()
 
     def for_each_batch(self, arriving: DataFrame, handle: Callable[[Batch], object], pace: Pace) -> StreamingQuery:
         """Start a service that calls ``handle`` with every batch of ``arriving``, which has the keys."""
@@ -84,7 +84,7 @@ class Memory:
     def _as_batch(self, stored: DataFrame, label: str, newest_fetched: int | None) -> Batch:
         earlier = stored.where("_batch IS NOT NULL").select("_summary.*")
         segments = [name for name in self._journal.names() if batch_number(name) < batch_number(label)]
-        absorbed = int(segments[-1].rpartition(_ABSORBED)[2]) if segments else -1
+        absorbed = _last_absorbed(segments)
         if newest_fetched is not None:
             absorbed = max(absorbed, newest_fetched)
         # Spark looks for no new files while it catches up, so the state can lack the last segments.
@@ -92,3 +92,19 @@ class Memory:
             earlier = self._merged(earlier.unionByName(read_segments(self._journal, pending, self._schema)))
         records = stored.where("_batch IS NULL").drop("_summary", "_batch")
         return Batch(records, earlier.drop("_batch"), label, self._journal.path, absorbed)
+
+
+def absorbed_segments(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The journal's folders that the state contains for good, so that a retention job may clear them."""
+    journal = _journal_of(spark, checkpoint)
+    # The batch that wrote the last segment may yet be retried.
+    settled = journal.names()[:-1]
+    return [f"{journal.path}/{name}" for name in settled if batch_number(name) <= _last_absorbed(settled)]
+
+
+def _journal_of(spark: SparkSession, checkpoint: str) -> Folder:
+    return Folder(spark, f"{checkpoint}/journal")
+
+
+def _last_absorbed(segments: Sequence[str]) -> int:
+    return int(segments[-1].rpartition(_ABSORBED)[2]) if segments else -1

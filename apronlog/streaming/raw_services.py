@@ -57,7 +57,7 @@ def _append_valid_orders(readable: DataFrame, valid_log: str, label: str) -> Non
 
 
 def _append_results(results: DataFrame, result_log: str, label: str) -> None:
-    append_raw_log(raw_log.as_flight_records(results), result_log, label, ("rec_ts", *ADDRESS))
+    append_raw_log(raw_log.as_flight_records(results), result_log, label, ("rec_ts", *ADDRESS), as_results=True)
 
 
 def _start_pairing(like: DataFrame, write_log: str, pair_table: str, checkpoint: str, pace: Pace) -> StreamingQuery:
@@ -97,11 +97,11 @@ def start_raw_updates(
 ) -> StreamingQuery:
     """Keep applying valid raw orders to raw flights and appending the results encoded.
 
-    Records must arrive in the order of their partitions' clocks. An encoded result looks like any
-    other flight, so ``result_log`` must not be among the logs that the service reads.
+    Records must arrive in the order of their partitions' clocks. In Kafka, ``result_log`` may be the
+    topic that the flights are read from. In Parquet it must be a log of its own.
     """
     create_raw_logs(spark, result_log)
-    records = raw_log.of_topics(stream_raw_log(spark, raw))
+    records = raw_log.of_topics(stream_raw_log(spark, raw, results=False))
     intake = _Intake(records, schemas, quarantine, checkpoint)
 
     def update(batch: Batch) -> None:
@@ -159,7 +159,7 @@ def start_raw_system(
     valid_log, result_log = valid_log or f"{output}/valid_orders", result_log or f"{output}/updated_flights"
     write_log = f"{checkpoint}/writes"
     create_raw_logs(spark, valid_log, result_log, write_log)
-    records = raw_log.of_topics(stream_raw_log(spark, raw))
+    records = raw_log.of_topics(stream_raw_log(spark, raw, results=False))
     intake = _Intake(records, schemas, quarantine, checkpoint)
     memory = flight_memory(intake.like_events, EVENT_ORDER, f"{checkpoint}/commands")
 

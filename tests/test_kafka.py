@@ -2,10 +2,16 @@
 
 import pytest
 
-from apronlog.model import RAW_LOG
+from apronlog.jobs import raw_logs
+from apronlog.model import LOG, RAW_LOG
+from apronlog.queries import dataset
 from apronlog.session import session_settings
 from apronlog.sources import kafka
-from tests.support.rows import frame, rows_of
+from apronlog.sources.keyed_table import KeyedTable
+from apronlog.streaming import raw_services
+from apronlog.streaming.runtime import Pace
+from tests.support import by_hand, topics
+from tests.support.rows import deliver, frame, rows_of
 
 LOCATION = "kafka://one.example:9092,two.example:9092/flights,orders=commands.v1"
 
@@ -34,3 +40,42 @@ def test_records_there_and_back(spark):
     assert raw.schema.simpleString() == RAW_LOG.simpleString()
     assert rows_of(raw) == [dict(zip(RAW_LOG.names, ["orders", 2, 9, 5, b"k", None]))]
     assert rows_of(kafka.to_kafka(raw)) == [{"key": b"k", "value": None}]
+
+
+@pytest.fixture
+def brokers(spark, tmp_path, monkeypatch):
+    stand_in = topics.connector(tmp_path / "topics")
+    spark.dataSource.register(stand_in)
+    monkeypatch.setattr(kafka, "CONNECTOR", stand_in.name())
+    return "kafka://one.example:9092"
+
+
+def test_services_share_topics_and_results_go_back_to_the_flights(spark, small_data, tmp_path, brokers):
+    schemas, record = dataset.location(small_data, "wire_schemas"), {**by_hand.NO_FIELDS, "rec_ts": 0, "deleted": False}
+    flight = {**record, "fla": "pax", "kkn": 1, "saa": "sch", "stt": 0}
+    flights = [{**flight, "seq": n, "rec_key": n, "knr": n, "lsk": side} for n, side in [(1, "L"), (2, "S")]]
+    changes = {5: {"saa": "dep"}, 6: {"lsk": "N", "saa": "cnx"}, 4: {"stt": 9}, 3: {"saa": "del"}}
+    orders = [{**record, "seq": seq, "rec_key": 2, **change} for seq, change in changes.items()]
+    raw_logs.encode_flights(spark, deliver(tmp_path / "f", flights, LOG), f"{tmp_path}/flights", f"{tmp_path}/rejects")
+    raw_logs.encode_orders(spark, deliver(tmp_path / "o", orders, LOG), f"{tmp_path}/orders")
+    for topic in ("flights", "orders"):
+        raw_logs.send_encoded(spark, f"{tmp_path}/{topic}", f"{brokers}/{topic}")
+
+    for start, reads, output in [
+        (raw_services.start_raw_validation, "orders", f"{brokers}/valid"),
+        (raw_services.start_raw_updates, "flights,orders=valid", f"{brokers}/flights"),
+        (raw_services.start_raw_leg_pairs, "flights", f"{tmp_path}/pairs"),
+    ]:
+        own = f"{tmp_path}/{start.__name__}"
+        started = start(spark, f"{brokers}/{reads}", schemas, output, f"{own}/faults", f"{own}/cp", Pace("0 seconds"))
+        for service in started if isinstance(started, list) else [started]:
+            try:
+                service.processAllAvailable()
+            finally:
+                service.stop()
+
+    written = by_hand.apply_orders(by_hand.in_seq_order(flights, orders))
+    on_topic = kafka.read_raw_log(spark, f"{brokers}/flights").orderBy("log_offset").collect()
+    assert [row.value_bytes for row in on_topic[2:]] == [by_hand.flight_bytes(row) for row in written[2:]]
+    assert kafka.read_raw_log(spark, f"{brokers}/flights", results=False).count() == len(flights)
+    assert rows_of(KeyedTable(spark, f"{tmp_path}/pairs").read()) == by_hand.pairs(written)

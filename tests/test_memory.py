@@ -1,11 +1,13 @@
 """A batch sees exactly what came before it, and only for the keys in play."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from apronlog.jobs.retention import superseded_folders
 from apronlog.sources.logs import stream_log
 from apronlog.streaming.memory import Memory
 from apronlog.streaming.runtime import CATCH_UP, Pace
@@ -71,3 +73,13 @@ def test_idle_keys_stay_in_the_state_store(service):
         service.deliver(keys)
         service.start(CATCH_UP).awaitTermination()
     assert service.seen[-1] == {1: 0b11, 2: 0b1}
+
+
+def test_nothing_is_forgotten_when_absorbed_segments_are_cleared(spark, service, tmp_path):
+    for keys in ([7], [8], [9], [7, 8, 9]):
+        service.deliver(keys)
+        service.start(CATCH_UP).awaitTermination()
+        for (folder,) in superseded_folders(spark, f"{tmp_path}/checkpoint").collect():
+            shutil.rmtree(folder)
+    assert service.seen[-1] == {7: 0b1, 8: 0b10, 9: 0b100}
+    assert len(list((tmp_path / "checkpoint/journal").glob("batch-*"))) == 2
