@@ -63,14 +63,13 @@ def squash(patches: DataFrame, entity: Entity, order: Sequence[str]) -> DataFram
 
     ``n_patches`` counts them and ``last_at`` is the position of the last.
     """
-    at = position(order)
     return (
         patches.where(F.isnotnull(entity.key))
         .groupBy(entity.key)
         .agg(
-            *[last_written(F.col(name), at).alias(name) for name in entity.mutable],
+            *[last_written(F.col(name), order).alias(name) for name in entity.mutable],
             F.count("*").alias("n_patches"),
-            F.max(at).alias("last_at"),
+            F.max(position(order)).alias("last_at"),
         )
     )
 

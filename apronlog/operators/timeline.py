@@ -21,11 +21,15 @@ _timeline_ids = count()
 
 @dataclass(frozen=True)
 class Running:
-    """A value that each row takes from the other rows of its key."""
+    """A value that each row takes from the other rows of its key.
+
+    ``scan`` computes it from ``value`` over a window. For a hot key, ``summarize`` reduces a slice,
+    given the order columns, and ``combine`` joins the scan within a slice to that over the summaries.
+    """
 
     value: Column
     scan: Callable[[Column, WindowSpec], Column]
-    summarize: Callable[[Column, Column], Column]
+    summarize: Callable[[Column, Sequence[str]], Column]
     combine: Callable[[Column, Column], Column]
     ignores_copies: bool = True
 
@@ -66,7 +70,13 @@ def sum_before(value: Column) -> Running:
 
 def next_value(value: Column) -> Running:
     """The next row's value, which must not be null; null for the last row."""
-    return Running(value, lambda v, w: F.lead(v).over(w), F.min_by, F.coalesce, ignores_copies=False)
+    return Running(
+        value,
+        lambda v, w: F.lead(v).over(w),
+        lambda v, order: F.min_by(v, position(order)),
+        F.coalesce,
+        ignores_copies=False,
+    )
 
 
 class Timeline:
@@ -127,11 +137,10 @@ class Timeline:
     def _from_other_slices(self, rows: DataFrame, running: Mapping[str, Running]) -> DataFrame:
         """One row per slice of a hot key, holding the running values over the key's other slices."""
         far = {f"_far_{name}": column for name, column in running.items()}
-        at = position(self._order)
         summaries = (
             rows.where(self._hot.is_hot())
             .groupBy(*self._keys, self._slice)
-            .agg(*[column.summarize(column.value, at).alias(name) for name, column in far.items()])
+            .agg(*[column.summarize(column.value, self._order).alias(name) for name, column in far.items()])
         )
         slices = Window.partitionBy(*self._keys).orderBy(self._slice)
         return summaries.withColumns({name: column.scan(F.col(name), slices) for name, column in far.items()})

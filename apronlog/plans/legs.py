@@ -38,20 +38,22 @@ def writes(log: DataFrame) -> DataFrame:
     return log.where(F.expr("NOT deleted AND kkn IS NOT NULL") & has_side())
 
 
-def _written_at(log: DataFrame, order: Sequence[str] | None = None) -> Column:
-    """A record's position. The result of an order follows a flight with the same ``seq``."""
+def _ordered(log: DataFrame, order: Sequence[str] | None = None) -> tuple[DataFrame, Sequence[str]]:
+    """The ``writes`` of a log, and the columns that put them in order unless the caller names them.
+
+    The result of an order follows a flight with the same ``seq``.
+    """
     if order is None and "origin" in log.columns:
-        return F.expr("struct(seq, origin <=> 'order' AS by_order)")
-    return position(order or ["seq"])
+        return writes(log).withColumn("by_order", F.expr("origin <=> 'order'")), ["seq", "by_order"]
+    return writes(log), order or ["seq"]
 
 
 def latest_legs(log: DataFrame) -> DataFrame:
     """One row per aircraft and side. Works on streams."""
-    at = _written_at(log)
+    written, order = _ordered(log)
     return (
-        writes(log)
-        .groupBy(F.col("kkn").alias("kkn_key"), F.col("lsk").alias("lsk_agg"))
-        .agg(*[last_written(F.col(name), at).alias(f"{name}_agg") for name in LEG_FIELDS])
+        written.groupBy(F.col("kkn").alias("kkn_key"), F.col("lsk").alias("lsk_agg"))
+        .agg(*[last_written(F.col(name), order).alias(f"{name}_agg") for name in LEG_FIELDS])
         .select(*LEG_COLUMNS)
     )
 
@@ -81,12 +83,12 @@ def slots(log: DataFrame, order: Sequence[str] | None = None, fields: Sequence[s
     Both sides are gathered in one aggregation, which needs a single shuffle and, unlike a join of
     two aggregations, works on streams.
     """
-    at = _written_at(log, order)
+    written, order = _ordered(log, order)
     latest = [
-        (F.max(value) if name.startswith("has_") else last_written(value, at)).alias(name)
+        (F.max(value) if name.startswith("has_") else last_written(value, order)).alias(name)
         for name, value in side_values(fields).items()
     ]
-    return writes(log).groupBy("kkn").agg(*latest)
+    return written.groupBy("kkn").agg(*latest)
 
 
 def stamped_slots(log: DataFrame, known: DataFrame | None = None, fields: Sequence[str] = LEG_FIELDS) -> DataFrame:
@@ -94,8 +96,9 @@ def stamped_slots(log: DataFrame, known: DataFrame | None = None, fields: Sequen
 
     ``known`` holds such slots of other parts of the log, which may be newer or overlap this one.
     """
-    written = writes(log).select("kkn", *stamped(side_values(fields), _written_at(log)))
-    return merge_stamped(written if known is None else written.unionByName(known), ["kkn"])
+    written, order = _ordered(log)
+    values = written.select("kkn", *stamped(side_values(fields), position(order)))
+    return merge_stamped(values if known is None else values.unionByName(known), ["kkn"])
 
 
 def without_stamps(aircraft: DataFrame) -> DataFrame:
@@ -114,22 +117,22 @@ def pairs(log: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
     return as_pairs(slots(log, order).where(IS_PAIRED))
 
 
-def _running_latest(rows: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> DataFrame:
+def _running_latest(log: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> DataFrame:
     """Each distinct write with the last non-null ``values`` of its key up to and including itself."""
-    placed = rows.withColumn("written_at", _written_at(rows))
-    earlier = scan_in_order(placed, keys, ["written_at"], {name: last_before(value) for name, value in values.items()})
+    written, order = _ordered(log)
+    earlier = scan_in_order(written, keys, order, {name: last_before(value) for name, value in values.items()})
     return earlier.withColumns({name: F.coalesce(value, name) for name, value in values.items()})
 
 
 def leg_changes(log: DataFrame) -> DataFrame:
     """The changelog of ``latest_legs``: after every write, the leg that it went to."""
-    changed = _running_latest(writes(log), ["kkn", "lsk"], {f"{name}_agg": F.col(name) for name in LEG_FIELDS})
+    changed = _running_latest(log, ["kkn", "lsk"], {f"{name}_agg": F.col(name) for name in LEG_FIELDS})
     return changed.withColumnsRenamed({"kkn": "kkn_key", "lsk": "lsk_agg"}).select("seq", *LEG_COLUMNS)
 
 
 def pair_changes(log: DataFrame) -> DataFrame:
     """The changelog of ``pairs``: after every write, the aircraft's pair if it has one by then."""
-    return as_pairs(_running_latest(writes(log), ["kkn"], side_values()).where(IS_PAIRED), "seq")
+    return as_pairs(_running_latest(log, ["kkn"], side_values()).where(IS_PAIRED), "seq")
 
 
 def live_slots(current_flights: DataFrame) -> DataFrame:

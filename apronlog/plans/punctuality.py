@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apronlog.functions.latest import last_written
 from apronlog.functions.times import micros_between
 from apronlog.operators.history import IS_WHOLE, RECORD
 from apronlog.plans import updates
@@ -20,7 +21,7 @@ def delays(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
         timed.groupBy("rec_key")
         .agg(
             F.expr(f"min_by(struct(fla, kkn, lsk, stt), IF(kind = {RECORD}, seq, NULL)) AS announced"),
-            F.expr("max_by(stt, IF(stt IS NULL, NULL, struct(seq, kind))) AS final_stt"),
+            last_written(F.col("stt"), ["seq", "kind"]).alias("final_stt"),
         )
         .where("announced.stt IS NOT NULL")
         .select("rec_key", "announced.*", micros_between("announced.stt", "final_stt").alias("delay_micros"))
