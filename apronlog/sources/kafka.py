@@ -1,7 +1,8 @@
 """Raw logs in Kafka, named like ``kafka://host1:9092,host2:9092/topic``.
 
 These need Spark's Kafka connector on the class path. Session settings that start with
-``spark.apronlog.kafka.`` are passed to the client, for example for authentication.
+``spark.apronlog.kafka.`` are passed to the client, for example for authentication, and those that
+start with ``spark.apronlog.kafkaSource.`` to the reader, for example ``maxOffsetsPerTrigger``.
 
 The result of an order has the bytes of any other flight. It is sent with a header, by which the
 update service knows it if it writes to the topic that it reads flights from.
@@ -21,6 +22,10 @@ CONNECTOR = "kafka"
 SCHEME = "kafka://"
 RESULT_HEADER = "apronlog.result"
 CLIENT_SETTINGS_PREFIX = "spark.apronlog.kafka."
+SOURCE_SETTINGS_PREFIX = "spark.apronlog.kafkaSource."
+
+# A partition with more records to read is divided among tasks.
+MAX_RECORDS_PER_TASK = 2_000_000
 
 
 class Topics(NamedTuple):
@@ -39,16 +44,23 @@ class Topics(NamedTuple):
         return cls(servers, {topic: role or topic for role, _, topic in entries})
 
 
+def _settings_below(spark: SparkSession, prefix: str) -> dict[str, str]:
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
 def client_options(spark: SparkSession, topics: Topics) -> dict[str, str]:
     """The connector options that reach the brokers."""
-    passed_on = {
-        f"kafka.{name.removeprefix(CLIENT_SETTINGS_PREFIX)}": value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(CLIENT_SETTINGS_PREFIX)
-    }
+    passed_on = {f"kafka.{name}": value for name, value in _settings_below(spark, CLIENT_SETTINGS_PREFIX).items()}
     return {**passed_on, "kafka.bootstrap.servers": topics.servers}
 
 
+def source_options(spark: SparkSession, topics: Topics) -> dict[str, str]:
+    """The connector options that read the topics from their earliest records."""
+    defaults = {"startingOffsets": "earliest", "maxRecordsPerPartition": str(MAX_RECORDS_PER_TASK)}
+    chosen = _settings_below(spark, SOURCE_SETTINGS_PREFIX)
+    return {**defaults, **chosen, **client_options(spark, topics), "subscribe": ",".join(topics.roles)}
+
+
 def from_kafka(records: DataFrame, topics: Topics) -> DataFrame:
     """The connector's rows as a raw log."""
     roles = F.create_map(*[F.lit(name) for entry in topics.roles.items() for name in entry])
@@ -70,8 +82,7 @@ def to_kafka(encoded: DataFrame, as_results: bool = False) -> DataFrame:
 
 def _load(reader: DataFrameReader | DataStreamReader, spark: SparkSession, location: str, results: bool) -> DataFrame:
     topics = Topics.parse(location)
-    options = {"subscribe": ",".join(topics.roles), "startingOffsets": "earliest", "includeHeaders": not results}
-    records = reader.format(CONNECTOR).options(**client_options(spark, topics), **options).load()
+    records = reader.format(CONNECTOR).options(**source_options(spark, topics)).load(includeHeaders=not results)
     if not results:
         records = records.where(f"headers IS NULL OR NOT array_contains(headers.key, '{RESULT_HEADER}')")
     return from_kafka(records, topics)

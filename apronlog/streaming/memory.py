@@ -41,9 +41,14 @@ class Batch:
     _journal: str
     _absorbed: int
 
+    @property
+    def number(self) -> int:
+        """The batch's place among those of its service."""
+        return batch_number(self.label)
+
     def remembering(self, summaries: DataFrame) -> AbstractContextManager[None]:
         """Store the batch's ``summaries`` for later batches, alongside the writes of the block."""
-        entries = summaries.withColumn("_batch", F.lit(batch_number(self.label)).cast("long"))
+        entries = summaries.withColumn("_batch", F.lit(self.number).cast("long"))
         name = f"{self.label}{_ABSORBED}{self._absorbed}"
         return meanwhile(entries.sparkSession, lambda: append_segment(entries, self._journal, name))
 

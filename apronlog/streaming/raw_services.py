@@ -2,9 +2,13 @@
 
 Unreadable records are appended to a quarantine and stop nothing. Schemas are read anew for every
 batch, so a newly registered one needs no restart.
+
+The services that apply orders need each partition in offset order. They follow the partitions' clocks
+within a batch, and a batch always follows the one before, so an order from a lagging partition is
+still applied. If no partition lags, their results are those of the batch job.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +30,8 @@ from apronlog.streaming.memory import Batch
 from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, maintain_table, start_in_turn, table_for
 from apronlog.streaming.updating import flight_memory
 
+_APPLY_ORDER = ("batch", *EVENT_ORDER)
+
 
 class _Intake:
     """Takes in every record once, with its ``log_time``. Partition clocks carry over between batches."""
@@ -51,6 +57,10 @@ def _keyed(records: DataFrame) -> DataFrame:
     return records.withColumn("rec_key", decode_key("key_bytes"))
 
 
+def _in_batch(events: DataFrame, number: int = 0) -> DataFrame:
+    return events.withColumn("batch", F.lit(number).cast("long"))
+
+
 def _append_valid_orders(readable: DataFrame, valid_log: str, label: str) -> None:
     passed = orders.valid(raw_log.of_topics(readable, ORDERS_TOPIC))
     append_raw_log(raw_log.encode_orders(passed, *ADDRESS, "rec_ts"), valid_log, label, ADDRESS)
@@ -60,10 +70,12 @@ def _append_results(results: DataFrame, result_log: str, label: str) -> None:
     append_raw_log(raw_log.as_flight_records(results), result_log, label, ("rec_ts", *ADDRESS), as_results=True)
 
 
-def _start_pairing(like: DataFrame, write_log: str, pair_table: str, checkpoint: str, pace: Pace) -> StreamingQuery:
+def _start_pairing(
+    like: DataFrame, order: Sequence[str], write_log: str, pair_table: str, checkpoint: str, pace: Pace
+) -> StreamingQuery:
     """Keep the pair table current from a log of decoded writes that an earlier stage appends to."""
-    pairs = legs.pairs(stream_log(like.sparkSession, write_log, like.schema), EVENT_ORDER)
-    return maintain_table(pairs, open_pair_table(like.sparkSession, pair_table), checkpoint, pace)
+    pairs = legs.pairs(stream_log(like.sparkSession, write_log, like.schema), order)
+    return maintain_table(pairs, open_pair_table(like.sparkSession, pair_table), f"{checkpoint}/read_model", pace)
 
 
 def start_raw_validation(
@@ -97,8 +109,8 @@ def start_raw_updates(
 ) -> StreamingQuery:
     """Keep applying valid raw orders to raw flights and appending the results encoded.
 
-    Records must arrive in the order of their partitions' clocks. In Kafka, ``result_log`` may be the
-    topic that the flights are read from. In Parquet it must be a log of its own.
+    In Kafka, ``result_log`` may be the topic that the flights are read from. In Parquet it must be a
+    log of its own.
     """
     create_raw_logs(spark, result_log)
     records = raw_log.of_topics(stream_raw_log(spark, raw, results=False))
@@ -106,12 +118,13 @@ def start_raw_updates(
 
     def update(batch: Batch) -> None:
         with intake.new_records(batch.records, batch.label) as readable:
-            events = raw_log.events(readable)
-            with batch.remembering(history.digest(events, FLIGHT, EVENT_ORDER)):
-                results = history.continue_history(batch.earlier, events, FLIGHT, EVENT_ORDER)
+            events = _in_batch(raw_log.events(readable), batch.number)
+            with batch.remembering(history.digest(events, FLIGHT, _APPLY_ORDER)):
+                results = history.continue_history(batch.earlier, events, FLIGHT, _APPLY_ORDER)
                 _append_results(results, result_log, batch.label)
 
-    return flight_memory(intake.like_events, EVENT_ORDER, checkpoint).for_each_batch(_keyed(records), update, pace)
+    memory = flight_memory(_in_batch(intake.like_events), _APPLY_ORDER, checkpoint)
+    return memory.for_each_batch(_keyed(records), update, pace)
 
 
 def start_raw_leg_pairs(
@@ -136,7 +149,7 @@ def start_raw_leg_pairs(
     return start_in_turn(
         pace,
         lambda: for_each_batch(records, decode, f"{checkpoint}/decoding", pace),
-        lambda: _start_pairing(intake.like_events, write_log, pair_table, f"{checkpoint}/read_model", pace),
+        lambda: _start_pairing(intake.like_events, EVENT_ORDER, write_log, pair_table, checkpoint, pace),
     )
 
 
@@ -154,30 +167,31 @@ def start_raw_system(
     """Run all stages on raw flights and orders, and keep the table ``pairs`` below ``output``.
 
     Valid orders and updated flights are appended encoded, by default to ``valid_orders`` and
-    ``updated_flights`` there. Records must arrive in the order of their partitions' clocks.
+    ``updated_flights`` there.
     """
     valid_log, result_log = valid_log or f"{output}/valid_orders", result_log or f"{output}/updated_flights"
     write_log = f"{checkpoint}/writes"
     create_raw_logs(spark, valid_log, result_log, write_log)
     records = raw_log.of_topics(stream_raw_log(spark, raw, results=False))
     intake = _Intake(records, schemas, quarantine, checkpoint)
-    memory = flight_memory(intake.like_events, EVENT_ORDER, f"{checkpoint}/commands")
+    like_events = _in_batch(intake.like_events)
+    memory = flight_memory(like_events, _APPLY_ORDER, f"{checkpoint}/commands")
 
     def handle_commands(batch: Batch) -> None:
         with intake.new_records(batch.records, batch.label) as readable:
-            events = raw_log.events(readable)
+            events = _in_batch(raw_log.events(readable), batch.number)
             with (
                 meanwhile(spark, lambda: _append_valid_orders(readable, valid_log, batch.label)),
-                batch.remembering(history.digest(events, FLIGHT, EVENT_ORDER)),
+                batch.remembering(history.digest(events, FLIGHT, _APPLY_ORDER)),
             ):
-                results = history.continue_history(batch.earlier, events, FLIGHT, EVENT_ORDER)
+                results = history.continue_history(batch.earlier, events, FLIGHT, _APPLY_ORDER)
                 written = append_segment(events.where(history.IS_WHOLE).unionByName(results), write_log, batch.label)
                 _append_results(written.where(history.IS_PATCH), result_log, batch.label)
 
     return start_in_turn(
         pace,
         lambda: memory.for_each_batch(_keyed(records), handle_commands, pace),
-        lambda: _start_pairing(intake.like_events, write_log, f"{output}/pairs", f"{checkpoint}/read_model", pace),
+        lambda: _start_pairing(like_events, _APPLY_ORDER, write_log, f"{output}/pairs", checkpoint, pace),
     )
 
 

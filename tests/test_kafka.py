@@ -33,6 +33,18 @@ def test_client_settings_come_from_the_session(spark):
     assert options == {"kafka.security.protocol": "SSL", "kafka.bootstrap.servers": "one.example:9092"}
 
 
+def test_busy_partitions_are_divided_and_batches_can_be_bounded(spark):
+    with session_settings(spark, {"spark.apronlog.kafkaSource.maxOffsetsPerTrigger": "500"}):
+        options = kafka.source_options(spark, kafka.Topics.parse(LOCATION))
+    assert options == {
+        "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
+        "subscribe": "flights,commands.v1",
+        "startingOffsets": "earliest",
+        "maxRecordsPerPartition": str(kafka.MAX_RECORDS_PER_TASK),
+        "maxOffsetsPerTrigger": "500",
+    }
+
+
 def test_records_there_and_back(spark):
     record = {"key": b"k", "value": None, "topic": "commands.v1", "partition": 2, "offset": 9, "timestamp": 5}
     columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"

@@ -272,6 +272,20 @@ def test_each_raw_record_lands_once(spark, tmp_path, crash, as_if_large):
     assert_same_rows(ingest.landed_records(spark, f"{tmp_path}/out").select(address), distinct(pick(records, *address)))
 
 
+def test_an_order_from_a_lagging_partition_is_applied_when_it_arrives(spark, tmp_path):
+    def record(topic, offset, sent, key, value):
+        return dict(zip(RAW_LOG.names, [topic, 0, offset, sent, by_hand.key_bytes(key), value]))
+
+    flight = {"deleted": False, "fla": "pax", "kkn": 1, "saa": "sch", "stt": 0}
+    encoded = {n: by_hand.flight_bytes({**flight, "knr": n, "lsk": side}) for n, side in [(1, "L"), (2, "S")]}
+    order = record("orders", 0, 99, 2, by_hand.order_bytes({**by_hand.NO_FIELDS, "deleted": False, "saa": "del"}))
+    start = on_raw_log(raw_services.start_raw_system, spark, tmp_path, "out", "quarantine")
+    for delivery in ([record("flights", n, 100, n, value) for n, value in encoded.items()], [order]):
+        deliver(tmp_path / "raw", delivery, RAW_LOG)
+        catch_up(start)
+    assert KeyedTable(spark, f"{tmp_path}/out/pairs").read().select("saa_l", "saa_s").collect() == [("sch", "del")]
+
+
 def test_every_stage_of_the_raw_system_resumes(spark, tmp_path, crash):
     start = on_raw_log(raw_services.start_raw_system, spark, tmp_path, "out", "quarantine")
     decoded = by_hand.in_log_time_order([by_hand.decode(r, TABLES["wire_schemas"]) for r in TABLES["wire_log"]])
