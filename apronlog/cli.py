@@ -42,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "lookup": read_model.look_up_aircraft,
+    "lookup-flight": read_model.look_up_flight,
     "predict-delays": forecasts.predict_delays,
     "predict-ground-times": forecasts.predict_ground_times,
     "superseded": retention.superseded_folders,

@@ -71,3 +71,8 @@ def look_up_aircraft(spark: SparkSession, pair_table: str, schemas: str, aircraf
     registered = read_log(spark, schemas, REGISTERED_SCHEMAS).where(F.col("schema_id") == PAIR_SCHEMA_ID)
     answer = lookups.aircraft_times(read_table(spark, pair_table, PAIR), aircraft)
     return answer.withColumn("schema_known", F.lit(not registered.isEmpty()))
+
+
+def look_up_flight(spark: SparkSession, pair_table: str, flight: int) -> DataFrame:
+    """Fetch the arrival and departure time of the pairs that one flight belongs to."""
+    return lookups.flight_times(read_table(spark, pair_table, PAIR), flight)

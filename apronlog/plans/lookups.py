@@ -15,7 +15,16 @@ from apronlog.plans import legs
 
 def aircraft_times(pairs: DataFrame, aircraft: int) -> DataFrame:
     """One aircraft's two times, also as labelled text; no row if it has no pair."""
-    return pairs.where(F.col("kkn_l") == aircraft).select(
+    return _labelled_times(pairs.where(F.col("kkn_l") == aircraft))
+
+
+def flight_times(pairs: DataFrame, flight: int) -> DataFrame:
+    """The ``aircraft_times`` of every pair in which a flight is a leg."""
+    return _labelled_times(pairs.where((F.col("knr_l") == flight) | (F.col("knr_s") == flight)))
+
+
+def _labelled_times(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
         F.col("kkn_l").alias("kkn"),
         "stt_l",
         "stt_s",

@@ -29,7 +29,7 @@ def start_answering(
         with batch.remembering(lookups.times_so_far(batch.records)):
             _append_answers(batch, answers)
 
-    return memory.for_each_batch(sequence, answer, pace)
+    return memory.for_each_batch(sequence, answer, pace, needs_earlier="is_request")
 
 
 def _append_answers(batch: Batch, answers: Folder) -> None:

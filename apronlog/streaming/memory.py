@@ -30,7 +30,7 @@ _ABSORBED = "-absorbed_"
 
 @dataclass(frozen=True)
 class Batch:
-    """Newly arrived ``records``, and the merged summaries of all ``earlier`` ones with their keys.
+    """Newly arrived ``records``, and the merged summaries of all ``earlier`` ones for the keys in need.
 
     A batch that is retried after a failure is the same in all of this, and so is its ``label``.
     """
@@ -65,10 +65,16 @@ class Memory:
         self._schema = StructType([*like.schema, StructField("_batch", LongType())])
         self._journal = _journal_of(self._spark, checkpoint).create()
 
-    def for_each_batch(self, arriving: DataFrame, handle: Callable[[Batch], object], pace: Pace) -> StreamingQuery:
-        """Start a service that calls ``handle`` with every batch of ``arriving``, which has the keys."""
+    def for_each_batch(
+        self, arriving: DataFrame, handle: Callable[[Batch], object], pace: Pace, needs_earlier: Column | str = "true"
+    ) -> StreamingQuery:
+        """Start a service that calls ``handle`` with every batch of ``arriving``, which has the keys.
+
+        Summaries are fetched for the keys of the records that meet ``needs_earlier``.
+        """
         journal = stream_log(self._spark, self._journal.path, self._schema)
-        touched = self._merged(journal.unionByName(arriving.select(*self._keys), allowMissingColumns=True))
+        wanted = arriving.where(needs_earlier).select(*self._keys)
+        touched = self._merged(journal.unionByName(wanted, allowMissingColumns=True))
         fetched = touched.where("_batch IS NOT NULL").select(F.struct("*").alias("_summary"), "_batch")
 
         def store_and_handle(rows: DataFrame, label: str) -> None:

@@ -31,6 +31,7 @@ from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, maintai
 from apronlog.streaming.updating import flight_memory
 
 _APPLY_ORDER = ("batch", *EVENT_ORDER)
+_IS_ORDER = f"topic = '{ORDERS_TOPIC}'"
 
 
 class _Intake:
@@ -124,7 +125,7 @@ def start_raw_updates(
                 _append_results(results, result_log, batch.label)
 
     memory = flight_memory(_in_batch(intake.like_events), _APPLY_ORDER, checkpoint)
-    return memory.for_each_batch(_keyed(records), update, pace)
+    return memory.for_each_batch(_keyed(records), update, pace, needs_earlier=_IS_ORDER)
 
 
 def start_raw_leg_pairs(
@@ -190,7 +191,7 @@ def start_raw_system(
 
     return start_in_turn(
         pace,
-        lambda: memory.for_each_batch(_keyed(records), handle_commands, pace),
+        lambda: memory.for_each_batch(_keyed(records), handle_commands, pace, needs_earlier=_IS_ORDER),
         lambda: _start_pairing(like_events, _APPLY_ORDER, write_log, f"{output}/pairs", checkpoint, pace),
     )
 

@@ -49,7 +49,7 @@ def start_system(
     pairs = open_pair_table(spark, f"{output}/pairs")
     return start_in_turn(
         pace,
-        lambda: memory.for_each_batch(arriving, handle_commands, pace),
+        lambda: memory.for_each_batch(arriving, handle_commands, pace, needs_earlier="is_order"),
         lambda: maintain_table(legs.pairs(written), pairs, f"{checkpoint}/read_model", pace, name=name),
     )
 

@@ -40,7 +40,11 @@ def start_updates(
     create_logs(spark, result_log)
     arriving = updates.events(stream_log(spark, flight_log, UPDATED_LOG), stream_log(spark, order_log, LOG))
     memory = flight_memory(arriving, ["seq"], checkpoint)
-    return memory.for_each_batch(arriving, lambda batch: append_results(batch, batch.records, result_log), pace)
+
+    def update(batch: Batch) -> None:
+        append_results(batch, batch.records, result_log)
+
+    return memory.for_each_batch(arriving, update, pace, needs_earlier=history.IS_PATCH)
 
 
 def start_unordered_updates(

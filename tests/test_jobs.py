@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apronlog.jobs import commands, raw_logs, read_model
-from apronlog.model import COMMITS, DEAD_LETTERS, FLIGHT_STATE, LOG, RAW_LOG, UPDATED_LOG
+from apronlog.model import COMMITS, DEAD_LETTERS, FLIGHT_STATE, LOG, PAIR, RAW_LOG, UPDATED_LOG
 from apronlog.plans import flights, orders
 from apronlog.queries import flights as flight_queries
 from apronlog.queries import orders as order_queries
@@ -161,6 +161,13 @@ def test_a_lookup_is_answered_even_if_the_pair_schema_is_not_registered(spark, s
     assert answer.select("kkn", "schema_known").collect() == [(1, False)]
 
 
+def test_a_flight_is_found_on_either_side(spark, tmp_path):
+    legs = {1: (5, 6), 2: (None, 5), 3: (5, 5), 4: (6, None)}
+    pairs = [{"kkn_l": aircraft, "knr_l": one, "knr_s": other, "stt_l": 0} for aircraft, (one, other) in legs.items()]
+    found = read_model.look_up_flight(spark, deliver(tmp_path, pairs, PAIR), 5).select("kkn", "line_l", "line_s")
+    assert sorted(found.collect()) == [(aircraft, "STT_L: 1970-01-01T00:00:00Z", None) for aircraft in (1, 2, 3)]
+
+
 def test_flights_that_cannot_be_encoded_are_reported(spark, awkward_data, tmp_path):
     raw_logs.encode_flights(spark, location(awkward_data, "flight_log"), f"{tmp_path}/log", f"{tmp_path}/rejects")
     expected = [r for r in stored_rows(awkward_data, "flight_log") if not r["deleted"] and not by_hand.is_complete(r)]
