@@ -1,42 +1,43 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by alternating small-star and large-star steps over whole partitions.
 
-See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of links
-never grows, and a chain of n nodes takes about log n passes.
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014), and Park et al.,
+"Partition Aware Connected Component Computation in Distributed Systems" (ICDM 2016). Every node has
+a home partition. A home speaks for all its nodes of one component with a single link, so the root
+of a huge component is no hot key. A chain of n nodes takes at most about log n passes.
 """
 
+from functools import partial
+from itertools import count
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apronlog.operators.skew import spread_join
-from apronlog.sources.logs import save_point
-
-
-def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``node`` and ``root``, the least node of its component, for every linked node but the roots."""
-    ordered = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
-    edges = save_point(ordered.where("node != parent").distinct(), "links")
-    while True:
-        # Each pass is stored, so the plan stays short and a lost executor costs one pass at most.
-        edges = save_point(_small_star(_large_star(edges), like=edges), "links")
-        if edges.where("moved").isEmpty():
-            return edges.select("node", F.col("parent").alias("root"))
-
+from apronlog.functions import forests
+from apronlog.session import partitions_for
+from apronlog.sources.folders import scratch
+from apronlog.sources.logs import save_point, write_new
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+cloudpickle.register_pickle_by_value(forests)
 
+LINKS_PER_TASK = 500_000
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand every node on to the least parent of its parent."""
-    grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    joined = spread_join(edges, grandparents, ["parent"], ["node"], "left")
-    return joined.selectExpr("node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved")
+_LINK = "node BIGINT, parent BIGINT, home INT"
+_HANDED_ON = f"{_LINK}, at_home BOOLEAN, settled BOOLEAN"
 
 
-def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
-    """Leave every node its least parent, and hang its other parents under that one."""
-    joined = spread_join(edges, _least_parents(edges), ["node"], ["parent"], like=like)
-    rehung = joined.selectExpr(
-        "IF(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
-    )
-    return rehung.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
+def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``node`` and ``root``, the least node of its component, for every linked node but the roots."""
+    spark = links.sparkSession
+    ends = F.greatest(left, right).cast("long").alias("node"), F.least(left, right).cast("long").alias("parent")
+    with scratch(spark, "links") as folder:
+        edges = write_new(links.select(*ends).where("node != parent"), f"{folder}/given")
+        homes = partitions_for(spark, edges.count(), LINKS_PER_TASK)
+        edges = edges.mapInArrow(partial(forests.thin_out, homes=homes), _LINK)
+        for step in count():
+            joined = edges.repartitionById(homes, "home").mapInArrow(partial(forests.join_parents, homes=homes), _LINK)
+            handed = joined.repartitionById(homes, "home").mapInArrow(partial(forests.hand_on, homes=homes), _HANDED_ON)
+            # Each pass is stored, so the plan stays short and a lost executor costs one pass at most.
+            edges = write_new(handed, f"{folder}/pass-{step}")
+            if edges.where("NOT settled").count() == 0:
+                return save_point(edges.where("at_home").select("node", F.col("parent").alias("root")), "roots")

@@ -43,6 +43,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
+def partitions_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """The session's shuffle partitions, or more if one of them would get over ``per_task`` of ``amount``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-amount // per_task))
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
     """Run independent Spark actions alongside the block, which ends only when they have succeeded."""
