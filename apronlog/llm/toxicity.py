@@ -4,8 +4,8 @@ See Rendle, "Factorization Machines" (ICDM 2010). Besides its own weight, each t
 of factors, and every two terms of a text add the product of their vectors to its score. So the model
 can learn that an insult is toxic beside the name of a group and harmless elsewhere.
 
-A term is a lower-cased run of letters and digits. Only its presence counts, so that a few insults
-are not diluted by a long text.
+Terms are the lower-cased runs of letters and digits, and their stems, which let inflected forms share
+what is learned. Only a term's presence counts, so that a few insults are not diluted by a long text.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,9 @@ from apronlog.llm.arrays import changes, from_lists, group_numbers, group_sums,
 from apronlog.llm.tasks import Columns, labelled_sample, per_text
 from apronlog.llm.texts import Texts, Words
 
+# A stem is the beginning of a longer word.
+STEM_BYTES = 6
+
 # Bytes beyond ASCII stay within a term, and all ASCII but letters and digits separates terms.
 _TERM_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
 
@@ -53,19 +56,21 @@ class Training:
 
     At most ``max_examples`` labelled documents reach the fit. Of their terms, the ``max_terms`` that
     tell most about the label get parameters. The two penalties, per epoch, zero the weights and factors
-    of terms that only a few examples speak for; without them such noise adds up in long texts.
+    of terms that only a few examples speak for; without them such noise adds up in long texts. Each
+    step hides a share ``dropout`` of the terms, so that an insult learns to count without others beside it.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2_048
+    max_terms: int = 1_024
     rank: int = 8
     epochs: int = 8
     min_steps: int = 400
     batch_size: int = 256
     learning_rate: float = 1.0
     factor_learning_rate: float = 0.15
-    weight_penalty: float = 1.0
+    weight_penalty: float = 0.3
     factor_penalty: float = 4.0
+    dropout: float = 0.2
     seed: int = 0
 
 
@@ -91,7 +96,9 @@ def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 31-bit hashes of each text's different terms, and offsets that group them by text."""
     texts = Texts.of(pc.utf8_lower(column))
     words = Words.of(Texts(_TERM_BYTES[texts.data], texts.offsets))
-    keys = np.sort(group_numbers(words.offsets) << 32 | (words.hashes() >> 33).view(np.int64))
+    owners, long = group_numbers(words.offsets), np.flatnonzero(words.ends - words.starts > STEM_BYTES)
+    stems = ~words.texts.hashes(words.starts[long], words.starts[long] + STEM_BYTES)
+    keys = np.sort(np.append(owners, owners[long]) << 32 | (np.append(words.hashes(), stems) >> 33).view(np.int64))
     keys = keys[changes(keys)]
     return keys.astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
 
@@ -139,7 +146,9 @@ def _fit(hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, training: T
 
     for _ in range(max(training.min_steps, training.epochs * len(toxic) // size)):
         batch = random.choice(len(toxic), size, replace=False)
-        rows, groups = all_rows[ranges(offsets[batch], lengths[batch])], offsets_of(lengths[batch])
+        places = ranges(offsets[batch], lengths[batch])
+        shown = np.flatnonzero(random.random(len(places)) >= training.dropout)
+        rows, groups = all_rows[places[shown]], np.searchsorted(shown, offsets_of(lengths[batch]))
         logits, sums = model.logits(rows, groups)
         errors, examples = _sigmoid(logits) - toxic[batch], group_numbers(groups)
         weight_slopes = np.bincount(rows, errors[examples], len(terms))
