@@ -52,7 +52,8 @@ def pack_documents(
     settings = {"capacity": capacity, "end_id": end_id, "min_fragment": min_fragment}
     compute = partial(_pack, vocabulary=share_vocabulary(vocabulary), **settings)
     fields = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_PIECE}"
-    return per_partition(docs.select("doc_id", "text", F.spark_partition_id().alias("task")), compute, fields)
+    pieces = per_partition(docs.select("doc_id", "text"), compute, fields)
+    return pieces.withColumn("sequence_id", F.expr("shiftleft(BIGINT(spark_partition_id()), 32) + sequence_id"))
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -165,9 +166,8 @@ def _documents(batch: pa.RecordBatch, vocabulary: Broadcast, end_id: int) -> Ite
 def _pack(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, capacity: int, end_id: int, min_fragment: int | None
 ) -> Iterator[Columns]:
-    packer, next_id = SumOfSquaresPacker(capacity), None
+    packer, next_id = SumOfSquaresPacker(capacity), 0
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
-        next_id = part["task"][0].as_py() << 32 if next_id is None else next_id
         finished = []
         for rest in _documents(part, vocabulary, end_id):
             while len(rest.ids):
