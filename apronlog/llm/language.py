@@ -140,7 +140,8 @@ def _ngram_counts(column: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _tf_idf(slots: np.ndarray, counts: np.ndarray, offsets: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[slots]
+    """Counts are damped by their root. A logarithm would let a short quotation rival a long text."""
+    values = np.sqrt(counts, dtype=np.float32) * idf[slots]
     return values / np.repeat(np.sqrt(group_sums(values**2, offsets)), np.diff(offsets))
 
 
