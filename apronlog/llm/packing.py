@@ -23,13 +23,12 @@ from tokenizers import Tokenizer
 
 from apronlog.llm.arrays import offsets_of, ranges, to_lists
 from apronlog.llm.tasks import Columns, per_partition, slices
-from apronlog.llm.texts import Texts, Words
-from apronlog.llm.vocabulary import WordMemory, share_vocabulary
+from apronlog.llm.texts import Texts
+from apronlog.llm.vocabulary import WordMemory, share_vocabulary, words_to_encode
 
 MAX_OPEN_TOKENS = 16_000_000
 
-_SLICE_BYTES = 2 << 20
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 128
 _PIECE = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids ARRAY<INT>"
 
 
@@ -138,26 +137,23 @@ class SumOfSquaresPacker:
 def _word_ids(definition: str) -> WordMemory:
     tokenizer = Tokenizer.from_str(definition)
 
-    def encode(words: list[str]) -> list[bytes]:
-        encoded = []
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            cuts = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            encoded += [ids[start:end] for start, end in pairwise(cuts.tolist())]
-        return encoded
+            offsets.append(len(ids) + np.searchsorted(encoding.word_ids, np.arange(len(some))))
+            ids += encoding.ids
+        return np.array(ids, np.int32), np.concatenate([*offsets, [len(ids)]])
 
     return WordMemory(encode)
 
 
 def _documents(batch: pa.RecordBatch, vocabulary: Broadcast, end_id: int) -> Iterator[Piece]:
-    words = Words.of(Texts.of(batch["text"]))
-    different, places = words.distinct()
-    known, offsets = _word_ids(vocabulary.value).look_up(different)
-    lengths = np.diff(offsets)[places]
+    words = words_to_encode(Texts.of(batch["text"]))
+    known, starts, lengths = _word_ids(vocabulary.value).look_up(words)
     ends = offsets_of(lengths)[words.offsets]
-    ids = np.insert(known[ranges(offsets[places], lengths)], ends[1:], end_id)
+    ids = np.insert(known[ranges(starts, lengths)], ends[1:], end_id)
     for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), pairwise((ends + np.arange(len(ends))).tolist())):
         # A copy, or a piece that waits in an open sequence would keep the whole slice alive.
         yield Piece(doc_id, end - start, 0, ids[start:end].copy())
@@ -167,7 +163,7 @@ def _pack(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, capacity: int, end_id: int, min_fragment: int | None
 ) -> Iterator[Columns]:
     packer, next_id = SumOfSquaresPacker(capacity), 0
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         finished = []
         for rest in _documents(part, vocabulary, end_id):
             while len(rest.ids):

@@ -34,10 +34,6 @@ class Texts:
     def ascii_lower(self) -> "Texts":
         return Texts(self.data + (self.data - ord("A") < 26).view(np.uint8) * 32, self.offsets)
 
-    def in_word(self) -> np.ndarray:
-        """Whether each byte belongs to a word."""
-        return (self.data != 0x20) & (self.data - 0x09 > 4)
-
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each stretch of bytes, which is read eight bytes at a time."""
         n_blocks = (ends - starts + 7) // 8
@@ -57,11 +53,12 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts) -> "Words":
-        in_word = texts.in_word()
+    def of(cls, texts: Texts, cuts: np.ndarray | None = None) -> "Words":
+        """Besides white space, the byte positions ``cuts`` separate words."""
+        in_word = (texts.data != 0x20) & (texts.data - 0x09 > 4)
         continued = np.zeros(len(in_word) + 1, bool)
         continued[1:-1] = in_word[1:] & in_word[:-1]
-        continued[texts.offsets] = False
+        continued[texts.offsets if cuts is None else np.append(texts.offsets, cuts)] = False
         starts = np.flatnonzero(in_word & ~continued[:-1])
         ends = np.flatnonzero(in_word & ~continued[1:]) + 1
         return cls(texts, starts, ends, np.searchsorted(starts, texts.offsets))
@@ -72,12 +69,9 @@ class Words:
     def hashes(self) -> np.ndarray:
         return self.texts.hashes(self.starts, self.ends)
 
-    def distinct(self) -> tuple[list[bytes], np.ndarray]:
-        """The different words, and each word's place among them."""
-        joined, offsets = self.texts.data[self.texts.in_word()], offsets_of(self.ends - self.starts)
-        words = pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
-        encoded = words.dictionary_encode()
-        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+    def spelled_out(self, chosen: np.ndarray) -> list[str]:
+        data, spans = self.texts.data.tobytes(), zip(self.starts[chosen].tolist(), self.ends[chosen].tolist())
+        return [data[start:end].decode(errors="replace") for start, end in spans]
 
 
 def eight_byte_blocks(data: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ library without added begin and end tokens. A null text counts as empty. Every t
 itself, so nothing is shuffled.
 """
 
-from array import array
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 from apronlog.llm.arrays import offsets_of, ranges, to_lists
 from apronlog.llm.prefix_counter import PrefixCounter
 from apronlog.llm.tasks import Columns, per_text
-from apronlog.llm.texts import Texts, Words
-from apronlog.llm.vocabulary import WordMemory, share_vocabulary
-
-_SLICE_BYTES = 2 << 20
+from apronlog.llm.texts import Texts
+from apronlog.llm.vocabulary import WordMemory, share_vocabulary, words_to_encode
 
 
 def token_budget(text: Column | str, budget: int, vocabulary: str | None = None) -> Column:
@@ -29,7 +27,7 @@ def token_budget(text: Column | str, budget: int, vocabulary: str | None = None)
     if budget < 0:
         raise ValueError("a budget cannot be negative")
     compute = partial(_budgets, budget=budget, vocabulary=share_vocabulary(vocabulary))
-    return per_text(compute, text, "n_tokens BIGINT, fit_chars BIGINT, fit_tokens BIGINT", _SLICE_BYTES)
+    return per_text(compute, text, "n_tokens BIGINT, fit_chars BIGINT, fit_tokens BIGINT")
 
 
 def truncate_to_budget(text: Column | str, budget: int, vocabulary: str | None = None) -> Column:
@@ -40,13 +38,18 @@ def truncate_to_budget(text: Column | str, budget: int, vocabulary: str | None =
 def prefix_token_counts(text: Column | str, vocabulary: str | None = None) -> Column:
     """An array whose element ``i``, from 0, is the number of tokens of the first ``i`` characters."""
     compute = partial(_tables, vocabulary=share_vocabulary(vocabulary))
-    return per_text(compute, text, "counts ARRAY<INT>", _SLICE_BYTES)["counts"]
+    return per_text(compute, text, "counts ARRAY<INT>")["counts"]
 
 
 @lru_cache(maxsize=1)
 def _word_tables(definition: str) -> WordMemory:
     counter = PrefixCounter(definition)
-    return WordMemory(lambda words: [array("i", counter.counts(word)).tobytes() for word in words])
+
+    def work_out(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.fromiter(chain.from_iterable(map(counter.counts, words)), np.int32)
+        return counts, offsets_of(np.fromiter(map(len, words), np.int64))
+
+    return WordMemory(work_out)
 
 
 class _PrefixTables:
@@ -54,11 +57,9 @@ class _PrefixTables:
 
     def __init__(self, column: pa.Array, vocabulary: Broadcast):
         texts = Texts.of(column)
-        words = Words.of(texts)
-        different, places = words.distinct()
-        self._within, offsets = _word_tables(vocabulary.value).look_up(different)
-        self._entries, self._lengths = offsets[places], np.diff(offsets)[places]
-        self._before = offsets_of(self._within[offsets[1:] - 1][places])
+        words = words_to_encode(texts)
+        self._within, self._entries, self._lengths = _word_tables(vocabulary.value).look_up(words)
+        self._before = offsets_of(self._within[self._entries + self._lengths - 1])
         continuations = np.flatnonzero(texts.data >> 6 == 2)
         self._starts = words.starts - np.searchsorted(continuations, words.starts)
         self._texts = texts.offsets - np.searchsorted(continuations, texts.offsets)

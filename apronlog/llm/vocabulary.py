@@ -1,52 +1,80 @@
 """Byte-pair vocabularies with word ends, and a memory for what was worked out for each word.
 
-Such a tokenizer drops white space and never lets a token cross it. The tokens of a text are those
-of its words, so each different word has to be looked at only once.
+Such a tokenizer ignores case, drops white space and never lets a token cross it. The tokens of a text
+are those of its words, so each different word has to be looked at only once.
 """
 
 import json
 import os
 from collections.abc import Callable
-from itertools import islice
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
-from apronlog.llm.arrays import offsets_of
+from apronlog.llm.texts import Texts, Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# About 100 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 500_000
+# Together these take at most about 200 MB in each Python worker.
+WORD_SLOTS = 1 << 22
+MAX_REMEMBERED_NUMBERS = 1 << 25
 
 
 def share_vocabulary(path: str | None = None) -> Broadcast:
     """Send a ``tokenizers`` JSON file to the executors; by default the one in ``$TOKENIZER_DIR``."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     definition = json.loads(Path(path).read_text(encoding="utf-8"))
-    if definition["model"].get("type") != "BPE" or not definition["model"].get("end_of_word_suffix"):
-        raise ValueError(f"{path} is not a byte-pair vocabulary with word ends")
     unbounded = json.dumps({**definition, "truncation": None, "padding": None})
+    encode = partial(Tokenizer.from_str(unbounded).encode, add_special_tokens=False)
+    if not definition["model"].get("end_of_word_suffix") or encode("Ab,\n Cd.").ids != encode("ab , cd .").ids:
+        raise ValueError(f"{path} is not an uncased byte-pair vocabulary with word ends")
     return SparkSession.active().sparkContext.broadcast(unbounded)
 
 
+def words_to_encode(texts: Texts) -> Words:
+    """Words whose tokens add up to those of the texts, in as few different forms as is cheap.
+
+    A capital at the start is lowered, and a full stop or comma after a letter begins a word of its own.
+    """
+    data = texts.data.copy()
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    words = Words.of(Texts(data, texts.offsets), cuts=marks[(data[marks - 1] | 32) - ord("a") < 26])
+    data[words.starts[data[words.starts] - ord("A") < 26]] += 32
+    return words
+
+
 class WordMemory:
-    """Remembers a list of 32-bit numbers for each word. ``work_out`` supplies those of new words, as bytes."""
+    """Remembers a list of numbers for each word, under the word's 64-bit hash.
 
-    def __init__(self, work_out: Callable[[list[str]], list[bytes]]):
+    ``work_out`` supplies the numbers of new words, joined, and offsets that group them. Each hash has
+    one slot, and a new word takes it over.
+    """
+
+    def __init__(self, work_out: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._work_out = work_out
-        self._known: dict[bytes, bytes] = {}
-
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all ``words``, and offsets that group them by word."""
-        found = list(map(self._known.get, words))
-        missing = [place for place, numbers in enumerate(found) if numbers is None]
-        worked_out = self._work_out([words[place].decode(errors="replace") for place in missing])
-        for place, numbers in zip(missing, worked_out):
-            found[place] = self._known[words[place]] = numbers
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            # Frequent words turn up early, so the newest go.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS * 2 // 3))
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return np.frombuffer(b"".join(found), np.int32), offsets_of(lengths)
+        self._forget()
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of numbers, with the start and length of each word's list in it."""
+        if self._used > MAX_REMEMBERED_NUMBERS:
+            self._forget()
+        hashes = words.hashes()
+        slots = (hashes % WORD_SLOTS).view(np.int64)
+        found = self._slots.take(slots)
+        missing = np.flatnonzero(found["hash"] != hashes)
+        _, firsts, copies = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        numbers, offsets = self._work_out(words.spelled_out(missing[firsts]))
+        entries = np.rec.fromarrays([hashes[missing[firsts]], self._used + offsets[:-1], np.diff(offsets)], found.dtype)
+        found[missing], self._slots[slots[missing[firsts]]] = entries[copies], entries
+        if self._used + len(numbers) > len(self._numbers):
+            self._numbers = np.append(self._numbers[: self._used], numbers)
+        self._numbers[self._used : self._used + len(numbers)] = numbers
+        self._used += len(numbers)
+        return self._numbers, found["start"].astype(np.int64), found["length"].astype(np.int64)
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(WORD_SLOTS, [("hash", np.uint64), ("start", np.uint32), ("length", np.uint32)])
+        self._numbers, self._used = np.empty(MAX_REMEMBERED_NUMBERS, np.int32), 0
