@@ -12,6 +12,9 @@ DAY = 24 * HOUR
 EARLIEST_MICROS = -62_135_596_800_000_000
 LATEST_MICROS = 253_402_300_799_999_999
 
+# Options with which ``to_json`` and ``from_json`` keep every microsecond.
+EXACT_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def from_epoch_micros(micros: Column) -> Column:
     """The instant of an epoch time, or null outside the years 1 to 9999."""

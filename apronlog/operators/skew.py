@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from apronlog.functions.times import EXACT_JSON_TIMES
+
 # A task gets through fewer rows than this sooner than they could be divided.
 HOT_ROWS_SETTING = "spark.apronlog.minHotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
@@ -25,8 +27,6 @@ MAX_CUTS = 2 * SLICES_PER_HOT_SHARE * MAX_HOT_KEYS
 # For tables of a few numbers per row, this is in the order of 100 MB per executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 Joiner = Callable[[DataFrame], DataFrame]
 
 
@@ -46,36 +46,39 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys":
-        """Sample the key and order columns. A key is hot if it would fill half a shuffle partition.
+        """Sample the key and order columns in one pass. A key is hot if it would fill half a shuffle partition.
 
-        The sample has a fixed size per shuffle partition however large the input is, and at most
-        ``MAX_CUTS`` of its rows are collected. Without ``keys`` all rows form one hot group.
+        At most ``MAX_CUTS`` rows of the sample are collected. Without ``keys`` all rows form one hot group.
         """
         settings = rows.sparkSession.conf
         partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         shares = min(2 * int(partitions or settings.get("spark.sql.shuffle.partitions")), MAX_HOT_KEYS)
         least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        total = rows.count()
-        # Even in a single task, so few rows cost no more than finding and cutting hot keys would.
-        if keys and total <= 3 * least_rows:
-            return cls(keys, order)
-
-        hot_rows = max(least_rows if keys else min(least_rows, total / 4), total / shares, 1)
-        fraction = min(1.0, SLICES_PER_HOT_SHARE * SAMPLES_PER_SLICE / hot_rows)
-        hot_samples = hot_rows * fraction
-        stride = max(1, int(hot_samples / SLICES_PER_HOT_SHARE + 0.5))
-        sample = rows.select(cls(keys, order)._place().alias("place")).sample(fraction, seed=0)
-        same_key = Window.partitionBy("place.key_hash").orderBy("place")
-        whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        cuts = (
-            sample.withColumns({"nth": F.row_number().over(same_key), "n": F.count("place").over(whole_key)})
-            .where(f"n >= {hot_samples} AND nth % {stride} = 0")
-            .orderBy(F.desc("n"), "place")
-            .limit(MAX_CUTS)
-            .orderBy("place")
-            .select("place.key_hash", F.to_json("place", _EXACT_TIMES))
-            .collect()
-        )
+        least_samples = max(1, min(least_rows, SLICES_PER_HOT_SHARE * SAMPLES_PER_SLICE))
+        places = rows.select(cls(keys, order)._place().alias("place"))
+        sample = places.sample(least_samples / max(least_rows, 1), seed=0).persist()
+        try:
+            n_samples = sample.count()
+            # Even in a single task, so few rows cost no more than cutting hot keys would.
+            if n_samples <= 3 * least_samples:
+                return cls(keys, order)
+            # From here on, the sample has a fixed size per shuffle partition however large the input is.
+            hot_samples = min(max(least_samples, n_samples / shares), SLICES_PER_HOT_SHARE * SAMPLES_PER_SLICE)
+            thinned = sample.sample(min(1.0, hot_samples * shares / n_samples), seed=1)
+            stride = max(1, int(hot_samples / SLICES_PER_HOT_SHARE + 0.5))
+            same_key = Window.partitionBy("place.key_hash").orderBy("place")
+            whole_key = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            cuts = (
+                thinned.withColumns({"nth": F.row_number().over(same_key), "n": F.count("place").over(whole_key)})
+                .where(f"n >= {hot_samples} AND nth % {stride} = 0")
+                .orderBy(F.desc("n"), "place")
+                .limit(MAX_CUTS)
+                .orderBy("place")
+                .select("place.key_hash", F.to_json("place", EXACT_JSON_TIMES))
+                .collect()
+            )
+        finally:
+            sample.unpersist()
         cut_type = sample.schema.toNullable()["place"].dataType
         return cls(keys, order, [key_hash for key_hash, _ in cuts], [cut for _, cut in cuts], cut_type)
 
@@ -95,9 +98,12 @@ class HotKeys:
 
     def slice_count(self) -> Column:
         """The number of slices that a row's key needs."""
-        counts = {key_hash: cuts + 1 for key_hash, cuts in Counter(self.hashes).most_common()}
-        by_hash = F.from_json(F.lit(json.dumps(counts)), "map<string, int>")
-        return F.when(self.is_hot(), by_hash[_key_hash(self.keys).cast("string")]).otherwise(1)
+        return self._by_key(dict(Counter(self.hashes).most_common())) + 1
+
+    def with_turn(self, rows: DataFrame, name: str) -> DataFrame:
+        """``with_slice``, but counting from 0 within every key."""
+        first_cuts = {key_hash: place for place, key_hash in reversed(list(enumerate(self.hashes)))}
+        return self.with_slice(rows, name).withColumn(name, F.col(name) - self._by_key(first_cuts))
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a number that rises with the position within a hot key, and is 0 for all other keys.
@@ -109,10 +115,15 @@ class HotKeys:
         rows = rows.withColumns({name: F.lit(0), "_place": F.when(self.is_hot(), self._place().cast(self.cut_type))})
         for power in reversed(range(len(self.cuts).bit_length())):
             listed = ",".join(self.cuts[2**power - 1 :: 2 ** (power + 1)])
-            cut = F.get(F.from_json(F.lit(f"[{listed}]"), ArrayType(self.cut_type), _EXACT_TIMES), passed)
+            cut = F.get(F.from_json(F.lit(f"[{listed}]"), ArrayType(self.cut_type), EXACT_JSON_TIMES), passed)
             rows = rows.withColumn(name, 2 * passed + F.when(cut <= place, 1).otherwise(0))
         return rows.drop("_place")
 
+    def _by_key(self, numbers: dict[int, int]) -> Column:
+        """The number given for the hash of a row's key, and 0 if the key is not hot."""
+        by_hash = F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")
+        return F.when(self.is_hot(), by_hash[_key_hash(self.keys).cast("string")]).otherwise(0)
+
     def _place(self) -> Column:
         return F.struct(_key_hash(self.keys).alias("key_hash"), *self.order)
 
