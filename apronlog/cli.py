@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.jobs import commands, forecasts, raw_logs, read_model, retention
+from apronlog.jobs import commands, forecasts, raw_logs, raw_producers, read_model, retention
 from apronlog.queries.catalog import run_query
 from apronlog.session import build_session
 from apronlog.streaming import answering, ingest, raw_services, retracting, system, tables, updating, validation
@@ -35,6 +35,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "migrate-schemas": raw_logs.migrate_schemas,
     "import-raw": raw_logs.import_raw_logs,
     "compact-raw": raw_logs.compact_raw_log,
+    "compact-raw-flights": raw_logs.compact_raw_flights,
+    "current-raw-flights": raw_logs.current_raw_flights,
+    "publish-raw-flights": raw_producers.publish_raw_flights,
+    "issue-raw-orders": raw_producers.issue_raw_orders,
     "update-raw": raw_logs.update_raw_flights,
     "pair-raw": raw_logs.pair_raw_flights,
     "resume-validation": raw_logs.resume_validation,
@@ -42,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "lookup": read_model.look_up_aircraft,
+    "lookup-by-name": read_model.look_up_by_name,
     "lookup-flight": read_model.look_up_flight,
     "predict-delays": forecasts.predict_delays,
     "predict-ground-times": forecasts.predict_ground_times,
@@ -94,7 +99,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if parameter.annotation is Pace:
         parser.add_argument("--interval", default=Pace.interval, help="time between batches (default: %(default)s)")
         parser.add_argument("--catch-up", action="store_true", help="read what is there, then stop")
-        parser.add_argument("--max-bytes", type=int, help="bound on a batch's input, where order does not matter")
+        parser.add_argument("--max-bytes", type=int, help="bound on a batch's input")
     elif parameter.annotation == Mapping[str, Column]:
         parser.add_argument(option, required=True, nargs="+", metavar="FIELD=SQL")
     else:

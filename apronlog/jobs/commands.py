@@ -2,42 +2,44 @@
 
 import random
 from collections.abc import Mapping
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronlog.jobs.read_model import write_pairs
-from apronlog.model import FEED, FLIGHT_STATE, GREATEST_SEQ, LOG
+from apronlog.model import FEED, FLIGHT_STATE, GREATEST_SEQ, LIVE_LOG, LOG
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import flights, legs, orders, updates
 from apronlog.session import meanwhile
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import append_segment, create_logs, no_rows, read_log, stored_meanwhile, write_new
 
-MAX_POSITIONS_PER_RECORD = 1_000
-
 _APPLIED_THROUGH = "through_"
 
 
 def publish_flights(
-    spark: SparkSession, feed: str, flight_log: str, rejects: str, run_id: str | None = None
+    spark: SparkSession,
+    feed: str,
+    flight_log: str,
+    rejects: str,
+    order_log: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append a delivery's complete flights to the flight log, each keyed by its flight id.
 
-    The other lines are appended to ``rejects``. A retry with the same ``run_id`` adds nothing twice.
+    They follow everything in ``order_log`` too, so that no earlier order changes them. The other lines
+    are appended to ``rejects``. A retry with the same ``run_id`` adds nothing twice.
     """
     label = f"delivery-{run_id or uuid4().hex}"
     lines = read_log(spark, feed, FEED)
-    with meanwhile(spark, lambda: append_segment(flights.unpublishable(lines), rejects, label)):
-        first_seq = _next_seq(spark, flight_log)
-        first_line, last_line, n_lines = lines.agg(F.min("feed_id"), F.max("feed_id"), F.count("*")).first()
-        records = flights.publishable(lines)
-        # Positions may have gaps, so line numbers serve without a sort unless they would waste too many.
-        if n_lines and last_line - first_line < MAX_POSITIONS_PER_RECORD * n_lines:
-            return _send(records.withColumn("seq", F.col("feed_id") - first_line + first_seq), flight_log, label)
-        with stored_meanwhile(records, "delivery") as stored:
-            return _send(number_rows(stored, ["feed_id"], "seq", first_seq), flight_log, label)
+    with (
+        meanwhile(spark, lambda: append_segment(flights.unpublishable(lines), rejects, label)),
+        stored_meanwhile(flights.publishable(lines), "delivery") as records,
+    ):
+        first_seq = _next_seq(spark, flight_log, order_log)
+        return _send(number_rows(records, ["feed_id"], "seq", first_seq), flight_log, label)
 
 
 def issue_orders(
@@ -55,22 +57,23 @@ def issue_orders(
     ``assignments`` gives the fields to set as expressions over the flight. Without a ``seed``
     every run chooses other flights. A retry with the same ``run_id`` adds nothing twice.
     """
-    table = write_new(flights.current(read_log(spark, flight_log, LOG)), flight_table)
+    table = write_new(flights.current(read_log(spark, flight_log, LIVE_LOG)), flight_table)
     chosen = flights.sample(table, rate, random.getrandbits(31) if seed is None else seed)
-    first_seq = _next_seq(spark, order_log, flight_log)
-    placed = number_rows(orders.derive(chosen, assignments), ["rec_key"], "seq", first_seq)
-    return _send(placed, order_log, f"issued-{run_id or uuid4().hex}")
+    with stored_meanwhile(orders.derive(chosen, assignments), "issued") as issued:
+        placed = number_rows(issued, ["rec_key"], "seq", _next_seq(spark, order_log, flight_log))
+        return _send(placed, order_log, f"issued-{run_id or uuid4().hex}")
 
 
 def _send(records: DataFrame, log: str, label: str) -> DataFrame:
     return append_segment(records.withColumn("rec_ts", F.current_timestamp()), log, label)
 
 
-def _next_seq(spark: SparkSession, log: str, *related_logs: str) -> int:
-    """The position after everything in ``log``, which may be new, and in the ``related_logs``."""
-    create_logs(spark, log)
-    ends = [read_log(spark, path, LOG).agg(F.max("seq")).first()[0] for path in (log, *related_logs)]
-    last = max((end for end in ends if end is not None), default=0)
+def _next_seq(spark: SparkSession, log: str, related_log: str | None) -> int:
+    """The position after everything in both logs, which may be new."""
+    paths = [log, related_log] if related_log else [log]
+    create_logs(spark, *paths)
+    records = reduce(DataFrame.unionByName, [read_log(spark, path, LOG) for path in paths])
+    last = records.agg(F.max("seq")).first()[0] or 0
     if last == GREATEST_SEQ:
         raise ValueError(f"no position is left for appending to {log}")
     return last + 1
@@ -124,4 +127,4 @@ def apply_new_records(
 
 def compact_flights(spark: SparkSession, flight_log: str, compacted_log: str) -> DataFrame:
     """Write a copy of the flight log without superseded records."""
-    return write_new(flights.compacted(read_log(spark, flight_log, LOG)), compacted_log)
+    return write_new(flights.compacted(read_log(spark, flight_log, LIVE_LOG)), compacted_log)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apronlog.jobs.read_model import write_pairs
-from apronlog.model import COMMITS, ENCODED_LOG, FIELDS, FLIGHT, FLIGHTS_TOPIC, LOG, ORDERS_TOPIC, PAIR
+from apronlog.model import COMMITS, ENCODED_LOG, FIELDS, FLIGHT, FLIGHTS_TOPIC, LIVE_RAW_LOG, LOG, ORDERS_TOPIC, PAIR
 from apronlog.operators import history
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import legs, orders, partitions, raw_log
@@ -85,12 +85,13 @@ def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, qu
     """Write the raw logs as typed logs, which every other job can read.
 
     They lie in ``topic=flights`` and ``topic=orders`` below ``output``. ``seq`` numbers the distinct
-    readable records of both in arrival order. Results that the update service sent back to a Kafka
-    topic are left out, since applying the imported orders gives them again.
+    readable records of both in arrival order. Results that the update service sent back to the flight
+    log become flights right behind their orders, since compaction may have left nothing else of them.
     """
-    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw, results=False)))
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
     with readable_records(timed, schemas, quarantine) as records:
-        numbered = number_rows(records, raw_log.ARRIVAL_ORDER, "seq").select(*LOG.names, "topic")
+        position = raw_log.event_position()
+        numbered = number_rows(records.withColumns(position), list(position), "seq").select(*LOG.names, "topic")
         write_parquet(numbered, output, partition_by="topic")
     create_logs(spark, *[f"{output}/topic={topic}" for topic in (FLIGHTS_TOPIC, ORDERS_TOPIC)])
     return spark.read.schema(numbered.schema).parquet(output).select("topic", *LOG.names)
@@ -98,9 +99,9 @@ def import_raw_logs(spark: SparkSession, raw: str, schemas: str, output: str, qu
 
 def update_raw_flights(spark: SparkSession, raw: str, schemas: str, result_log: str, quarantine: str) -> DataFrame:
     """Apply the valid raw orders to the raw flights and write each result encoded."""
-    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw, results=False)))
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw)))
     with readable_records(timed, schemas, quarantine) as records:
-        traced = history.trace(raw_log.events(records).where("rec_key IS NOT NULL"), FLIGHT, raw_log.EVENT_ORDER)
+        traced = history.trace(raw_log.events(records).where("rec_key IS NOT NULL"), FLIGHT, raw_log.WRITE_ORDER)
         results = history.writes(traced.where(history.IS_PATCH), FLIGHT)
         return write_new(raw_log.as_flight_records(results), result_log)
 
@@ -109,7 +110,27 @@ def pair_raw_flights(spark: SparkSession, raw: str, schemas: str, pair_table: st
     """Build the pair table straight from the raw flight log."""
     timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC))
     with readable_records(timed, schemas, quarantine) as flights:
-        return write_pairs(legs.pairs(raw_log.events(flights), raw_log.EVENT_ORDER), pair_table)
+        return write_pairs(legs.pairs(raw_log.events(flights), raw_log.WRITE_ORDER), pair_table)
+
+
+def current_raw_flights(spark: SparkSession, raw: str, schemas: str, flight_table: str, quarantine: str) -> DataFrame:
+    """Write the flights that exist at the end of the raw flight log, each with the partition of its last record."""
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC))
+    with readable_records(timed, schemas, quarantine) as flights:
+        last = raw_log.last_flights(flights.drop("key_bytes", "value_bytes", "fault"))
+        return write_new(last.where("NOT deleted").select("rec_key", "partition_id", *FIELDS), flight_table)
+
+
+def compact_raw_flights(spark: SparkSession, raw: str, schemas: str, compacted_log: str, quarantine: str) -> DataFrame:
+    """Write a raw flight log that a new update service can start from: each flight's last record, as it was.
+
+    That may be a result or a tombstone. Unlike a broker's compaction, this one looks across
+    partitions, and lets no unreadable record supersede a readable one.
+    """
+    timed = raw_log.with_log_time(raw_log.of_topics(read_raw_log(spark, raw), FLIGHTS_TOPIC))
+    with readable_records(timed.withColumn("as_sent", F.col("value_bytes")), schemas, quarantine) as flights:
+        intact = flights.withColumn("value_bytes", F.col("as_sent")).select(*timed.columns, "rec_key")
+        return write_new(raw_log.last_flights(intact).select(LIVE_RAW_LOG.names), compacted_log)
 
 
 def resume_validation(

@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apronlog.model import ARRIVAL, DEPARTURE, LOG, PAIR, PAIR_SCHEMA_ID, REGISTERED_SCHEMAS, UPDATED_LOG
+from apronlog.model import ARRIVAL, DEPARTURE, LIVE_LOG, LOG, PAIR, PAIR_SCHEMA_ID, REGISTERED_SCHEMAS
 from apronlog.plans import legs, lookups
 from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
@@ -24,7 +24,7 @@ def build_read_model(spark: SparkSession, flight_log: str, output: str) -> DataF
     Below ``output``, writes the latest arrivals to ``legs/side=L``, the latest departures to
     ``legs/side=S`` and their join to ``pairs``. The log is read once.
     """
-    latest = legs.latest_legs(read_log(spark, flight_log, UPDATED_LOG))
+    latest = legs.latest_legs(read_log(spark, flight_log, LIVE_LOG))
     by_side = latest.withColumn("side", F.col("lsk_agg")).sortWithinPartitions("side", "kkn_key")
     write_parquet(by_side, f"{output}/legs", partition_by="side")
     arrivals, departures = (
@@ -46,7 +46,7 @@ def load_into_read_model(spark: SparkSession, flight_log: str, output: str, wher
     position of every value, so loads may come in any order and may be repeated. Only the aircraft
     that a load touches are read and rewritten.
     """
-    log = read_log(spark, flight_log, UPDATED_LOG)
+    log = read_log(spark, flight_log, LIVE_LOG)
     load, label = log if where is None else log.where(where), f"load-{uuid4().hex}"
     slots = KeyedTable.ensure(spark, f"{output}/slots", ["kkn"], legs.stamped_slots(load).schema)
     pairs = open_pair_table(spark, f"{output}/pairs")
@@ -73,6 +73,12 @@ def look_up_aircraft(spark: SparkSession, pair_table: str, schemas: str, aircraf
     return answer.withColumn("schema_known", F.lit(not registered.isEmpty()))
 
 
+def look_up_by_name(spark: SparkSession, name: str, aircraft: int) -> DataFrame:
+    """Fetch one aircraft's two times by SQL from the pair table that a service keeps under ``name``."""
+    statement = "SELECT kkn_l, stt_l, stt_s FROM IDENTIFIER(:name) WHERE kkn_l = :aircraft"
+    return spark.sql(statement, args={"name": name, "aircraft": aircraft})
+
+
 def look_up_flight(spark: SparkSession, pair_table: str, flight: int) -> DataFrame:
     """Fetch the arrival and departure time of the pairs that one flight belongs to."""
     return lookups.flight_times(read_table(spark, pair_table, PAIR), flight)

@@ -57,6 +57,10 @@ LOG = _schema(seq=_LONG, rec_ts=_TIME, rec_key=_LONG, deleted=_FLAG, **_FLIGHT_T
 # A flight log that also holds the results of orders. Their ``origin`` is "order".
 UPDATED_LOG = StructType([StructField("origin", _TEXT), *LOG])
 
+# An updated log as a service appends to it. The result of an order that came after its flight had moved on
+# has the ``seq`` of the record that it met, and ``late`` holds the order's own. Other logs read as this too.
+LIVE_LOG = StructType([*UPDATED_LOG, StructField("late", _schema(applied_at=_TIME, seq=_LONG))])
+
 # An order that has no place in a log yet.
 ORDER = _schema(rec_key=_LONG, deleted=_FLAG, **_FLIGHT_TYPES)
 
@@ -69,6 +73,12 @@ PAIR_RECORD = _pair_schema(_LONG)
 RAW_LOG = _schema(
     topic=_TEXT, partition_id=_LONG, log_offset=_LONG, rec_ts=_TIME, key_bytes=_BYTES, value_bytes=_BYTES
 )
+
+# The result of a raw order has the bytes of any other flight. ``result_at`` tells where in the history it belongs.
+_RAW_POSITION = {"log_time": _TIME, "is_order": _FLAG, "partition_id": _LONG, "log_offset": _LONG}
+RESULT_POSITION = _schema(**_RAW_POSITION, late=_schema(applied_at=_TIME, **_RAW_POSITION))
+LIVE_RAW_LOG = StructType([*RAW_LOG, StructField("result_at", RESULT_POSITION)])
+
 ENCODED_LOG = _schema(seq=_LONG, key_bytes=_BYTES, value_bytes=_BYTES)
 ENCODED_CHANGES = _schema(commit=_LONG, key_bytes=_BYTES, value_bytes=_BYTES)
 DEAD_LETTERS = StructType([*RAW_LOG, StructField("fault", _TEXT)])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from apronlog.functions.latest import position, stamped
 from apronlog.operators.patches import Entity, is_valid
 from apronlog.operators.tables import merge_stamped
-from apronlog.operators.timeline import Running, Timeline, last_before, max_overall
+from apronlog.operators.timeline import Running, Timeline, last_before
 
 # Kinds of event, in the order in which they take effect at one position. A result is a whole
 # record that already contains the patch at its position.
@@ -29,13 +29,8 @@ IS_WHOLE = f"kind != {PATCH}"
 
 def as_events(records: DataFrame, patches: DataFrame, entity: Entity) -> DataFrame:
     """Whole records and the valid, keyed ones among ``patches`` as one DataFrame of events."""
-    return records.withColumn("kind", F.lit(RECORD)).unionByName(classify(patches, F.lit(True), entity))
-
-
-def classify(rows: DataFrame, is_patch: Column, entity: Entity) -> DataFrame:
-    """``as_events`` for records and patches that lie in one DataFrame."""
-    usable = rows.where(~is_patch | (is_valid(entity) & F.isnotnull(entity.key)))
-    return usable.withColumn("kind", F.when(is_patch, PATCH).otherwise(RECORD))
+    usable = patches.where(is_valid(entity) & F.isnotnull(entity.key))
+    return records.withColumn("kind", F.lit(RECORD)).unionByName(usable.withColumn("kind", F.lit(PATCH)))
 
 
 def of_last_record(value: Column) -> Running:
@@ -116,18 +111,3 @@ def resolve(digests: DataFrame, entity: Entity, order: Sequence[str]) -> DataFra
         f"record IS NULL OR record.value.deleted OR (record.value.sentinel AND {patched_last}) AS deleted",
         *[f"{value} AS `{name}`" for name, value in values.items()],
     )
-
-
-def continue_history(digests: DataFrame, events: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame:
-    """The ``writes`` of the new patches among ``events``, given ``digests`` of all earlier events.
-
-    A patch is not new if its key's digest, or a result among the events, is already at or beyond
-    its position. So events that are delivered again write nothing.
-    """
-    known = resolve(digests, entity, order).withColumn("_settled", F.lit(True))
-    arrived = events.where(F.isnotnull(entity.key)).withColumn("_settled", F.col("kind") == RESULT)
-    together = arrived.unionByName(known, allowMissingColumns=True)
-    at = position([*order, "kind"])
-    traced = trace(together, entity, order, like=arrived, _settled_at=max_overall(F.when(F.col("_settled"), at)))
-    is_new = F.expr(IS_PATCH) & F.coalesce(at > F.col("_settled_at"), F.lit(True))
-    return writes(traced.where(is_new), entity).select(*events.columns)

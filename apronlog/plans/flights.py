@@ -9,9 +9,21 @@ from apronlog.operators import tables
 from apronlog.operators.timeline import Timeline, last_before, next_value, sum_before
 
 
+def in_write_order(log: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A log with the columns that put its records in order, and their names. Works on streams.
+
+    The result of an order follows a flight with the same ``seq``, and those of late orders follow both.
+    """
+    if "origin" not in log.columns:
+        return log, ["seq"]
+    lateness = "late" if "late" in log.columns else "0"
+    return log.withColumn("by_order", F.expr(f"IF(origin = 'order', struct({lateness}), NULL)")), ["seq", "by_order"]
+
+
 def compacted(log: DataFrame) -> DataFrame:
     """Each flight's last record, tombstones included, at its original position. Works on streams."""
-    return tables.compact(log, "rec_key", ["seq"])
+    ordered, order = in_write_order(log)
+    return tables.compact(ordered, "rec_key", order).select(log.columns)
 
 
 def existing(last_records: DataFrame) -> DataFrame:

@@ -39,13 +39,8 @@ def writes(log: DataFrame) -> DataFrame:
 
 
 def _ordered(log: DataFrame, order: Sequence[str] | None = None) -> tuple[DataFrame, Sequence[str]]:
-    """The ``writes`` of a log, and the columns that put them in order unless the caller names them.
-
-    The result of an order follows a flight with the same ``seq``.
-    """
-    if order is None and "origin" in log.columns:
-        return writes(log).withColumn("by_order", F.expr("origin <=> 'order'")), ["seq", "by_order"]
-    return writes(log), order or ["seq"]
+    """The ``writes`` of a log, and the columns that put them in order unless the caller names them."""
+    return (writes(log), order) if order else flights.in_write_order(writes(log))
 
 
 def latest_legs(log: DataFrame) -> DataFrame:
@@ -91,12 +86,17 @@ def slots(log: DataFrame, order: Sequence[str] | None = None, fields: Sequence[s
     return written.groupBy("kkn").agg(*latest)
 
 
-def stamped_slots(log: DataFrame, known: DataFrame | None = None, fields: Sequence[str] = LEG_FIELDS) -> DataFrame:
+def stamped_slots(
+    log: DataFrame,
+    known: DataFrame | None = None,
+    fields: Sequence[str] = LEG_FIELDS,
+    order: Sequence[str] | None = None,
+) -> DataFrame:
     """``slots`` with the position of every value, so that they can be stored and extended.
 
     ``known`` holds such slots of other parts of the log, which may be newer or overlap this one.
     """
-    written, order = _ordered(log)
+    written, order = _ordered(log, order)
     values = written.select("kkn", *stamped(side_values(fields), position(order)))
     return merge_stamped(values if known is None else values.unionByName(known), ["kkn"])
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from apronlog.functions.times import DAY, HOUR, micros_between, micros_into, start_of
 from apronlog.model import FIELDS, FLIGHT, ORDER, RESERVED_KEY
@@ -52,13 +53,18 @@ def squashed(orders: DataFrame) -> DataFrame:
     return patches.squash(distinct, FLIGHT, ["seq"]).withColumnsRenamed(renamed)
 
 
-def derive(current_flights: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
-    """One order per flight that sets the ``assignments``, which are expressions over that flight."""
+def derive(current_flights: DataFrame, assignments: Mapping[str, Column], *kept: str) -> DataFrame:
+    """One order per flight that sets the ``assignments``, which are expressions over that flight.
+
+    The flight's ``kept`` columns follow those of the order.
+    """
     refused = set(assignments) - set(ASSIGNABLE_FIELDS)
     if refused:
         raise ValueError(f"bulk orders can set only {ASSIGNABLE_FIELDS}, not {sorted(refused)}")
     targets = current_flights.where(F.col("rec_key") != RESERVED_KEY)
-    return tables.project(targets, ORDER, {"rec_key": F.col("rec_key"), "deleted": F.lit(False), **assignments})
+    copied = {name: F.col(name) for name in ("rec_key", *kept)}
+    schema = StructType([*ORDER, *(targets.schema[name] for name in kept)])
+    return tables.project(targets, schema, {**copied, "deleted": F.lit(False), **assignments})
 
 
 def retime_for_closure(current_flights: DataFrame, closes: timedelta, opens: timedelta) -> DataFrame:

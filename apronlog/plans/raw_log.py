@@ -23,8 +23,9 @@ from apronlog.model import (
     REQUIRED_FIELDS,
 )
 from apronlog.operators import codec, history
-from apronlog.operators.tables import latest_rows
-from apronlog.operators.timeline import Timeline, max_before, max_overall, number_rows, scan_in_order
+from apronlog.operators.patches import is_valid
+from apronlog.operators.tables import compact, latest_rows
+from apronlog.operators.timeline import Timeline, max_before, number_rows
 from apronlog.plans import flights
 from apronlog.sources.logs import save_point
 from apronlog.sources.registry import RegisteredSchema
@@ -38,6 +39,11 @@ ARRIVAL_ORDER = ("log_time", *ADDRESS)
 # The same order for ``events``. Their positions are copied and stored a lot, so these hold no text.
 EVENT_ORDER = ("log_time", "is_order", "partition_id", "log_offset")
 
+# The results of late orders follow the record that they met; see ``operators.arrivals``.
+WRITE_ORDER = (*EVENT_ORDER, "late")
+
+_SENT, _RESULT, _CLOCK = range(3)
+
 # The fields of the standard schemas, in the order in which they are encoded.
 _KINDS = {"fla": STRING, "kkn": LONG, "knr": LONG, "lsk": STRING, "saa": STRING, "stt": TIME}
 FLIGHT_FIELDS = tuple(AvroField(name, kind, name not in REQUIRED_FIELDS) for name, kind in _KINDS.items())
@@ -80,10 +86,35 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     return decoded.where("fault IS NOT NULL").select(*RAW_LOG.names, "fault")
 
 
+def kind() -> Column:
+    """Whether a record is a flight, an order or the result of one. Nothing is decoded for this."""
+    as_sent = F.when(F.col("topic") == ORDERS_TOPIC, history.PATCH).otherwise(history.RECORD)
+    return F.when(F.isnull("result_at"), as_sent).otherwise(history.RESULT)
+
+
+def own_address() -> Column:
+    """A record's partition and offset; for a result, those of its order."""
+    names = "partition_id", "log_offset"
+    return F.struct(*[F.coalesce(f"result_at.late.{name}", f"result_at.{name}", name).alias(name) for name in names])
+
+
+def event_position() -> dict[str, Column]:
+    """Where a record with a ``log_time`` takes effect. A result does so where its order did."""
+    own = {name: F.col(name) for name in EVENT_ORDER} | {"is_order": F.col("topic") == ORDERS_TOPIC}
+    placed = {name: F.coalesce(f"result_at.{name}", value) for name, value in own.items()}
+    return {**placed, "late": F.col("result_at.late"), "kind": kind()}
+
+
 def events(records: DataFrame) -> DataFrame:
-    """The flights and valid orders among readable records that have a ``log_time``."""
-    placed = records.withColumn("is_order", F.col("topic") == ORDERS_TOPIC)
-    return history.classify(placed.select(*EVENT_ORDER, "rec_key", "deleted", *FIELDS), F.col("is_order"), FLIGHT)
+    """The flights, results and valid keyed orders among readable records that have a ``log_time``."""
+    placed = records.withColumns(event_position()).select(*event_position(), "rec_key", "deleted", *FIELDS)
+    return placed.where(F.expr(history.IS_WHOLE) | (is_valid(FLIGHT) & F.isnotnull("rec_key")))
+
+
+def last_flights(records: DataFrame) -> DataFrame:
+    """Each key's last flight or tombstone, across partitions, among readable records with a ``log_time``."""
+    at = F.struct(*[value.alias(name) for name, value in event_position().items()])
+    return compact(of_topics(records, FLIGHTS_TOPIC).withColumn("_at", at), "rec_key", ["_at"]).drop("_at")
 
 
 def flight_value() -> Column:
@@ -107,8 +138,9 @@ def encode_flights(log: DataFrame, *kept: str) -> DataFrame:
 
 def as_flight_records(results: DataFrame) -> DataFrame:
     """The results of raw orders as a raw flight log, each at its order's offset and log time."""
-    placed = results.withColumns({"topic": F.lit(FLIGHTS_TOPIC), "rec_ts": F.col("log_time")})
-    return encode_flights(placed, *ADDRESS, "rec_ts")
+    own = {name: F.coalesce(f"late.{name}", name) for name in ("partition_id", "log_offset")}
+    marks = {"topic": F.lit(FLIGHTS_TOPIC), "rec_ts": F.col("log_time"), "result_at": F.struct(*WRITE_ORDER)}
+    return encode_flights(results.withColumns(own | marks), *ADDRESS, "rec_ts", "result_at")
 
 
 def unencodable_flights(log: DataFrame) -> DataFrame:
@@ -134,18 +166,24 @@ def encode_pair_changes(changes: DataFrame, *kept: str) -> DataFrame:
 def in_standard_schemas(records: DataFrame) -> DataFrame:
     """Readable flights and orders encoded anew, whichever schema they came in."""
     value = F.when(F.col("topic") == FLIGHTS_TOPIC, flight_value()).otherwise(order_value())
-    return records.select(
-        *ADDRESS, "rec_ts", F.col("schema_id").alias("old_schema_id"), "key_bytes", value.alias("value_bytes")
-    )
+    old_schema_id = F.col("schema_id").alias("old_schema_id")
+    return records.select(*ADDRESS, "rec_ts", old_schema_id, "key_bytes", value.alias("value_bytes"), "result_at")
 
 
-def with_log_time(raw: DataFrame) -> DataFrame:
+def with_log_time(raw: DataFrame, reached: DataFrame | None = None) -> DataFrame:
     """The distinct records with ``log_time``, the latest sending time their partition had seen.
 
-    Senders' clocks run backwards at times, but this never does within a partition.
+    Senders' clocks run backwards at times, but this never does within a partition. ``reached`` holds
+    the ``clocks`` of earlier records. A result moves no clock, and has the time of its order.
     """
-    clocked = scan_in_order(raw, PARTITION, ["log_offset"], {"log_time": max_before(F.col("rec_ts"))})
-    return clocked.select(*raw.columns, F.greatest("log_time", "rec_ts").alias("log_time"))
+    result_time = F.col("result_at.log_time") if "result_at" in raw.columns else F.lit(None).cast("timestamp")
+    records = together = raw.withColumn("_role", F.when(F.isnull(result_time), _SENT).otherwise(_RESULT))
+    if reached is not None:
+        together = records.unionByName(reached.withColumn("_role", F.lit(_CLOCK)), allowMissingColumns=True)
+    running = {"log_time": max_before(F.when(F.col("_role") != _RESULT, F.col("rec_ts")))}
+    clocked = Timeline(records, PARTITION, ["log_offset", "_role"]).scan(together, running)
+    log_time = F.coalesce(result_time, F.greatest("log_time", "rec_ts")).alias("log_time")
+    return clocked.where(F.col("_role") != _CLOCK).select(*raw.columns, log_time)
 
 
 def clocks(raw: DataFrame) -> DataFrame:
@@ -153,19 +191,6 @@ def clocks(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*PARTITION).agg(F.max("log_offset").alias("log_offset"), F.max("rec_ts").alias("rec_ts"))
 
 
-def continue_log_time(raw: DataFrame, reached: DataFrame) -> DataFrame:
-    """``with_log_time`` for the records that follow the ``clocks`` which earlier ones ``reached``."""
-    records = raw.withColumn("_is_clock", F.lit(False))
-    together = records.unionByName(reached.withColumn("_is_clock", F.lit(True)), allowMissingColumns=True)
-    running = {
-        "log_time": max_before(F.col("rec_ts")),
-        "_reached": max_overall(F.expr("IF(_is_clock, log_offset, NULL)")),
-    }
-    clocked = Timeline(records, PARTITION, ["log_offset", "_is_clock"]).scan(together, running)
-    fresh = clocked.where("_reached IS NULL OR log_offset > _reached")
-    return fresh.select(*raw.columns, F.greatest("log_time", "rec_ts").alias("log_time"))
-
-
 def sequenced(raw: DataFrame) -> DataFrame:
     """The address of every distinct record with its number in ``ARRIVAL_ORDER``."""
     clocked = with_log_time(raw.select(*ADDRESS, "rec_ts")).drop("rec_ts")
@@ -176,9 +201,10 @@ def compacted(raw: DataFrame, topic: str, retention: timedelta) -> DataFrame:
     """The last record per partition and key of a topic, without tombstones older than ``retention``.
 
     Nothing is decoded. Age is measured from the topic's latest record, so a rerun gives the same.
+    Offsets do not tell how results stand to other records, so those all stay; see ``last_flights``.
     """
     records = of_topics(raw, topic)
     newest = records.agg(F.max("rec_ts")).scalar()
     is_retained = micros_between("rec_ts", newest) <= retention // timedelta(microseconds=1)
-    last = latest_rows(records.where("key_bytes IS NOT NULL"), [*PARTITION, "key_bytes"], ["log_offset"])
-    return last.where(F.isnotnull("value_bytes") | is_retained)
+    last = latest_rows(records.where("key_bytes IS NOT NULL"), [*PARTITION, "key_bytes", "result_at"], ["log_offset"])
+    return last.where(F.isnotnull("value_bytes") | F.isnotnull("result_at") | is_retained)

@@ -11,25 +11,26 @@ from pyspark.sql import functions as F
 
 from apronlog.model import FIELDS, FLIGHT, LOG
 from apronlog.operators import history, patches
-from apronlog.operators.history import IS_PATCH, IS_WHOLE, RECORD, RESULT, of_last_record
+from apronlog.operators.history import IS_PATCH, IS_WHOLE, PATCH, RECORD, RESULT, of_last_record
 from apronlog.operators.timeline import Running, last_before, max_overall
 from apronlog.plans import flights
 
 
 def events(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:
-    """Flights and valid orders as one sequence. Works on streams.
+    """Flights and valid orders as one sequence. Works on streams."""
+    return history.as_events(flight_log, order_log, FLIGHT)
 
-    Where the flight log has an ``origin``, the results of earlier orders are recognized as such.
-    """
-    if "origin" not in flight_log.columns:
-        return history.as_events(flight_log, order_log, FLIGHT)
-    merged = history.as_events(flight_log, order_log.withColumn("origin", F.lit(None).cast("string")), FLIGHT)
-    return merged.withColumn("kind", F.expr(f"IF(origin <=> 'order', {RESULT}, kind)")).drop("origin")
 
+def live_events(live_log: DataFrame, order_log: DataFrame) -> DataFrame:
+    """``events`` for a flight log that may hold the results of earlier orders. Orders without a key stay."""
+    whole = live_log.withColumn("kind", F.expr(f"IF(origin <=> 'order', {RESULT}, {RECORD})")).drop("origin")
+    valid = order_log.where(patches.is_valid(FLIGHT)).withColumn("kind", F.lit(PATCH))
+    return whole.unionByName(valid, allowMissingColumns=True)
 
-def as_log(writes: DataFrame) -> DataFrame:
-    """Written events as records of an updated flight log."""
-    return writes.selectExpr(f"IF(kind = {RECORD}, 'flight', 'order') AS origin", *LOG.names)
+
+def as_log(writes: DataFrame, *kept: str) -> DataFrame:
+    """Written events as records of an updated flight log, followed by the ``kept`` columns."""
+    return writes.selectExpr(f"IF(kind = {RECORD}, 'flight', 'order') AS origin", *LOG.names, *kept)
 
 
 def updated_log(flight_log: DataFrame, order_log: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apronlog.functions.times import labelled_time
 from apronlog.jobs import commands
-from apronlog.model import FIELDS
+from apronlog.model import FIELDS, LOG
 from apronlog.plans import flights
 from apronlog.queries.dataset import location, table
 from apronlog.sources.folders import workspace
@@ -18,7 +18,8 @@ QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY seq DESC) = 1
 
 def compact_flight_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight log rewritten without superseded records; positions and tombstones stay."""
-    return commands.compact_flights(spark, location(data_dir, "flight_log"), workspace(spark, "compacted"))
+    compacted = commands.compact_flights(spark, location(data_dir, "flight_log"), workspace(spark, "compacted"))
+    return compacted.select(LOG.names)
 
 
 CURRENT_FLIGHTS_SQL = f"""

@@ -64,10 +64,14 @@ def racing_orders(spark: SparkSession, data_dir: str, lag: timedelta = timedelta
     return orders.racing(table(spark, data_dir, "order_log"), lag)
 
 
+# What an order sets that delays a flight by a quarter of an hour.
+DELAY = {"lsk": "lsk", "saa": "'del'", "stt": "stt + INTERVAL 15 MINUTES"}
+
+
 def issue_update_orders(spark: SparkSession, data_dir: str, rate: float = 0.03, seed: int | None = 7) -> DataFrame:
     """The orders published to delay a random share of the current flights by 15 minutes."""
     work = workspace(spark, "issue")
-    delay = {"lsk": F.col("lsk"), "saa": F.lit("del"), "stt": F.expr("stt + INTERVAL 15 MINUTES")}
+    delay = {name: F.expr(value) for name, value in DELAY.items()}
     issued = commands.issue_orders(
         spark, location(data_dir, "flight_log"), f"{work}/flights", f"{work}/order_log", delay, rate, seed
     )

@@ -1,12 +1,15 @@
 """Queries that decode, encode and check raw logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from apronlog.jobs import raw_logs, read_model
+from apronlog.jobs import raw_logs, raw_producers, read_model
 from apronlog.model import FLIGHTS_TOPIC, ORDERS_TOPIC
 from apronlog.plans import legs, partitions, raw_log
 from apronlog.queries.dataset import location, raw_log_locations, table
+from apronlog.queries.orders import DELAY
 from apronlog.sources.folders import workspace
+from apronlog.sources.logs import append_segment
 from apronlog.sources.registry import parse_registry
 
 
@@ -53,7 +56,7 @@ def migrate_wire_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw logs rewritten in the standard schemas."""
     work = workspace(spark, "migrate")
     migrated = raw_logs.migrate_schemas(spark, *raw_log_locations(data_dir), f"{work}/log", f"{work}/quarantine")
-    return migrated.drop("rec_ts")
+    return migrated.drop("rec_ts", "result_at")
 
 
 def import_wire_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,23 @@ def import_wire_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_logs.import_raw_logs(spark, *raw_log_locations(data_dir), f"{work}/logs", f"{work}/quarantine")
 
 
+def wire_publish_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded records that publishing the planners' feed appends to a working copy of the raw log."""
+    work = workspace(spark, "raw-publish")
+    append_segment(table(spark, data_dir, "wire_log"), f"{work}/raw", "earlier")
+    feed = location(data_dir, "flight_feed")
+    return raw_producers.publish_raw_flights(spark, feed, f"{work}/raw", f"{work}/rejects").drop("topic")
+
+
+def wire_issue_update_orders(spark: SparkSession, data_dir: str, rate: float = 0.03, seed: int | None = 7) -> DataFrame:
+    """The encoded orders appended to a working copy of the raw log to delay a random share of its flights."""
+    work = workspace(spark, "raw-issue")
+    append_segment(table(spark, data_dir, "wire_log"), f"{work}/raw", "earlier")
+    locations = f"{work}/raw", location(data_dir, "wire_schemas"), f"{work}/flights", f"{work}/quarantine"
+    delay = {name: F.expr(value) for name, value in DELAY.items()}
+    return raw_producers.issue_raw_orders(spark, *locations, delay, rate, seed=seed).drop("topic")
+
+
 def wire_update_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded result of every raw order that met its flight."""
     work = workspace(spark, "raw-update")
@@ -93,7 +113,8 @@ QUALIFY row_number() OVER (PARTITION BY partition_id, key_bytes ORDER BY log_off
 
 def compact_wire_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw flight log rewritten without superseded records and day-old tombstones."""
-    return raw_logs.compact_raw_log(spark, location(data_dir, "wire_log"), workspace(spark, "compacted")).drop("topic")
+    compacted = raw_logs.compact_raw_log(spark, location(data_dir, "wire_log"), workspace(spark, "compacted"))
+    return compacted.drop("topic", "result_at")
 
 
 RAW_RECORDS_SQL = """

@@ -1,10 +1,13 @@
 """Queries that rehearse a streaming service on the stored logs, restart included, and read its output."""
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apronlog.model import ANSWERS, ENCODED_CHANGES, FLIGHTS_TOPIC, LOG, ORDERS_TOPIC, RAW_LOG
+from apronlog.jobs.raw_logs import compact_raw_flights, current_raw_flights
+from apronlog.jobs.read_model import look_up_by_name
+from apronlog.model import ANSWERS, ENCODED_CHANGES, FIELDS, FLIGHTS_TOPIC, LIVE_LOG, LOG, ORDERS_TOPIC, RAW_LOG
 from apronlog.operators.tables import latest_rows
 from apronlog.plans import raw_log
 from apronlog.queries.dataset import location, table, typed_logs
@@ -13,10 +16,22 @@ from apronlog.queries.orders import IS_VALID_SQL
 from apronlog.queries.updates import UPDATED_LOG_SQL
 from apronlog.sources.folders import workspace
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import read_log
+from apronlog.sources.logs import append_segment, no_rows, read_log
 from apronlog.streaming import answering, ingest, raw_services, retracting, system, tables, updating, validation
-from apronlog.streaming.replay import in_log_time_order, in_seq_order, replay, scrambled
-from apronlog.streaming.runtime import CATCH_UP
+from apronlog.streaming.replay import (
+    at_log_times,
+    at_sending_times,
+    catch_up,
+    deliver_in_turn,
+    in_log_time_order,
+    in_seq_order,
+    replay,
+    scrambled,
+)
+from apronlog.streaming.runtime import CATCH_UP, start_in_turn
+
+START_OF_APRIL = datetime(2025, 4, 1, tzinfo=timezone.utc)
+DELIVERY_DATES = datetime(2025, 3, 20, tzinfo=timezone.utc), datetime(2025, 4, 10, tzinfo=timezone.utc)
 
 
 class _Rehearsal:
@@ -78,6 +93,19 @@ def stream_update_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, run.output, LOG)
 
 
+def stream_apply_late_orders(spark: SparkSession, data_dir: str, held_up_from: datetime = START_OF_APRIL) -> DataFrame:
+    """What the update service appends if the later orders are held up until all flights are published.
+
+    The whole order log then comes again. Each result is listed under the ``seq`` of its order.
+    """
+    run, (flights, orders) = _Rehearsal(spark, "late-orders"), typed_logs(spark, data_dir)
+    on_time = at_sending_times(orders, [held_up_from])[0]
+    start = partial(updating.start_updates, spark, run.flights, run.orders, run.flights, run.checkpoint)
+    replay(start, {run.flights: [flights, no_rows(spark, LOG)], run.orders: [on_time, orders]})
+    results = read_log(spark, run.flights, LIVE_LOG).where("origin = 'order'")
+    return results.selectExpr("coalesce(late.seq, seq) AS seq", "rec_key", "deleted", *FIELDS)
+
+
 def stream_update_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of updated flights after both logs arrived out of order."""
     run = _Rehearsal(spark, "unordered-updates")
@@ -122,6 +150,28 @@ def stream_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _maintained_from_flights(spark, data_dir, _Rehearsal(spark, "pairs"), tables.start_leg_pairs)
 
 
+TIMES_AFTER_EACH_DELIVERY_SQL = """
+SELECT delivery, kkn AS kkn_l,
+       arg_max(stt, seq) FILTER (lsk = 'L') AS stt_l, arg_max(stt, seq) FILTER (lsk = 'S') AS stt_s
+FROM flight_log JOIN range(1, 4) deliveries(delivery)
+  ON delivery > (rec_ts >= TIMESTAMPTZ '2025-03-20 00:00:00Z')::INT
+              + (rec_ts >= TIMESTAMPTZ '2025-04-10 00:00:00Z')::INT
+WHERE kkn = 1 AND NOT deleted GROUP BY ALL HAVING bool_or(lsk = 'L') AND bool_or(lsk = 'S')
+"""
+
+
+def lookup_maintained_pairs(spark: SparkSession, data_dir: str, aircraft: int = 1) -> DataFrame:
+    """What a client's SQL finds for one aircraft in the named pair table after each of three deliveries."""
+    run = _Rehearsal(spark, "served-pairs")
+    pairs, answers = f"{run.output}/pairs", f"{run.output}/answers"
+    deliveries = at_sending_times(table(spark, data_dir, "flight_log"), DELIVERY_DATES)
+    for number in deliver_in_turn({run.flights: deliveries}):
+        catch_up(partial(tables.start_leg_pairs, spark, run.flights, pairs, run.checkpoint, run.name))
+        answer = look_up_by_name(spark, run.name, aircraft).selectExpr(f"{number}L AS delivery", "*")
+        append_segment(answer, answers, f"delivery-{number}")
+    return read_log(spark, answers, answer.schema)
+
+
 def stream_live_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintained pair table that deleted and reassigned flights leave again."""
     return _maintained_from_flights(spark, data_dir, _Rehearsal(spark, "live-pairs"), retracting.start_live_pairs)
@@ -156,9 +206,18 @@ def stream_command_to_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_services_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pair table that three separate services maintain, with results fed back into the flight log."""
+    """The pair table that three separate services maintain, with results fed back into the flight log.
+
+    After the second delivery the update service polls before the validator, so that the flights
+    overtake their orders.
+    """
     run = _Rehearsal(spark, "separate-services")
-    _replay_in_order(spark, data_dir, run, system.start_separate_services)
+    validate, update, pair = system.separate_services(
+        spark, run.flights, run.orders, run.output, run.checkpoint, CATCH_UP
+    )
+    feeds = dict(zip((run.flights, run.orders), in_seq_order(*typed_logs(spark, data_dir))))
+    for polls, _ in zip([[validate, update, pair], [update, validate, update, pair]], deliver_in_turn(feeds)):
+        start_in_turn(CATCH_UP, *polls)
     return KeyedTable(spark, f"{run.output}/pairs").read()
 
 
@@ -198,6 +257,23 @@ def stream_wire_update_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_log(spark, run.output, RAW_LOG).select("partition_id", "log_offset", "key_bytes", "value_bytes")
 
 
+def recover_from_compacted_log(spark: SparkSession, data_dir: str, lost_at: datetime = START_OF_APRIL) -> DataFrame:
+    """The final flights if the raw update service is replaced by one that knows only the compacted flight log."""
+    lost, new = _Rehearsal(spark, "lost-service"), _Rehearsal(spark, "new-service")
+    schemas = location(data_dir, "wire_schemas")
+
+    def update(run: _Rehearsal, records: DataFrame) -> None:
+        locations = run.raw, schemas, run.raw, run.quarantine, run.checkpoint
+        replay(partial(raw_services.start_raw_updates, spark, *locations), {run.raw: [records]})
+
+    earlier, remaining = at_log_times(table(spark, data_dir, "wire_log"), [lost_at])
+    update(lost, earlier)
+    compact_raw_flights(spark, lost.raw, schemas, f"{new.raw}/compacted", f"{lost.output}/unreadable")
+    update(new, remaining)
+    final = current_raw_flights(spark, new.raw, schemas, f"{new.output}/flights", f"{new.output}/unreadable")
+    return final.drop("partition_id")
+
+
 def stream_wire_leg_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair table that the read-model service maintains from the raw flight log."""
     run = _Rehearsal(spark, "raw-pairs")

@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach, and shared space for intermediate results."""
 
 import tempfile
-from collections.abc import Iterator
+import time
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from apronlog.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CLEAN_UP_SETTING = "spark.apronlog.cleanUpAfterSeconds"
 
 
 class Folder:
@@ -75,6 +77,34 @@ class Folder:
         draft.move_to(self / name)
 
 
+class OwnFolders:
+    """The folders that one table or service has made in this run.
+
+    If ``CLEAN_UP_SETTING`` is set, each is removed that long after it was outgrown. Nothing else ever is.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._grace = spark, spark.conf.get(CLEAN_UP_SETTING, None)
+        self._due: dict[str, float] = {}
+
+    def add(self, path: str) -> None:
+        if self._grace is not None:
+            self._due[path] = float("inf")
+
+    def outgrow(self, paths: Iterable[str]) -> None:
+        """Note that new readers no longer open these folders, and remove those whose time has come."""
+        now = time.monotonic()
+        for path in self._due.keys() & set(paths):
+            self._due[path] = min(self._due[path], now + float(self._grace))
+        for path in [path for path, due in self._due.items() if due <= now]:
+            _remove(Folder(self._spark, path))
+            del self._due[path]
+
+
+def _remove(made: Folder) -> None:
+    made._files.delete(made._location, True)
+
+
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A new location in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -96,4 +126,4 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield made.path
     finally:
-        made._files.delete(made._location, True)
+        _remove(made)

@@ -4,8 +4,8 @@ These need Spark's Kafka connector on the class path. Session settings that star
 ``spark.apronlog.kafka.`` are passed to the client, for example for authentication, and those that
 start with ``spark.apronlog.kafkaSource.`` to the reader, for example ``maxOffsetsPerTrigger``.
 
-The result of an order has the bytes of any other flight. It is sent with a header, by which the
-update service knows it if it writes to the topic that it reads flights from.
+The result of an order has the bytes of any other flight. A header holds its ``result_at`` as JSON,
+by which readers know it and put it in its place.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from apronlog.model import RAW_LOG
-from apronlog.sources.logs import append_segment, create_logs, read_log, stream_log
+from apronlog.functions.times import EXACT_JSON_TIMES
+from apronlog.model import LIVE_RAW_LOG, RESULT_POSITION
+from apronlog.operators.skew import HotKeys
+from apronlog.sources.folders import Folder, scratch
+from apronlog.sources.logs import append_segment, create_logs, read_log, stream_log, write_parquet
 
 CONNECTOR = "kafka"
 SCHEME = "kafka://"
@@ -64,42 +67,47 @@ def source_options(spark: SparkSession, topics: Topics) -> dict[str, str]:
 def from_kafka(records: DataFrame, topics: Topics) -> DataFrame:
     """The connector's rows as a raw log."""
     roles = F.create_map(*[F.lit(name) for entry in topics.roles.items() for name in entry])
-    return records.withColumn("topic", roles[F.col("topic")]).selectExpr(
+    header = F.expr(f"STRING(get(filter(headers, header -> header.key = '{RESULT_HEADER}'), 0).value)")
+    named = {"topic": roles[F.col("topic")], "result_at": F.from_json(header, RESULT_POSITION, EXACT_JSON_TIMES)}
+    return records.withColumns(named).selectExpr(
         "topic",
         "CAST(partition AS BIGINT) AS partition_id",
         "offset AS log_offset",
         "timestamp AS rec_ts",
         "key AS key_bytes",
         "value AS value_bytes",
+        "result_at",
     )
 
 
-def to_kafka(encoded: DataFrame, as_results: bool = False) -> DataFrame:
+def to_kafka(encoded: DataFrame) -> DataFrame:
     """Encoded records as the connector's rows."""
-    headers = [f"array(struct('{RESULT_HEADER}' AS key, X'' AS value)) AS headers"] if as_results else []
-    return encoded.selectExpr("key_bytes AS key", "value_bytes AS value", *headers)
+    columns = [F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value")]
+    if "result_at" in encoded.columns:
+        value = F.to_json("result_at", EXACT_JSON_TIMES).cast("binary")
+        header = F.struct(F.lit(RESULT_HEADER).alias("key"), value.alias("value"))
+        columns.append(F.when(F.isnotnull("result_at"), F.array(header)).alias("headers"))
+    return encoded.select(columns)
 
 
-def _load(reader: DataFrameReader | DataStreamReader, spark: SparkSession, location: str, results: bool) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, spark: SparkSession, location: str) -> DataFrame:
     topics = Topics.parse(location)
-    records = reader.format(CONNECTOR).options(**source_options(spark, topics)).load(includeHeaders=not results)
-    if not results:
-        records = records.where(f"headers IS NULL OR NOT array_contains(headers.key, '{RESULT_HEADER}')")
+    records = reader.format(CONNECTOR).options(**source_options(spark, topics)).load(includeHeaders=True)
     return from_kafka(records, topics)
 
 
-def read_raw_log(spark: SparkSession, location: str, results: bool = True) -> DataFrame:
-    """All records of a raw log in Kafka or Parquet, with or without those that were sent as ``results``."""
+def read_raw_log(spark: SparkSession, location: str) -> DataFrame:
+    """All records of a raw log in Kafka or Parquet."""
     if location.startswith(SCHEME):
-        return _load(spark.read, spark, location, results)
-    return read_log(spark, location, RAW_LOG)
+        return _load(spark.read, spark, location)
+    return read_log(spark, location, LIVE_RAW_LOG)
 
 
-def stream_raw_log(spark: SparkSession, location: str, max_bytes: int | None = None, results: bool = True) -> DataFrame:
+def stream_raw_log(spark: SparkSession, location: str, max_bytes: int | None = None) -> DataFrame:
     """``read_raw_log`` as a stream from the earliest record."""
     if location.startswith(SCHEME):
-        return _load(spark.readStream, spark, location, results)
-    return stream_log(spark, location, RAW_LOG, max_bytes)
+        return _load(spark.readStream, spark, location)
+    return stream_log(spark, location, LIVE_RAW_LOG, max_bytes)
 
 
 def create_raw_logs(spark: SparkSession, *locations: str) -> None:
@@ -107,24 +115,34 @@ def create_raw_logs(spark: SparkSession, *locations: str) -> None:
     create_logs(spark, *[location for location in locations if not location.startswith(SCHEME)])
 
 
-def send(encoded: DataFrame, location: str, order: Sequence[str], as_results: bool = False) -> None:
+def send(encoded: DataFrame, location: str, order: Sequence[str]) -> None:
     """Send encoded records to one topic, at least once.
 
-    Kafka keeps no position of ours, so each key's records are sent by one task in ``order``.
+    Kafka keeps no position of ours, so each key's records are sent in ``order``: by one task, or for
+    a hot key in slices, one after the other. Records without a key have no order, and go through all tasks.
     """
-    topics = Topics.parse(location)
+    spark, topics = encoded.sparkSession, Topics.parse(location)
     if len(topics.roles) != 1:
         raise ValueError(f"records can be sent to one topic only, not to {location}")
-    in_order = to_kafka(encoded.repartition("key_bytes").sortWithinPartitions(*order), as_results)
-    options = {**client_options(encoded.sparkSession, topics), "topic": next(iter(topics.roles))}
-    in_order.write.format(CONNECTOR).options(**options).mode("append").save()
+    options = {**client_options(spark, topics), "topic": next(iter(topics.roles))}
+
+    def send_at_once(records: DataFrame) -> None:
+        by_key = records.repartition("key_bytes", F.when(F.isnull("key_bytes"), F.hash(*order)))
+        to_kafka(by_key.sortWithinPartitions(*order)).write.format(CONNECTOR).options(**options).mode("append").save()
+
+    hot = HotKeys.find(encoded.where("key_bytes IS NOT NULL"), ["key_bytes"], order)
+    if not hot:
+        send_at_once(encoded)
+        return
+    with scratch(spark, "sending") as folder:
+        write_parquet(hot.with_turn(encoded, "turn"), f"{folder}/turns", partition_by="turn")
+        for turn in sorted(Folder(spark, f"{folder}/turns").names(), key=lambda name: int(name.partition("=")[2])):
+            send_at_once(read_log(spark, f"{folder}/turns/{turn}", encoded.schema))
 
 
-def append_raw_log(
-    encoded: DataFrame, location: str, label: str, order: Sequence[str], as_results: bool = False
-) -> None:
+def append_raw_log(encoded: DataFrame, location: str, label: str, order: Sequence[str]) -> None:
     """Append encoded records: to Parquet exactly once per ``label``, to Kafka as ``send`` does."""
     if location.startswith(SCHEME):
-        send(encoded, location, order, as_results)
+        send(encoded, location, order)
     else:
         append_segment(encoded, location, label)

@@ -6,7 +6,7 @@ no trace in it. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,19 +15,14 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from apronlog.operators.skew import join_with
 from apronlog.operators.tables import latest_rows
-from apronlog.sources.folders import Folder
+from apronlog.sources.folders import Folder, OwnFolders
 from apronlog.sources.logs import append_segment, read_log, read_segments, stream_log
-from apronlog.sources.pruning import covering_ranges
 
 DEFINITION_FILE = "_table.json"
 
 # Readers never merge more parts than this.
 MAX_PARTS = 8
 
-# From this size on, it pays to examine the keys of a lookup first, so as to read and shuffle less.
-LARGE_BYTES_SETTING = "spark.apronlog.minPrunedTableBytes"
-DEFAULT_LARGE_BYTES = 64 * 2**20
-
 
 class _Part(NamedTuple):
     """A folder with one row per key that the commits ``first`` to ``last`` changed."""
@@ -47,13 +42,26 @@ class _Part(NamedTuple):
         return f"{kind}-{self.first:010d}-{self.last:010d}-{self.label}"
 
 
+def _commit(parts: Sequence[_Part], label: str) -> _Part | None:
+    return next((part for part in parts if part.label == label and part.first == part.last), None)
+
+
+def _covering(parts: Sequence[_Part]) -> list[_Part]:
+    """The fewest parts that cover all commits, oldest first."""
+    chosen: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not chosen or part.first > chosen[-1].last:
+            chosen.append(part)
+    return chosen
+
+
 class KeyedTable:
     """A stored table with one row per key. Keys must not be null."""
 
     def __init__(self, spark: SparkSession, path: str):
         """Open an existing table."""
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._folder, self._made = Folder(spark, path), OwnFolders(spark)
         definition = json.loads(self._folder.read_text(DEFINITION_FILE))
         self.keys: list[str] = definition["keys"]
         self.schema = StructType.fromJson(definition["schema"])
@@ -83,26 +91,17 @@ class KeyedTable:
         With ``before``, the table is read as it was before the commit of that label, whether or
         not that has happened. A retried batch thus sees what its first attempt saw.
         """
-        return self._merge(self._parts(before), lambda rows: rows)
+        parts = self._parts(before)
+        oldest, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        rows = oldest.join(changes, self.keys, "left_anti").unionByName(self._newest(changes, parts[1:]))
+        return rows.where("NOT _removed").select(*self.schema.names)
 
-    def lookup(self, probes: DataFrame, before: str | None = None) -> DataFrame:
+    def lookup(self, probes: DataFrame) -> DataFrame:
         """Those rows of ``read`` whose keys occur in ``probes``."""
-        parts = self._parts(before)
-        wanted = probes.select(*self.keys).distinct()
-        large = int(self._spark.conf.get(LARGE_BYTES_SETTING, str(DEFAULT_LARGE_BYTES)))
-        stored = self._scan(parts)
-        if parts and sum(map(self._size, parts)) >= large:
-            nearby = stored.where(covering_ranges(probes, self.keys[0]))
-            matching = join_with(wanted, self.keys, self.keys, "left_semi")(nearby)
-        else:
-            matching = stored.join(wanted, self.keys, "left_semi")
+        parts = self._parts()
+        matching = join_with(probes.select(*self.keys).distinct(), self.keys, self.keys, "left_semi")(self._scan(parts))
         return self._newest(matching, parts).where("NOT _removed").select(*self.schema.names)
 
-    def search(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """``keep(self.read())`` for a function that filters rows, which is applied before any shuffle
-        of the oldest and largest part."""
-        return self._merge(self._parts(), keep)
-
     def stream_changes(self) -> DataFrame:
         """The rows of every commit as a stream, with the ``commit`` number and a ``deleted`` flag."""
         changes = stream_log(self._spark, f"{self._folder.path}/commit-*", self._stored_schema)
@@ -114,20 +113,21 @@ class KeyedTable:
         A commit whose ``label`` the table has seen is skipped. Returns the rows that the commit
         inserted or replaced, as stored.
         """
-        part = self._commit(label)
+        stored = self._all_parts()
+        part, parts = _commit(stored, label), _covering(stored)
         if part is None:
-            parts = self._parts()
+            self._made.outgrow(f"{self._folder.path}/{old.name}" for old in stored if old not in parts)
             if len(parts) >= MAX_PARTS:
                 self._combine_newest(parts)
             number = parts[-1].last + 1 if parts else 0
             part = _Part(number, number, label)
         marks = {"_removed": F.lit(False) if remove is None else remove, "_commit": F.lit(part.last).cast("long")}
         changes = rows.withColumns(marks).select(*self._stored_schema.names).sortWithinPartitions(*self.keys)
-        return append_segment(changes, self._folder.path, part.name).where("NOT _removed").drop(*marks)
+        return append_segment(changes, self._folder.path, part.name, self._made).where("NOT _removed").drop(*marks)
 
     def has_commit(self, label: str) -> bool:
         """Whether a commit with this label has been made."""
-        return self._commit(label) is not None
+        return _commit(self._all_parts(), label) is not None
 
     def last_label(self) -> str | None:
         """The label of the last commit."""
@@ -135,13 +135,15 @@ class KeyedTable:
         return parts[-1].label if parts else None
 
     def publish_as(self, name: str) -> None:
-        """Point the catalog view ``name`` at the table as it is now."""
+        """Point the catalog view ``name`` at the table as it is now. A filter on its keys reaches every scan."""
         if parts := self._parts():
-            columns = ", ".join(f"newest.`{column}` AS `{column}`" for column in self.schema.names)
-            keys = ", ".join(f"`{key}`" for key in self.keys)
-            stored = " UNION ALL ".join(f"SELECT * FROM parquet.`{self._folder.path}/{part.name}`" for part in parts)
-            newest = f"SELECT max_by(struct(*), _commit) AS newest FROM ({stored}) GROUP BY {keys}"
-            query = f"SELECT {columns} FROM ({newest}) WHERE NOT newest._removed"
+            keys, columns = (", ".join(f"`{column}`" for column in names) for names in (self.keys, self.schema.names))
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{self._folder.path}/{part.name}`" for part in parts)
+            if len(parts) > 1:
+                values = [column for column in (*self.schema.names, "_removed") if column not in self.keys]
+                newest = ", ".join(f"max_by(`{column}`, _commit) AS `{column}`" for column in values)
+                rows = f"SELECT {keys}, {newest} FROM ({rows}) GROUP BY {keys}"
+            query = f"SELECT {columns} FROM ({rows}) WHERE NOT _removed"
         else:
             nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
             query = f"SELECT {nulls} LIMIT 0"
@@ -155,15 +157,8 @@ class KeyedTable:
     def _all_parts(self) -> list[_Part]:
         return [_Part.from_name(name) for name in self._folder.names()]
 
-    def _commit(self, label: str) -> _Part | None:
-        return next((part for part in self._all_parts() if part.label == label and part.first == part.last), None)
-
     def _parts(self, before: str | None = None) -> list[_Part]:
-        """The fewest parts that cover all commits, oldest first."""
-        parts: list[_Part] = []
-        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last)):
-            if not parts or part.first > parts[-1].last:
-                parts.append(part)
+        parts = _covering(self._all_parts())
         return parts[:-1] if parts and parts[-1].label == before else parts
 
     def _size(self, part: _Part) -> int:
@@ -176,11 +171,6 @@ class KeyedTable:
         """The last commit's row for each key among ``rows`` out of ``parts``."""
         return latest_rows(rows, self.keys, ["_commit"]) if len(parts) > 1 else rows
 
-    def _merge(self, parts: Sequence[_Part], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        oldest, changes = self._scan(parts[:1]), self._scan(parts[1:])
-        rows = keep(oldest).join(changes, self.keys, "left_anti").unionByName(keep(self._newest(changes, parts[1:])))
-        return rows.where("NOT _removed").select(*self.schema.names)
-
     def _combine_newest(self, parts: Sequence[_Part]) -> None:
         """Replace the newest parts by one. An older part joins only once the newer ones together
         have half its size, so a row is rewritten a logarithmic number of times."""
@@ -190,7 +180,7 @@ class KeyedTable:
         if start == 0:
             rows = rows.where("NOT _removed")
         combined = _Part(parts[start].first, parts[-1].last, parts[-1].label)
-        append_segment(rows.sortWithinPartitions(*self.keys), self._folder.path, combined.name)
+        append_segment(rows.sortWithinPartitions(*self.keys), self._folder.path, combined.name, self._made)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

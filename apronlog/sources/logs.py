@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from apronlog.sources.folders import Folder, scratch, workspace
+from apronlog.sources.folders import Folder, OwnFolders, scratch, workspace
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -70,11 +70,11 @@ def stored_meanwhile(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield write_new(rows, f"{folder}/rows")
 
 
-def append_segment(rows: DataFrame, log: str, label: str) -> DataFrame:
+def append_segment(rows: DataFrame, log: str, label: str, made: OwnFolders | None = None) -> DataFrame:
     """Append ``rows`` to a log exactly once per ``label``, and return the segment as stored.
 
     The segment is written out of sight and then renamed, so readers see all of it or nothing.
-    A retry that finds it there writes nothing.
+    A retry that finds it there writes nothing. A new segment is noted in ``made``.
     """
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label):
         raise ValueError(f"{label!r} cannot name a segment; use letters, digits, dots, dashes and underscores")
@@ -84,6 +84,8 @@ def append_segment(rows: DataFrame, log: str, label: str) -> DataFrame:
         draft = folder.draft()
         write_parquet(rows, draft.path)
         draft.move_to(segment)
+        if made:
+            made.add(segment.path)
     return read_log(rows.sparkSession, segment.path, rows.schema)
 
 

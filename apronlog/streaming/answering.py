@@ -1,18 +1,15 @@
 """The lookup service."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.model import ANSWERS, LOG, REQUESTS
+from apronlog.model import LOG, REQUESTS
 from apronlog.plans import lookups
-from apronlog.sources.folders import Folder
-from apronlog.sources.logs import append_segment, read_segments, stream_log
+from apronlog.sources.logs import append_segment, create_logs, stream_log
+from apronlog.streaming.inbox import BY_SEQ, Inbox
 from apronlog.streaming.memory import Batch, Memory
 from apronlog.streaming.runtime import CONTINUOUS, Pace
 
-_THROUGH = "-through_"
-
 
 def start_answering(
     spark: SparkSession, flight_log: str, request_log: str, answer_log: str, checkpoint: str, pace: Pace = CONTINUOUS
@@ -21,23 +18,14 @@ def start_answering(
 
     Flights and requests must arrive in ``seq`` order.
     """
+    create_logs(spark, answer_log)
     sequence = lookups.interleave(stream_log(spark, flight_log, LOG), stream_log(spark, request_log, REQUESTS))
-    memory = Memory(lookups.times_so_far(sequence), ["kkn"], checkpoint)
-    answers = Folder(spark, answer_log).create()
+    inbox = Inbox(sequence, checkpoint, pace, BY_SEQ)
 
     def answer(batch: Batch) -> None:
         with batch.remembering(lookups.times_so_far(batch.records)):
-            _append_answers(batch, answers)
-
-    return memory.for_each_batch(sequence, answer, pace, needs_earlier="is_request")
+            append_segment(lookups.answer_on_arrival(batch.records, batch.earlier), answer_log, batch.label)
 
-
-def _append_answers(batch: Batch, answers: Folder) -> None:
-    first_asked, last_asked = batch.records.where("is_request").agg(F.min("seq"), F.max("seq")).first()
-    if first_asked is None:
-        return
-    fresh = lookups.answer_on_arrival(batch.records, batch.earlier)
-    # A segment's name ends in its last position, so old ones are read only if requests come again.
-    if overlapping := [name for name in answers.names() if int(name.rpartition(_THROUGH)[2]) >= first_asked]:
-        fresh = fresh.join(read_segments(answers, overlapping, ANSWERS), "request_id", "left_anti")
-    append_segment(fresh, answers.path, f"{batch.label}{_THROUGH}{last_asked}")
+    unseen = inbox.records.dropDuplicates(["is_request", "request_id", "seq"])
+    memory = Memory(lookups.times_so_far(sequence), ["kkn"], checkpoint)
+    return memory.for_each_batch(inbox, answer, unseen, needs_earlier="is_request")

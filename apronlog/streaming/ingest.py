@@ -12,9 +12,12 @@ from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
 from apronlog.sources.kafka import stream_raw_log
 from apronlog.sources.logs import append_segment, read_log
-from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, table_for
+from apronlog.streaming.inbox import Inbox
+from apronlog.streaming.memory import Batch, Memory
+from apronlog.streaming.runtime import CONTINUOUS, Pace
 
-_WORD = ["word", *raw_log.PARTITION]
+# In Parquet, a result lies at the offset of its order, which a flight may have too.
+_WORD = ["word", "is_result", *raw_log.PARTITION]
 
 
 def start_ingest(
@@ -22,33 +25,28 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep landing each raw record once in ``flights``, ``orders`` or ``quarantine`` below ``output``.
 
-    Records may arrive in any order and again at any time. Landed offsets are remembered as one bit
-    each, a 64th of the rows that a streaming deduplication would keep.
+    Records may arrive in any order and again at any time. Spark's state store remembers landed
+    offsets as one bit each, a 64th of the rows that a streaming deduplication would keep.
     """
     records = raw_log.of_topics(stream_raw_log(spark, raw, pace.max_bytes))
-    addressed = records.withColumns({"word": offset_word(), "bits": offset_bit()})
-    landed = table_for(addressed.select(*_WORD, "bits"), f"{checkpoint}/landed_offsets", _WORD)
+    addressed = records.withColumns({"word": offset_word(), "bits": offset_bit(), "is_result": F.isnotnull("result_at")})
     flight_log, order_log, quarantine = (
         Folder(spark, f"{output}/{name}").create().path for name in (FLIGHTS_TOPIC, ORDERS_TOPIC, "quarantine")
     )
 
-    def land(batch: DataFrame, label: str) -> None:
-        known = landed.lookup(batch, before=label)
-        # Once copies are gone, a word has at most 64 records, so the join cannot be skewed.
-        fresh = (
-            batch.distinct()
-            .join(known.withColumnRenamed("bits", "known_bits"), _WORD, "left")
-            .where("known_bits IS NULL OR known_bits & bits = 0")
-        )
-        seen = batch.select(*known.columns).unionByName(known).groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))
+    def land(batch: Batch) -> None:
+        # A word has at most 64 different records, so one shuffle by word serves both steps without skew.
+        met = batch.records.repartition(*_WORD).join(batch.earlier.withColumnRenamed("bits", "landed"), _WORD, "left")
+        fresh = met.where("landed IS NULL OR landed & bits = 0").distinct()
         with (
-            meanwhile(spark, lambda: landed.upsert(seen, label)),
-            readable_records(fresh, schemas, quarantine, label) as readable,
-            meanwhile(spark, lambda: append_segment(raw_log.typed(readable, FLIGHTS_TOPIC), flight_log, label)),
+            batch.remembering(batch.records.groupBy(*_WORD).agg(F.bit_or("bits").alias("bits"))),
+            readable_records(fresh, schemas, quarantine, batch.label) as readable,
+            meanwhile(spark, lambda: append_segment(raw_log.typed(readable, FLIGHTS_TOPIC), flight_log, batch.label)),
         ):
-            append_segment(raw_log.typed(readable, ORDERS_TOPIC), order_log, label)
+            append_segment(raw_log.typed(readable, ORDERS_TOPIC), order_log, batch.label)
 
-    return for_each_batch(addressed, land, checkpoint, pace)
+    memory = Memory(addressed.select(*_WORD, "bits"), _WORD, checkpoint, merge=F.bit_or)
+    return memory.for_each_batch(Inbox(addressed, checkpoint, pace), land)
 
 
 def landed_records(spark: SparkSession, output: str) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from apronlog.session import meanwhile
-from apronlog.sources.folders import Folder, scratch
-from apronlog.sources.logs import append_segment, read_log, read_segments, stream_log, write_parquet
-from apronlog.streaming.runtime import Pace, batch_number, for_each_batch
+from apronlog.sources.folders import Folder, OwnFolders
+from apronlog.sources.logs import append_segment, read_segments, stream_log
+from apronlog.streaming.inbox import Inbox
+from apronlog.streaming.runtime import batch_number
 
 # A journal segment's name ends in the last batch that the state was known to contain at the time.
 _ABSORBED = "-absorbed_"
@@ -32,14 +33,14 @@ _ABSORBED = "-absorbed_"
 class Batch:
     """Newly arrived ``records``, and the merged summaries of all ``earlier`` ones for the keys in need.
 
-    A batch that is retried after a failure is the same in all of this, and so is its ``label``.
+    ``remember`` stores the batch's own summaries for later ones, and returns them as stored. A batch that
+    is retried after a failure is the same in all of this, and so is its ``label``.
     """
 
     records: DataFrame
     earlier: DataFrame
     label: str
-    _journal: str
-    _absorbed: int
+    remember: Callable[[DataFrame], DataFrame]
 
     @property
     def number(self) -> int:
@@ -47,10 +48,8 @@ class Batch:
         return batch_number(self.label)
 
     def remembering(self, summaries: DataFrame) -> AbstractContextManager[None]:
-        """Store the batch's ``summaries`` for later batches, alongside the writes of the block."""
-        entries = summaries.withColumn("_batch", F.lit(self.number).cast("long"))
-        name = f"{self.label}{_ABSORBED}{self._absorbed}"
-        return meanwhile(entries.sparkSession, lambda: append_segment(entries, self._journal, name))
+        """``remember`` alongside the writes of the block."""
+        return meanwhile(summaries.sparkSession, lambda: self.remember(summaries))
 
 
 class Memory:
@@ -60,57 +59,64 @@ class Memory:
         """``like`` has the columns of a summary. The aggregate ``merge`` combines summaries column by
         column, and must ignore nulls, order and repeats. The default suits stamped values."""
         self._spark = like.sparkSession
-        self._keys, self._checkpoint = keys, checkpoint
+        self._keys, self._absorbed = keys, -1
         self._merge = [merge(name).alias(name) for name in like.columns if name not in keys]
         self._schema = StructType([*like.schema, StructField("_batch", LongType())])
-        self._journal = _journal_of(self._spark, checkpoint).create()
+        self._journal, self._made = _journal_of(self._spark, checkpoint).create(), OwnFolders(self._spark)
 
     def for_each_batch(
-        self, arriving: DataFrame, handle: Callable[[Batch], object], pace: Pace, needs_earlier: Column | str = "true"
+        self,
+        inbox: Inbox,
+        handle: Callable[[Batch], object],
+        records: DataFrame | None = None,
+        needs_earlier: Column | str = "true",
     ) -> StreamingQuery:
-        """Start a service that calls ``handle`` with every batch of ``arriving``, which has the keys.
+        """Start a service that calls ``handle`` with every batch of ``records``, by default those of the inbox.
 
-        Summaries are fetched for the keys of the records that meet ``needs_earlier``.
+        Summaries are fetched for the keys of the inbox's records that meet ``needs_earlier``.
         """
         journal = stream_log(self._spark, self._journal.path, self._schema)
-        wanted = arriving.where(needs_earlier).select(*self._keys)
+        wanted = inbox.records.where(needs_earlier).select(*self._keys)
         touched = self._merged(journal.unionByName(wanted, allowMissingColumns=True))
         fetched = touched.where("_batch IS NOT NULL").select(F.struct("*").alias("_summary"), "_batch")
 
-        def store_and_handle(rows: DataFrame, label: str) -> None:
-            # Reading the rows moves the state on, so they are read exactly once.
-            with scratch(self._spark, "batch") as folder:
-                write_parquet(rows, f"{folder}/rows")
-                stored = read_log(self._spark, f"{folder}/rows", rows.schema)
-                n_records, newest_fetched = stored.selectExpr("count_if(_batch IS NULL)", "max(_batch)").first()
-                if n_records:
-                    handle(self._as_batch(stored, label, newest_fetched))
+        def handle_stored(stored: DataFrame, label: str) -> None:
+            n_records, newest_fetched = stored.selectExpr("count_if(_batch IS NULL)", "max(_batch)").first()
+            self._absorbed = max(self._absorbed, -1 if newest_fetched is None else newest_fetched)
+            if n_records:
+                handle(self._as_batch(stored, label))
 
-        together = arriving.unionByName(fetched, allowMissingColumns=True)
-        return for_each_batch(together, store_and_handle, self._checkpoint, pace)
+        arriving = inbox.records if records is None else records
+        return inbox.for_each_batch(arriving.unionByName(fetched, allowMissingColumns=True), handle_stored)
 
     def _merged(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self._keys).agg(*self._merge, F.max("_batch").alias("_batch"))
 
-    def _as_batch(self, stored: DataFrame, label: str, newest_fetched: int | None) -> Batch:
+    def _as_batch(self, stored: DataFrame, label: str) -> Batch:
         earlier = stored.where("_batch IS NOT NULL").select("_summary.*")
         segments = [name for name in self._journal.names() if batch_number(name) < batch_number(label)]
-        absorbed = _last_absorbed(segments)
-        if newest_fetched is not None:
-            absorbed = max(absorbed, newest_fetched)
+        absorbed = max(_last_absorbed(segments), self._absorbed)
         # Spark looks for no new files while it catches up, so the state can lack the last segments.
         if pending := [name for name in segments if batch_number(name) > absorbed]:
             earlier = self._merged(earlier.unionByName(read_segments(self._journal, pending, self._schema)))
-        records = stored.where("_batch IS NULL").drop("_summary", "_batch")
-        return Batch(records, earlier.drop("_batch"), label, self._journal.path, absorbed)
+        self._made.outgrow(f"{self._journal.path}/{name}" for name in _absorbed_for_good(segments))
+
+        def remember(summaries: DataFrame) -> DataFrame:
+            entries = summaries.withColumn("_batch", F.lit(batch_number(label)).cast("long"))
+            return append_segment(entries, self._journal.path, f"{label}{_ABSORBED}{absorbed}", self._made)
+
+        return Batch(stored.where("_batch IS NULL").drop("_summary", "_batch"), earlier.drop("_batch"), label, remember)
 
 
 def absorbed_segments(spark: SparkSession, checkpoint: str) -> list[str]:
     """The journal's folders that the state contains for good, so that a retention job may clear them."""
     journal = _journal_of(spark, checkpoint)
     # The batch that wrote the last segment may yet be retried.
-    settled = journal.names()[:-1]
-    return [f"{journal.path}/{name}" for name in settled if batch_number(name) <= _last_absorbed(settled)]
+    return [f"{journal.path}/{name}" for name in _absorbed_for_good(journal.names()[:-1])]
+
+
+def _absorbed_for_good(settled: Sequence[str]) -> list[str]:
+    return [name for name in settled if batch_number(name) <= _last_absorbed(settled)]
 
 
 def _journal_of(spark: SparkSession, checkpoint: str) -> Folder:

@@ -3,12 +3,12 @@
 Unreadable records are appended to a quarantine and stop nothing. Schemas are read anew for every
 batch, so a newly registered one needs no restart.
 
-The services that apply orders need each partition in offset order. They follow the partitions' clocks
-within a batch, and a batch always follows the one before, so an order from a lagging partition is
-still applied. If no partition lags, their results are those of the batch job.
+Records take effect in the order of their partitions' clocks, whichever batch brings them. Only an order
+from a lagging partition cannot wait for its place: it is applied to its flight as that then stands. If
+no partition lags, the results are those of the batch job. A record that comes again has no effect.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,47 +19,84 @@ from apronlog.functions.wire import decode_key
 from apronlog.jobs.raw_logs import readable_records
 from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import FLIGHT, FLIGHTS_TOPIC, ORDERS_TOPIC
-from apronlog.operators import history
+from apronlog.operators.arrivals import Continuation, first_arrivals
+from apronlog.operators.history import IS_WHOLE
+from apronlog.operators.tables import merge_stamped
 from apronlog.plans import legs, orders, raw_log
-from apronlog.plans.raw_log import ADDRESS, EVENT_ORDER, PARTITION
+from apronlog.plans.raw_log import ADDRESS, ARRIVAL_ORDER, EVENT_ORDER, PARTITION, WRITE_ORDER
 from apronlog.session import meanwhile
 from apronlog.sources.kafka import append_raw_log, create_raw_logs, stream_raw_log
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, create_logs, stream_log
-from apronlog.streaming.memory import Batch
-from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, maintain_table, start_in_turn, table_for
-from apronlog.streaming.updating import flight_memory
+from apronlog.sources.logs import create_logs, stored_meanwhile
+from apronlog.streaming.inbox import ArrivalOrder, Inbox
+from apronlog.streaming.memory import Batch, Memory
+from apronlog.streaming.relay import Relay
+from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, maintain_table, table_for
+from apronlog.streaming.updating import applying
 
-_APPLY_ORDER = ("batch", *EVENT_ORDER)
-_IS_ORDER = f"topic = '{ORDERS_TOPIC}'"
+_BY_LOG_TIME = ArrivalOrder(ARRIVAL_ORDER, raw_log.with_log_time)
+_IN_EVENT_ORDER = Continuation(FLIGHT, EVENT_ORDER)
 
 
 class _Intake:
     """Takes in every record once, with its ``log_time``. Partition clocks carry over between batches."""
 
-    def __init__(self, records: DataFrame, schemas: str, quarantine: str, checkpoint: str):
+    def __init__(self, records: DataFrame, schemas: str, quarantine: str, checkpoint: str, pace: Pace):
         create_logs(records.sparkSession, quarantine)
-        self._schemas, self._quarantine = schemas, quarantine
+        self._schemas, self._quarantine, self._checkpoint = schemas, quarantine, checkpoint
         self._clocks = table_for(raw_log.clocks(records), f"{checkpoint}/clocks", PARTITION)
+        self._inbox = Inbox(records.withColumn("rec_key", decode_key("key_bytes")), checkpoint, pace, _BY_LOG_TIME)
+        self._unseen = first_arrivals(self._inbox.records, raw_log.kind(), raw_log.own_address())
         self.like_events = raw_log.events(raw_log.decode(records.withColumn("log_time", F.col("rec_ts")), registry=[]))
 
+    def start_decoding(self, handle: Callable[[DataFrame, str], object]) -> StreamingQuery:
+        """Call ``handle`` with each batch's readable records and its label."""
+
+        def decode(batch: DataFrame, label: str) -> None:
+            if not batch.isEmpty():
+                with self._readable(batch, label) as readable:
+                    handle(readable, label)
+
+        return self._inbox.for_each_batch(self._unseen, decode)
+
+    def start_applying(self, handle: Callable[[DataFrame, DataFrame, str], object]) -> StreamingQuery:
+        """Call ``handle`` with each batch's readable records, the results of its orders and its label."""
+
+        def apply(batch: Batch) -> None:
+            with (
+                self._readable(batch.records, batch.label) as readable,
+                applying(batch, raw_log.events(readable), _IN_EVENT_ORDER) as results,
+            ):
+                handle(readable, results, batch.label)
+
+        memory = Memory(_IN_EVENT_ORDER.digest(self.like_events), ["rec_key"], self._checkpoint)
+        return memory.for_each_batch(self._inbox, apply, self._unseen, needs_earlier=F.col("topic") == ORDERS_TOPIC)
+
     @contextmanager
-    def new_records(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
-        """The batch's readable records that lie beyond what their partitions had reached."""
+    def _readable(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
         reached = self._clocks.read(before=label)
-        moved_on = raw_log.clocks(batch.select(*reached.columns).unionByName(reached))
-        with meanwhile(batch.sparkSession, lambda: self._clocks.upsert(moved_on, label)):
-            timed = raw_log.continue_log_time(batch, reached)
-            with readable_records(timed, self._schemas, self._quarantine, label) as readable:
-                yield readable
+        moved_on = raw_log.clocks(batch.where("result_at IS NULL").select(*reached.columns).unionByName(reached))
+        with (
+            meanwhile(batch.sparkSession, lambda: self._clocks.upsert(moved_on, label)),
+            readable_records(raw_log.with_log_time(batch, reached), self._schemas, self._quarantine, label) as readable,
+        ):
+            yield readable
 
 
-def _keyed(records: DataFrame) -> DataFrame:
-    return records.withColumn("rec_key", decode_key("key_bytes"))
+class _Pairing:
+    """The stage that keeps the pair table current. It is fed one row per aircraft and batch."""
 
+    def __init__(self, like_events: DataFrame, pair_table: str, checkpoint: str):
+        self._relay = Relay(legs.stamped_slots(like_events, order=WRITE_ORDER), f"{checkpoint}/writes")
+        self._table, self._checkpoint = open_pair_table(like_events.sparkSession, pair_table), checkpoint
 
-def _in_batch(events: DataFrame, number: int = 0) -> DataFrame:
-    return events.withColumn("batch", F.lit(number).cast("long"))
+    def feed(self, writes: DataFrame, label: str) -> None:
+        self._relay.append(legs.stamped_slots(writes, order=WRITE_ORDER), label)
+
+    def start_behind(self, first: Callable[[], StreamingQuery], pace: Pace) -> list[StreamingQuery]:
+        pairs = legs.as_pairs(legs.without_stamps(merge_stamped(self._relay.stream, ["kkn"])).where(legs.IS_PAIRED))
+        checkpoint = f"{self._checkpoint}/read_model"
+        return self._relay.start(pace, first, lambda: maintain_table(pairs, self._table, checkpoint, pace))
 
 
 def _append_valid_orders(readable: DataFrame, valid_log: str, label: str) -> None:
@@ -68,15 +105,7 @@ def _append_valid_orders(readable: DataFrame, valid_log: str, label: str) -> Non
 
 
 def _append_results(results: DataFrame, result_log: str, label: str) -> None:
-    append_raw_log(raw_log.as_flight_records(results), result_log, label, ("rec_ts", *ADDRESS), as_results=True)
-
-
-def _start_pairing(
-    like: DataFrame, order: Sequence[str], write_log: str, pair_table: str, checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    """Keep the pair table current from a log of decoded writes that an earlier stage appends to."""
-    pairs = legs.pairs(stream_log(like.sparkSession, write_log, like.schema), order)
-    return maintain_table(pairs, open_pair_table(like.sparkSession, pair_table), f"{checkpoint}/read_model", pace)
+    append_raw_log(raw_log.as_flight_records(results), result_log, label, ["result_at"])
 
 
 def start_raw_validation(
@@ -110,22 +139,12 @@ def start_raw_updates(
 ) -> StreamingQuery:
     """Keep applying valid raw orders to raw flights and appending the results encoded.
 
-    In Kafka, ``result_log`` may be the topic that the flights are read from. In Parquet it must be a
-    log of its own.
+    ``result_log`` may be the log or topic that the flights are read from. Results that are read back
+    count as flights and are never produced again, so a new service can start from that log compacted.
     """
     create_raw_logs(spark, result_log)
-    records = raw_log.of_topics(stream_raw_log(spark, raw, results=False))
-    intake = _Intake(records, schemas, quarantine, checkpoint)
-
-    def update(batch: Batch) -> None:
-        with intake.new_records(batch.records, batch.label) as readable:
-            events = _in_batch(raw_log.events(readable), batch.number)
-            with batch.remembering(history.digest(events, FLIGHT, _APPLY_ORDER)):
-                results = history.continue_history(batch.earlier, events, FLIGHT, _APPLY_ORDER)
-                _append_results(results, result_log, batch.label)
-
-    memory = flight_memory(_in_batch(intake.like_events), _APPLY_ORDER, checkpoint)
-    return memory.for_each_batch(_keyed(records), update, pace, needs_earlier=_IS_ORDER)
+    intake = _Intake(raw_log.of_topics(stream_raw_log(spark, raw)), schemas, quarantine, checkpoint, pace)
+    return intake.start_applying(lambda _, results, label: _append_results(results, result_log, label))
 
 
 def start_raw_leg_pairs(
@@ -137,21 +156,15 @@ def start_raw_leg_pairs(
     checkpoint: str,
     pace: Pace = CONTINUOUS,
 ) -> list[StreamingQuery]:
-    """Keep the pair table current from raw flights. Each partition must arrive in offset order."""
-    write_log = f"{checkpoint}/writes"
-    create_logs(spark, write_log)
+    """Keep the pair table current from raw flights."""
     records = raw_log.of_topics(stream_raw_log(spark, raw), FLIGHTS_TOPIC)
-    intake = _Intake(records, schemas, quarantine, checkpoint)
+    intake = _Intake(records, schemas, quarantine, f"{checkpoint}/decoding", pace)
+    pairing = _Pairing(intake.like_events, pair_table, checkpoint)
 
-    def decode(batch: DataFrame, label: str) -> None:
-        with intake.new_records(batch, label) as readable:
-            append_segment(raw_log.events(readable), write_log, label)
+    def pass_on(readable: DataFrame, label: str) -> None:
+        pairing.feed(raw_log.events(readable), label)
 
-    return start_in_turn(
-        pace,
-        lambda: for_each_batch(records, decode, f"{checkpoint}/decoding", pace),
-        lambda: _start_pairing(intake.like_events, EVENT_ORDER, write_log, pair_table, checkpoint, pace),
-    )
+    return pairing.start_behind(lambda: intake.start_decoding(pass_on), pace)
 
 
 def start_raw_system(
@@ -171,29 +184,19 @@ def start_raw_system(
     ``updated_flights`` there.
     """
     valid_log, result_log = valid_log or f"{output}/valid_orders", result_log or f"{output}/updated_flights"
-    write_log = f"{checkpoint}/writes"
-    create_raw_logs(spark, valid_log, result_log, write_log)
-    records = raw_log.of_topics(stream_raw_log(spark, raw, results=False))
-    intake = _Intake(records, schemas, quarantine, checkpoint)
-    like_events = _in_batch(intake.like_events)
-    memory = flight_memory(like_events, _APPLY_ORDER, f"{checkpoint}/commands")
-
-    def handle_commands(batch: Batch) -> None:
-        with intake.new_records(batch.records, batch.label) as readable:
-            events = _in_batch(raw_log.events(readable), batch.number)
-            with (
-                meanwhile(spark, lambda: _append_valid_orders(readable, valid_log, batch.label)),
-                batch.remembering(history.digest(events, FLIGHT, _APPLY_ORDER)),
-            ):
-                results = history.continue_history(batch.earlier, events, FLIGHT, _APPLY_ORDER)
-                written = append_segment(events.where(history.IS_WHOLE).unionByName(results), write_log, batch.label)
-                _append_results(written.where(history.IS_PATCH), result_log, batch.label)
-
-    return start_in_turn(
-        pace,
-        lambda: memory.for_each_batch(_keyed(records), handle_commands, pace, needs_earlier=_IS_ORDER),
-        lambda: _start_pairing(like_events, _APPLY_ORDER, write_log, f"{output}/pairs", checkpoint, pace),
-    )
+    create_raw_logs(spark, valid_log, result_log)
+    intake = _Intake(raw_log.of_topics(stream_raw_log(spark, raw)), schemas, quarantine, f"{checkpoint}/commands", pace)
+    pairing = _Pairing(intake.like_events, f"{output}/pairs", checkpoint)
+
+    def handle_commands(readable: DataFrame, results: DataFrame, label: str) -> None:
+        with (
+            meanwhile(spark, lambda: _append_valid_orders(readable, valid_log, label)),
+            stored_meanwhile(results, "results") as stored,
+            meanwhile(spark, lambda: _append_results(stored, result_log, label)),
+        ):
+            pairing.feed(raw_log.events(readable).where(IS_WHOLE).unionByName(stored), label)
+
+    return pairing.start_behind(lambda: intake.start_applying(handle_commands), pace)
 
 
 def start_pair_export(

@@ -4,7 +4,8 @@ The logs are handed over unchanged in a few deliveries. After each, the service
 up and stops, so a rehearsal also shows that it resumes from its checkpoint.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import datetime
 from functools import partial, reduce
 from itertools import chain, pairwise
 
@@ -42,36 +43,54 @@ def in_seq_order(*logs: DataFrame, deliveries: int = DELIVERIES) -> list[list[Da
 
 def in_log_time_order(raw: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
     """Divide a raw log into deliveries, cutting every partition where its clock passes the same times."""
-    sent = F.unix_micros("rec_ts")
-    cuts = {f"cut_{number}": cut for number, cut in enumerate(even_cuts(raw.select(sent.alias("sent")), deliveries))}
-    if not cuts:
-        return [raw]
-    passed_at = [F.min(F.when(sent > cut, F.col("log_offset"))).alias(name) for name, cut in cuts.items()]
-    located = join_with(raw.groupBy(*PARTITION).agg(*passed_at), PARTITION, ["log_offset"])(raw)
+    cuts = even_cuts(raw.select(F.unix_micros("rec_ts").alias("sent")), deliveries)
+    return at_log_times(raw, [F.timestamp_micros(F.lit(cut)) for cut in cuts]) if cuts else [raw]
+
+
+def at_log_times(raw: DataFrame, moments: Sequence[Column | datetime]) -> list[DataFrame]:
+    """Divide a raw log where each partition's clock reaches the ``moments``."""
+    cuts = {f"cut_{number}": F.col("rec_ts") >= F.lit(moment) for number, moment in enumerate(moments)}
+    reached_at = [F.min(F.when(is_reached, F.col("log_offset"))).alias(name) for name, is_reached in cuts.items()]
+    located = join_with(raw.groupBy(*PARTITION).agg(*reached_at), PARTITION, ["log_offset"])(raw)
     is_past = [F.expr(f"{name} IS NOT NULL AND log_offset >= {name}") for name in cuts]
     return [delivery.select(*raw.columns) for delivery in _cut(located, is_past)]
 
 
+def at_sending_times(log: DataFrame, moments: Sequence[datetime]) -> list[DataFrame]:
+    """Divide a log by its senders' clocks."""
+    return _cut(log, [F.col("rec_ts") >= F.lit(moment) for moment in moments])
+
+
 def _cut(log: DataFrame, is_past: Sequence[Column]) -> list[DataFrame]:
     """The stretches between successive cuts, given whether a record ``is_past`` each."""
     return [log.where(begun & ~ended) for begun, ended in pairwise([F.lit(True), *is_past, F.lit(False)])]
 
 
-def replay(start: Callable[..., StreamingQuery | list[StreamingQuery]], feeds: Mapping[str, list[DataFrame]]) -> None:
-    """Deliver logs to a service, which ``start`` starts when given a ``pace``.
+def deliver_in_turn(feeds: Mapping[str, list[DataFrame]]) -> Iterator[int]:
+    """Make one delivery after the other, and yield its number from 1.
 
-    ``feeds`` maps each folder that the service reads to its deliveries, equally many for all.
+    ``feeds`` maps each folder that a service reads to its deliveries, equally many for all.
     """
     spark = next(iter(feeds.values()))[0].sparkSession
-    inboxes = [Folder(spark, path) for path in feeds]
+    folders = [Folder(spark, path) for path in feeds]
     deliveries = list(zip(*feeds.values(), strict=True))
-    drafts = [[inbox.draft() for inbox in inboxes] for _ in deliveries]
+    drafts = [[folder.draft() for folder in folders] for _ in deliveries]
     staged = zip(chain(*deliveries), chain(*drafts))
     run_together(spark, *[partial(write_parquet, records, draft.path) for records, draft in staged])
+    for number, delivery in enumerate(drafts, start=1):
+        for folder, draft in zip(folders, delivery):
+            draft.move_to(folder / f"delivery-{number}")
+        yield number
 
-    for number, delivery in enumerate(drafts):
-        for inbox, draft in zip(inboxes, delivery):
-            draft.move_to(inbox / f"delivery-{number}")
-        started = start(pace=CATCH_UP)
-        for service in started if isinstance(started, list) else [started]:
-            service.awaitTermination()
+
+def catch_up(start: Callable[..., StreamingQuery | list[StreamingQuery]]) -> None:
+    """Let a service, which ``start`` starts when given a ``pace``, read all there is and stop."""
+    started = start(pace=CATCH_UP)
+    for service in started if isinstance(started, list) else [started]:
+        service.awaitTermination()
+
+
+def replay(start: Callable[..., StreamingQuery | list[StreamingQuery]], feeds: Mapping[str, list[DataFrame]]) -> None:
+    """Let a service ``catch_up`` after each delivery of ``feeds``."""
+    for _ in deliver_in_turn(feeds):
+        catch_up(start)

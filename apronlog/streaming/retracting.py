@@ -4,6 +4,8 @@ Spark's streaming aggregations only ever add. These services keep each flight's
 derive changes from what it was before a batch and is after it. They accept records in any order.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from apronlog.functions.latest import stamped
 from apronlog.functions.times import HOUR, start_of
 from apronlog.jobs.read_model import open_pair_table
-from apronlog.model import ARRIVAL, DEPARTURE, LOG
+from apronlog.model import ARRIVAL, DEPARTURE, FIELDS, LOG
 from apronlog.operators.skew import join_with
 from apronlog.operators.tables import merge_stamped
 from apronlog.plans import flights, legs, shortlists
 from apronlog.sources.folders import Folder
-from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import no_rows, stored_meanwhile, stream_log
+from apronlog.sources.logs import no_rows, read_log, stored_meanwhile, stream_log
+from apronlog.streaming.inbox import Inbox
 from apronlog.streaming.memory import Batch, Memory
-from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, table_for
+from apronlog.streaming.relay import Relay
+from apronlog.streaming.runtime import CONTINUOUS, Pace, table_for
 
 
 def _movements(log: DataFrame) -> DataFrame:
@@ -62,38 +65,74 @@ def start_hourly_movements(
         with batch.remembering(merge_stamped(arrived, ["rec_key"])):
             counts.upsert(totals, batch.label, remove=F.expr("n_arrivals + n_departures = 0"))
 
-    return Memory(movements, ["rec_key"], checkpoint).for_each_batch(log, recount, pace)
+    return Memory(movements, ["rec_key"], checkpoint).for_each_batch(Inbox(log, checkpoint, pace), recount)
 
 
 def start_live_pairs(
     spark: SparkSession, flight_log: str, pair_table: str, checkpoint: str, pace: Pace = CONTINUOUS
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep a pair table in which earlier flights move up when a leg is deleted or reassigned.
 
-    The flight that moves up comes from its aircraft's shortlist. All stored flights are searched only
-    in the rare batch in which an aircraft loses every flight on a list that was cut short.
+    One stage remembers where each flight is, and tells the aircraft that it leaves and joins. The other
+    remembers a shortlist of each aircraft's newest flights, from which one moves up. The flight log is
+    searched only in the rare batch in which an aircraft loses every flight on a list that was cut short.
     """
-    log = stream_log(spark, flight_log, LOG, pace.max_bytes).drop("rec_ts")
-    nothing = no_rows(spark, log.schema)
-    records = table_for(log, f"{checkpoint}/last_records", ["rec_key"])
-    lists = table_for(shortlists.draw_up(nothing, nothing), f"{checkpoint}/shortlists", ["kkn"])
-    pairs = open_pair_table(spark, pair_table)
+    log = stream_log(spark, flight_log, LOG, pace.max_bytes).where("rec_key IS NOT NULL").drop("rec_ts")
+    nothing, pairs = no_rows(spark, log.schema), open_pair_table(spark, pair_table)
+    notices = Relay(_notices(nothing, _whereabouts(nothing)), f"{checkpoint}/notices")
+
+    def notify(batch: Batch) -> None:
+        with batch.remembering(merge_stamped(_whereabouts(batch.records), ["rec_key"])):
+            notices.append(_notices(batch.records, batch.earlier), batch.label)
+
+    def pair_anew(batch: Batch) -> None:
+        concerned = batch.records.select("kkn").distinct()
+        known = batch.earlier.join(concerned, "kkn", "left_semi").select("kkn", "lists.value.*")
+        revised = shortlists.revise(known, flights.compacted(batch.records.select("flight.*")))
+        with ExitStack() as stack:
+            lists = stack.enter_context(stored_meanwhile(revised, "shortlists"))
+            if not lists.where(shortlists.is_used_up()).isEmpty():
+                refilled = _refilled(lists, read_log(spark, flight_log, LOG))
+                lists = stack.enter_context(stored_meanwhile(refilled, "shortlists"))
+            # A retry must find the lists that the pairs were taken from, even if the log has grown since.
+            remembered = batch.remember(_stamped_lists(lists, batch.number))
+        slots = shortlists.as_slots(remembered.select("kkn", "lists.value.*"))
+        pairs.upsert(legs.as_pairs(slots, "has_l", "has_s"), batch.label, remove=~F.expr(legs.IS_PAIRED))
+
+    by_flight, by_aircraft = f"{checkpoint}/flights", f"{checkpoint}/aircraft"
+    flight_memory = Memory(_whereabouts(log), ["rec_key"], by_flight)
+    aircraft_memory = Memory(_stamped_lists(shortlists.draw_up(nothing, nothing), 0), ["kkn"], by_aircraft)
+    return notices.start(
+        pace,
+        lambda: flight_memory.for_each_batch(Inbox(log, by_flight, pace), notify),
+        lambda: aircraft_memory.for_each_batch(Inbox(notices.stream, by_aircraft, pace), pair_anew),
+    )
+
+
+def _whereabouts(log: DataFrame) -> DataFrame:
+    """The aircraft that each record puts its flight on, as a stamped value."""
+    return log.select("rec_key", *stamped({"aircraft": F.struct("kkn")}, F.col("seq")))
 
-    def pair_anew(batch: DataFrame, label: str) -> None:
-        with stored_meanwhile(records.lookup(batch, before=label), "replaced") as before:
-            after = records.upsert(flights.compacted(batch.unionByName(before)), label)
-            known = lists.lookup(legs.writes(before.unionByName(after)), before=label)
-            with stored_meanwhile(shortlists.revise(known, after), "shortlists") as revised:
-                slots = shortlists.as_slots(lists.upsert(_refilled(revised, records), label))
-        pairs.upsert(legs.as_pairs(slots, "has_l", "has_s"), label, remove=~F.expr(legs.IS_PAIRED))
 
-    return for_each_batch(log, pair_anew, checkpoint, pace)
+def _notices(arrived: DataFrame, whereabouts: DataFrame) -> DataFrame:
+    """The new last record of each ``flight``, once for the aircraft ``kkn`` that it leaves and the one it joins."""
+    met = flights.compacted(arrived).join(whereabouts, "rec_key", "left")
+    last = met.where("aircraft IS NULL OR seq > aircraft.at")
+    concerned = F.explode(F.array_distinct(F.array_compact(F.array("kkn", "aircraft.value.kkn"))))
+    return last.select(concerned.alias("kkn"), F.struct("seq", "rec_key", "deleted", *FIELDS).alias("flight"))
 
 
-def _refilled(lists: DataFrame, records: KeyedTable) -> DataFrame:
-    """The shortlists, with those that are used up drawn up anew from the flights' last ``records``."""
+def _stamped_lists(lists: DataFrame, number: int) -> DataFrame:
+    return lists.select("kkn", *stamped({"lists": F.struct(lists.columns[1:])}, F.lit(number).cast("long")))
+
+
+def _refilled(lists: DataFrame, log: DataFrame) -> DataFrame:
+    """The shortlists, with those that are used up drawn up anew from the whole flight log.
+
+    The log may be ahead of the service. The notices of those records will bring nothing new.
+    """
     used_up = lists.where(shortlists.is_used_up()).select("kkn")
-    if used_up.isEmpty():
-        return lists
-    their_flights = records.search(join_with(used_up, ["kkn"], ["rec_key"], "left_semi"))
+    of_those = join_with(used_up, ["kkn"], ["rec_key"], "left_semi")
+    ever_theirs = join_with(of_those(log).select("rec_key").distinct(), ["rec_key"], ["seq"], "left_semi")
+    their_flights = of_those(flights.compacted(ever_theirs(log)))
     return lists.where(~shortlists.is_used_up()).unionByName(shortlists.draw_up(used_up, their_flights))

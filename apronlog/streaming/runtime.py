@@ -44,8 +44,8 @@ class Pace:
     """How a service takes in its input.
 
     It starts a batch every ``interval``, or with ``catch_up`` reads what is there and stops.
-    ``max_bytes`` bounds a batch of files. Services that need their input in order ignore it,
-    because a bound on files would let one record overtake another.
+    ``max_bytes`` bounds a batch: in files, or in a stretch of positions for the services that need
+    their input in order.
     """
 
     interval: str = "10 seconds"

@@ -1,19 +1,20 @@
 """Validation, update and read model together, from arriving commands to a queryable pair table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.jobs.read_model import open_pair_table
-from apronlog.model import FLIGHT, LOG, UPDATED_LOG
-from apronlog.operators import history
-from apronlog.plans import legs, orders, updates
+from apronlog.model import LIVE_LOG, LOG
+from apronlog.operators.history import IS_PATCH
+from apronlog.plans import legs
 from apronlog.session import meanwhile
 from apronlog.sources.logs import append_segment, create_logs, stream_log
 from apronlog.streaming.memory import Batch
 from apronlog.streaming.runtime import CONTINUOUS, Pace, maintain_table, start_in_turn
 from apronlog.streaming.tables import start_leg_pairs
-from apronlog.streaming.updating import append_results, flight_memory, start_updates
+from apronlog.streaming.updating import append_results, for_each_batch_of_events, start_updates
 from apronlog.streaming.validation import start_validation
 
 
@@ -28,32 +29,40 @@ def start_system(
 ) -> list[StreamingQuery]:
     """Run all stages, keeping ``valid_orders``, ``updated_flights`` and ``pairs`` below ``output``.
 
-    Records must arrive in ``seq`` order across both logs. Validation and update share their batches,
-    so no flight overtakes an order that is still being validated, and the result equals the batch
-    job's. The read model, to which order does not matter, follows at its own speed. SQL can query
-    its pairs as ``name``.
+    Validation and update share their batches, so no flight overtakes an order that is still being
+    validated. If records arrive in ``seq`` order, the result thus equals the batch job's. The read model,
+    to which order does not matter, follows at its own speed. SQL can query its pairs as ``name``.
     """
     valid_log, result_log = f"{output}/valid_orders", f"{output}/updated_flights"
     create_logs(spark, valid_log, result_log)
-    flights, valid_orders = stream_log(spark, flight_log, LOG), orders.valid(stream_log(spark, order_log, LOG))
-    arriving = flights.selectExpr("*", "false AS is_order").union(valid_orders.selectExpr("*", "true AS is_order"))
-    memory = flight_memory(updates.events(flights, valid_orders), ["seq"], f"{checkpoint}/commands")
 
     def handle_commands(batch: Batch) -> None:
-        events = history.classify(batch.records, F.col("is_order"), FLIGHT).drop("is_order")
-        passed = batch.records.where("is_order").drop("is_order")
+        passed = batch.records.where(IS_PATCH).select(LOG.names)
         with meanwhile(spark, lambda: append_segment(passed, valid_log, batch.label)):
-            append_results(batch, events, result_log)
+            append_results(batch, result_log)
 
-    written = stream_log(spark, flight_log, UPDATED_LOG).union(stream_log(spark, result_log, UPDATED_LOG))
+    written = stream_log(spark, flight_log, LIVE_LOG).union(stream_log(spark, result_log, LIVE_LOG))
     pairs = open_pair_table(spark, f"{output}/pairs")
     return start_in_turn(
         pace,
-        lambda: memory.for_each_batch(arriving, handle_commands, pace, needs_earlier="is_order"),
+        lambda: for_each_batch_of_events(spark, flight_log, order_log, handle_commands, f"{checkpoint}/commands", pace),
         lambda: maintain_table(legs.pairs(written), pairs, f"{checkpoint}/read_model", pace, name=name),
     )
 
 
+def separate_services(
+    spark: SparkSession, flight_log: str, order_log: str, output: str, checkpoint: str, pace: Pace
+) -> list[Callable[[], StreamingQuery]]:
+    """What starts the validation, the update service and the read model of ``start_separate_services``."""
+    valid_log = f"{output}/valid_orders"
+    create_logs(spark, valid_log)
+    return [
+        lambda: start_validation(spark, order_log, valid_log, f"{checkpoint}/validation", pace),
+        lambda: start_updates(spark, flight_log, valid_log, flight_log, f"{checkpoint}/updates", pace),
+        lambda: start_leg_pairs(spark, flight_log, f"{output}/pairs", f"{checkpoint}/read_model", pace=pace),
+    ]
+
+
 def start_separate_services(
     spark: SparkSession, flight_log: str, order_log: str, output: str, checkpoint: str, pace: Pace = CONTINUOUS
 ) -> list[StreamingQuery]:
@@ -61,13 +70,7 @@ def start_separate_services(
 
     The update service appends its results to ``flight_log``, which it reads itself, and so does
     the read model. ``valid_orders`` and ``pairs`` lie below ``output``. Orders always build on each
-    other, however long a result takes to come back. But an order that is still being validated
-    when its flight is published anew gives no result, as the newer record has replaced it.
+    other, however long a result takes to come back. An order that is still being validated when its
+    flight is published anew is applied to the new record.
     """
-    valid_log = f"{output}/valid_orders"
-    return start_in_turn(
-        pace,
-        lambda: start_validation(spark, order_log, valid_log, f"{checkpoint}/validation", pace),
-        lambda: start_updates(spark, flight_log, valid_log, flight_log, f"{checkpoint}/updates", pace),
-        lambda: start_leg_pairs(spark, flight_log, f"{output}/pairs", f"{checkpoint}/read_model", pace=pace),
-    )
+    return start_in_turn(pace, *separate_services(spark, flight_log, order_log, output, checkpoint, pace))

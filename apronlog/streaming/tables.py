@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.jobs.read_model import open_pair_table
-from apronlog.model import ARRIVAL, DEPARTURE, LOG, UPDATED_LOG
+from apronlog.model import ARRIVAL, DEPARTURE, LIVE_LOG, LOG
 from apronlog.plans import flights, legs
 from apronlog.session import meanwhile
 from apronlog.sources.folders import Folder
@@ -33,7 +33,7 @@ def start_current_flights(
 
     Tombstones stay in the state, so that a late record cannot revive a deleted flight.
     """
-    last_records = flights.compacted(stream_log(spark, flight_log, LOG, pace.max_bytes))
+    last_records = flights.compacted(stream_log(spark, flight_log, LIVE_LOG, pace.max_bytes))
     table = table_for(flights.existing(last_records), flight_table, ["rec_key"])
     return maintain_table(last_records, table, checkpoint, pace, remove=F.col("deleted"), name=name)
 
@@ -57,7 +57,7 @@ def start_latest_legs(
     spark: SparkSession, flight_log: str, output: str, checkpoint: str, pace: Pace = CONTINUOUS
 ) -> StreamingQuery:
     """Keep the tables ``arrivals`` and ``departures`` below ``output``, and log their ``changes``."""
-    latest = legs.latest_legs(stream_log(spark, flight_log, UPDATED_LOG, pace.max_bytes))
+    latest = legs.latest_legs(stream_log(spark, flight_log, LIVE_LOG, pace.max_bytes))
     arrivals = table_for(latest, f"{output}/arrivals", ["kkn_key"])
     departures = table_for(latest, f"{output}/departures", ["kkn_key"])
     change_log = Folder(spark, f"{output}/changes").create()
@@ -81,5 +81,5 @@ def start_leg_pairs(
     pace: Pace = CONTINUOUS,
 ) -> StreamingQuery:
     """Keep the pair table current, which SQL can query as ``name``. Single legs wait in the state."""
-    pairs = legs.pairs(stream_log(spark, flight_log, UPDATED_LOG, pace.max_bytes))
+    pairs = legs.pairs(stream_log(spark, flight_log, LIVE_LOG, pace.max_bytes))
     return maintain_table(pairs, open_pair_table(spark, pair_table), checkpoint, pace, name=name)

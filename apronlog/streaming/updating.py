@@ -1,30 +1,52 @@
 """Services that apply orders to flights."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from apronlog.model import FLIGHT, FLIGHT_STATE, LOG, UPDATED_LOG
-from apronlog.operators import history
+from apronlog.model import FLIGHT, FLIGHT_STATE, LIVE_LOG, LOG
+from apronlog.operators.arrivals import Continuation, first_arrivals
+from apronlog.operators.history import IS_PATCH
 from apronlog.plans import updates
 from apronlog.sources.keyed_table import KeyedTable
-from apronlog.sources.logs import append_segment, create_logs, stream_log
+from apronlog.sources.logs import append_segment, create_logs, stored_meanwhile, stream_log
+from apronlog.streaming.inbox import BY_SEQ, Inbox
 from apronlog.streaming.memory import Batch, Memory
 from apronlog.streaming.runtime import CONTINUOUS, Pace, maintain_table
 
+_IN_SEQ_ORDER = Continuation(FLIGHT, ["seq"])
 
-def flight_memory(events: DataFrame, order: Sequence[str], checkpoint: str) -> Memory:
-    """A memory of every flight's digest, for events like these that take effect in ``order``."""
-    return Memory(history.digest(events, FLIGHT, order), ["rec_key"], checkpoint)
 
+@contextmanager
+def applying(batch: Batch, events: DataFrame, steps: Continuation) -> Iterator[DataFrame]:
+    """Give the block the result of each order among a batch's ``events``, and remember its flights meanwhile."""
+    with ExitStack() as stack:
+        earlier, following = batch.earlier, events
+        if steps.may_overlap(earlier, events):
+            events = stack.enter_context(stored_meanwhile(steps.place(earlier, events), "placed"))
+            earlier, following = steps.absorb(earlier, events)
+        stack.enter_context(batch.remembering(steps.digest(events)))
+        yield steps.results(earlier, following)
 
-def append_results(batch: Batch, events: DataFrame, result_log: str) -> None:
-    """Append the new state or tombstone that each new order of a batch gives, and remember its flights."""
-    with batch.remembering(history.digest(events, FLIGHT, ["seq"])):
-        results = history.continue_history(batch.earlier, events, FLIGHT, ["seq"])
-        append_segment(updates.as_log(results), result_log, batch.label)
+
+def append_results(batch: Batch, result_log: str) -> None:
+    """Append the new state or tombstone that each order of a batch gives."""
+    with applying(batch, batch.records, _IN_SEQ_ORDER) as results:
+        append_segment(updates.as_log(results, "late"), result_log, batch.label)
+
+
+def for_each_batch_of_events(
+    spark: SparkSession, flight_log: str, order_log: str, handle: Callable[[Batch], object], checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Start a service that gets every flight and valid order once, with the state of the orders' flights."""
+    arriving = updates.live_events(stream_log(spark, flight_log, LIVE_LOG), stream_log(spark, order_log, LOG))
+    inbox = Inbox(arriving, checkpoint, pace, BY_SEQ)
+    unseen = first_arrivals(inbox.records, F.col("kind"), F.coalesce("late.seq", "seq"))
+    memory = Memory(_IN_SEQ_ORDER.digest(arriving), ["rec_key"], checkpoint)
+    return memory.for_each_batch(inbox, handle, unseen, needs_earlier=IS_PATCH)
 
 
 def start_updates(
@@ -32,19 +54,15 @@ def start_updates(
 ) -> StreamingQuery:
     """Keep applying valid orders and appending the updated flights, tombstones included.
 
-    Records must arrive in ``seq`` order across both logs. One that comes after its flight has moved
-    past it still enters the state for later batches, but no result is appended for it.
-    ``result_log`` may be the flight log itself: results that are read back are recognized and never
-    produced again.
+    If records arrive in ``seq`` order across both logs, the results are those of the batch job. An order
+    that comes after its flight has moved past it is applied to the flight as it then stands, and its
+    result supersedes the record it met. A record that comes again has no effect. ``result_log`` may be
+    the flight log itself: results that are read back are recognized and never produced again.
     """
     create_logs(spark, result_log)
-    arriving = updates.events(stream_log(spark, flight_log, UPDATED_LOG), stream_log(spark, order_log, LOG))
-    memory = flight_memory(arriving, ["seq"], checkpoint)
-
-    def update(batch: Batch) -> None:
-        append_results(batch, batch.records, result_log)
-
-    return memory.for_each_batch(arriving, update, pace, needs_earlier=history.IS_PATCH)
+    return for_each_batch_of_events(
+        spark, flight_log, order_log, lambda batch: append_results(batch, result_log), checkpoint, pace
+    )
 
 
 def start_unordered_updates(

@@ -4,11 +4,10 @@ import pytest
 
 from apronlog.operators.skew import HOT_ROWS_SETTING
 from apronlog.session import build_session, session_settings
-from apronlog.sources.keyed_table import LARGE_BYTES_SETTING
 from tests.support import awkward
 
-# With these, a few rows take the paths that are meant for hot keys and large tables.
-AS_IF_LARGE = {HOT_ROWS_SETTING: "2", LARGE_BYTES_SETTING: "0"}
+# With this, a few rows take the paths that are meant for hot keys.
+AS_IF_LARGE = {HOT_ROWS_SETTING: "2"}
 
 
 @pytest.fixture(scope="session")
@@ -44,7 +43,6 @@ def as_if_huge(as_if_large, monkeypatch):
     monkeypatch.setattr("apronlog.operators.skew.MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr("apronlog.operators.effects.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("apronlog.plans.partitions.MAX_FILTERED_EXTENTS", 0)
-    monkeypatch.setattr("apronlog.sources.pruning.MAX_ZONES", 0)
 
 
 @pytest.fixture(params=["as it is", "as if large"])
@@ -53,14 +51,20 @@ def at_any_size(request, spark):
         yield
 
 
+def _given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -41,6 +41,19 @@ def apply_orders(arrivals: list[dict]) -> list[dict]:
     return written
 
 
+def with_positions(arrivals: list[dict]) -> list[dict]:
+    """``apply_orders``, where a record that comes after its key has moved on has a ``position`` just beyond that."""
+    reached, placed = {}, []
+    for turn, row in enumerate(arrivals):
+        position = row["seq"], row["origin"] == "order", 0
+        if row["rec_key"] is not None and (row["origin"] == "flight" or is_valid(row)):
+            if position < reached.get(row["rec_key"], position):
+                position = reached[row["rec_key"]][0], True, turn
+            reached[row["rec_key"]] = position
+        placed.append({**row, "position": position})
+    return apply_orders(placed)
+
+
 def current(written: list[dict]) -> list[dict]:
     last = {row["rec_key"]: row for row in written if row["rec_key"] is not None}
     return [row for row in last.values() if not row["deleted"]]

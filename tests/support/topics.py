@@ -21,12 +21,25 @@ COLUMNS = """key BINARY, value BINARY, topic STRING, partition INT, offset BIGIN
              headers ARRAY<STRUCT<key: STRING, value: BINARY>>"""
 
 
+def compact(topic: Path) -> None:
+    """Leave each key's last record, at its offset."""
+    sends = {file: pickle.loads(file.read_bytes()) for file in sorted(topic.glob("*.sent"))}
+    last = {record[0]: record for records in sends.values() for record in records if record}
+    for file, records in sends.items():
+        file.write_bytes(pickle.dumps([record if record and last[record[0]] is record else None for record in records]))
+
+
+def sizes_of_sends(topic: Path) -> list[int]:
+    """How many records each task has sent."""
+    return [len(pickle.loads(file.read_bytes())) for file in topic.glob("*.sent")]
+
+
 def connector(root: Path) -> type[DataSource]:
     """The classes are local so that they travel to Spark's Python workers by value."""
 
     def records_of(topic):
         sent = [record for file in sorted((root / topic).glob("*.sent")) for record in pickle.loads(file.read_bytes())]
-        return [(key, value, topic, 0, offset, at, headers) for offset, (key, value, at, headers) in enumerate(sent)]
+        return [(*record[:2], topic, 0, offset, *record[2:]) for offset, record in enumerate(sent) if record]
 
     class Reader(DataSourceReader):
         def __init__(self, topics):

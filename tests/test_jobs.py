@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apronlog.jobs import commands, raw_logs, read_model
-from apronlog.model import COMMITS, DEAD_LETTERS, FLIGHT_STATE, LOG, PAIR, RAW_LOG, UPDATED_LOG
+from apronlog.model import COMMITS, DEAD_LETTERS, FEED, FLIGHT_STATE, LOG, PAIR, RAW_LOG, UPDATED_LOG
 from apronlog.plans import flights, orders
 from apronlog.queries import flights as flight_queries
 from apronlog.queries import orders as order_queries
@@ -110,6 +110,26 @@ def test_issued_orders_follow_both_logs_and_take_effect(spark, small_data, tmp_p
     assert updated.where("origin = 'order' AND (deleted OR saa = 'x')").count() == issued.count()
 
 
+@pytest.mark.parametrize("last_line", [1999, 2**62])
+def test_a_flight_published_after_an_order_is_not_changed_by_it(spark, tmp_path, last_line):
+    flight = {"fla": "pax", "kkn": 1, "knr": 1, "lsk": "L", "saa": "sch"}
+    flight_log = deliver(tmp_path / "flights", [{**flight, "seq": 1, "rec_key": 1, "deleted": False}], LOG)
+    order_log = f"{tmp_path}/orders"
+    commands.issue_orders(spark, flight_log, f"{tmp_path}/table", order_log, {"saa": F.lit("del")}, rate=1)
+    lines = [{**flight, "feed_id": line, "saa": "arr", "stt_micros": 0} for line in (0, last_line)]
+    feed = deliver(tmp_path / "feed", lines, FEED)
+    commands.publish_flights(spark, feed, flight_log, f"{tmp_path}/rejects", order_log)
+    updated = commands.update_flights(spark, flight_log, order_log, f"{tmp_path}/updated")
+    assert sorted(updated.select("seq", "saa").collect()) == [(1, "sch"), (2, "del"), (3, "arr"), (4, "arr")]
+
+
+def test_a_result_supersedes_the_flight_of_its_own_position(spark, tmp_path):
+    tied = [{"origin": origin, "seq": 5, "deleted": False, "saa": origin} for origin in ("flight", "order")]
+    log = [{**row, "rec_key": 1} for row in tied] + [{**row, "rec_key": 2} for row in reversed(tied)]
+    compacted = commands.compact_flights(spark, deliver(tmp_path / "log", log, UPDATED_LOG), f"{tmp_path}/compacted")
+    assert compacted.select("origin", "saa").collect() == [("order", "order")] * 2
+
+
 def test_bulk_orders_cannot_name_a_flight_id_or_an_aircraft(spark):
     with pytest.raises(ValueError, match="knr"):
         orders.derive(frame(spark, [], LOG), {"knr": F.lit(1)})

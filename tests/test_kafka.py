@@ -1,9 +1,11 @@
 """How raw logs map to Kafka. No broker is involved; the host names are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from apronlog.jobs import raw_logs
-from apronlog.model import LOG, RAW_LOG
+from apronlog.jobs import raw_logs, raw_producers
+from apronlog.model import FEED, LIVE_RAW_LOG, LOG
+from apronlog.operators.skew import HOT_ROWS_SETTING
 from apronlog.queries import dataset
 from apronlog.session import session_settings
 from apronlog.sources import kafka
@@ -47,11 +49,10 @@ def test_busy_partitions_are_divided_and_batches_can_be_bounded(spark):
 
 def test_records_there_and_back(spark):
     record = {"key": b"k", "value": None, "topic": "commands.v1", "partition": 2, "offset": 9, "timestamp": 5}
-    columns = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    raw = kafka.from_kafka(frame(spark, [record], columns), kafka.Topics.parse(LOCATION))
-    assert raw.schema.simpleString() == RAW_LOG.simpleString()
-    assert rows_of(raw) == [dict(zip(RAW_LOG.names, ["orders", 2, 9, 5, b"k", None]))]
-    assert rows_of(kafka.to_kafka(raw)) == [{"key": b"k", "value": None}]
+    raw = kafka.from_kafka(frame(spark, [record], topics.COLUMNS), kafka.Topics.parse(LOCATION))
+    assert raw.schema.simpleString() == LIVE_RAW_LOG.simpleString()
+    assert rows_of(raw) == [dict(zip(LIVE_RAW_LOG.names, ["orders", 2, 9, 5, b"k", None, None]))]
+    assert rows_of(kafka.to_kafka(raw)) == [{"key": b"k", "value": None, "headers": None}]
 
 
 @pytest.fixture
@@ -89,5 +90,36 @@ def test_services_share_topics_and_results_go_back_to_the_flights(spark, small_d
     written = by_hand.apply_orders(by_hand.in_seq_order(flights, orders))
     on_topic = kafka.read_raw_log(spark, f"{brokers}/flights").orderBy("log_offset").collect()
     assert [row.value_bytes for row in on_topic[2:]] == [by_hand.flight_bytes(row) for row in written[2:]]
-    assert kafka.read_raw_log(spark, f"{brokers}/flights", results=False).count() == len(flights)
+    assert [row.result_at and row.result_at.log_offset for row in on_topic] == [None, None, 0, 1, 2]
     assert rows_of(KeyedTable(spark, f"{tmp_path}/pairs").read()) == by_hand.pairs(written)
+
+
+def test_a_new_service_starts_from_a_compacted_topic_of_results(spark, small_data, tmp_path, brokers):
+    schemas, both = dataset.location(small_data, "wire_schemas"), f"{brokers}/flights,orders"
+    flights, orders, faults = f"{brokers}/flights", f"{brokers}/orders", f"{tmp_path}/faults"
+    line = {"feed_id": 1, "fla": "pax", "kkn": 1, "knr": 2, "lsk": "S", "saa": "sch", "stt_micros": 0}
+    raw_producers.publish_raw_flights(spark, deliver(tmp_path / "feed", [line], FEED), both, faults, flights)
+    for name, value in [("saa", "del"), ("fla", "cgo")]:
+        table, checkpoint = f"{tmp_path}/table-{name}", f"{tmp_path}/checkpoint-{name}"
+        raw_producers.issue_raw_orders(spark, both, schemas, table, faults, {name: F.lit(value)}, 1, orders)
+        service = raw_services.start_raw_updates(spark, both, schemas, flights, faults, checkpoint, Pace("0 seconds"))
+        try:
+            service.processAllAvailable()
+        finally:
+            service.stop()
+        topics.compact(tmp_path / "topics/flights")
+
+    patched = by_hand.flight_bytes({**line, "deleted": False, "stt": 0, "saa": "del", "fla": "cgo"})
+    assert kafka.read_raw_log(spark, flights).select("log_offset", "value_bytes").collect() == [(2, patched)]
+
+
+def test_a_hot_key_is_sent_in_ordered_slices_and_keyless_records_by_many_tasks(spark, tmp_path, brokers):
+    keys = "CASE id % 3 WHEN 0 THEN X'07' WHEN 1 THEN BINARY(STRING(id)) END AS key_bytes"
+    records = spark.range(3600).selectExpr("id", keys, "BINARY(STRING(id)) AS value_bytes")
+    settings = {HOT_ROWS_SETTING: "600", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, settings):
+        kafka.send(records, f"{brokers}/flights", ["id"])
+    sent = kafka.read_raw_log(spark, f"{brokers}/flights").orderBy("log_offset").collect()
+    assert [int(row.value_bytes) for row in sent if row.key_bytes == b"\7"] == list(range(0, 3600, 3))
+    assert sorted(int(row.value_bytes) for row in sent) == list(range(3600))
+    assert max(topics.sizes_of_sends(tmp_path / "topics/flights")) < 1200

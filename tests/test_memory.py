@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from apronlog.jobs.retention import superseded_folders
 from apronlog.sources.logs import stream_log
+from apronlog.streaming.inbox import Inbox
 from apronlog.streaming.memory import Memory
 from apronlog.streaming.runtime import CATCH_UP, Pace
 from tests.support.rows import deliver
@@ -38,7 +39,7 @@ class Recorder:
 
         arriving = stream_log(self._spark, str(self._folder / "in"), SCHEMA, pace.max_bytes)
         memory = Memory(arriving, ["key"], str(self._folder / "checkpoint"), merge=F.bit_or)
-        return memory.for_each_batch(arriving, record, pace)
+        return memory.for_each_batch(Inbox(arriving, str(self._folder / "checkpoint"), pace), record)
 
 
 @pytest.fixture

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from apronlog.jobs.read_model import look_up_by_name, open_pair_table
+from apronlog.model import PAIR
 from apronlog.plans import legs, raw_log, updates
 from apronlog.queries import flights, raw_logs, read_model
 from apronlog.queries.dataset import table, typed_logs
+from tests.support.rows import frame, rows_of
 
 
 @pytest.fixture
@@ -52,6 +55,19 @@ def test_a_lookup_reaches_the_scan(spark, small_data, plan_of):
     assert steps(plan, "Exchange") == 0
 
 
+def test_a_lookup_by_name_reaches_every_scan_of_a_table_with_several_commits(spark, tmp_path, plan_of):
+    pairs = open_pair_table(spark, str(tmp_path))
+    for commit in range(3):
+        pairs.upsert(frame(spark, [{"kkn_l": kkn, "stt_l": commit} for kkn in (1, 2)], PAIR), f"commit-{commit}")
+        pairs.publish_as("planned_pairs")
+        answer = look_up_by_name(spark, "planned_pairs", 1)
+        plan = plan_of(answer)
+        assert steps(plan, "Scan parquet") == plan.count("EqualTo(kkn_l,1)") == commit + 1
+        assert steps(plan, "Exchange") == min(commit, 1)
+        assert "saa_l" not in plan
+        assert rows_of(answer) == [{"kkn_l": 1, "stt_l": commit, "stt_s": None}]
+
+
 def test_bodies_are_decoded_once_and_only_for_the_wanted_topic(spark, small_data, plan_of):
     plan = plan_of(raw_logs.decode_order_log(spark, small_data).where("lsk = 'L'"))
     assert (steps(plan, "ArrowEvalPython"), steps(plan, "Exchange")) == (1, 0)

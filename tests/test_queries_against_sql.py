@@ -65,7 +65,7 @@ CASES = [
     (services.stream_hourly_movements, services.HOURLY_MOVEMENTS_SQL),
     (services.stream_lookup_answers, read_model.ANSWERS_ON_ARRIVAL_SQL),
     (services.stream_command_to_query, read_model.UPDATED_PAIRS_SQL),
-    (services.stream_services_with_feedback, read_model.UPDATED_PAIRS_SQL),
+    (services.lookup_maintained_pairs, services.TIMES_AFTER_EACH_DELIVERY_SQL),
 ]
 
 

@@ -9,7 +9,8 @@ from apronlog.model import DEAD_LETTERS, DECODED_LOG, LOG
 from apronlog.queries import raw_logs, services
 from tests.support import by_hand
 from tests.support.by_hand import FIELDS
-from tests.support.rows import assert_same_rows, distinct, pick, stored_rows
+from tests.support.rows import assert_same_rows, distinct, pick, rows_of, stored_rows
+from tests.test_jobs import delaying
 
 
 @pytest.fixture
@@ -127,3 +128,46 @@ def test_whole_system_on_raw_logs(spark, data_dir, decoded):
     pairs = by_hand.pairs(by_hand.apply_orders(by_hand.raw_arrivals(decoded)))
     expected = pick([{**pair, "kkn": pair["kkn_l"]} for pair in pairs], "kkn", "knr_l", "stt_l", "knr_s", "stt_s")
     assert_same_rows(services.stream_wire_command_to_query(spark, data_dir), expected)
+
+
+def test_recovery_from_the_compacted_log_ends_like_an_uninterrupted_run(spark, data_dir, decoded):
+    expected = by_hand.current(by_hand.apply_orders(by_hand.raw_arrivals(decoded)))
+    assert_same_rows(services.recover_from_compacted_log(spark, data_dir), pick(expected, "rec_key", *FIELDS))
+
+
+def assert_appended_behind(new, existing, topic):
+    """The ``new`` records follow all ``existing`` ones in time, and in each partition by offset, in their order."""
+    ends = defaultdict(lambda: -math.inf)
+    for record in existing:
+        if record["topic"] == topic:
+            ends[record["partition_id"]] = max(ends[record["partition_id"]], record["log_offset"])
+    assert min(record["rec_ts"] for record in new) > max(record["rec_ts"] for record in existing)
+    for record in new:
+        assert record["log_offset"] > ends[record["partition_id"]]
+        ends[record["partition_id"]] = record["log_offset"]
+
+
+def test_publishing_raw_flights(spark, data_dir, decoded):
+    lines = sorted(distinct(stored_rows(data_dir, "flight_feed")), key=lambda line: line["feed_id"])
+    flights = [{**line, "deleted": False, "stt": line["stt_micros"]} for line in lines]
+    complete = [row for row in flights if by_hand.is_complete(row) and row["stt"] in by_hand.POSSIBLE_TIMES]
+    published = sorted(rows_of(raw_logs.wire_publish_flights(spark, data_dir)), key=lambda row: row["feed_id"])
+    expected = [(row["feed_id"], by_hand.key_bytes(row["knr"]), by_hand.flight_bytes(row)) for row in complete]
+    assert [(row["feed_id"], row["key_bytes"], row["value_bytes"]) for row in published] == expected
+    assert_appended_behind(published, decoded, "flights")
+
+    held = {(row["key_bytes"], row["partition_id"]) for row in decoded if row["topic"] == "flights"}
+    placed = {(row["key_bytes"], row["partition_id"]) for row in published}
+    assert len(placed) == len(dict(placed))
+    assert {partition for _, partition in placed} <= {partition for _, partition in held}
+    assert {place for place in placed if place[0] in dict(held)} <= held
+
+
+def test_issuing_raw_orders(spark, data_dir, decoded):
+    current = by_hand.current([row for row in by_hand.raw_arrivals(decoded) if row["origin"] == "flight"])
+    delays = [{**row, **delaying(row)} for row in current]
+    expected = [{**row, "value_bytes": by_hand.order_bytes(row)} for row in delays if row["rec_key"] != 0]
+    issued = rows_of(raw_logs.wire_issue_update_orders(spark, data_dir, rate=1))
+    columns = "rec_key", "partition_id", "key_bytes", "value_bytes"
+    assert_same_rows(pick(issued, *columns), pick(expected, *columns))
+    assert_appended_behind(sorted(issued, key=lambda row: row["log_offset"]), decoded, "orders")

@@ -26,11 +26,13 @@ from apronlog.plans import shortlists
 from apronlog.queries.flights import CURRENT_FLIGHTS_SQL
 from apronlog.queries.read_model import ANSWERS_ON_ARRIVAL_SQL, LATEST_ARRIVALS_SQL, LIVE_PAIRS_SQL, PAIRS_SQL
 from apronlog.queries.services import HOURLY_MOVEMENTS_SQL, HOURLY_ORDER_RATES_SQL, stream_live_leg_pairs
-from apronlog.sources.folders import Folder
+from apronlog.session import session_settings
+from apronlog.sources.folders import CLEAN_UP_SETTING, Folder
 from apronlog.sources.keyed_table import MAX_PARTS, KeyedTable
 from apronlog.sources.logs import read_log
 from apronlog.streaming import answering, ingest, raw_services, retracting, system, tables, updating, validation
-from apronlog.streaming.runtime import CATCH_UP, Pace
+from apronlog.streaming.replay import catch_up
+from apronlog.streaming.runtime import Pace
 from tests.support import awkward, by_hand
 from tests.support.rows import assert_same_rows, deliver, distinct, frame, pick, rows_of, run_sql
 
@@ -40,12 +42,6 @@ WRITTEN = by_hand.apply_orders(ARRIVALS)
 RESULTS = [row for row in WRITTEN if row["origin"] == "order"]
 
 
-def catch_up(start):
-    started = start(pace=CATCH_UP)
-    for service in started if isinstance(started, list) else [started]:
-        service.awaitTermination()
-
-
 @pytest.fixture
 def crash(monkeypatch):
     """Run a service and make it fail just before or after it publishes a batch in a certain folder."""
@@ -113,9 +109,9 @@ def test_a_table_is_right_after_every_delivery(spark, tmp_path, crash, as_if_lar
         assert_same_rows(KeyedTable(spark, f"{tmp_path}/{table}").read(), rows_of(expected))
 
 
-def test_stored_flights_are_searched_only_when_a_shortlist_is_used_up(spark, tmp_path, monkeypatch):
-    searches, search = [], KeyedTable.search
-    monkeypatch.setattr(KeyedTable, "search", lambda table, keep: searches.append(keep) or search(table, keep))
+def test_the_flight_log_is_searched_only_when_a_shortlist_is_used_up(spark, tmp_path, monkeypatch):
+    searches, search = [], retracting._refilled
+    monkeypatch.setattr(retracting, "_refilled", lambda lists, log: searches.append(log) or search(lists, log))
     start = partial(retracting.start_live_pairs, spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     positions, listed = count(), list(range(3, 3 + shortlists.LENGTH))
 
@@ -233,6 +229,24 @@ def test_separate_services_keep_running_and_show_an_order_in_the_pair_table(spar
             service.stop()
 
 
+def test_with_clean_up_a_running_service_keeps_few_folders(spark, tmp_path):
+    start = partial(retracting.start_live_pairs, spark, deliver(tmp_path / "in", [], LOG), f"{tmp_path}/out")
+    with session_settings(spark, {CLEAN_UP_SETTING: "0"}):
+        stages = start(f"{tmp_path}/checkpoint", Pace(interval="0 seconds"))
+    try:
+        for n in range(6):
+            record = {"seq": n, "rec_ts": 0, "rec_key": n, "deleted": False, "kkn": 1, "knr": n, "lsk": "LS"[n % 2]}
+            deliver(tmp_path / "in", [record], LOG)
+            for stage in stages:
+                stage.processAllAvailable()
+    finally:
+        for stage in stages:
+            stage.stop()
+    assert KeyedTable(spark, f"{tmp_path}/out").read().select("knr_l", "knr_s").collect() == [(4, 5)]
+    for log in ("notices", "flights/journal", "aircraft/journal"):
+        assert len(Folder(spark, f"{tmp_path}/checkpoint/{log}").names()) <= 3
+
+
 def test_a_bound_on_bytes_makes_smaller_batches(spark, tmp_path):
     for delivery in thirds(TABLES["order_log"]):
         deliver(tmp_path / "in", delivery, LOG)
@@ -264,7 +278,7 @@ def on_raw_log(start, spark, tmp_path, *outputs):
 def test_each_raw_record_lands_once(spark, tmp_path, crash, as_if_large):
     start = on_raw_log(ingest.start_ingest, spark, tmp_path, "out")
     records = [record for record in TABLES["wire_log"] if record["topic"] != "pairs"]
-    for delivery, unwritten in zip(with_redeliveries(thirds(records)), ["orders", "landed_offsets", "quarantine"]):
+    for delivery, unwritten in zip(with_redeliveries(thirds(records)), ["orders", "journal", "quarantine"]):
         deliver(tmp_path / "raw", delivery, RAW_LOG)
         crash(start, unwritten, published=False)
         catch_up(start)

@@ -8,7 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apronlog.sources import folders, pruning
+from apronlog.session import session_settings
+from apronlog.sources import folders
 from apronlog.sources.keyed_table import MAX_PARTS, KeyedTable, read_table
 from apronlog.sources.logs import append_segment, read_log, stored_meanwhile, write_new
 from tests.support.rows import frame
@@ -40,14 +41,13 @@ def test_a_table_behaves_like_a_dictionary_over_many_commits(spark, tmp_path, ta
         table.upsert(entries(spark, changes), f"commit-{commit}", remove=F.isnull("value"))
 
         assert sorted(table.read().collect()) == sorted(expected.items())
-        earlier = table.lookup(entries(spark, changes), before=f"commit-{commit}")
-        assert sorted(earlier.collect()) == sorted((key, before[key]) for key in changes if key in before)
+        assert dict(table.read(before=f"commit-{commit}").collect()) == before
 
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= MAX_PARTS
     assert table.superseded()
     assert not any(f"{folder}/" in file for folder in table.superseded() for file in table.read().inputFiles())
-    short = table.search(lambda rows: rows.where("length(value) <= 2"))
-    assert sorted(short.collect()) == sorted((key, value) for key, value in expected.items() if len(value) <= 2)
+    found = table.lookup(entries(spark, changes))
+    assert sorted(found.collect()) == sorted((key, expected[key]) for key in changes if key in expected)
     assert dict(read_table(spark, str(tmp_path / "table"), SCHEMA).collect()) == expected
 
 
@@ -102,12 +102,15 @@ def test_existing_output_is_never_replaced(spark, tmp_path):
     assert written.collect() == [(1, "a")]
 
 
-def test_ranges_cover_the_probes_and_little_else(spark):
-    strays = [-(2**63), 7, 2**63 - 1, *range(10**9, 2 * 10**9, 10**7)]
-    probes = entries(spark, dict.fromkeys([*range(900_000, 901_000), *strays]))
-    nearby = pruning.covering_ranges(probes, "key")
-    assert probes.where(~nearby).isEmpty()
-    assert spark.range(1_000_000).selectExpr("id AS key").where(nearby).where("key > 901000").isEmpty()
+def test_with_clean_up_a_table_keeps_few_folders_but_all_that_another_run_made(spark, tmp_path, table):
+    table.upsert(entries(spark, {-1: "inherited"}), "earlier-run")
+    with session_settings(spark, {folders.CLEAN_UP_SETTING: "0"}):
+        writer = KeyedTable(spark, str(tmp_path / "table"))
+    for commit in range(50):
+        writer.upsert(entries(spark, {commit: "new"}), f"commit-{commit}")
+        assert len(folders.Folder(spark, str(tmp_path / "table")).names()) <= MAX_PARTS + 3
+    assert sorted(row.key for row in table.read().collect()) == list(range(-1, 50))
+    assert table.has_commit("earlier-run")
 
 
 def test_workspaces_are_new_and_lie_in_the_shared_folder(spark):
