@@ -149,6 +149,16 @@ def test_every_later_turnaround_gets_a_ground_time(spark, tables):
     assert all(0 <= row["predicted_minutes"] < math.inf for row in scored)
 
 
+def test_how_long_later_aircraft_stay_does_not_change_their_predictions(spark, small_data, tmp_path):
+    turnarounds = rows_of(run_sql(small_data, analyses.TURNAROUNDS_SQL))
+    at_once = {row["departure_key"]: row["stt_l"] + 1 for row in turnarounds if row["stt_s"] > row["stt_l"] >= CUTOFF}
+    hurried = [{**row, "stt": at_once.get(row["rec_key"], row["stt"])} for row in stored_rows(small_data, "flight_log")]
+    folders = small_data, awkward.write_tables(tmp_path, {"flight_log": hurried})
+    usual, blinded = (sorted(analyses.predict_ground_time(spark, folder).collect()) for folder in folders)
+    assert [row.ground_minutes for row in usual] != [row.ground_minutes for row in blinded]
+    assert [row.predicted_minutes for row in usual] == pytest.approx([row.predicted_minutes for row in blinded])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [effects.MAX_BROADCAST_BYTES, 0], ids=["small model", "large model"])
 def test_ground_times_beat_the_median(spark, medium_data, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(effects, "MAX_BROADCAST_BYTES", broadcast_bytes)

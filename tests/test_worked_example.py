@@ -1,9 +1,11 @@
 """Twenty-two records, each of which shows one rule, and the results worked out on paper."""
 
+from datetime import timedelta
+
 import pytest
 
-from apronlog.model import LOG, PAIR, UPDATED_LOG
-from apronlog.plans import flights, legs, lookups, orders, updates
+from apronlog.model import FEED, LOG, PAIR, REQUESTS, UPDATED_LOG
+from apronlog.plans import flights, leg_audits, legs, lookups, orders, rotations, updates
 from tests.support.by_hand import FIELDS
 from tests.support.rows import assert_same_rows, frame, rows_of
 
@@ -133,3 +135,75 @@ def test_lookup(updated):
     (answer,) = lookups.aircraft_times(legs.pairs(updated), 1).collect()
     assert (answer.line_l, answer.line_s) == ("STT_L: 2025-01-01T10:30:00Z", "STT_S: 2025-01-01T11:00:00Z")
     assert lookups.aircraft_times(legs.pairs(updated), 5).collect() == []
+
+
+def assert_lists(rows, columns, listing):
+    """The ``columns`` of the rows are the entries of a listing, which semicolons separate."""
+    expected = [dict(zip(columns.split(), map(cell, entry.split()), strict=True)) for entry in listing.split(";")]
+    assert_same_rows(rows.select(columns.split()), expected)
+
+
+def test_orders_beside_the_records_that_they_meet(logs):
+    matches = "6 1; 7 1; 12 3; 13 5; 14 5; 15 4; 16 2; 20 19"
+    assert_lists(updates.match_as_of(*logs), "order_seq flight_seq", matches)
+    assert_lists(updates.sentinel_deletions(*logs), "flight_seq rec_key tombstone_seq n_dropped", "5 0 13 1")
+
+
+def test_what_orders_change(logs):
+    changes = updates.field_changes(*logs)
+    assert_lists(changes, "seq field_name", "6 saa; 7 stt; 12 lsk; 15 kkn; 20 fla")
+    assert_lists(changes.where("seq IN (6, 12, 20)"), "old_value new_value", "sch del; L S; pax cgo")
+    transitions = "sch del 1 0 1; del new 0 1 1"
+    assert_lists(updates.status_transitions(*logs), "saa_from saa_to n_by_order n_by_flight n_keys", transitions)
+
+
+def test_a_flight_that_is_published_again_reverts_its_patches(spark, logs):
+    again = frame(spark, records("8 F 1 pax 1 1 L sch 10:30", "F"), LOG)
+    reverted = updates.overwritten_patches(logs[0].union(again), logs[1])
+    assert_lists(reverted, "flight_seq field_name order_seq", "8 saa 6")
+
+
+def test_orders_by_themselves(logs):
+    squashed = "0 2 14 - arr -; 1 3 20 cgo del 10:30; 2 1 16 - - -; 3 1 12 - - -; 4 1 15 - - -; 9 2 18 - del -"
+    assert_lists(orders.squashed(logs[1]), "rec_key n_orders last_seq fla saa stt", squashed)
+    racing = orders.racing(logs[1], timedelta(microseconds=5))
+    assert_lists(racing, "first_seq second_seq fields_at_risk", "6 7 saa")
+    assert_lists(orders.hourly_rates(logs[1]), "n_orders n_rejected", "14 3")
+
+
+def test_orders_that_bring_flights_up_to_a_delivery(spark, logs):
+    lines = [(1, 2, "cnx"), (2, 2, "del"), (3, 3, "sch"), (4, 9, "del")]
+    feed = frame(spark, [dict(zip(("feed_id", "knr", "saa"), line)) for line in lines], FEED)
+    assert_lists(orders.from_feed(feed, flights.current(logs[0])), "rec_key feed_id fla saa", "2 2 - del")
+
+
+def test_versions_and_defects_of_flights(logs):
+    versions = "0 1 5 -; 1 1 1 19; 1 2 19 -; 2 1 2 -; 3 1 3 -; 4 1 4 -; 9 1 11 17"
+    assert_lists(flights.versions(logs[0]), "rec_key version_no from_seq to_seq", versions)
+    assert_lists(flights.daily_defects(logs[0]), "n_records n_tombstones n_no_aircraft n_sentinel", "8 1 2 1")
+
+
+def test_leg_changes(logs):
+    changes = "1 1 L 1; 2 1 S 2; 3 0 L 3; 5 2 L 0; 11 1 S 9"
+    assert_lists(legs.leg_changes(logs[0]), "seq kkn_key lsk_agg knr_agg", changes)
+
+
+def test_where_the_read_model_misleads(updated):
+    assert_lists(leg_audits.pair_health(updated), "kkn verdict", "0 same_flight; 1 ok; 2 departure_first")
+    stale = "0 L 3 other_side; 1 L 1 other_aircraft; 2 L 0 deleted"
+    assert_lists(leg_audits.stale_legs(updated), "kkn lsk rec_key reason", stale)
+    assert_lists(leg_audits.rebuild_differences(updated.where("seq <= 16")), "kkn verdict", "0 lost; 2 lost")
+
+
+def test_the_only_turnaround_before_the_aircraft_is_taken_away(updated):
+    turnarounds = rotations.turnarounds(updated.where("seq <= 16"))
+    assert_lists(turnarounds, "kkn arrival_key departure_key ground_micros", "1 1 2 1800000000")
+
+
+def test_requests(spark, updated):
+    asked = [(1, 1, 1, None), (2, 11, 1, None), (3, 30, 5, None), (4, 30, None, 3), (5, 30, None, 2), (6, 30, None, 9)]
+    requests = frame(spark, [dict(zip(("request_id", "seq", "kkn", "knr"), request)) for request in asked], REQUESTS)
+    times, pairs = "request_id stt_l stt_s", legs.pairs(updated)
+    assert_lists(lookups.by_aircraft(requests, pairs), times, "1 10:30 11:00; 2 10:30 11:00; 3 - -")
+    assert_lists(lookups.answer_on_arrival(lookups.interleave(updated, requests)), times, "1 - -; 2 10:30 09:00; 3 - -")
+    assert_lists(lookups.by_flight(requests, pairs), "request_id kkn matched", "4 0 both; 5 1 S")
