@@ -7,15 +7,13 @@ bucket are never listed:
 1. Equal sets are combined first, so that copies cost nothing more.
 2. The members of a bucket are compared with its most central one. That settles most buckets.
 3. Where a bucket still spans several groups, members with too many shingles of their own to be
-   similar to any other drop out. Those left outside the bucket's largest group are compared with
-   the members of other groups, as far as their sizes allow a link.
+   similar to any other drop out. All buckets in which one group is the largest are then settled
+   together: those outside that group are compared with the rest.
 
-Sets are held in blocks, and a set visits each block once for all its partners there. A hot bucket
-is thus spread over all tasks.
+Comparisons run in tiles of bounded size (``set_tiles``), so a hot bucket is spread over many tasks.
 """
 
 import hashlib
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -25,15 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apronlog.llm.arrays import from_lists, offsets_of, to_lists
+from apronlog.llm.arrays import to_lists
 from apronlog.llm.minhash import CirculantMinHash
-from apronlog.llm.tasks import Columns, Store, per_partition, per_text, stored_steps
+from apronlog.llm.set_tiles import confirmed_links
+from apronlog.llm.tasks import Columns, Store, per_text, stored_steps
 from apronlog.operators.components import component_roots
-from apronlog.session import partitions_for
 from apronlog.sources.logs import save_point
 
-SHINGLES_PER_BLOCK = 2_000_000
-
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, minhash: CirculantMinHash = CirculantMinHash()
@@ -47,14 +43,12 @@ def near_duplicate_groups(
     least = Fraction(threshold).limit_denominator(10_000)
     if not 0 < least <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    texts = docs.where("doc_id IS NOT NULL").selectExpr("BIGINT(doc_id) AS doc_id", "xxhash64(text) AS text_key", "text")
+    named = docs.where("doc_id IS NOT NULL")
+    texts = named.selectExpr("BIGINT(doc_id) AS doc_id", "xxhash64(text) AS text_key", "text")
     with stored_steps(docs.sparkSession, "near-duplicates") as store:
-        sketches = store(_sketches(texts, minhash))
-        chosen = F.min(F.struct("text_key", "n_shingles", "digest")).alias("chosen")
-        documents = store(sketches.groupBy("doc_id").agg(chosen).select("doc_id", "chosen.*"))
-        first = F.min(F.struct("doc_id", "text_key")).alias("first")
-        originals = store(documents.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"))
-        roots = _roots(texts, sketches.join(originals, ["doc_id", "text_key"], "left_semi"), least, minhash, store)
+        documents = store(_least_rows(_sketches(texts, minhash), "doc_id"))
+        originals = store(_least_rows(documents.where("n_shingles > 0"), "digest"))
+        roots = _roots(texts, originals, least, minhash, store)
 
         copies = documents.join(originals.select("digest", F.col("doc_id").alias("node")), "digest", "left")
         grouped = copies.withColumn("node", F.coalesce("node", "doc_id")).join(roots, "node", "left")
@@ -73,6 +67,11 @@ def drop_near_duplicates(
     return rows.join(kept, keys, "left_semi").dropDuplicates(keys).select("doc.*")
 
 
+def _least_rows(rows: DataFrame, key: str) -> DataFrame:
+    others = [name for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(F.min(F.struct(others)).alias("least")).select(key, "least.*")
+
+
 def _sketches(texts: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     fields = "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
     sketch = per_text(partial(_sketch, minhash=minhash), "text", fields)
@@ -93,97 +92,60 @@ def _shingle_lists(column: pa.Array, minhash: CirculantMinHash) -> Columns:
     return {"shingles": to_lists(*minhash.shingle_sets(column))}
 
 
-def _roots(texts: DataFrame, sketches: DataFrame, least: Fraction, minhash: CirculantMinHash, store: Store) -> DataFrame:
+def _roots(
+    texts: DataFrame, sketches: DataFrame, least: Fraction, minhash: CirculantMinHash, store: Store
+) -> DataFrame:
     """``node`` and ``root`` of the linked documents among those that ``sketches`` describes."""
-    placed = sketches.select("doc_id", "text_key", "n_shingles", F.explode("buckets").alias("bucket"))
+    placed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = store(placed.groupBy("bucket").count().where("count > 1"))
-    candidates = store(
-        placed.join(shared, "bucket")
-        .groupBy("doc_id", "text_key", "n_shingles")
-        .agg(F.sum("count").alias("centrality"), F.collect_set("bucket").alias("buckets"))
-    )
+    company = F.sum("count").alias("centrality"), F.collect_set("bucket").alias("buckets")
+    in_company = placed.join(shared, "bucket").groupBy("doc_id").agg(*company)
+    candidates = store(in_company.join(sketches.select("doc_id", "text_key", "n_shingles"), "doc_id"))
     shingles = per_text(partial(_shingle_lists, minhash=minhash), "text", "shingles ARRAY<BIGINT>")["shingles"]
     wanted = texts.join(candidates, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id", "text_key"])
-    total = candidates.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = _Sets(store(wanted.select("doc_id", shingles.alias("shingles"))), total, least)
+    sets = store(wanted.select("doc_id", shingles.alias("shingles")))
 
     members = candidates.select("doc_id", "n_shingles", "centrality", F.explode("buckets").alias("bucket"))
-    most_central = F.expr("min(struct(-centrality, n_shingles, doc_id)).doc_id AS pivot")
-    members = members.join(store(members.groupBy("bucket").agg(most_central)), "bucket").where("doc_id != pivot")
-    stars = members.groupBy(F.col("pivot").alias("visitor"), sets.block).agg(F.collect_set("doc_id").alias("partners"))
-    roots = component_roots(sets.links(stars), "visitor", "partner")
+    pivots = members.groupBy("bucket").agg(F.expr("min(struct(-centrality, n_shingles, doc_id)).doc_id AS pivot"))
+    members = store(members.join(store(pivots), "bucket"))
+    stars = members.selectExpr(
+        "pivot AS arena",
+        "doc_id",
+        "n_shingles",
+        "doc_id AS component",
+        f"n_shingles * {least.denominator} DIV {least.numerator} AS reach",
+        "doc_id = pivot AS challenges",
+    )
+    roots = component_roots(confirmed_links(stars.distinct(), sets, least, store), "one", "other")
 
-    labelled = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = members.where("doc_id != pivot").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = store(labelled.selectExpr("bucket", "doc_id", "n_shingles", "coalesce(root, doc_id) AS component"))
-    further = store(sets.links(_open_questions(labelled, sets, store)))
-    return roots if further.isEmpty() else component_roots(further.union(roots), "visitor", "partner")
-
-
-class _Sets:
-    """The stored shingle sets of all candidates, dealt into blocks that fit a task's memory."""
-
-    def __init__(self, rows: DataFrame, n_shingles: int, least: Fraction):
-        self.rows, self.least = rows, least
-        self.n_blocks = partitions_for(rows.sparkSession, n_shingles, SHINGLES_PER_BLOCK)
-        self.block = F.pmod(F.xxhash64("doc_id"), self.n_blocks).cast("int").alias("block")
-
-    def links(self, visits: DataFrame) -> DataFrame:
-        """``visitor`` and ``partner`` of the similar pairs, given each visitor's ``partners`` in a ``block``."""
-        residents = self.rows.select(self.block, "doc_id", "shingles")
-        visitors = visits.withColumnRenamed("visitor", "doc_id").join(self.rows, "doc_id")
-        both = residents.unionByName(visitors, allowMissingColumns=True)
-        blocks = both.repartitionById(self.n_blocks, "block").sortWithinPartitions(F.isnotnull("partners"))
-        return per_partition(blocks, partial(_verify, least=self.least), "visitor BIGINT, partner BIGINT")
-
-    def reach(self, chosen: DataFrame) -> DataFrame:
-        """For the ``doc_id`` values of ``chosen``, the size of the largest among them that each could be similar to.
-
-        Similarity ``t`` takes an overlap of ``t / (1 + t)`` of both sizes together, and shingles that no
-        other of these documents holds add nothing to any overlap. Documents out of everyone's reach are left out.
-        """
-        sets = self.rows.join(chosen, "doc_id", "left_semi")
-        holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
-        parts = private.selectExpr("doc_id", "0 AS size", "1 AS own").union(sets.selectExpr("doc_id", "size(shingles)", "0"))
-        counted = parts.groupBy("doc_id").agg(F.sum("size").alias("size"), F.sum("own").alias("own"))
-        above, below = self.least.numerator, self.least.denominator
-        reach = counted.withColumn("reach", F.expr(f"((size - own) * {above + below}) DIV {above} - size"))
-        return reach.where(f"reach * {below} >= size * {above}").select("doc_id", "reach")
-
-
-def _open_questions(members: DataFrame, sets: _Sets, store: Store) -> DataFrame:
-    """The visits that settle every bucket whose ``members`` lie in several components."""
+    further = store(confirmed_links(_open_arenas(labelled, sets, least, store), sets, least, store))
+    return roots if further.isEmpty() else component_roots(further.union(roots), "one", "other")
+
+
+def _open_arenas(members: DataFrame, sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
+    """The seats that settle every bucket whose ``members`` lie in several components."""
     spans = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("open"))
     unsettled = members.join(store(spans.where("open")), "bucket", "left_semi")
-    hopeful = store(unsettled.join(sets.reach(unsettled), "doc_id"))
-    sizes = hopeful.groupBy("bucket", "component").count()
-    largest = store(sizes.groupBy("bucket").agg(F.expr("max(struct(count, component)).component AS largest")))
-    outsiders = hopeful.join(largest, "bucket").where("component != largest")
-    listed = F.collect_list(F.struct("doc_id", "component", "n_shingles", "reach")).alias("others")
-    # Of two outsiders, the greater visits the lesser.
-    partners = """filter(others, other -> other.component != component
-                                     AND (other.component = largest OR other.doc_id < doc_id)
-                                     AND other.n_shingles <= reach AND n_shingles <= other.reach).doc_id AS partners"""
-    visits = outsiders.join(hopeful.groupBy("bucket", sets.block).agg(listed), "bucket")
-    visits = visits.selectExpr("doc_id AS visitor", "block", partners).where("size(partners) > 0")
-    return visits.groupBy("visitor", "block").agg(F.expr("array_distinct(flatten(collect_list(partners))) AS partners"))
-
-
-def _verify(batches: Iterator[pa.RecordBatch], least: Fraction) -> Iterator[Columns]:
-    """Keep a block's own sets, which come first, and compare each visiting set with its partners among them."""
-    residents = {}
-    for batch in batches:
-        shingles, offsets = from_lists(batch["shingles"])
-        visitors, linked = [], []
-        for doc_id, partners, (start, end) in zip(batch["doc_id"].to_pylist(), batch["partners"], pairwise(offsets)):
-            own = shingles[start:end]
-            if not partners.is_valid:
-                residents[doc_id] = own
-                continue
-            for partner in partners.values.to_numpy().tolist():
-                other = residents[partner]
-                overlap = np.count_nonzero(own.take(own.searchsorted(other), mode="clip") == other)
-                if overlap * least.denominator >= (len(own) + len(other) - overlap) * least.numerator:
-                    visitors.append(doc_id)
-                    linked.append(partner)
-        yield {"visitor": visitors, "partner": linked}
+    hopeful = store(unsettled.join(_reach(sets.join(unsettled, "doc_id", "left_semi"), least), "doc_id"))
+    sizes = hopeful.groupBy("bucket", "component").count().groupBy("bucket")
+    largest = sizes.agg(F.expr("max(struct(count, component)).component AS arena"), F.count("*").alias("components"))
+    seats = hopeful.join(store(largest.where("components > 1")), "bucket").drop("bucket", "components")
+    return seats.distinct().withColumn("challenges", F.expr("component != arena"))
+
+
+def _reach(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The size of the largest of the ``sets`` that each could be similar to, unless it can be to none.
+
+    Similarity ``t`` takes an overlap of ``t / (1 + t)`` of both sizes together, and shingles that no
+    other set holds add nothing to any overlap.
+    """
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+    sizes = sets.selectExpr("doc_id", "size(shingles) AS size", "0 AS own")
+    parts = sizes.union(private.selectExpr("doc_id", "0", "1"))
+    counted = parts.groupBy("doc_id").agg(F.sum("size").alias("size"), F.sum("own").alias("own"))
+    above, below = least.numerator, least.denominator
+    reach = counted.withColumn("reach", F.expr(f"(size - own) * {above + below} DIV {above} - size"))
+    return reach.where(f"reach * {below} >= size * {above}").select("doc_id", "reach")

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count, islice, pairwise
 from pathlib import Path
@@ -55,7 +55,9 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 
-def per_text(compute: Callable[[pa.Array], Columns], text: Column | str, fields: str, slice_bytes=SLICE_BYTES) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], Columns], text: Column | str, fields: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A struct of ``fields`` for every text. ``compute`` gets a slice of texts and returns their columns."""
     ship_package(SparkSession.active())
     shape = StructType.fromDDL(fields)
@@ -80,6 +82,17 @@ def per_partition(
     return rows.mapInArrow(lambda batches: (_to_batch(columns, schema) for columns in compute(batches)), shape)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Recut the batches of a partition that is sorted by numeric ``keys``, so that no group spans two."""
+    pending = []
+    for batch in batches:
+        batch = pa.concat_batches([*pending, batch])
+        if last := np.flatnonzero(changes(*(batch[key].to_numpy() for key in keys)))[-1]:
+            yield batch[:last]
+        pending = [batch[last:]]
+    yield from pending
+
+
 def in_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of a partition as dictionaries, of which only a few exist at a time."""
     for batch in batches:
