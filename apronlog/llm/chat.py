@@ -97,7 +97,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     text. A null role or text is empty, and the rows with a null ``conv_id`` form one conversation.
     """
     part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(2**63 - 1)).alias("part")
-    rows = turns.select("conv_id", part, "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    rows = turns.select("conv_id", part, "turn", "role", "text").fillna("", ["role", "text"])
     # A heading tells each part where it stands. Only counts meet per conversation, not texts.
     conversation = Window.partitionBy("conv_id")
     headings = (

@@ -87,7 +87,8 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, from a model that never saw a held-out quarter."""
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=4)
     guess = identify_language("text", fit_language_model(docs.where(~held_out)))
-    return docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select("doc_id", "held_out", "guess.*")
+    guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
