@@ -1,6 +1,7 @@
 """The lookup service."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.model import LOG, REQUESTS
@@ -26,6 +27,7 @@ def start_answering(
         with batch.remembering(lookups.times_so_far(batch.records)):
             append_segment(lookups.answer_on_arrival(batch.records, batch.earlier), answer_log, batch.label)
 
-    unseen = inbox.records.dropDuplicates(["is_request", "request_id", "seq"])
+    identified = inbox.records.withColumn("asked_as", F.expr("IF(is_request, request_id, NULL)"))
+    unseen = identified.dropDuplicates(["seq", "asked_as"]).drop("asked_as")
     memory = Memory(lookups.times_so_far(sequence), ["kkn"], checkpoint)
     return memory.for_each_batch(inbox, answer, unseen, needs_earlier="is_request")

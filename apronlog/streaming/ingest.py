@@ -17,7 +17,7 @@ from apronlog.streaming.memory import Batch, Memory
 from apronlog.streaming.runtime import CONTINUOUS, Pace
 
 # In Parquet, a result lies at the offset of its order, which a flight may have too.
-_WORD = ["word", "is_result", *raw_log.PARTITION]
+_WORD = ["word", "sequence", "partition_id"]
 
 
 def start_ingest(
@@ -29,7 +29,8 @@ def start_ingest(
     offsets as one bit each, a 64th of the rows that a streaming deduplication would keep.
     """
     records = raw_log.of_topics(stream_raw_log(spark, raw, pace.max_bytes))
-    addressed = records.withColumns({"word": offset_word(), "bits": offset_bit(), "is_result": F.isnotnull("result_at")})
+    sequence = F.expr("IF(result_at IS NULL, topic, 'results')")
+    addressed = records.withColumns({"sequence": sequence, "word": offset_word(), "bits": offset_bit()})
     flight_log, order_log, quarantine = (
         Folder(spark, f"{output}/{name}").create().path for name in (FLIGHTS_TOPIC, ORDERS_TOPIC, "quarantine")
     )
