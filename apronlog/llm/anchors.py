@@ -14,10 +14,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apronlog.llm.arrays import GOLDEN, changes, group_numbers, group_sums, mix, ranges, run_offsets
+from apronlog.llm.arrays import (
+    GOLDEN,
+    changes,
+    group_numbers,
+    group_sums,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+    stable_order,
+    to_lists,
+)
 from apronlog.llm.tasks import Columns, per_partition, slices
 from apronlog.llm.texts import Texts, eight_byte_blocks
 from apronlog.session import partitions_for
@@ -32,19 +44,20 @@ ROUTE_BYTES = 1 << 14
 _COMBINED_BYTES = 4 << 20
 _HASHED_BYTES = 1 << 15
 
-# Consecutive windows of a text, labelled with their anchor and later with their route.
-_PLACE = [("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i4"), ("windows", "<u2")]
+# Consecutive windows of a text, labelled with their anchor and later with their route. The bytes that
+# are mostly zero lie side by side, where the shuffle's compression finds them.
+_PLACE = [("start", "<i4"), ("doc_id", "<i8"), ("windows", ">u2")]
 _ANCHORED = np.dtype([("anchor", "<u4"), *_PLACE])
-_ROUTED = np.dtype([("route", "<u8"), *_PLACE])
+_ROUTED = np.dtype([*_PLACE, ("route", "<u8")])
 _PARCEL = "task INT, content BINARY"
 
 
 def routed_passages(texts: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``text_key``, ``route``, ``start`` and ``length`` in bytes of passages that may repeat.
+    """For each ``doc_id`` of ``texts``, the ``places`` that may repeat: ``route``, ``start`` and ``length`` in bytes.
 
-    ``texts`` has ``doc_id``, ``text_key`` and ``text``. If two documents hold the same window of
-    ``width`` bytes, then each occurrence lies within a passage, and all these have one route. Only
-    anchors are shuffled, packed into one parcel for each slice of input and receiving task.
+    If two documents hold the same window of ``width`` bytes, then each occurrence lies within such a
+    passage, and all these have one route. Only anchors are shuffled, packed into one parcel for each
+    slice of input and receiving task. Texts that share an id share their places.
     """
     if width < MIN_WIDTH:
         raise ValueError(f"windows must have at least {MIN_WIDTH} bytes")
@@ -52,7 +65,7 @@ def routed_passages(texts: DataFrame, width: int) -> DataFrame:
     tasks = partitions_for(texts.sparkSession, text_bytes, TEXT_BYTES_PER_TASK)
     anchored = per_partition(texts, partial(_send_anchors, width=width, tasks=tasks), f"{_PARCEL}, routed BOOLEAN")
     routed = per_partition(anchored.repartitionById(tasks, "task"), partial(_route_anchors, tasks=tasks), _PARCEL)
-    fields = "doc_id BIGINT, text_key INT, route BIGINT, start INT, length INT"
+    fields = "doc_id BIGINT, places ARRAY<STRUCT<route: BIGINT, start: INT, length: INT>>"
     return per_partition(routed.repartitionById(tasks, "task"), partial(_join_up, width=width), fields)
 
 
@@ -99,43 +112,43 @@ def _send_anchors(batches: Iterator[pa.RecordBatch], width: int, tasks: int) ->
             continue
         hashes, rows, starts, windows = map(np.concatenate, zip(*found))
         # From here on, an anchor is the number of its task and 32 more bits.
-        anchors = (hashes >> 32) % np.uint64(tasks) << 32 | hashes & 0xFFFFFFFF
-        order = np.argsort(anchors, kind="stable")
-        anchors, rows = anchors[order], rows[order]
-        keys = {name: part[name].to_numpy()[rows] for name in ("doc_id", "text_key")}
-        places = {**keys, "start": starts[order], "windows": windows[order]}
-
-        first = changes(anchors)
-        groups = run_offsets(first)
-        crowded = np.repeat(group_sums(changes(anchors, rows), groups) > CROWD, np.diff(groups))
+        anchors = (hashes >> 32) * np.uint64(tasks) >> 32 << 32 | hashes & 0xFFFFFFFF
+        places = {"start": starts, "doc_id": part["doc_id"].to_numpy()[rows], "windows": windows}
+
+        holdings = np.sort(anchors << 32 | rows.view(np.uint64))
+        held = holdings[changes(holdings)] >> 32
+        crowded = np.flatnonzero(pc.is_in(anchors & 0xFFFFFFFF, pa.array(held[CROWD:][held[CROWD:] == held[:-CROWD]])))
         routed = _records(_ROUTED, {**places, "route": anchors}, crowded)
         yield _parcels(routed, _task_of(routed["doc_id"], tasks), routed=True)
-        signed, sent = {**places, "anchor": anchors, "windows": places["windows"] * ~crowded}, first | ~crowded
-        yield _parcels(_records(_ANCHORED, signed, sent), anchors[sent] >> 32, routed=False)
+
+        sent = np.ones(len(anchors), bool)
+        sent[crowded] = windows[crowded] = 0
+        sent[crowded[np.unique(anchors[crowded], return_index=True)[1]]] = True
+        yield _parcels(_records(_ANCHORED, {**places, "anchor": anchors}, sent), anchors[sent] >> 32, routed=False)
 
 
 def _route_anchors(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[Columns]:
     """Give a route to the runs of every anchor that two documents hold, and address them to their documents."""
     mine = []
     for batch in batches:
-        in_transit = batch["routed"].to_numpy(zero_copy_only=False)
-        yield batch.filter(in_transit)
-        mine.append(batch.filter(~in_transit))
+        yield batch.filter(batch["routed"])
+        mine.append(batch.filter(pc.invert(batch["routed"])))
     runs = _unpack(mine, _ANCHORED)
+    order = stable_order(runs["anchor"])
+    sizes = np.diff(run_offsets(changes(runs["anchor"][order])))
+    runs, groups = runs.take(order[np.repeat(sizes > 1, sizes)]), offsets_of(sizes[sizes > 1])
     if not len(runs):
         return
     task = next(batch["task"][0].as_py() for batch in mine if len(batch))
-    _, doc_ranks = np.unique(runs["doc_id"], return_inverse=True)
-    runs = runs.take(np.argsort(runs["anchor"].astype(np.uint64) << 32 | doc_ranks.astype(np.uint64)))
-    groups = run_offsets(changes(runs["anchor"]))
+    # The runs of one text are still neighbours, in the order of their starts.
     n_docs = group_sums(changes(runs["anchor"], runs["doc_id"]), groups)
     crowded = (n_docs > CROWD) | (group_sums(runs["windows"] == 0, groups) > 0)
 
-    group_of, firsts = group_numbers(groups), runs.take(groups[:-1])
-    in_original = np.where(runs["doc_id"] == firsts["doc_id"][group_of], runs["start"], np.iinfo(np.int32).max)
+    group_of, originals = group_numbers(groups), np.minimum.reduceat(runs["doc_id"], groups[:-1])
+    in_original = np.where(runs["doc_id"] == originals[group_of], runs["start"], np.iinfo(np.int32).max)
     stretches = (np.minimum.reduceat(in_original, groups[:-1]) // ROUTE_BYTES).astype(np.uint64)
-    by_origin = mix(mix(firsts["doc_id"].astype(np.uint64)) + stretches)
-    routes = np.where(crowded, firsts["anchor"].astype(np.uint64) | task << 32, by_origin)
+    by_origin = mix(mix(originals.view(np.uint64)) + stretches)
+    routes = np.where(crowded, runs["anchor"][groups[:-1]].astype(np.uint64) | task << 32, by_origin)
     shared = (crowded | (n_docs > 1))[group_of] & (runs["windows"] > 0)
     routed = _records(_ROUTED, {"route": routes[group_of], **{name: runs[name] for name, _ in _PLACE}}, shared)
     yield _parcels(routed, _task_of(routed["doc_id"], tasks))
@@ -144,20 +157,20 @@ def _route_anchors(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[Co
 def _join_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
     """Join neighbouring runs of one route into passages of at most ``ROUTE_BYTES`` windows."""
     runs = _unpack(list(batches), _ROUTED)
-    runs = runs.take(np.lexsort([runs[name] for name in ("start", "text_key", "doc_id")]))
+    doc_numbers = pa.array(runs["doc_id"].copy()).dictionary_encode().indices.to_numpy()
+    runs = runs.take(np.argsort(doc_numbers.astype(np.int64) << 32 | runs["start"]))
     ends = runs["start"].astype(np.int64) + runs["windows"]
-    begins = changes(runs["doc_id"], runs["text_key"], runs["route"])
+    begins = changes(runs["doc_id"], runs["route"])
     begins[1:] |= runs["start"][1:] > ends[:-1]
     ends, runs = np.maximum.reduceat(ends, np.flatnonzero(begins)), runs[begins]
     n_passages = -((runs["start"] - ends) // ROUTE_BYTES)
     runs, ends = np.repeat(runs, n_passages), np.repeat(ends, n_passages)
     starts = runs["start"] + ROUTE_BYTES * ranges(0, n_passages)
+    places = runs["route"].astype(np.int64), starts, np.minimum(ends - starts, ROUTE_BYTES) + width - 1
+    docs = run_offsets(changes(runs["doc_id"]))
     yield {
-        "doc_id": runs["doc_id"].copy(),
-        "text_key": runs["text_key"].copy(),
-        "route": runs["route"].astype(np.int64),
-        "start": starts,
-        "length": np.minimum(ends - starts, ROUTE_BYTES) + width - 1,
+        "doc_id": runs["doc_id"][docs[:-1]],
+        "places": to_lists(pa.StructArray.from_arrays(places, ["route", "start", "length"]), docs),
     }
 
 
@@ -166,15 +179,12 @@ def _task_of(doc_ids: np.ndarray, tasks: int) -> np.ndarray:
 
 
 def _records(layout: np.dtype, columns: dict[str, np.ndarray], chosen: np.ndarray) -> np.ndarray:
-    records = np.empty(np.count_nonzero(chosen), layout)
-    for name in layout.names:
-        records[name] = columns[name][chosen]
-    return records
+    return np.rec.fromarrays([columns[name][chosen] for name in layout.names], layout).view(np.ndarray)
 
 
 def _parcels(records: np.ndarray, tasks: np.ndarray, routed: bool = True) -> Columns:
-    """One row for each task, with the bytes of its records."""
-    order = np.argsort(tasks, kind="stable")
+    """One row for each task, with the bytes of its records in their order."""
+    order = stable_order(tasks)
     groups = run_offsets(changes(tasks[order]))
     buffers = (groups * records.itemsize).astype(np.int32), records.take(order).view(np.uint8)
     content = pa.Array.from_buffers(pa.binary(), len(groups) - 1, [None, *map(pa.py_buffer, buffers)])

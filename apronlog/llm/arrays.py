@@ -55,7 +55,12 @@ def run_offsets(begins: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(begins), len(begins))
 
 
-def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` for keys of up to 32 bits. Sorting plain numbers is several times faster."""
+    return (np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)) & 0xFFFFFFFF).view(np.int64)
+
+
+def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The groups as an Arrow column of lists."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 

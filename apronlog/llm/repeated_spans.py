@@ -9,7 +9,7 @@ A byte goes if a window of ``min_bytes`` bytes covers it that also occurs in a d
 4. The findings go back to every occurrence of a passage, and are merged per document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from apronlog.llm.anchors import routed_passages
 from apronlog.llm.arrays import changes, offsets_of
 from apronlog.llm.burrows_wheeler import earlier_windows
-from apronlog.llm.tasks import Columns, Store, per_partition, stored_steps
+from apronlog.llm.tasks import Columns, Store, per_partition, stored_steps, whole_groups
 from apronlog.llm.texts import Texts
 from apronlog.session import partitions_for
 from apronlog.sources.logs import save_point
@@ -40,13 +40,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     order. ``text_key`` is ``hash(text)``, which tells apart rows that share an id. Such rows do not
     remove anything from each other. Rows with a null id or text neither lose nor remove anything.
     """
-    texts = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes)).select(
-        F.col("doc_id").cast("long"), F.hash("text").alias("text_key"), "text"
-    )
+    long_enough = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
+    texts = long_enough.select(F.col("doc_id").cast("long"), "text")
     with stored_steps(docs.sparkSession, "repeats") as store:
-        places = routed_passages(texts, min_bytes).groupBy("doc_id", "text_key")
-        places = store(places.agg(F.collect_list(F.struct("route", "start", "length")).alias("places")))
-        passages = _with_bounded_routes(store(_cut_out(texts, places)), min_bytes, store)
+        places = store(routed_passages(texts, min_bytes))
+        passages = _with_bounded_routes(store(_cut_out(texts, places, min_bytes)), min_bytes, store)
         findings = store(_search(passages, min_bytes))
         removed = passages.join(findings, "digest").where("doc_id > owner OR owner_too")
         spans = F.collect_set(F.expr("struct(start + first_byte AS start, start + end_byte AS end)"))
@@ -74,12 +72,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """
     joined, spans = _with_spans(docs, min_bytes)
     rows = joined.select(F.struct(docs["*"]).alias("doc"), docs["text"].cast("binary").alias("data"), spans)
-    data, spans = F.col("data"), F.col("spans")
-    widened = F.transform(
-        spans,
-        lambda span: F.struct(_snap(data, span["start"], -1).alias("start"), _snap(data, span["end"], 1).alias("end")),
-    )
-    text = F.when(spans.isNull(), F.col("doc.text")).otherwise(_outside(data, widened))
+    spans = F.col("spans")
+    text = F.when(spans.isNull(), F.col("doc.text")).otherwise(_outside(F.col("data"), spans, whole_characters=True))
     cut = rows.select(F.col("doc").withField("text", text).alias("doc"), spans.isNull().alias("untouched"))
     return cut.where("untouched OR doc.text != ''").select("doc.*")
 
@@ -90,10 +84,23 @@ def _with_spans(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, Column]:
     return docs.join(found, same_text, "left"), found["spans"]
 
 
-def _outside(data: Column, spans: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "")
+def _outside(data: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes between the spans as one string, if need be without the characters that a span cuts."""
+
+    def gaps(shared: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _snap(shared, start, 1), _snap(shared, end, -1)
+            return F.substring(shared, start + 1, end - start).cast("string")
+
+        return F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(shared)), gap)
+
+    return F.array_join(_copied_once(data, gaps), "")
+
+
+def _copied_once(data: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(data)``. Spark copies a binary column each time it is read, but not a lambda's variable."""
+    return F.transform(F.array(data), use)[0]
 
 
 def _snap(data: Column, position: Column, step: int) -> Column:
@@ -109,10 +116,14 @@ def _digest(content: str) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
-def _cut_out(texts: DataFrame, places: DataFrame) -> DataFrame:
-    listed = texts.withColumn("text", F.col("text").cast("binary")).join(places, ["doc_id", "text_key"])
-    contents = "transform(places, p -> struct(p.route, p.start, substring(text, p.start + 1, p.length) AS content))"
-    return listed.selectExpr("doc_id", "text_key", f"inline({contents})").withColumn("digest", _digest("content"))
+def _cut_out(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
+    listed = texts.selectExpr("doc_id", "hash(text) AS text_key", "BINARY(text) AS data").join(places, "doc_id")
+
+    def contents(data: Column) -> Column:
+        return F.transform("places", lambda p: p.withField("content", F.substring(data, p["start"] + 1, p["length"])))
+
+    passages = listed.select("doc_id", "text_key", F.inline(_copied_once(F.col("data"), contents))).drop("length")
+    return passages.where(F.length("content") >= width).withColumn("digest", _digest("content"))
 
 
 def _with_bounded_routes(passages: DataFrame, width: int, store: Store) -> DataFrame:
@@ -160,15 +171,11 @@ def _search_task(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Colu
 
 def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup passages that are sorted by route into shards of about ``INDEX_BYTES``."""
-    pending = []
-    for batch in batches:
-        batch = pa.concat_batches([*pending, batch])
+    for batch in whole_groups(batches, ["route"]):
         firsts = np.flatnonzero(changes(batch["route"].to_numpy()))
         positions = offsets_of(pc.binary_length(batch["content"]).to_numpy())[firsts]
-        cuts = firsts[changes(positions // INDEX_BYTES)].tolist()
+        cuts = [*firsts[changes(positions // INDEX_BYTES)], len(batch)]
         yield from (batch[start:end] for start, end in pairwise(cuts))
-        pending = [batch[cuts[-1] :]]
-    yield from pending
 
 
 def _merged(overlapping: DataFrame) -> DataFrame:
