@@ -13,6 +13,7 @@ from apronlog.model import FEED, FLIGHT_STATE, GREATEST_SEQ, LIVE_LOG, LOG
 from apronlog.operators.timeline import number_rows
 from apronlog.plans import flights, legs, orders, updates
 from apronlog.session import meanwhile
+from apronlog.sources.folders import Folder
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import append_segment, create_logs, no_rows, read_log, stored_meanwhile, write_new
 
@@ -70,8 +71,8 @@ def _send(records: DataFrame, log: str, label: str) -> DataFrame:
 
 def _next_seq(spark: SparkSession, log: str, related_log: str | None) -> int:
     """The position after everything in both logs, which may be new."""
-    paths = [log, related_log] if related_log else [log]
-    create_logs(spark, *paths)
+    create_logs(spark, log)
+    paths = [path for path in (log, related_log) if path and Folder(spark, path).exists()]
     records = reduce(DataFrame.unionByName, [read_log(spark, path, LOG) for path in paths])
     last = records.agg(F.max("seq")).first()[0] or 0
     if last == GREATEST_SEQ:
