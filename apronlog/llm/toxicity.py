@@ -133,7 +133,10 @@ def _telling_terms(hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, m
 
 
 def _fit(hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, training: Training) -> FactorizationMachine:
-    """Minimise the logistic loss by proximal AdaGrad, with a lasso on weights and a group lasso on factors."""
+    """Minimise the logistic loss by proximal AdaGrad, with a lasso on weights and a group lasso on factors.
+
+    Factors at zero never leave it, so their penalty sets in gradually, once real interactions have taken hold.
+    """
     if not len(toxic):
         return FactorizationMachine(hashes, -3.0, np.zeros(0), np.zeros((0, training.rank)))
     random = np.random.default_rng(training.seed)
@@ -144,7 +147,7 @@ def _fit(hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, training: T
     model = FactorizationMachine(terms, odds, np.zeros(len(terms)), random.normal(0, 0.03, (len(terms), training.rank)))
     bias_squares, weight_squares, factor_squares = 1.0, np.ones(len(terms)), np.ones(len(terms))
 
-    for _ in range(max(training.min_steps, training.epochs * len(toxic) // size)):
+    for progress in np.linspace(0, 1, max(training.min_steps, training.epochs * len(toxic) // size)):
         batch = random.choice(len(toxic), size, replace=False)
         places = ranges(offsets[batch], lengths[batch])
         shown = np.flatnonzero(random.random(len(places)) >= training.dropout)
@@ -167,7 +170,7 @@ def _fit(hashes: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, training: T
             terms,
             model.bias - training.learning_rate * errors.sum() / np.sqrt(bias_squares),
             _shrink(weights, weight_rates * training.weight_penalty * size / len(toxic))[:, 0],
-            _shrink(factors, factor_rates * training.factor_penalty * size / len(toxic)),
+            _shrink(factors, factor_rates * training.factor_penalty * size / len(toxic) * min(2 * progress, 1)),
         )
     return model
 
