@@ -9,8 +9,9 @@ meets its original. An anchor that many documents hold is a route of its own ins
 large group of copies over many tasks. A collision of hashes only sends more text along.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ from apronlog.session import partitions_for
 MIN_WIDTH = 16
 # An anchor in more documents than this is crowded.
 CROWD = 12
-TEXT_BYTES_PER_TASK = 12 << 20
+# The anchors of one bucket are held in memory at a time.
+TEXT_BYTES_PER_BUCKET = 24 << 20
+TEXT_BYTES_PER_PARTITION = 1 << 30
 # The stretch of an original that makes one route, and the most windows in one passage.
 ROUTE_BYTES = 1 << 14
 
@@ -49,7 +52,8 @@ _HASHED_BYTES = 1 << 15
 _PLACE = [("start", "<i4"), ("doc_id", "<i8"), ("windows", ">u2")]
 _ANCHORED = np.dtype([("anchor", "<u4"), *_PLACE])
 _ROUTED = np.dtype([*_PLACE, ("route", "<u8")])
-_PARCEL = "task INT, content BINARY"
+_PARCEL = "bucket INT, content BINARY"
+_PLACES = "doc_id BIGINT, places ARRAY<STRUCT<route: BIGINT, start: INT, length: INT>>"
 
 
 def routed_passages(texts: DataFrame, width: int) -> DataFrame:
@@ -57,16 +61,21 @@ def routed_passages(texts: DataFrame, width: int) -> DataFrame:
 
     If two documents hold the same window of ``width`` bytes, then each occurrence lies within such a
     passage, and all these have one route. Only anchors are shuffled, packed into one parcel for each
-    slice of input and receiving task. Texts that share an id share their places.
+    slice of input and receiving bucket. Texts that share an id share their places.
     """
     if width < MIN_WIDTH:
         raise ValueError(f"windows must have at least {MIN_WIDTH} bytes")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = partitions_for(texts.sparkSession, text_bytes, TEXT_BYTES_PER_TASK)
-    anchored = per_partition(texts, partial(_send_anchors, width=width, tasks=tasks), f"{_PARCEL}, routed BOOLEAN")
-    routed = per_partition(anchored.repartitionById(tasks, "task"), partial(_route_anchors, tasks=tasks), _PARCEL)
-    fields = "doc_id BIGINT, places ARRAY<STRUCT<route: BIGINT, start: INT, length: INT>>"
-    return per_partition(routed.repartitionById(tasks, "task"), partial(_join_up, width=width), fields)
+    partitions = partitions_for(texts.sparkSession, text_bytes, TEXT_BYTES_PER_PARTITION)
+    buckets = partitions * max(1, -(-text_bytes // (partitions * TEXT_BYTES_PER_BUCKET)))
+
+    def delivered(parcels: DataFrame, unpack: Callable[[list[pa.RecordBatch]], Iterator], fields: str) -> DataFrame:
+        in_turn = parcels.repartitionById(partitions, "bucket").sortWithinPartitions("bucket")
+        return per_partition(in_turn, lambda batches: chain.from_iterable(map(unpack, _by_bucket(batches))), fields)
+
+    anchored = per_partition(texts, partial(_send_anchors, width=width, buckets=buckets), f"{_PARCEL}, routed BOOLEAN")
+    routed = delivered(anchored, partial(_route_anchors, buckets=buckets), _PARCEL)
+    return delivered(routed, partial(_join_up, width=width), _PLACES)
 
 
 def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
@@ -100,26 +109,26 @@ def _anchor_runs(texts: Texts, width: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield mix(anchors[starts - base]), rows, starts - texts.offsets[rows], np.diff(runs)[whole]
 
 
-def _send_anchors(batches: Iterator[pa.RecordBatch], width: int, tasks: int) -> Iterator[Columns]:
-    """Address each run to the task of its anchor.
+def _send_anchors(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[Columns]:
+    """Address each run to the bucket of its anchor.
 
-    Of an anchor that is crowded within the slice already, that task gets only a run of no windows as
-    a sign. The real runs get their route at once and travel by way of their documents' tasks.
+    Of an anchor that is crowded within the slice already, that bucket gets only a run of no windows as
+    a sign. The real runs get their route at once and travel by way of their documents' buckets.
     """
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _COMBINED_BYTES)):
         found = list(_anchor_runs(Texts.of(part["text"]), width))
         if not found:
             continue
         hashes, rows, starts, windows = map(np.concatenate, zip(*found))
-        # From here on, an anchor is the number of its task and 32 more bits.
-        anchors = (hashes >> 32) * np.uint64(tasks) >> 32 << 32 | hashes & 0xFFFFFFFF
+        # From here on, an anchor is the number of its bucket and 32 more bits.
+        anchors = (hashes >> 32) * np.uint64(buckets) >> 32 << 32 | hashes & 0xFFFFFFFF
         places = {"start": starts, "doc_id": part["doc_id"].to_numpy()[rows], "windows": windows}
 
         holdings = np.sort(anchors << 32 | rows.view(np.uint64))
         held = holdings[changes(holdings)] >> 32
         crowded = np.flatnonzero(pc.is_in(anchors & 0xFFFFFFFF, pa.array(held[CROWD:][held[CROWD:] == held[:-CROWD]])))
         routed = _records(_ROUTED, {**places, "route": anchors}, crowded)
-        yield _parcels(routed, _task_of(routed["doc_id"], tasks), routed=True)
+        yield _parcels(routed, _bucket_of(routed["doc_id"], buckets), routed=True)
 
         sent = np.ones(len(anchors), bool)
         sent[crowded] = windows[crowded] = 0
@@ -127,7 +136,13 @@ def _send_anchors(batches: Iterator[pa.RecordBatch], width: int, tasks: int) ->
         yield _parcels(_records(_ANCHORED, {**places, "anchor": anchors}, sent), anchors[sent] >> 32, routed=False)
 
 
-def _route_anchors(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[Columns]:
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    cut = ((batch, run_offsets(changes(batch["bucket"].to_numpy()))) for batch in batches)
+    runs = (batch[start:end] for batch, offsets in cut for start, end in pairwise(offsets))
+    return (list(parcels) for _, parcels in groupby(runs, lambda run: run["bucket"][0].as_py()))
+
+
+def _route_anchors(batches: list[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
     """Give a route to the runs of every anchor that two documents hold, and address them to their documents."""
     mine = []
     for batch in batches:
@@ -139,7 +154,7 @@ def _route_anchors(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[Co
     runs, groups = runs.take(order[np.repeat(sizes > 1, sizes)]), offsets_of(sizes[sizes > 1])
     if not len(runs):
         return
-    task = next(batch["task"][0].as_py() for batch in mine if len(batch))
+    bucket = batches[0]["bucket"][0].as_py()
     # The runs of one text are still neighbours, in the order of their starts.
     n_docs = group_sums(changes(runs["anchor"], runs["doc_id"]), groups)
     crowded = (n_docs > CROWD) | (group_sums(runs["windows"] == 0, groups) > 0)
@@ -148,15 +163,15 @@ def _route_anchors(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[Co
     in_original = np.where(runs["doc_id"] == originals[group_of], runs["start"], np.iinfo(np.int32).max)
     stretches = (np.minimum.reduceat(in_original, groups[:-1]) // ROUTE_BYTES).astype(np.uint64)
     by_origin = mix(mix(originals.view(np.uint64)) + stretches)
-    routes = np.where(crowded, runs["anchor"][groups[:-1]].astype(np.uint64) | task << 32, by_origin)
+    routes = np.where(crowded, runs["anchor"][groups[:-1]].astype(np.uint64) | bucket << 32, by_origin)
     shared = (crowded | (n_docs > 1))[group_of] & (runs["windows"] > 0)
     routed = _records(_ROUTED, {"route": routes[group_of], **{name: runs[name] for name, _ in _PLACE}}, shared)
-    yield _parcels(routed, _task_of(routed["doc_id"], tasks))
+    yield _parcels(routed, _bucket_of(routed["doc_id"], buckets))
 
 
-def _join_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
+def _join_up(batches: list[pa.RecordBatch], width: int) -> Iterator[Columns]:
     """Join neighbouring runs of one route into passages of at most ``ROUTE_BYTES`` windows."""
-    runs = _unpack(list(batches), _ROUTED)
+    runs = _unpack(batches, _ROUTED)
     doc_numbers = pa.array(runs["doc_id"].copy()).dictionary_encode().indices.to_numpy()
     runs = runs.take(np.argsort(doc_numbers.astype(np.int64) << 32 | runs["start"]))
     ends = runs["start"].astype(np.int64) + runs["windows"]
@@ -174,21 +189,21 @@ def _join_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]
     }
 
 
-def _task_of(doc_ids: np.ndarray, tasks: int) -> np.ndarray:
-    return mix(doc_ids.astype(np.uint64)) % np.uint64(tasks)
+def _bucket_of(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    return mix(doc_ids.astype(np.uint64)) % np.uint64(buckets)
 
 
 def _records(layout: np.dtype, columns: dict[str, np.ndarray], chosen: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays([columns[name][chosen] for name in layout.names], layout).view(np.ndarray)
 
 
-def _parcels(records: np.ndarray, tasks: np.ndarray, routed: bool = True) -> Columns:
-    """One row for each task, with the bytes of its records in their order."""
-    order = stable_order(tasks)
-    groups = run_offsets(changes(tasks[order]))
+def _parcels(records: np.ndarray, buckets: np.ndarray, routed: bool = True) -> Columns:
+    """One row for each bucket, with the bytes of its records in their order."""
+    order = stable_order(buckets)
+    groups = run_offsets(changes(buckets[order]))
     buffers = (groups * records.itemsize).astype(np.int32), records.take(order).view(np.uint8)
     content = pa.Array.from_buffers(pa.binary(), len(groups) - 1, [None, *map(pa.py_buffer, buffers)])
-    return {"task": tasks[order[groups[:-1]]], "content": content, "routed": np.full(len(content), routed)}
+    return {"bucket": buckets[order[groups[:-1]]], "content": content, "routed": np.full(len(content), routed)}
 
 
 def _unpack(batches: list[pa.RecordBatch], layout: np.dtype) -> np.ndarray:

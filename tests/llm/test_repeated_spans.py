@@ -67,6 +67,7 @@ def test_edges_odd_rows_and_very_long_texts(spark):
 @pytest.mark.parametrize(("width", "route_bytes"), [(50, 1 << 21), (50, 400), (17, 1 << 21)])
 def test_crowds_of_copies_and_common_passages(spark, monkeypatch, width, route_bytes):
     monkeypatch.setattr(repeated_spans, "MAX_ROUTE_BYTES", route_bytes)
+    monkeypatch.setattr("apronlog.llm.anchors.TEXT_BYTES_PER_BUCKET", 10_000)
     random, shared = Random(0), [prose(seed, n_words) for seed, n_words in enumerate([5, 8, 12, 30, 100])]
     texts = []
     for seed in range(300):
