@@ -15,10 +15,12 @@ import re
 import unicodedata
 from functools import lru_cache
 from itertools import accumulate
+from string import ascii_letters
 
 from tokenizers import Tokenizer
 
-MAX_STEPS = 250_000
+# About 150 MB in each Python worker.
+MAX_STEPS = 500_000
 
 
 class _Merges:
@@ -62,12 +64,16 @@ class PrefixCounter:
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        pieces = [piece for piece, _ in self._split(self._normalize(ascii_letters))]
+        self._keeps_letters_together = pieces == [ascii_letters.lower()] and not any(map(str.isalpha, specials))
         self._forget()
 
     def counts(self, word: str) -> list[int]:
         """The number of tokens of the first 1, 2, ... characters of a word."""
         if len(self._steps) > MAX_STEPS:
             self._forget()
+        if self._keeps_letters_together and word.isascii() and word.isalpha():
+            return self._piece_counts(word.lower())
         *parts, rest = self._specials.split(word)
         counts, settled = [], 0
         for plain, special in zip(parts[::2], parts[1::2]):
