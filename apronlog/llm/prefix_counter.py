@@ -12,7 +12,8 @@ an open one that later positions build on, and a closed one, which is the answer
 
 import json
 import re
-import unicodedata
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from string import ascii_letters
@@ -22,6 +23,8 @@ from tokenizers import Tokenizer
 # About 150 MB in each Python worker.
 MAX_STEPS = 500_000
 
+_LONGEST_CONTRACTION = len("'re")
+
 
 class _Merges:
     """The merge rules of a vocabulary. Tokens are written in its alphabet, one character for each byte."""
@@ -37,6 +40,7 @@ class _Merges:
             if left in self.origins and right in self.origins and self.stay_apart(left, right, until=rank):
                 self.origins[left + right] = rank, left, right
         bare = {token.removesuffix(self.word_end) for token in self.origins}
+        self.longest = max(map(len, bare))
         self.beginnings = {token[:end] for token in bare for end in range(1, len(token) + 1)}
 
     def stay_apart(self, left: str, right: str, until: float = float("inf")) -> bool:
@@ -91,33 +95,44 @@ class PrefixCounter:
         table = self._normal_counts(normal)
         if text.isascii() and len(normal) == len(text):
             return table
-        characters = list(map(self._normalize_character, text))
-        if "".join(characters) == normal:
-            return [table[end] for end in accumulate(map(len, characters), initial=0)]
-        return self._composing_counts(text, normal, table)
+        counts, done, unsettled, detours = [0], 0, "", {}
+        for character in text:
+            unsettled += character
+            ending = self._normalize(unsettled) if len(unsettled) > 1 else self._normalize_character(character)
+            if normal.startswith(ending, done):
+                done, unsettled = done + len(ending), ""
+            else:
+                detours[len(counts)] = done, ending
+            counts.append(table[done])
+        for place, count in zip(detours, self._detour_counts(normal, table, detours.values())):
+            counts[place] = count
+        return counts
 
-    def _composing_counts(self, text: str, normal: str, table: list[int]) -> list[int]:
-        """The table of a text in which characters combine, such as a letter and its accent.
+    def _detour_counts(self, normal: str, table: list[int], detours: Iterable[tuple[int, str]]) -> Iterator[int]:
+        """The count of ``normal[:done] + ending`` for each detour, in rising order.
 
-        A cut between them gives a form that is no prefix of ``normal``. It is counted from the start
-        of the last piece but one, since nothing before that can change.
+        A cut between characters that combine, such as a letter and its accent, gives such a form.
         """
-        starts = [0, 0, *(start for _, (start, _) in self._split(normal)), len(normal)]
-        counts, done, cluster, piece = [0], 0, "", 1
-        for character in text:
-            before, alone = self._normalize(cluster), self._normalize_character(character)
-            if not unicodedata.combining(alone[0]) and self._normalize(cluster + character) == before + alone:
-                done, cluster = done + len(before), ""
-            cluster += character
-            partial = self._normalize(cluster)
-            if normal.startswith(partial, done):
-                counts.append(table[done + len(partial)])
+        pieces, walked = self._split(normal), -1
+        starts = [start for _, (start, _) in pieces]
+        for done, ending in detours:
+            last = bisect_left(starts, done) - 1
+            symbols, (start, end) = pieces[last] if last >= 0 else ("", (0, 0))
+            if not start + _LONGEST_CONTRACTION < done <= end:
+                # Of the pieces before, only a lone apostrophe could join what follows.
+                start -= last > 0 and pieces[last - 1] == ("'", (start - 1, start))
+                yield table[start] + self._normal_counts(normal[start:done] + ending)[-1]
                 continue
-            while starts[piece + 1] < done:
-                piece += 1
-            start = starts[piece - 1]
-            counts.append(table[start] + self._normal_counts(normal[start:done] + partial)[-1])
-        return counts
+            # Deep within a piece, its first characters tell how much of the ending belongs to it.
+            if walked <= start:
+                state, opened, walked = 0, [0], start
+            passed = len(opened) - 1
+            state, _ = self._walk(state, opened, symbols[passed : passed + len(normal[walked:done].encode())])
+            head, walked = normal[start : start + _LONGEST_CONTRACTION], done
+            first, *others = (piece for piece, _ in self._split(head + ending))
+            _, closed = self._walk(state, opened[-self._merges.longest :], first[len(head.encode()) :])
+            extended = table[start] + closed[-1] if closed else table[done]
+            yield extended + sum(self._piece_counts(other)[-1] for other in others)
 
     def _normal_counts(self, normal: str) -> list[int]:
         """The table of a normalised text, which the tokenizer splits into pieces that it encodes apart."""
@@ -126,7 +141,7 @@ class PrefixCounter:
             settled, counts = table[-1], self._piece_counts(symbols)
             if len(symbols) != end - start:
                 counts = [counts[last - 1] for last in accumulate(len(part.encode()) for part in normal[start:end])]
-            elif len(symbols) == 3 and symbols[0] == "'":
+            elif len(symbols) == _LONGEST_CONTRACTION and symbols[0] == "'":
                 # Cut short, a contraction such as 're falls into two pieces.
                 counts[1] = self._normal_counts(normal[start : start + 2])[-1]
             table += [settled] * (start + 1 - len(table))
@@ -134,12 +149,16 @@ class PrefixCounter:
         return table + [table[-1]] * (len(normal) + 1 - len(table))
 
     def _piece_counts(self, symbols: str) -> list[int]:
-        steps, state, opened, closed = self._steps, 0, [0], []
+        return self._walk(0, [0], symbols)[1]
+
+    def _walk(self, state: int, opened: list[int], symbols: str) -> tuple[int, list[int]]:
+        """Extend the ``opened`` counts by these symbols, and return the new state and their closed counts."""
+        steps, closed = self._steps, []
         for symbol in symbols:
             state, open_length, closed_length = steps.get((state, symbol)) or self._step(state, symbol)
             closed.append(opened[-closed_length] + 1)
             opened.append(opened[-open_length] + 1)
-        return closed
+        return state, closed
 
     def _step(self, state: int, symbol: str) -> tuple[int, int, int]:
         """The next state and the lengths of the last open and closed token, which are remembered.

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "12345 !!! ???",
-    "no break and\x85other\x1fspaces, NUL\x00 too",
-    "Straße İstanbul ΟΔΟΣ é 漢字かな 👩‍👩‍👧 �",
+    "no\u00a0break\u2003and\x85other\x1fspaces, NUL\x00 too",
+    "Straße İstanbul ΟΔΟΣ e\u0301 漢字かな 👩\u200d👩\u200d👧 \ufffd",
     "line\r\nline\r\nline\n\n\nline",
 ]
 

@@ -53,7 +53,7 @@ def test_a_trade_decides_one_and_keeps_the_mass_and_both_expectations(chance, si
 def test_a_deep_tree_meets_the_targets_however_the_rows_are_divided(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 6)
     random = Random(0)
-    sources = [*random.choices(["hot", "b", "é", "😀", "￿", None], [8, 1, 1, 1, 1, 1], k=600), "A tiny", "", ""]
+    sources = [*random.choices(["hot", "b", "é", "😀", "\uffff", None], [8, 1, 1, 1, 1, 1], k=600), "A tiny", "", ""]
     texts = [*(random.choice([None, "word " * random.randrange(40)]) for _ in range(600)), "one", None, " "]
     docs = with_clashing_columns(documents(spark, texts, sources=sources))
     plan = mixing.plan_mix(docs, [5, 2, 1])

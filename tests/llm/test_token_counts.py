@@ -15,8 +15,8 @@ from tests.support.rows import assert_same_rows, stored_rows
 # Contractions, special strings, characters that combine or change their length, and unusual spaces.
 TRICKY = [
     *"a e s r l T the ing aaa ' 're 'LL ! ... 7 ² < | = <|endoftext|> <|startoftext|> endoftext".split(),
-    *"é ß İ Σ 漢 😀 ́ ̣ ̸ ̈́ ᄀ ᅡ ᆨ क़ Å େ ା ཱི".split(" "),
-    *"  \x85\x1f\x00‍",
+    *"é ß İ Σ 漢 😀 \u0301 \u0323 \u0338 \u0344 \u1100 \u1161 \u11a8 \u0958 \u212b \u0b47 \u0b3e \u0f73".split(" "),
+    *"\u00a0\u2000\x85\x1f\x00\u200d",
 ]
 
 
@@ -69,7 +69,7 @@ def test_tables_and_truncation(spark, encode, budget):
 
 
 def test_very_long_texts_and_an_empty_table(spark, encode):
-    texts = [prose(1, 60_000), "ab" * 100_000, "é漢, " * 5_000]
+    texts = [prose(1, 60_000), "ab" * 100_000, "e\u0301" * 50_000, "e" + "\u0301" * 50_000, "e\u0301漢, " * 5_000]
     counted = documents(spark, texts).select(token_budget("text", 2048)["n_tokens"])
     assert counted.collect() == [(len(encode(text)),) for text in texts]
     assert documents(spark, []).select(prefix_token_counts("text")).collect() == []
