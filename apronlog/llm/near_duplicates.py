@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from apronlog.llm.arrays import to_lists
 from apronlog.llm.minhash import CirculantMinHash
 from apronlog.llm.set_tiles import confirmed_links
-from apronlog.llm.tasks import Columns, Store, per_text, stored_steps
+from apronlog.llm.tasks import Columns, Store, per_key, per_text, stored_steps
 from apronlog.operators.components import component_roots
 from apronlog.sources.logs import save_point
 
@@ -97,7 +97,7 @@ def _roots(
 ) -> DataFrame:
     """``node`` and ``root`` of the linked documents among those that ``sketches`` describes."""
     placed = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = store(placed.groupBy("bucket").count().where("count > 1"))
+    shared = per_key(placed, "bucket", F.count("*").alias("count")).where("count > 1")
     company = F.sum("count").alias("centrality"), F.collect_set("bucket").alias("buckets")
     in_company = placed.join(shared, "bucket").groupBy("doc_id").agg(*company)
     candidates = store(in_company.join(sketches.select("doc_id", "text_key", "n_shingles"), "doc_id"))
@@ -106,8 +106,8 @@ def _roots(
     sets = store(wanted.select("doc_id", shingles.alias("shingles")))
 
     members = candidates.select("doc_id", "n_shingles", "centrality", F.explode("buckets").alias("bucket"))
-    pivots = members.groupBy("bucket").agg(F.expr("min(struct(-centrality, n_shingles, doc_id)).doc_id AS pivot"))
-    members = store(members.join(store(pivots), "bucket"))
+    pivots = per_key(members, "bucket", F.expr("min(struct(-centrality, n_shingles, doc_id)).doc_id AS pivot"))
+    members = members.join(pivots, "bucket")
     stars = members.selectExpr(
         "pivot AS arena",
         "doc_id",
@@ -116,22 +116,22 @@ def _roots(
         f"n_shingles * {least.denominator} DIV {least.numerator} AS reach",
         "doc_id = pivot AS challenges",
     )
-    roots = component_roots(confirmed_links(stars.distinct(), sets, least, store), "one", "other")
+    roots = component_roots(confirmed_links(stars.distinct(), sets, least), "one", "other")
 
     labelled = members.where("doc_id != pivot").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = store(labelled.selectExpr("bucket", "doc_id", "n_shingles", "coalesce(root, doc_id) AS component"))
-    further = store(confirmed_links(_open_arenas(labelled, sets, least, store), sets, least, store))
+    further = store(confirmed_links(_open_arenas(labelled, sets, least, store), sets, least))
     return roots if further.isEmpty() else component_roots(further.union(roots), "one", "other")
 
 
 def _open_arenas(members: DataFrame, sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
     """The seats that settle every bucket whose ``members`` lie in several components."""
-    spans = members.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("open"))
-    unsettled = members.join(store(spans.where("open")), "bucket", "left_semi")
+    spans = per_key(members, "bucket", (F.min("component") != F.max("component")).alias("open"))
+    unsettled = members.join(spans.where("open"), "bucket", "left_semi")
     hopeful = store(unsettled.join(_reach(sets.join(unsettled, "doc_id", "left_semi"), least), "doc_id"))
-    sizes = hopeful.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = sizes.agg(F.expr("max(struct(count, component)).component AS arena"), F.count("*").alias("components"))
-    seats = hopeful.join(store(largest.where("components > 1")), "bucket").drop("bucket", "components")
+    sizes = hopeful.groupBy("bucket", "component").count()
+    largest = per_key(sizes, "bucket", F.expr("max(struct(count, component)).component arena"), F.expr("count(*) n"))
+    seats = hopeful.join(largest.where("n > 1"), "bucket").drop("bucket", "n")
     return seats.distinct().withColumn("challenges", F.expr("component != arena"))
 
 

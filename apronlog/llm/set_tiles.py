@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apronlog.llm.arrays import changes, from_lists, group_sums, offsets_of, ranges, run_offsets
-from apronlog.llm.tasks import Columns, Store, per_partition, whole_groups
+from apronlog.llm.tasks import Columns, per_key, per_partition, whole_groups
 
 SHINGLES_PER_BLOCK = 1 << 16
 
 _TILE = "arena", "low", "high"
 
 
-def confirmed_links(seats: DataFrame, sets: DataFrame, least: Fraction, store: Store) -> DataFrame:
+def confirmed_links(seats: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Links from ``one`` to the ``other`` set, which connect all components that any similar pair would.
 
     ``sets`` has the sorted ``shingles`` of each ``doc_id``. A seat puts one of them into an ``arena``,
@@ -28,12 +28,11 @@ def confirmed_links(seats: DataFrame, sets: DataFrame, least: Fraction, store: S
     The challengers of an arena and its other sets are dealt into blocks. A tile is a block of
     challengers with any one block.
     """
-    seats = store(seats)
     blocks = [
         F.expr(f"ceil(sum(IF({side}, n_shingles, 0)) / {SHINGLES_PER_BLOCK}) AS {name}")
         for side, name in [("challenges", "n_challenging"), ("NOT challenges", "n_other")]
     ]
-    dealt = seats.join(store(seats.groupBy("arena").agg(*blocks)), "arena").join(sets, "doc_id")
+    dealt = seats.join(per_key(seats, "arena", *blocks), "arena").join(sets, "doc_id")
     replicated = dealt.selectExpr(
         "arena",
         "doc_id",

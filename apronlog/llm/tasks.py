@@ -127,6 +127,15 @@ def stored_steps(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield store
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row per ``key``, to be joined back with rows among which a key may be hot.
+
+    Spark splits a skewed join only if it shuffles both sides for it. Here the key comes out of an
+    aggregate as well, so the join does not take over the partitions of the aggregation.
+    """
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.min(key).alias(key), *aggregates).drop("_group")
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number in [0, 1) that looks random but is fixed by its seeds, so that a repeated task agrees."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / 2.0**53
