@@ -25,15 +25,24 @@ from apronlog.sources.logs import write_new
 # Arrays with a few numbers for each byte of a slice then stay within the processor's caches.
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 12
+BATCH_BYTES = 8 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 Store = Callable[[DataFrame], DataFrame]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PYTHON_ROWS = 128
 _shipped_to = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare_workers(spark: SparkSession) -> None:
+    """Send the code, and keep Arrow batches of long texts small unless the session has a bound of its own."""
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package. One that runs from an archive was sent with the job."""
     root = Path(apronlog.__file__).parent
     if spark.sparkContext in _shipped_to or not root.is_dir():
@@ -59,7 +68,7 @@ def per_text(
     compute: Callable[[pa.Array], Columns], text: Column | str, fields: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct of ``fields`` for every text. ``compute`` gets a slice of texts and returns their columns."""
-    ship_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     shape = StructType.fromDDL(fields)
     schema = to_arrow_schema(shape)
 
@@ -76,7 +85,7 @@ def per_partition(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     shape = StructType.fromDDL(fields)
     schema = to_arrow_schema(shape)
     return rows.mapInArrow(lambda batches: (_to_batch(columns, schema) for columns in compute(batches)), shape)
