@@ -36,7 +36,9 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = edges.mapInArrow(partial(forests.thin_out, homes=homes), _LINK)
         for step in count():
             joined = edges.repartitionById(homes, "home").mapInArrow(partial(forests.join_parents, homes=homes), _LINK)
-            handed = joined.repartitionById(homes, "home").mapInArrow(partial(forests.hand_on, homes=homes), _HANDED_ON)
+            # Many homes report the same link between two roots; those copies must not all meet in one task.
+            different = joined.distinct().repartitionById(homes, "home")
+            handed = different.mapInArrow(partial(forests.hand_on, homes=homes), _HANDED_ON)
             # Each pass is stored, so the plan stays short and a lost executor costs one pass at most.
             edges = write_new(handed, f"{folder}/pass-{step}")
             if edges.where("NOT settled").count() == 0:
