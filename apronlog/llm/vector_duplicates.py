@@ -31,8 +31,9 @@ TILE_ROWS = 512
 
 # Covers the rounding of the bound itself, which is evaluated in single precision.
 _SLACK = 1e-5
-_USABLE = """forall(embedding, x -> x IS NOT NULL AND abs(DOUBLE(x)) < DOUBLE('Infinity'))
-             AND exists(embedding, x -> x != 0)"""
+# NaN counts as the greatest number, and a search that fails in an array with a null gives null.
+_USABLE = """array_max(embedding) < FLOAT('Infinity') AND NOT array_contains(embedding, FLOAT('-Infinity'))
+             AND (array_max(embedding) != 0 OR array_min(embedding) != 0)"""
 
 
 def vector_duplicate_groups(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -87,16 +88,21 @@ class QuantisedVectors:
         units -= self.codes * self.scales[:, None].astype(float)
         self.errors = np.linalg.norm(units, axis=1).astype(np.float32)
 
-    def upper_bounds(self, left: slice, right: slice) -> np.ndarray:
-        """A tile of numbers that the cosines of these rows with those rows cannot exceed."""
+    def possible_pairs(self, left: slice, right: slice, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places in a tile whose cosine the bound does not put below ``threshold``."""
         # Floating-point units multiply the codes, which is exact as long as no sum outgrows the mantissa.
         carrier = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
-        bounds = self.codes[left].astype(carrier) @ self.codes[right].astype(carrier).T
-        bounds *= self.scales[left, None]
-        bounds *= self.scales[right]
-        bounds += np.outer(1 + self.errors[left], 1 + self.errors[right])
-        bounds -= 1 - _SLACK
-        return bounds
+        products = self.codes[left].astype(carrier) @ self.codes[right].astype(carrier).T
+        products *= self.scales[right]
+        scales, errors, least = self.scales[left, None], self.errors[left, None], threshold - _SLACK
+
+        def bounds(rows: np.ndarray | slice, scaled: np.ndarray, other_errors: np.ndarray) -> np.ndarray:
+            return scales[rows] * scaled + errors[rows] + other_errors * (1 + errors[rows])
+
+        # Most rows are ruled out as a whole, by their greatest product and the greatest error.
+        rows = np.flatnonzero(bounds(slice(None), products.max(axis=1)[:, None], self.errors[right].max()) >= least)
+        ones, others = np.nonzero(bounds(rows, products[rows], self.errors[right]) >= least)
+        return rows[ones], others
 
     def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The cosine of each pair of rows, in double precision."""
@@ -110,11 +116,11 @@ class QuantisedVectors:
         for top in left[::TILE_ROWS]:
             for edge in range(max(right.start, top), right.stop, TILE_ROWS):
                 tile = slice(top, min(top + TILE_ROWS, left.stop)), slice(edge, edge + TILE_ROWS)
-                possible = self.upper_bounds(*tile) >= threshold
-                if possible.any():
-                    ones, others = np.nonzero(np.triu(possible, 1) if top == edge else possible)
-                    linked = self.cosines(top + ones, edge + others) >= threshold
-                    yield top + ones[linked], edge + others[linked]
+                ones, others = np.add(self.possible_pairs(*tile, threshold), [[top], [edge]])
+                ones, others = ones[ones < others], others[ones < others]
+                if len(ones):
+                    linked = self.cosines(ones, others) >= threshold
+                    yield ones[linked], others[linked]
 
 
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Columns]:

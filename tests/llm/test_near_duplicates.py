@@ -103,9 +103,12 @@ def test_the_bound_holds_and_is_tight(dimensions):
     random = np.random.default_rng(0)
     vectors = np.vstack([random.normal(size=(60, dimensions)), random.standard_cauchy((60, dimensions))])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    slack = QuantisedVectors(vectors).upper_bounds(slice(None), slice(None)) - units @ units.T
-    assert slack.min() >= 0
-    assert slack[:60, :60].max() < 0.03
+    cosines = units @ units.T
+    for threshold in [0.9, *random.choice(cosines.ravel(), 30)]:
+        possible = np.zeros(cosines.shape, bool)
+        possible[QuantisedVectors(vectors).possible_pairs(slice(None), slice(None), threshold)] = True
+        assert possible[cosines >= threshold].all()
+        assert not (possible & (cosines < threshold - 0.03))[:60, :60].any()
 
 
 def test_tiles_cover_every_pair_once(monkeypatch):
