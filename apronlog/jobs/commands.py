@@ -35,12 +35,10 @@ def publish_flights(
     """
     label = f"delivery-{run_id or uuid4().hex}"
     lines = read_log(spark, feed, FEED)
-    with (
-        meanwhile(spark, lambda: append_segment(flights.unpublishable(lines), rejects, label)),
-        stored_meanwhile(flights.publishable(lines), "delivery") as records,
-    ):
+    with meanwhile(spark, lambda: append_segment(flights.unpublishable(lines), rejects, label)):
         first_seq = _next_seq(spark, flight_log, order_log)
-        return _send(number_rows(records, ["feed_id"], "seq", first_seq), flight_log, label)
+        placed = number_rows(flights.publishable(lines), ["feed_id"], "seq", first_seq, like=lines)
+        return _send(placed, flight_log, label)
 
 
 def issue_orders(

@@ -153,10 +153,14 @@ def scan_in_order(
     return Timeline(rows, keys, order).scan(rows, running)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, like: DataFrame | None = None
+) -> DataFrame:
     """Number all rows ``first``, ``first + 1`` and so on by ``order``, in which no two may be equal.
 
-    ``rows`` is read several times, so it should come straight from storage.
+    ``rows`` is read several times, so it should come straight from storage. If it comes out of a
+    shuffle instead, ``like`` names stored rows with the same spread of ``order`` to sample.
     """
-    counted = Timeline(rows, [], order).scan(rows, {name: sum_before(F.lit(1))}, distinct=True)
+    timeline = Timeline(rows if like is None else like, [], order)
+    counted = timeline.scan(rows, {name: sum_before(F.lit(1))}, distinct=True)
     return counted.select(*rows.columns, (F.col(name) + first).alias(name))

@@ -105,6 +105,13 @@ def test_numbering_is_dense_and_spread(spark, unmerged_tasks):
     assert numbered.where("NOT number <=> place + 50009").isEmpty()
 
 
+def test_numbering_is_dense_when_cut_by_other_rows(spark, unmerged_tasks):
+    lines = spark.range(100_000).selectExpr("id DIV 2 AS place")
+    numbered = number_rows(lines.where("place % 2 = 0").distinct(), ["place"], "number", like=lines)
+    assert largest_share(numbered) < 0.25
+    assert numbered.where("number = place / 2 + 1").count() == numbered.count() == 25_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_is_a_join(spark, as_if_large, how):
     keys = [7] * 30 + [None] * 20 + [8] * 10 + [1, 2, 3]
