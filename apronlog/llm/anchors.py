@@ -7,6 +7,9 @@ share one. Windows whose anchor occurs in a single document cannot repeat, and g
 An anchor is routed by the place where it first occurs. A copied passage then stays in one piece and
 meets its original. An anchor that many documents hold is a route of its own instead, which spreads a
 large group of copies over many tasks. A collision of hashes only sends more text along.
+
+Such a copy falls into a passage for every few bytes. So adjoining passages are listed together, in chains
+that end where their routes say. Equal text gives equal chains, which can be combined before they are cut up.
 """
 
 from collections.abc import Callable, Iterator
@@ -43,6 +46,8 @@ TEXT_BYTES_PER_BUCKET = 24 << 20
 TEXT_BYTES_PER_PARTITION = 1 << 30
 # The stretch of an original that makes one route, and the most windows in one passage.
 ROUTE_BYTES = 1 << 14
+# One route in this many begins a new chain. Longer chains are fewer, but near copies share less of them.
+PASSAGES_PER_CHAIN = 12
 
 _COMBINED_BYTES = 4 << 20
 _HASHED_BYTES = 1 << 15
@@ -53,15 +58,17 @@ _PLACE = [("start", "<i4"), ("doc_id", "<i8"), ("windows", ">u2")]
 _ANCHORED = np.dtype([("anchor", "<u4"), *_PLACE])
 _ROUTED = np.dtype([*_PLACE, ("route", "<u8")])
 _PARCEL = "bucket INT, content BINARY"
-_PLACES = "doc_id BIGINT, places ARRAY<STRUCT<route: BIGINT, start: INT, length: INT>>"
+_PLACES = "ARRAY<STRUCT<route: BIGINT, start: INT, length: INT>>"
+_CHAINS = f"doc_id BIGINT, chains ARRAY<STRUCT<places: {_PLACES}, start: INT, length: INT>>"
 
 
 def routed_passages(texts: DataFrame, width: int) -> DataFrame:
-    """For each ``doc_id`` of ``texts``, the ``places`` that may repeat: ``route``, ``start`` and ``length`` in bytes.
+    """For each ``doc_id`` of ``texts``, the ``chains`` that may repeat, with ``start`` and ``length`` in bytes.
 
+    A chain lists the ``places`` of its passages: their ``route``, ``start`` within the chain and ``length``.
     If two documents hold the same window of ``width`` bytes, then each occurrence lies within such a
     passage, and all these have one route. Only anchors are shuffled, packed into one parcel for each
-    slice of input and receiving bucket. Texts that share an id share their places.
+    slice of input and receiving bucket. Texts that share an id share their chains.
     """
     if width < MIN_WIDTH:
         raise ValueError(f"windows must have at least {MIN_WIDTH} bytes")
@@ -75,7 +82,7 @@ def routed_passages(texts: DataFrame, width: int) -> DataFrame:
 
     anchored = per_partition(texts, partial(_send_anchors, width=width, buckets=buckets), f"{_PARCEL}, routed BOOLEAN")
     routed = delivered(anchored, partial(_route_anchors, buckets=buckets), _PARCEL)
-    return delivered(routed, partial(_join_up, width=width), _PLACES)
+    return delivered(routed, partial(_join_up, width=width), _CHAINS)
 
 
 def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
@@ -170,7 +177,7 @@ def _route_anchors(batches: list[pa.RecordBatch], buckets: int) -> Iterator[Colu
 
 
 def _join_up(batches: list[pa.RecordBatch], width: int) -> Iterator[Columns]:
-    """Join neighbouring runs of one route into passages of at most ``ROUTE_BYTES`` windows."""
+    """Join neighbouring runs of one route into passages of at most ``ROUTE_BYTES`` windows, and those into chains."""
     runs = _unpack(batches, _ROUTED)
     doc_numbers = pa.array(runs["doc_id"].copy()).dictionary_encode().indices.to_numpy()
     runs = runs.take(np.argsort(doc_numbers.astype(np.int64) << 32 | runs["start"]))
@@ -181,11 +188,19 @@ def _join_up(batches: list[pa.RecordBatch], width: int) -> Iterator[Columns]:
     n_passages = -((runs["start"] - ends) // ROUTE_BYTES)
     runs, ends = np.repeat(runs, n_passages), np.repeat(ends, n_passages)
     starts = runs["start"] + ROUTE_BYTES * ranges(0, n_passages)
-    places = runs["route"].astype(np.int64), starts, np.minimum(ends - starts, ROUTE_BYTES) + width - 1
-    docs = run_offsets(changes(runs["doc_id"]))
-    yield {
-        "doc_id": runs["doc_id"][docs[:-1]],
-        "places": to_lists(pa.StructArray.from_arrays(places, ["route", "start", "length"]), docs),
+    yield _chained(runs["doc_id"], runs["route"], starts, np.minimum(ends - starts, ROUTE_BYTES), width)
+
+
+def _chained(doc_ids: np.ndarray, routes: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int) -> Columns:
+    begins = changes(doc_ids) | (mix(routes) % np.uint64(PASSAGES_PER_CHAIN) == 0)
+    begins[1:] |= starts[1:] != (starts + windows)[:-1]
+    links, docs = run_offsets(begins), run_offsets(changes(doc_ids[begins]))
+    places = routes.astype(np.int64), starts - np.repeat(starts[begins], np.diff(links)), windows + width - 1
+    listed = to_lists(pa.StructArray.from_arrays(places, ["route", "start", "length"]), links)
+    chains = listed, starts[begins], group_sums(windows, links) + width - 1
+    return {
+        "doc_id": doc_ids[begins][docs[:-1]],
+        "chains": to_lists(pa.StructArray.from_arrays(chains, ["places", "start", "length"]), docs),
     }
 
 

@@ -4,9 +4,10 @@ A byte goes if a window of ``min_bytes`` bytes covers it that also occurs in a d
 ``doc_id``. Windows are judged on the input, so the first occurrence always stays. The result is exact.
 
 1. ``anchors`` finds the passages that can hold such a window, and routes equal windows alike.
-2. Equal passages are combined under their least ``doc_id``, however many copies there are.
-3. Each task takes a few routes at a time, and finds equal windows with ``burrows_wheeler``.
-4. The findings go back to every occurrence of a passage, and are merged per document.
+2. A chain of passages that an earlier document holds too is removed whole. Only the others are cut up.
+3. Equal passages are combined under their least ``doc_id``, however many copies there are.
+4. Each task takes a few routes at a time, and finds equal windows with ``burrows_wheeler``.
+5. The findings go back to every occurrence of a passage as one row, and are merged per document.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apronlog.llm.anchors import routed_passages
-from apronlog.llm.arrays import changes, offsets_of
+from apronlog.llm.arrays import changes, offsets_of, to_lists
 from apronlog.llm.burrows_wheeler import earlier_windows
-from apronlog.llm.tasks import Columns, Store, per_partition, stored_steps, whole_groups
+from apronlog.llm.tasks import Columns, Store, per_key, per_partition, stored_steps, whole_groups
 from apronlog.llm.texts import Texts
 from apronlog.session import partitions_for
 from apronlog.sources.logs import save_point
@@ -43,12 +44,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     long_enough = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_bytes))
     texts = long_enough.select(F.col("doc_id").cast("long"), "text")
     with stored_steps(docs.sparkSession, "repeats") as store:
-        places = store(routed_passages(texts, min_bytes))
-        passages = _with_bounded_routes(store(_cut_out(texts, places, min_bytes)), min_bytes, store)
-        findings = store(_search(passages, min_bytes))
-        removed = passages.join(findings, "digest").where("doc_id > owner OR owner_too")
-        spans = F.collect_set(F.expr("struct(start + first_byte AS start, start + end_byte AS end)"))
-        overlapping = removed.groupBy("doc_id", "text_key").agg(spans.alias("spans"))
+        chains = store(_chains_of(texts, store(routed_passages(texts, min_bytes)), min_bytes))
+        pieces = store(_cut_up_originals(chains, min_bytes))
+        passages = _with_bounded_routes(pieces.where("route IS NOT NULL").drop("length"), min_bytes, store)
+        found = _lost_spans(passages, store(_search(passages, min_bytes)))
+        copied = pieces.where("route IS NULL").selectExpr("doc_id", "text_key", "start", "start + length AS end")
+        spans = F.collect_set(F.struct("start", "end"))
+        overlapping = found.unionByName(copied).groupBy("doc_id", "text_key").agg(spans.alias("spans"))
         return save_point(_merged(overlapping), "repeated-spans")
 
 
@@ -116,14 +118,34 @@ def _digest(content: str) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
-def _cut_out(texts: DataFrame, places: DataFrame, width: int) -> DataFrame:
-    listed = texts.selectExpr("doc_id", "hash(text) AS text_key", "BINARY(text) AS data").join(places, "doc_id")
+def _with_content(places: str, data: str) -> Column:
+    """The ``places``, each with the ``content`` that its ``start`` and ``length`` mark in ``data``."""
 
-    def contents(data: Column) -> Column:
-        return F.transform("places", lambda p: p.withField("content", F.substring(data, p["start"] + 1, p["length"])))
+    def contents(shared: Column) -> Column:
+        return F.transform(places, lambda p: p.withField("content", F.substring(shared, p["start"] + 1, p["length"])))
 
-    passages = listed.select("doc_id", "text_key", F.inline(_copied_once(F.col("data"), contents))).drop("length")
-    return passages.where(F.length("content") >= width).withColumn("digest", _digest("content"))
+    return _copied_once(F.col(data), contents)
+
+
+def _chains_of(texts: DataFrame, routed: DataFrame, width: int) -> DataFrame:
+    listed = texts.selectExpr("doc_id", "hash(text) AS text_key", "BINARY(text) AS data").join(routed, "doc_id")
+    chains = listed.select("doc_id", "text_key", F.inline(_with_content("chains", "data"))).drop("length")
+    return chains.where(F.length("content") >= width).withColumn("digest", _digest("content"))
+
+
+def _cut_up_originals(chains: DataFrame, width: int) -> DataFrame:
+    """The passages of each chain in the first document that holds it. A later copy is one row without a ``route``."""
+    owned = chains.join(per_key(chains, "digest", F.min("doc_id").alias("owner")), "digest")
+    passage = F.explode_outer(F.when(F.col("doc_id") == F.col("owner"), _with_content("places", "content")))
+    pieces = owned.withColumn("length", F.length("content")).withColumn("passage", passage).selectExpr(
+        "doc_id",
+        "text_key",
+        "passage.route",
+        "start + coalesce(passage.start, 0) AS start",
+        "coalesce(length(passage.content), length) AS length",
+        "passage.content",
+    )
+    return pieces.where(F.col("length") >= width).withColumn("digest", _digest("content"))
 
 
 def _with_bounded_routes(passages: DataFrame, width: int, store: Store) -> DataFrame:
@@ -145,12 +167,12 @@ def _with_bounded_routes(passages: DataFrame, width: int, store: Store) -> DataF
 
 
 def _search(passages: DataFrame, width: int) -> DataFrame:
-    """Stretches of each different passage that its holders lose: all after ``owner``, or the owner too."""
+    """One row for each different passage: its first holder ``owner``, and the ``repeats`` that even this one loses."""
     total = passages.agg(F.sum(F.length("content"))).first()[0] or 0
     tasks = partitions_for(passages.sparkSession, total, PASSAGE_BYTES_PER_TASK)
     different = passages.groupBy("route", "content").agg(F.min("doc_id").alias("owner"))
     by_route = different.repartition(tasks, "route").sortWithinPartitions("route")
-    fields = "digest BINARY, owner BIGINT, owner_too BOOLEAN, first_byte INT, end_byte INT"
+    fields = "digest BINARY, owner BIGINT, repeats ARRAY<STRUCT<first_byte: INT, end_byte: INT>>"
     return per_partition(by_route.withColumn("digest", _digest("content")), partial(_search_task, width=width), fields)
 
 
@@ -158,15 +180,17 @@ def _search_task(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Colu
     for shard in _whole_routes(batches):
         contents, owners = Texts.of(shard["content"]), shard["owner"].to_numpy()
         found, starts, ends = earlier_windows(contents.data, contents.offsets, owners, width)
-        # A later copy of a whole passage repeats every window of it.
-        passages = np.append(found, np.arange(len(shard)))
-        yield {
-            "digest": shard["digest"].take(passages),
-            "owner": owners[passages],
-            "owner_too": np.arange(len(passages)) < len(found),
-            "first_byte": np.append(starts, np.zeros(len(shard), int)),
-            "end_byte": np.append(ends, np.diff(contents.offsets)),
-        }
+        repeats = pa.StructArray.from_arrays([starts, ends], ["first_byte", "end_byte"])
+        by_passage = offsets_of(np.bincount(found, minlength=len(shard)))
+        yield {"digest": shard["digest"], "owner": owners, "repeats": to_lists(repeats, by_passage)}
+
+
+def _lost_spans(passages: DataFrame, findings: DataFrame) -> DataFrame:
+    """What each occurrence of a passage loses. A later copy of a whole passage repeats every window of it."""
+    occurrences = passages.selectExpr("doc_id", "text_key", "start", "digest", "length(content) AS length")
+    lost = "inline(IF(doc_id > owner, array(struct(0 AS first_byte, length AS end_byte)), repeats))"
+    spans = occurrences.join(findings, "digest").selectExpr("doc_id", "text_key", "start", lost)
+    return spans.selectExpr("doc_id", "text_key", "start + end_byte AS end", "start + first_byte AS start")
 
 
 def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

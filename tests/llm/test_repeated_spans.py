@@ -78,6 +78,22 @@ def test_crowds_of_copies_and_common_passages(spark, monkeypatch, width, route_b
     assert_exact(spark, random.sample(range(1000), 300), texts, width)
 
 
+@pytest.mark.parametrize("ending", ["", " number {}"], ids=["exact copies", "near copies"])
+def test_a_crowd_of_copies_is_not_cut_up_copy_by_copy(spark, monkeypatch, ending):
+    counts, search = [], repeated_spans._search
+
+    def counted(passages, width):
+        findings = search(passages, width)
+        counts.append((passages.count(), passages.join(findings, "digest").count()))
+        return findings
+
+    monkeypatch.setattr(repeated_spans, "_search", counted)
+    texts = [prose(1, 2_000) + ending.format(number) for number in range(100)]
+    assert_exact(spark, range(100), texts)
+    [(n_passages, n_joined)] = counts
+    assert n_joined == n_passages < sum(map(len, texts)) / 200
+
+
 def test_the_report(spark, small_data):
     docs = stored_rows(small_data, "documents")
     expected = [
