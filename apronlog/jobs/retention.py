@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.streaming.memory import absorbed_segments
+from apronlog.streaming.redelivery import ADDRESSES
 
 
 def superseded_folders(spark: SparkSession, location: str) -> DataFrame:
@@ -12,6 +13,8 @@ def superseded_folders(spark: SparkSession, location: str) -> DataFrame:
     New readers and restarts no longer open them. Let running queries finish first, and let a
     service that exports the table's changes catch up.
     """
-    is_table = KeyedTable.exists(spark, location)
-    folders = KeyedTable(spark, location).superseded() if is_table else absorbed_segments(spark, location)
+    if KeyedTable.exists(spark, location):
+        folders = KeyedTable(spark, location).superseded()
+    else:
+        folders = absorbed_segments(spark, location) + absorbed_segments(spark, f"{location}/{ADDRESSES}")
     return spark.createDataFrame([(folder,) for folder in folders], "folder STRING")

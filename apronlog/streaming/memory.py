@@ -10,7 +10,7 @@ The state stays in Spark's state store, and a batch costs what its own keys cost
 there are. The batch itself is then handled with ordinary DataFrame operators.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -69,31 +69,38 @@ class Memory:
         inbox: Inbox,
         handle: Callable[[Batch], object],
         records: DataFrame | None = None,
-        needs_earlier: Column | str = "true",
+        needs_earlier: Column | str | None = None,
     ) -> StreamingQuery:
         """Start a service that calls ``handle`` with every batch of ``records``, by default those of the inbox.
 
-        Summaries are fetched for the keys of the inbox's records that meet ``needs_earlier``.
+        Summaries are fetched for the keys of the inbox's records, or just of those that meet ``needs_earlier``.
         """
-        journal = stream_log(self._spark, self._journal.path, self._schema)
-        wanted = inbox.records.where(needs_earlier).select(*self._keys)
-        touched = self._merged(journal.unionByName(wanted, allowMissingColumns=True))
-        fetched = touched.where("_batch IS NOT NULL").select(F.struct("*").alias("_summary"), "_batch")
+        if needs_earlier is None:
+            fetched = self.fetch(inbox.records, also_changed=True)
+        else:
+            fetched = self.fetch(inbox.records.where(needs_earlier))
+        return start_with_memories(inbox, inbox.records if records is None else records, {self: fetched}, handle)
+
+    def fetch(self, wanted: DataFrame, also_changed: bool = False) -> DataFrame:
+        """A stream with the ``_summary`` of each key that the stream ``wanted`` names, and its last ``_batch``.
 
-        def handle_stored(stored: DataFrame, label: str) -> None:
-            n_records, newest_fetched = stored.selectExpr("count_if(_batch IS NULL)", "max(_batch)").first()
-            self._absorbed = max(self._absorbed, -1 if newest_fetched is None else newest_fetched)
-            if n_records:
-                handle(self._as_batch(stored, label))
+        A key that only the journal touches reports its ``_batch`` alone, unless ``also_changed`` is set.
+        """
+        journal = stream_log(self._spark, self._journal.path, self._schema)
+        # In a stream this is the time of the batch, which a retry keeps.
+        now = F.current_timestamp()
+        entries = journal.unionByName(wanted.select(*self._keys, now.alias("_wanted_at")), allowMissingColumns=True)
+        touched = self._merged(entries, F.max("_wanted_at").alias("_wanted_at")).where("_batch IS NOT NULL")
+        is_needed = F.lit(also_changed) | (F.col("_wanted_at") >= now)
+        return touched.select(F.when(is_needed, F.struct(self._schema.names)).alias("_summary"), "_batch")
 
-        arriving = inbox.records if records is None else records
-        return inbox.for_each_batch(arriving.unionByName(fetched, allowMissingColumns=True), handle_stored)
+    def _merged(self, entries: DataFrame, *more: Column) -> DataFrame:
+        return entries.groupBy(*self._keys).agg(*self._merge, F.max("_batch").alias("_batch"), *more)
 
-    def _merged(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self._keys).agg(*self._merge, F.max("_batch").alias("_batch"))
+    def _note_absorbed(self, number: int | None) -> None:
+        self._absorbed = max(self._absorbed, -1 if number is None else number)
 
-    def _as_batch(self, stored: DataFrame, label: str) -> Batch:
-        earlier = stored.where("_batch IS NOT NULL").select("_summary.*")
+    def _as_batch(self, records: DataFrame, earlier: DataFrame, label: str) -> Batch:
         segments = [name for name in self._journal.names() if batch_number(name) < batch_number(label)]
         absorbed = max(_last_absorbed(segments), self._absorbed)
         # Spark looks for no new files while it catches up, so the state can lack the last segments.
@@ -105,7 +112,32 @@ class Memory:
             entries = summaries.withColumn("_batch", F.lit(batch_number(label)).cast("long"))
             return append_segment(entries, self._journal.path, f"{label}{_ABSORBED}{absorbed}", self._made)
 
-        return Batch(stored.where("_batch IS NULL").drop("_summary", "_batch"), earlier.drop("_batch"), label, remember)
+        return Batch(records, earlier.drop("_batch"), label, remember)
+
+
+def start_with_memories(
+    inbox: Inbox, records: DataFrame, fetched: Mapping[Memory, DataFrame], handle: Callable[..., object]
+) -> StreamingQuery:
+    """Start a service that calls ``handle`` with one ``Batch`` of ``records`` per memory, given its ``fetch``."""
+    columns = {memory: (f"_summary_{number}", f"_batch_{number}") for number, memory in enumerate(fetched)}
+    is_record = " AND ".join(f"{batch} IS NULL" for _, batch in columns.values())
+    stream = records
+    for memory, summaries in fetched.items():
+        stream = stream.unionByName(summaries.toDF(*columns[memory]), allowMissingColumns=True)
+
+    def handle_stored(stored: DataFrame, label: str) -> None:
+        newest = [f"max({batch}) AS {batch}" for _, batch in columns.values()]
+        totals = stored.selectExpr(f"count_if({is_record}) AS n_records", *newest).first()
+        arrived, batches = stored.where(is_record).select(records.columns), []
+        for memory, (summary, batch) in columns.items():
+            memory._note_absorbed(totals[batch])
+            if totals["n_records"]:
+                earlier = stored.where(F.isnotnull(summary)).select(f"{summary}.*")
+                batches.append(memory._as_batch(arrived, earlier, label))
+        if batches:
+            handle(*batches)
+
+    return inbox.for_each_batch(stream, handle_stored)
 
 
 def absorbed_segments(spark: SparkSession, checkpoint: str) -> list[str]:

@@ -37,7 +37,7 @@ def start_system(
     create_logs(spark, valid_log, result_log)
 
     def handle_commands(batch: Batch) -> None:
-        passed = batch.records.where(IS_PATCH).select(LOG.names)
+        passed = batch.records.where(IS_PATCH).select(LOG.names).distinct()
         with meanwhile(spark, lambda: append_segment(passed, valid_log, batch.label)):
             append_results(batch, result_log)
 

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.model import FLIGHT, FLIGHT_STATE, LIVE_LOG, LOG
-from apronlog.operators.arrivals import Continuation, first_arrivals
-from apronlog.operators.history import IS_PATCH
+from apronlog.operators.addresses import Addresses
+from apronlog.operators.arrivals import Continuation
+from apronlog.operators.history import IS_PATCH, PATCH
 from apronlog.plans import updates
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import append_segment, create_logs, stored_meanwhile, stream_log
 from apronlog.streaming.inbox import BY_SEQ, Inbox
 from apronlog.streaming.memory import Batch, Memory
+from apronlog.streaming.redelivery import FirstArrivals
 from apronlog.streaming.runtime import CONTINUOUS, Pace, maintain_table
 
 _IN_SEQ_ORDER = Continuation(FLIGHT, ["seq"])
 
+# Positions may lie far apart. Even if they have no gaps, a block lists at most 4 MB of them.
+_SEQ_BLOCK_BITS = 20
+
 
 @contextmanager
 def applying(batch: Batch, events: DataFrame, steps: Continuation) -> Iterator[DataFrame]:
@@ -41,12 +46,15 @@ def append_results(batch: Batch, result_log: str) -> None:
 def for_each_batch_of_events(
     spark: SparkSession, flight_log: str, order_log: str, handle: Callable[[Batch], object], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Start a service that gets every flight and valid order once, with the state of the orders' flights."""
+    """Start a service that gets the flights and the new valid orders, with the state of the orders' flights.
+
+    A flight that comes again falls on its own position, where it changes nothing, so it need not be recognized.
+    """
     arriving = updates.live_events(stream_log(spark, flight_log, LIVE_LOG), stream_log(spark, order_log, LOG))
     inbox = Inbox(arriving, checkpoint, pace, BY_SEQ)
-    unseen = first_arrivals(inbox.records, F.col("kind"), F.coalesce("late.seq", "seq"))
+    addresses = Addresses(F.col("kind"), [F.coalesce("late.seq", "seq")], _SEQ_BLOCK_BITS, [PATCH])
     memory = Memory(_IN_SEQ_ORDER.digest(arriving), ["rec_key"], checkpoint)
-    return memory.for_each_batch(inbox, handle, unseen, needs_earlier=IS_PATCH)
+    return FirstArrivals(inbox, addresses, checkpoint).for_each_batch_with(memory, handle, needs_earlier=IS_PATCH)
 
 
 def start_updates(
