@@ -1,6 +1,6 @@
 """Continuing a history batch by batch, where events may come late or come again.
 
-An event that comes again is known by its identity and has no effect. A patch that comes late, after its
+An event that comes again is known by its address; see ``addresses``. A patch that comes late, after its
 key has moved past its position, is applied to the key as it stands: it moves to the key's position,
 and its column ``late`` keeps its own. A late whole record takes its proper place under the later patches.
 So every write has a position that says what it supersedes, whichever batch brought it.
@@ -22,13 +22,6 @@ from apronlog.operators.skew import spread_join
 from apronlog.operators.tables import merge_stamped
 
 
-def first_arrivals(stream: DataFrame, kind: Column, address: Column) -> DataFrame:
-    """Each record of a stream once. A result has the ``address`` of its patch, and stands for that as well."""
-    roles = F.when(kind == RESULT, F.lit([RESULT, PATCH])).otherwise(F.array(kind))
-    named = stream.withColumns({"_kind": kind, "_address": address}).withColumn("_role", F.explode(roles))
-    return named.dropDuplicates(["_role", "_address"]).where("_role = _kind").select(stream.columns)
-
-
 class Continuation:
     """The steps that take a batch of events, given the digests of all ``earlier`` ones, to its writes."""
 

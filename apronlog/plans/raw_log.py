@@ -92,10 +92,10 @@ def kind() -> Column:
     return F.when(F.isnull("result_at"), as_sent).otherwise(history.RESULT)
 
 
-def own_address() -> Column:
+def own_address() -> list[Column]:
     """A record's partition and offset; for a result, those of its order."""
     names = "partition_id", "log_offset"
-    return F.struct(*[F.coalesce(f"result_at.late.{name}", f"result_at.{name}", name).alias(name) for name in names])
+    return [F.coalesce(f"result_at.late.{name}", f"result_at.{name}", name) for name in names]
 
 
 def event_position() -> dict[str, Column]:

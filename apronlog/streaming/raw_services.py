@@ -19,8 +19,9 @@ from apronlog.functions.wire import decode_key
 from apronlog.jobs.raw_logs import readable_records
 from apronlog.jobs.read_model import open_pair_table
 from apronlog.model import FLIGHT, FLIGHTS_TOPIC, ORDERS_TOPIC
-from apronlog.operators.arrivals import Continuation, first_arrivals
-from apronlog.operators.history import IS_WHOLE
+from apronlog.operators.addresses import Addresses
+from apronlog.operators.arrivals import Continuation
+from apronlog.operators.history import IS_WHOLE, PATCH, RECORD, RESULT
 from apronlog.operators.tables import merge_stamped
 from apronlog.plans import legs, orders, raw_log
 from apronlog.plans.raw_log import ADDRESS, ARRIVAL_ORDER, EVENT_ORDER, PARTITION, WRITE_ORDER
@@ -30,6 +31,7 @@ from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import create_logs, stored_meanwhile
 from apronlog.streaming.inbox import ArrivalOrder, Inbox
 from apronlog.streaming.memory import Batch, Memory
+from apronlog.streaming.redelivery import FirstArrivals
 from apronlog.streaming.relay import Relay
 from apronlog.streaming.runtime import CONTINUOUS, Pace, for_each_batch, maintain_table, table_for
 from apronlog.streaming.updating import applying
@@ -37,6 +39,9 @@ from apronlog.streaming.updating import applying
 _BY_LOG_TIME = ArrivalOrder(ARRIVAL_ORDER, raw_log.with_log_time)
 _IN_EVENT_ORDER = Continuation(FLIGHT, EVENT_ORDER)
 
+# A partition's offsets mostly follow each other without gaps, so small blocks are full ones.
+_OFFSET_BLOCK_BITS = 12
+
 
 class _Intake:
     """Takes in every record once, with its ``log_time``. Partition clocks carry over between batches."""
@@ -46,18 +51,18 @@ class _Intake:
         self._schemas, self._quarantine, self._checkpoint = schemas, quarantine, checkpoint
         self._clocks = table_for(raw_log.clocks(records), f"{checkpoint}/clocks", PARTITION)
         self._inbox = Inbox(records.withColumn("rec_key", decode_key("key_bytes")), checkpoint, pace, _BY_LOG_TIME)
-        self._unseen = first_arrivals(self._inbox.records, raw_log.kind(), raw_log.own_address())
+        addresses = Addresses(raw_log.kind(), raw_log.own_address(), _OFFSET_BLOCK_BITS, [RECORD, PATCH, RESULT])
+        self._unseen = FirstArrivals(self._inbox, addresses, checkpoint)
         self.like_events = raw_log.events(raw_log.decode(records.withColumn("log_time", F.col("rec_ts")), registry=[]))
 
     def start_decoding(self, handle: Callable[[DataFrame, str], object]) -> StreamingQuery:
         """Call ``handle`` with each batch's readable records and its label."""
 
         def decode(batch: DataFrame, label: str) -> None:
-            if not batch.isEmpty():
-                with self._readable(batch, label) as readable:
-                    handle(readable, label)
+            with self._readable(batch, label) as readable:
+                handle(readable, label)
 
-        return self._inbox.for_each_batch(self._unseen, decode)
+        return self._unseen.for_each_batch(decode)
 
     def start_applying(self, handle: Callable[[DataFrame, DataFrame, str], object]) -> StreamingQuery:
         """Call ``handle`` with each batch's readable records, the results of its orders and its label."""
@@ -70,7 +75,7 @@ class _Intake:
                 handle(readable, results, batch.label)
 
         memory = Memory(_IN_EVENT_ORDER.digest(self.like_events), ["rec_key"], self._checkpoint)
-        return memory.for_each_batch(self._inbox, apply, self._unseen, needs_earlier=F.col("topic") == ORDERS_TOPIC)
+        return self._unseen.for_each_batch_with(memory, apply, needs_earlier=F.col("topic") == ORDERS_TOPIC)
 
     @contextmanager
     def _readable(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:

@@ -43,3 +43,8 @@ def test_a_batch_gets_the_state_of_only_the_flights_that_it_has_orders_for(spark
         deliver_arrivals(tmp_path, delivery)
         updating.for_each_batch_of_events(spark, *logs, note, f"{tmp_path}/checkpoint", CATCH_UP).awaitTermination()
     assert fetched == [[], [7], [8]]
+
+
+def test_the_raw_service_keeps_no_state_row_per_record(spark, tmp_path):
+    deliver(tmp_path / "raw", [raw_flight(0, offset, offset, 1) for offset in range(500)], RAW_LOG)
+    assert state_rows_written(on_raw_log(raw_services.start_raw_updates, spark, tmp_path, "out", "quarantine")) == 1
