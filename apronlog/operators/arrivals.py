@@ -11,15 +11,13 @@ The events here are those of ``history`` with that column added.
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apronlog.functions.latest import position
 from apronlog.operators import history
-from apronlog.operators.history import IS_PATCH, IS_WHOLE, PATCH, RESULT
+from apronlog.operators.history import IS_PATCH, IS_WHOLE
 from apronlog.operators.patches import Entity
 from apronlog.operators.skew import spread_join
-from apronlog.operators.tables import merge_stamped
 
 
 class Continuation:
@@ -34,45 +32,51 @@ class Continuation:
         """What later batches need to know of these events. Works on streams."""
         return history.digest(self._stepped(events), self._entity, self._full_order)
 
-    def may_overlap(self, earlier: DataFrame, events: DataFrame) -> bool:
-        """False if the events plainly follow all that is known, so that ``place`` would change nothing."""
-        first, is_result = F.col(self._order[0]), F.col("kind") == RESULT
-        reached = F.greatest("record.at", "patched_at")[self._order[0]]
-        ends = events.select(F.when(is_result, first).alias("reached"), F.when(~is_result, first).alias("arrived"))
-        ends = ends.unionByName(earlier.select(reached.alias("reached")), allowMissingColumns=True)
+    def may_overlap(self, earlier: DataFrame, patches: DataFrame) -> bool:
+        """False if the patches plainly follow all that is known, so that ``place`` would change nothing."""
+        arrived = patches.select(F.col(self._order[0]).alias("arrived"))
+        reached = earlier.select(F.greatest("record.at", "patched_at")[self._order[0]].alias("reached"))
+        ends = arrived.unionByName(reached, allowMissingColumns=True)
         return bool(ends.agg(F.min("arrived") <= F.max("reached")).first()[0])
 
-    def place(self, earlier: DataFrame, events: DataFrame) -> DataFrame:
-        """The events with late patches moved, and without the patches whose results are among them.
-
-        ``overtaken`` marks the whole records that lie before their key's position.
-        """
-        key, own = self._entity.key, [F.coalesce(F.col("late")[name], name).alias(name) for name in self._order]
-        answered = events.where(F.col("kind") == RESULT).select(*own, F.lit(PATCH).alias("kind"))
-        unanswered = self._stepped(events.join(answered, [*self._order, "kind"], "left_anti"))
-        reached = earlier.select(key, F.greatest("record.at", "patched_at").alias("_reached"))
-        met = spread_join(unanswered, reached, [key], self._order, "left", like=events)
+    def place(self, earlier: DataFrame, patches: DataFrame) -> DataFrame:
+        """The patches with the late ones moved."""
+        key, last = self._entity.key, F.greatest("record.at", "patched_at")
+        reached = earlier.select(key, last.dropFields("late", "_step").alias("_reached"))
+        met = spread_join(patches, reached, [key], self._order, "left")
 
         # A patch at the very position moves as well, so that it follows late ones from before that.
-        is_late = F.expr(IS_PATCH) & (F.struct(self._order) <= F.col("_reached").dropFields("late", "_step"))
-        overtaken = F.expr(IS_WHOLE) & (position(self._full_order) < F.col("_reached")).eqNullSafe(True)
+        is_late = F.struct(self._order) <= F.col("_reached")
         moved = {name: F.col("_reached")[name] for name in self._order}
         moved["late"] = F.struct(F.lit(datetime.now(timezone.utc)).alias("applied_at"), *self._order)
         changes = {name: F.when(is_late, new).otherwise(F.col(name)) for name, new in moved.items()}
-        return met.withColumns({**changes, "overtaken": overtaken}).select(*events.columns, "overtaken")
-
-    def absorb(self, earlier: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ``earlier`` digests with the overtaken records of ``placed`` in them, and its other events."""
-        overtaken, others = (placed.where(test).drop("overtaken") for test in ("overtaken", "NOT overtaken"))
-        return merge_stamped(earlier.unionByName(self.digest(overtaken)), [self._entity.key]), others
+        return met.withColumns(changes).select(patches.columns)
 
     def results(self, earlier: DataFrame, events: DataFrame) -> DataFrame:
-        """The new state or tombstone that each patch gives, where no event lies before its key's position."""
-        arrived = self._stepped(events.where(F.isnotnull(self._entity.key)))
-        known = history.resolve(earlier, self._entity, self._full_order)
-        together = arrived.unionByName(known, allowMissingColumns=True)
-        traced = history.trace(together, self._entity, self._full_order, like=arrived)
-        return history.writes(traced.where(IS_PATCH), self._entity).select(events.columns)
+        """The new state or tombstone that each patch gives, where no patch lies before its key's position."""
+        arrived = events.where(F.isnotnull(self._entity.key))
+        together = arrived.unionByName(self._unfolded(earlier), allowMissingColumns=True)
+        traced = history.trace(together, self._entity, [*self._order, "late"], like=arrived)
+        return history.writes(traced.where(f"{IS_PATCH} AND _known IS NULL"), self._entity).select(events.columns)
+
+    def _unfolded(self, digests: DataFrame) -> DataFrame:
+        """Each digest as the events that still count: its record, and the patches after it that it has values of.
+
+        A late whole record thus finds its place among them by its position alone.
+        """
+        key, mutable = self._entity.key, self._entity.mutable
+        places = F.array_distinct(F.array("record.at", "patched_at", *[F.col(name)["at"] for name in mutable]))
+        counting = digests.withColumn("_at", F.explode(places)).where("_at >= coalesce(record.at, _at)")
+        patched = {name: f"IF(`{name}`.at = _at, `{name}`.value, NULL)" for name in mutable}
+        fields = [f"IF({IS_WHOLE}, record.value.`{n}`, {patched.get(n, 'NULL')}) AS `{n}`" for n in self._entity.fields]
+        return counting.withColumn("kind", F.col("_at._step")).selectExpr(
+            f"`{key}`",
+            *[f"_at.`{name}` AS `{name}`" for name in (*self._order, "late")],
+            "kind",
+            f"{IS_WHOLE} AND record.value.deleted AS deleted",
+            *fields,
+            "true AS _known",
+        )
 
     @staticmethod
     def _stepped(events: DataFrame) -> DataFrame:

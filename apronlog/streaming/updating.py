@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from apronlog.model import FLIGHT, FLIGHT_STATE, LIVE_LOG, LOG
 from apronlog.operators.addresses import Addresses
 from apronlog.operators.arrivals import Continuation
-from apronlog.operators.history import IS_PATCH, PATCH
+from apronlog.operators.history import IS_PATCH, IS_WHOLE, PATCH
 from apronlog.plans import updates
 from apronlog.sources.keyed_table import KeyedTable
 from apronlog.sources.logs import append_segment, create_logs, stored_meanwhile, stream_log
@@ -29,12 +29,13 @@ _SEQ_BLOCK_BITS = 20
 def applying(batch: Batch, events: DataFrame, steps: Continuation) -> Iterator[DataFrame]:
     """Give the block the result of each order among a batch's ``events``, and remember its flights meanwhile."""
     with ExitStack() as stack:
-        earlier, following = batch.earlier, events
-        if steps.may_overlap(earlier, events):
-            events = stack.enter_context(stored_meanwhile(steps.place(earlier, events), "placed"))
-            earlier, following = steps.absorb(earlier, events)
+        earlier, orders = batch.earlier, events.where(IS_PATCH)
+        has_orders = not orders.isEmpty()
+        if has_orders and steps.may_overlap(earlier, orders):
+            placed = stack.enter_context(stored_meanwhile(steps.place(earlier, orders), "placed"))
+            events = events.where(IS_WHOLE).unionByName(placed)
         stack.enter_context(batch.remembering(steps.digest(events)))
-        yield steps.results(earlier, following)
+        yield steps.results(earlier, events) if has_orders else events.limit(0)
 
 
 def append_results(batch: Batch, result_log: str) -> None:

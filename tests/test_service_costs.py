@@ -45,6 +45,19 @@ def test_a_batch_gets_the_state_of_only_the_flights_that_it_has_orders_for(spark
     assert fetched == [[], [7], [8]]
 
 
+def test_only_orders_are_placed_when_some_are_late(spark, tmp_path, monkeypatch):
+    stored, store = [], updating.stored_meanwhile
+    monkeypatch.setattr(updating, "stored_meanwhile", lambda rows, why: stored.append(rows.count()) or store(rows, why))
+    first = [flight(10, 1), order(12, 1, saa="del", kkn=4), order(14, 1, kkn=5)]
+    second = [flight(11, 1, fla="cgo"), order(13, 1, stt=9), *(flight(n, n) for n in range(20, 120))]
+    for delivery in (first, second):
+        deliver_arrivals(tmp_path, delivery)
+        catch_up(on_both_logs(updating.start_updates, spark, tmp_path))
+    late = read_log(spark, f"{tmp_path}/out", LIVE_LOG).where("late.seq = 13").select(UPDATED_LOG.names)
+    assert_same_rows(late, [{**flight(14, 1, fla="cgo", saa="del", kkn=5, stt=9), "origin": "order"}])
+    assert stored == [1]
+
+
 def test_the_raw_service_keeps_no_state_row_per_record(spark, tmp_path):
     deliver(tmp_path / "raw", [raw_flight(0, offset, offset, 1) for offset in range(500)], RAW_LOG)
     assert state_rows_written(on_raw_log(raw_services.start_raw_updates, spark, tmp_path, "out", "quarantine")) == 1
