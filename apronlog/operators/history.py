@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from apronlog.functions.latest import position, stamped
 from apronlog.operators.patches import Entity, is_valid
-from apronlog.operators.tables import merge_stamped
 from apronlog.operators.timeline import Running, Timeline, last_before
 
 # Kinds of event, in the order in which they take effect at one position. A result is a whole
@@ -92,9 +91,10 @@ def digest(events: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame
         "record": F.when(~is_patch, F.struct("deleted", entity.holds_sentinel().alias("sentinel"), *entity.fields)),
         **{name: F.when(is_patch, F.col(name)) for name in entity.mutable},
     }
-    patched_at = F.when(F.col("kind") != RECORD, at).alias("patched_at")
+    # Stamping within the aggregates leaves the narrow events to be sorted, and not their many stamps.
+    stamps = {"patched_at": F.when(F.col("kind") != RECORD, at), **dict(zip(values, stamped(values, at)))}
     keyed = events.where(F.isnotnull(entity.key))
-    return merge_stamped(keyed.select(entity.key, patched_at, *stamped(values, at)), [entity.key])
+    return keyed.groupBy(entity.key).agg(*[F.max(stamp).alias(name) for name, stamp in stamps.items()])
 
 
 def resolve(digests: DataFrame, entity: Entity, order: Sequence[str]) -> DataFrame:

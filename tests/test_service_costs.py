@@ -61,3 +61,10 @@ def test_only_orders_are_placed_when_some_are_late(spark, tmp_path, monkeypatch)
 def test_the_raw_service_keeps_no_state_row_per_record(spark, tmp_path):
     deliver(tmp_path / "raw", [raw_flight(0, offset, offset, 1) for offset in range(500)], RAW_LOG)
     assert state_rows_written(on_raw_log(raw_services.start_raw_updates, spark, tmp_path, "out", "quarantine")) == 1
+
+
+def test_events_are_sorted_for_their_digest_without_stamps(spark, tmp_path, capsys):
+    log = read_log(spark, deliver(tmp_path, [flight(1, 1)], LOG), LOG)
+    history.digest(updates.events(log, log), FLIGHT, ["seq"]).explain()
+    before_the_first_sort = capsys.readouterr().out.rpartition("Sort [")[2]
+    assert "FileScan" in before_the_first_sort and "struct(" not in before_the_first_sort
