@@ -52,6 +52,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     rows.write.options(**parquet_options(rows.schema)).parquet(path, mode="errorifexists", partitionBy=partition_by)
 
 
+def write_compactly(rows: DataFrame, path: str) -> None:
+    """``write_parquet`` with stronger compression, for records that are written several times on their way."""
+    rows.write.options(**parquet_options(rows.schema)).parquet(path, mode="errorifexists", compression="zstd")
+
+
 def write_new(rows: DataFrame, path: str) -> DataFrame:
     """``write_parquet``, returning the rows as stored."""
     write_parquet(rows, path)
@@ -67,7 +72,8 @@ def save_point(rows: DataFrame, purpose: str) -> DataFrame:
 def stored_meanwhile(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """A ``save_point`` for the writes within the block, which is removed after them."""
     with scratch(rows.sparkSession, purpose) as folder:
-        yield write_new(rows, f"{folder}/rows")
+        write_compactly(rows, f"{folder}/rows")
+        yield read_log(rows.sparkSession, f"{folder}/rows", rows.schema)
 
 
 def append_segment(rows: DataFrame, log: str, label: str, made: OwnFolders | None = None) -> DataFrame:
@@ -82,7 +88,7 @@ def append_segment(rows: DataFrame, log: str, label: str, made: OwnFolders | Non
     segment = folder / label
     if not segment.exists():
         draft = folder.draft()
-        write_parquet(rows, draft.path)
+        write_compactly(rows, draft.path)
         draft.move_to(segment)
         if made:
             made.add(segment.path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apronlog.sources.folders import Folder, OwnFolders, scratch
-from apronlog.sources.logs import read_log, stream_log, write_parquet
+from apronlog.sources.logs import read_log, stream_log, write_compactly, write_parquet
 from apronlog.streaming.runtime import Pace, for_each_batch
 
 # Below this size a batch is all overhead, so an arrival is cut finer only into a few stretches.
@@ -61,7 +61,7 @@ class Inbox:
 
         def store_and_handle(batch: DataFrame, label: str) -> None:
             with scratch(self._spark, "batch") as folder:
-                write_parquet(batch, f"{folder}/rows")
+                write_compactly(batch, f"{folder}/rows")
                 stored = read_log(self._spark, f"{folder}/rows", batch.schema)
                 if not self._order:
                     handle(stored, label)

@@ -18,7 +18,7 @@ from apronlog.operators.skew import join_with
 from apronlog.plans.raw_log import PARTITION
 from apronlog.session import run_together
 from apronlog.sources.folders import Folder
-from apronlog.sources.logs import write_parquet
+from apronlog.sources.logs import write_compactly
 from apronlog.streaming.runtime import CATCH_UP
 
 DELIVERIES = 2
@@ -76,7 +76,7 @@ def deliver_in_turn(feeds: Mapping[str, list[DataFrame]]) -> Iterator[int]:
     deliveries = list(zip(*feeds.values(), strict=True))
     drafts = [[folder.draft() for folder in folders] for _ in deliveries]
     staged = zip(chain(*deliveries), chain(*drafts))
-    run_together(spark, *[partial(write_parquet, records, draft.path) for records, draft in staged])
+    run_together(spark, *[partial(write_compactly, records, draft.path) for records, draft in staged])
     for number, delivery in enumerate(drafts, start=1):
         for folder, draft in zip(folders, delivery):
             draft.move_to(folder / f"delivery-{number}")

@@ -68,3 +68,11 @@ def test_events_are_sorted_for_their_digest_without_stamps(spark, tmp_path, caps
     history.digest(updates.events(log, log), FLIGHT, ["seq"]).explain()
     before_the_first_sort = capsys.readouterr().out.rpartition("Sort [")[2]
     assert "FileScan" in before_the_first_sort and "struct(" not in before_the_first_sort
+
+
+def test_the_system_writes_compact_files(spark, tmp_path):
+    flights, orders = [flight(1, 1, lsk="L"), flight(2, 2)], [order(3, 2, saa="del")]
+    feeds = {f"{tmp_path}/flights": [frame(spark, flights, LOG)], f"{tmp_path}/orders": [frame(spark, orders, LOG)]}
+    replay(on_both_logs(system.start_system, spark, tmp_path), feeds)
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
