@@ -7,6 +7,7 @@ A byte goes if a window of ``min_bytes`` bytes covers it that also occurs in a d
 2. A chain of passages that an earlier document holds too is removed whole. Only the others are cut up.
 3. Equal passages are combined under their least ``doc_id``, however many copies there are.
 4. Each task takes a few routes at a time, and finds equal windows with ``burrows_wheeler``.
+   A route too large for that is searched in parts, which then compare the first holders of their windows.
 5. The findings go back to every occurrence of a passage as one row, and are merged per document.
 """
 
@@ -46,8 +47,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     with stored_steps(docs.sparkSession, "repeats") as store:
         chains = store(_chains_of(texts, store(routed_passages(texts, min_bytes)), min_bytes))
         pieces = store(_cut_up_originals(chains, min_bytes))
-        passages = _with_bounded_routes(pieces.where("route IS NOT NULL").drop("length"), min_bytes, store)
-        found = _lost_spans(passages, store(_search(passages, min_bytes)))
+        found = _lost_in_passages(pieces.where("route IS NOT NULL").drop("length"), min_bytes, store)
         copied = pieces.where("route IS NULL").selectExpr("doc_id", "text_key", "start", "start + length AS end")
         spans = F.collect_set(F.struct("start", "end"))
         overlapping = found.unionByName(copied).groupBy("doc_id", "text_key").agg(spans.alias("spans"))
@@ -133,9 +133,14 @@ def _chains_of(texts: DataFrame, routed: DataFrame, width: int) -> DataFrame:
     return chains.where(F.length("content") >= width).withColumn("digest", _digest("content"))
 
 
+def _with_owner(rows: DataFrame) -> DataFrame:
+    """Add ``owner``, the first document with the same ``digest``."""
+    return rows.join(per_key(rows, "digest", F.min("doc_id").alias("owner")), "digest")
+
+
 def _cut_up_originals(chains: DataFrame, width: int) -> DataFrame:
     """The passages of each chain in the first document that holds it. A later copy is one row without a ``route``."""
-    owned = chains.join(per_key(chains, "digest", F.min("doc_id").alias("owner")), "digest")
+    owned = _with_owner(chains)
     passage = F.explode_outer(F.when(F.col("doc_id") == F.col("owner"), _with_content("places", "content")))
     pieces = owned.withColumn("length", F.length("content")).withColumn("passage", passage).selectExpr(
         "doc_id",
@@ -148,22 +153,45 @@ def _cut_up_originals(chains: DataFrame, width: int) -> DataFrame:
     return pieces.where(F.col("length") >= width).withColumn("digest", _digest("content"))
 
 
-def _with_bounded_routes(passages: DataFrame, width: int, store: Store) -> DataFrame:
-    """Break up routes that would not fit one index: each of their windows is routed by its own bytes.
+def _lost_in_passages(passages: DataFrame, width: int, store: Store) -> DataFrame:
+    """The spans that the passages lose. Those of a route that would not fit one index are dealt into parts.
 
-    That happens where very many documents surround a common phrase with words of their own.
+    That happens where very many documents repeat a common phrase or surround it with words of their own.
+    Each part settles the repeats within it, so only the first holders of its windows meet the other parts.
     """
     sizes = passages.select("route", "digest", F.length("content").alias("length")).distinct()
     overfull = store(sizes.groupBy("route").agg(F.sum("length").alias("load")).where(F.col("load") > MAX_ROUTE_BYTES))
     if overfull.isEmpty():
-        return passages
-    marked, fits = passages.join(overfull, "route", "left"), F.isnull("load")
-    shifts = F.sequence(F.lit(0), F.when(fits, 0).otherwise(F.length("content") - width))
-    window = F.when(fits, F.col("content")).otherwise(F.substring("content", F.col("shift") + 1, width))
-    windows = marked.withColumn("shift", F.explode(shifts)).withColumn("content", window)
-    route = F.when(fits, F.col("route")).otherwise(F.xxhash64("content"))
-    rerouted = {"route": route, "start": F.col("start") + F.col("shift"), "digest": _digest("content")}
-    return store(windows.withColumns(rerouted).select(passages.columns))
+        return _lost_spans(passages, store(_search(passages, width)))
+    # Parts of half the bound leave room for an uneven deal.
+    part = F.pmod(F.xxhash64("digest"), F.ceil(2 * F.col("load") / MAX_ROUTE_BYTES))
+    route = F.when(F.isnull("load"), F.col("route")).otherwise(F.xxhash64("route", part))
+    dealt = passages.join(overfull, "route", "left").withColumn("route", route)
+    findings = store(_search(dealt, width))
+    windows = store(_first_windows(dealt.where(F.isnotnull("load")), findings, width))
+    later = _with_owner(windows).where("doc_id > owner")
+    across_parts = later.select("doc_id", "text_key", "start", (F.col("start") + width).alias("end"))
+    return _lost_spans(passages, findings).unionByName(across_parts)
+
+
+def _first_windows(passages: DataFrame, findings: DataFrame, width: int) -> DataFrame:
+    """The ``start`` and ``digest`` of the windows that no earlier document holds in the same index.
+
+    They lie between the runs of repeated windows, and count even if those runs cover all their bytes.
+    """
+
+    def between(end_before: Column, next_start: Column) -> Column:
+        first = end_before - width + 1
+        return F.when(first < next_start, F.sequence(first, next_start - 1)).otherwise(F.array())
+
+    originals = passages.join(findings.withColumnRenamed("owner", "doc_id"), ["digest", "doc_id"])
+    ends = F.array_prepend("repeats.end_byte", width - 1)
+    starts = F.array_append("repeats.first_byte", F.length("content") - width + 1)
+    shifted = originals.withColumn("shift", F.explode(F.flatten(F.zip_with(ends, starts, between))))
+    windows = shifted.selectExpr(
+        "doc_id", "text_key", "start + shift AS start", f"substring(content, shift + 1, {width}) AS content"
+    )
+    return windows.withColumn("digest", _digest("content")).drop("content")
 
 
 def _search(passages: DataFrame, width: int) -> DataFrame:
@@ -189,7 +217,9 @@ def _lost_spans(passages: DataFrame, findings: DataFrame) -> DataFrame:
     """What each occurrence of a passage loses. A later copy of a whole passage repeats every window of it."""
     occurrences = passages.selectExpr("doc_id", "text_key", "start", "digest", "length(content) AS length")
     lost = "inline(IF(doc_id > owner, array(struct(0 AS first_byte, length AS end_byte)), repeats))"
-    spans = occurrences.join(findings, "digest").selectExpr("doc_id", "text_key", "start", lost)
+    # Texts that share an id can put one passage on several routes, of which some know only a later owner.
+    matched = occurrences.join(findings, "digest").where("doc_id >= owner")
+    spans = matched.selectExpr("doc_id", "text_key", "start", lost)
     return spans.selectExpr("doc_id", "text_key", "start + end_byte AS end", "start + first_byte AS start")
 
 

@@ -94,6 +94,42 @@ def test_a_crowd_of_copies_is_not_cut_up_copy_by_copy(spark, monkeypatch, ending
     assert n_joined == n_passages < sum(map(len, texts)) / 200
 
 
+def test_a_phrase_that_many_texts_repeat_is_not_removed_window_by_window(spark, monkeypatch):
+    counts, merged = [], repeated_spans._merged
+
+    def counted(overlapping):
+        counts.append(overlapping.selectExpr("sum(size(spans))").first()[0])
+        return merged(overlapping)
+
+    monkeypatch.setattr(repeated_spans, "_merged", counted)
+    # Spam made up for the test. No two runs are equally long, and together they overfill one index.
+    texts = [f"{prose(seed, 3)} {'Ba defi. ' * (100 + seed)}{prose(-seed, 3)}" for seed in range(700)]
+    n_bytes = sum(map(len, texts))
+    assert n_bytes > repeated_spans.MAX_ROUTE_BYTES
+    assert_exact(spark, Random(0).sample(range(700), 700), texts)
+    [n_spans] = counts
+    assert n_spans < n_bytes / 100
+
+
+@pytest.mark.parametrize("route_bytes", [300, 3_000])
+def test_routes_searched_in_parts_with_shared_ids(spark, monkeypatch, route_bytes):
+    monkeypatch.setattr(repeated_spans, "MAX_ROUTE_BYTES", route_bytes)
+    random = Random(1)
+    # Stutters made up for the test: their new windows lie close between repeated ones.
+    stutters = ["".join(random.choices(["ba ", "de "], [12, 1], k=random.randrange(15, 90))) for _ in range(300)]
+    assert_exact(spark, random.choices(range(200), k=300), stutters)
+
+
+def test_a_passage_on_two_routes_stays_in_its_first_document(spark):
+    text = prose(1, 30).encode()
+    rows = [(1, 10, text[:100]), (1, 20, text), (2, 20, text[:100])]
+    passages = spark.createDataFrame(rows, "doc_id BIGINT, route BIGINT, content BINARY")
+    passages = passages.selectExpr("*", "0 AS text_key", "0 AS start")
+    passages = passages.withColumn("digest", repeated_spans._digest("content"))
+    lost = repeated_spans._lost_spans(passages, repeated_spans._search(passages, 50))
+    assert_same_rows(lost.distinct(), [{"doc_id": 2, "text_key": 0, "start": 0, "end": 100}])
+
+
 def test_the_report(spark, small_data):
     docs = stored_rows(small_data, "documents")
     expected = [
